@@ -18,7 +18,12 @@ def has_sql(job: Callable) -> bool:
     return _statement_file(job).is_file()
 
 
+def with_shared_relations(statement: str) -> str:
+    """A statement made complete with the relations, such as ``sales``, that it may build on."""
+    shared = (files("shelfcast.plans") / "sql" / "shared_relations.sql").read_text()
+    return f"{shared}SELECT * FROM (\n{statement})"
+
+
 def sql_for(job: Callable) -> str:
     """The job's result as one statement over views named like the input tables."""
-    shared = (files("shelfcast.plans") / "sql" / "shared_relations.sql").read_text()
-    return f"{shared}SELECT * FROM (\n{_statement_file(job).read_text()})"
+    return with_shared_relations(_statement_file(job).read_text())

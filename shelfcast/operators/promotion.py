@@ -44,7 +44,8 @@ def decide(
     return (
         with_gate(pairs, min_gain_pct)
         .withColumn("outcome", outcome)
-        .withColumns({"promoted": F.col("outcome").isin(FIRST, WIN), "reason": _reason(min_gain_pct)})
+        .withColumn("promoted", F.col("outcome").isin(FIRST, WIN))
+        .withColumn("reason", _reason(min_gain_pct))
         .drop("unreadable")
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfcast.operators.ordering import SortedRanges, running_max, running_min
+from shelfcast.operators.ordering import SortedRanges, running_max
 from shelfcast.operators.promotion import MIN_GAIN_PCT, with_gate
 from shelfcast.storage.scratch import materialize
 

@@ -10,6 +10,7 @@ from shelfcast.operators import marts, quality
 from shelfcast.operators.marts import TOP_PRODUCTS
 from shelfcast.operators.quality import UniqueCombination, Verdict, run_checks
 from shelfcast.operators.staging import stage_sales
+from shelfcast.plans.inputs import read_history, read_sales
 from shelfcast.schemas import LINE_COLUMNS, PRODUCT_DAY
 from shelfcast.session import run_concurrently, small_frame
 from shelfcast.sources.headers import normalise
@@ -93,7 +94,7 @@ def _report_failures(verdict: Verdict, strict: bool) -> None:
 def replace_raw_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the cached history into the raw table, replacing it, and describe what was stored."""
     warehouse = Warehouse(spark, job_folder(spark, out_dir))
-    return load_raw(warehouse, read_table(spark, data_dir, "invoice_lines")).agg(
+    return load_raw(warehouse, read_history(spark, data_dir)).agg(
         F.count("*").alias("stored_rows"),
         F.count("price").alias("priced_rows"),
         F.count("customer_id").alias("customer_rows"),
@@ -104,7 +105,7 @@ def replace_raw_table(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def stg_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the history down to its sale lines and publish them as a view of this name."""
-    return publish_view(STAGING_VIEW, stage_sales(read_table(spark, data_dir, "invoice_lines")))
+    return publish_view(STAGING_VIEW, read_sales(spark, data_dir))
 
 
 def dim_product(
@@ -114,7 +115,7 @@ def dim_product(
 
     A failed check is logged, or raised as a ``QualityError`` if ``strict``.
     """
-    sales = stage_sales(read_table(spark, data_dir, "invoice_lines"))
+    sales = read_sales(spark, data_dir)
     warehouse = Warehouse(spark, job_folder(spark, out_dir))
     stored = warehouse.replace(DIM_PRODUCT, marts.product_dimension(sales))
     _report_failures(run_checks({"dim_product": stored}), strict)
@@ -133,7 +134,7 @@ def fct_daily_sales(
 
     A failed check is logged, or raised as a ``QualityError`` if ``strict``.
     """
-    sales = stage_sales(read_table(spark, data_dir, "invoice_lines"))
+    sales = read_sales(spark, data_dir)
     warehouse = Warehouse(spark, job_folder(spark, out_dir))
     stored = warehouse.replace(FCT_DAILY_SALES, marts.training_mart(sales, top_n))
     _report_failures(run_checks({"fct_daily_sales": stored}), strict)
@@ -144,7 +145,7 @@ def daily_sales_all_products(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Replace the daily fact of the whole catalogue and check that its key is unique."""
-    sales = stage_sales(read_table(spark, data_dir, "invoice_lines"))
+    sales = read_sales(spark, data_dir)
     warehouse = Warehouse(spark, job_folder(spark, out_dir))
     stored = warehouse.replace(FCT_ALL_DAILY_SALES, marts.daily_sales(sales))
     unique_key = UniqueCombination(FCT_ALL_DAILY_SALES, PRODUCT_DAY)
@@ -157,7 +158,7 @@ def build_marts(
 ) -> DataFrame:
     """Build staging and both marts in dependency order, and tell how each relation fared."""
     warehouse = Warehouse(spark, job_folder(spark, out_dir))
-    raw = normalise(read_table(spark, data_dir, "invoice_lines"))
+    raw = normalise(read_history(spark, data_dir))
     return small_frame(
         spark,
         map(asdict, build_from_raw(warehouse, raw, top_n)),
@@ -173,7 +174,7 @@ def rebuild_marts_gated(
     Each row describes the marts stored after a build, which shows that a faulty batch blocks
     its build without harming them and that leaving it out recovers.
     """
-    history = read_table(spark, data_dir, "invoice_lines")
+    history = read_history(spark, data_dir)
     batches = read_table(spark, data_dir, "line_batches")
     clean_batches, _ = quality.split_batches(batches, quality.batch_verdicts(batches))
     warehouse = Warehouse(spark, job_folder(spark, out_dir))

@@ -6,27 +6,30 @@ from shelfcast.operators import sketches
 from shelfcast.operators.features import warm_rows
 from shelfcast.operators.marts import TOP_PRODUCTS
 from shelfcast.operators.splits import TRAIN, in_split, with_split
-from shelfcast.operators.staging import dated_sales, stage_sales
-from shelfcast.plans.evaluation import read_scored_log
-from shelfcast.plans.features import read_series
-from shelfcast.sources.tables import read_table
+from shelfcast.plans.inputs import (
+    read_dated_sales,
+    read_history,
+    read_sales,
+    read_scored_log,
+    read_series,
+)
 
 
 def approx_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate distinct orders and customers by product and month; daily counts do not add up."""
-    return sketches.order_counts(dated_sales(read_table(spark, data_dir, "invoice_lines")))
+    return sketches.order_counts(read_dated_sales(spark, data_dir))
 
 
 def approx_top_products(
     spark: SparkSession, data_dir: str, *, top_n: int = TOP_PRODUCTS
 ) -> DataFrame:
     """Estimate the best sellers without keeping a total for every product."""
-    return sketches.heavy_sellers(stage_sales(read_table(spark, data_dir, "invoice_lines")), top_n)
+    return sketches.heavy_sellers(read_sales(spark, data_dir), top_n)
 
 
 def approx_raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each raw column by month, so that a source that changed stands out."""
-    return sketches.column_profile(read_table(spark, data_dir, "invoice_lines"))
+    return sketches.column_profile(read_history(spark, data_dir))
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,16 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.operators import baselines, scoring
 from shelfcast.operators.features import warm_rows
 from shelfcast.operators.promotion import MIN_GAIN_PCT
-from shelfcast.plans.features import read_series
+from shelfcast.plans.inputs import read_scored_log, read_series
 from shelfcast.sources.tables import read_table
 
 
-def read_scored_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logged predictions for which an actual is known."""
-    log = read_table(spark, data_dir, "forecast_log")
-    return scoring.scored_rows(log, read_series(spark, data_dir))
-
-
 def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the seasonal-naive baseline and its simple rivals on every past holdout."""
     return baselines.backtest(warm_rows(read_series(spark, data_dir)))

@@ -6,19 +6,13 @@ from pyspark.sql import functions as F
 from shelfcast.operators import features, marts, profiles, splits
 from shelfcast.operators.features import LOOKBACK
 from shelfcast.operators.marts import TOP_PRODUCTS
-from shelfcast.operators.series import TARGET, number_codes, series_ids, series_rows
-from shelfcast.operators.staging import dated_sales
+from shelfcast.operators.series import TARGET, number_codes, series_ids
+from shelfcast.plans.inputs import read_dated_sales, read_series
 from shelfcast.schemas import PRODUCT_DAY
-from shelfcast.sources.tables import read_table
 from shelfcast.storage import files
 from shelfcast.storage.scratch import job_folder, materialize
 
 
-def read_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The depots' reported demand as one row per product and day."""
-    return series_rows(read_table(spark, data_dir, "daily_demand"))
-
-
 def feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the leakage-safe lag, mean and calendar features of every demand series."""
     return features.model_frame(read_series(spark, data_dir))
@@ -28,7 +22,7 @@ def mart_feature_frame(
     spark: SparkSession, data_dir: str, *, top_n: int = TOP_PRODUCTS
 ) -> DataFrame:
     """Build the best sellers' feature frame straight from the raw invoice lines."""
-    sales = dated_sales(read_table(spark, data_dir, "invoice_lines"))
+    sales = read_dated_sales(spark, data_dir)
     return features.model_frame(materialize(marts.training_mart(sales, top_n)))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.incremental.daily_sales import DailySalesTable
 from shelfcast.incremental.features import FeatureTable
 from shelfcast.incremental.products import ProductTable
+from shelfcast.plans.inputs import read_history
 from shelfcast.session import run_concurrently
 from shelfcast.sources.tables import read_table
 from shelfcast.storage.changes import AppendTable
@@ -34,7 +35,7 @@ def _merge(
 
     def store_history() -> None:
         if HISTORY not in table.rows.changes():
-            history = read_table(spark, data_dir, "invoice_lines")
+            history = read_history(spark, data_dir)
             never_received = F.lit(None).cast("timestamp_ntz")
             table.apply(history.withColumn("received_at", never_received), HISTORY)
 

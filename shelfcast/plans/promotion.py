@@ -9,30 +9,23 @@ from shelfcast.forecasting.registry import Registry
 from shelfcast.operators import promotion, succession
 from shelfcast.operators.promotion import FIRST, MIN_GAIN_PCT, UNREADABLE, WIN
 from shelfcast.operators.succession import SWEPT_THRESHOLDS, TRAINING_ORDER
+from shelfcast.plans.inputs import read_champions, read_runs
 from shelfcast.schemas import REPORT_TYPES
 from shelfcast.sources import reports
-from shelfcast.sources.tables import read_table, stack
+from shelfcast.sources.tables import stack
 from shelfcast.storage import files
 from shelfcast.storage.scratch import job_folder, materialize
 
 
-def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.parse_runs(read_table(spark, data_dir, "challenger_reports"))
-
-
-def _champions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.parse_champions(read_table(spark, data_dir, "champion_records"))
-
-
 def report_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn the JSON reports into a typed table of runs, marking those the gate cannot use.
 
     The usable runs are stored as JSON lines in ``runs`` and returned as read back from there.
     """
     folder = f"{job_folder(spark, out_dir)}/runs"
-    runs = materialize(_runs(spark, data_dir).drop("report").distinct())
-    reports.write_runs(runs.where("usable"), folder)
-    stored = reports.read_runs(spark, folder).withColumn("usable", F.lit(True))
+    runs = materialize(read_runs(spark, data_dir).drop("report").distinct())
+    reports.write_json_runs(runs.where("usable"), folder)
+    stored = reports.read_json_runs(spark, folder).withColumn("usable", F.lit(True))
     return stack(stored, runs.where(~F.col("usable"))).select(
         "run_id", "model_key", "usable", *REPORT_TYPES, "model_path"
     )
@@ -52,11 +45,11 @@ def promotion_gate(
     """
     unusable_text = F.when(~F.col("usable"), F.col("report"))
     runs = materialize(
-        _runs(spark, data_dir)
+        read_runs(spark, data_dir)
         .select("run_id", "model_key", "mae", unusable_text.alias("report"))
         .distinct()
     )
-    champions = _champions(spark, data_dir)
+    champions = read_champions(spark, data_dir)
     unusable = stack(runs, champions).where(F.isnull("mae")).select("run_id", "model_key", "report")
     files.write_parquet(unusable, f"{job_folder(spark, out_dir)}/unusable_reports")
 
@@ -82,9 +75,9 @@ def apply_promotions(
 ) -> DataFrame:
     """Gate each model's newest run, store the winners, and return the registry's champions."""
     registry = Registry(spark, f"{job_folder(spark, out_dir)}/registry")
-    registry.adopt(_champions(spark, data_dir))
+    registry.adopt(read_champions(spark, data_dir))
     challengers = materialize(
-        promotion.newest_runs(_runs(spark, data_dir).where("usable")).select(
+        promotion.newest_runs(read_runs(spark, data_dir).where("usable")).select(
             "model_key", "run_id", "mae", "report", "model_path"
         )
     )
@@ -110,8 +103,8 @@ def promotion_replay(
     min_gain_pct: float = MIN_GAIN_PCT,
 ) -> DataFrame:
     """Gate all runs in training order, and store the promoted ones as ``champion_history``."""
-    runs = _runs(spark, data_dir).where("usable")
-    replayed = succession.replay(runs, _champions(spark, data_dir), min_gain_pct)
+    runs = read_runs(spark, data_dir).where("usable")
+    replayed = succession.replay(runs, read_champions(spark, data_dir), min_gain_pct)
     history = replayed.where("promoted").select(
         "model_key", "version", "run_id", F.col("challenger_mae").alias("mae")
     )
@@ -123,8 +116,8 @@ def promotion_threshold_sweep(
     spark: SparkSession, data_dir: str, *, thresholds: Sequence[int] = SWEPT_THRESHOLDS
 ) -> DataFrame:
     """Replay the gate under several thresholds, to weigh champion churn against accuracy."""
-    runs = _runs(spark, data_dir).where("usable")
-    lined_up = succession.line_up(runs, _champions(spark, data_dir), TRAINING_ORDER)
+    runs = read_runs(spark, data_dir).where("usable")
+    lined_up = succession.line_up(runs, read_champions(spark, data_dir), TRAINING_ORDER)
     return succession.final_champions(lined_up, thresholds).select(
         "model_key",
         F.col("min_gain_pct").cast("int").alias("threshold_pct"),

@@ -9,9 +9,10 @@ from shelfcast.operators import marts, quality
 from shelfcast.operators.quality import Unique, UniqueCombination, standard_checks
 from shelfcast.operators.rule_table import run_rule_table
 from shelfcast.operators.staging import dropped_lines, stage_sales
+from shelfcast.plans.inputs import read_all_lines, read_history, read_sales
 from shelfcast.schemas import PRODUCT_DAY
 from shelfcast.session import run_concurrently, small_frame
-from shelfcast.sources.tables import read_all_lines, read_table
+from shelfcast.sources.tables import read_table
 from shelfcast.storage import files
 from shelfcast.storage.changes import AppendTable
 from shelfcast.storage.scratch import job_folder, materialize
@@ -95,7 +96,7 @@ def check_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find descriptions that several products share, a sign of mistyped or duplicate codes."""
-    dimension = marts.product_dimension(stage_sales(read_table(spark, data_dir, "invoice_lines")))
+    dimension = marts.product_dimension(read_sales(spark, data_dir))
     shared = quality.repeated_keys(
         dimension,
         Unique("dim_product", "description"),
@@ -145,5 +146,5 @@ def batch_quality_gate(spark: SparkSession, data_dir: str, out_dir: str | None =
 def rejected_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine every line that cleaning drops, together with all the rules that it breaks."""
     warehouse = Warehouse(spark, job_folder(spark, out_dir))
-    lines = read_table(spark, data_dir, "invoice_lines")
+    lines = read_history(spark, data_dir)
     return warehouse.replace(REJECTED_LINES, dropped_lines(lines))

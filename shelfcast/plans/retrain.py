@@ -15,11 +15,11 @@ from shelfcast.forecasting.training import Holdout, NotEnoughData, train_and_sav
 from shelfcast.operators import marts
 from shelfcast.operators.marts import TOP_PRODUCTS
 from shelfcast.operators.promotion import MIN_GAIN_PCT
-from shelfcast.operators.staging import dated_sales
 from shelfcast.plans.build import build_from_raw, load_raw
 from shelfcast.plans.ingest import LINE_CACHE, read_through_cache
+from shelfcast.plans.inputs import read_dated_sales
 from shelfcast.session import run_concurrently, small_frame
-from shelfcast.sources.tables import read_table, table_path
+from shelfcast.sources.tables import table_path
 from shelfcast.storage.progress import RunProgress
 from shelfcast.storage.scratch import job_folder, materialize
 from shelfcast.storage.warehouse import FCT_DAILY_SALES, RAW_TRANSACTIONS, Warehouse
@@ -204,7 +204,7 @@ def weekly_retrain_replay(
     gated in turn. Stages that finished before a stop are not run again.
     """
     models_dir = f"{job_folder(spark, out_dir)}/models"
-    daily = materialize(marts.daily_units(dated_sales(read_table(spark, data_dir, "invoice_lines"))))
+    daily = materialize(marts.daily_units(read_dated_sales(spark, data_dir)))
     (last_sale,) = daily.agg(F.max("invoice_date")).first()
 
     def train(run_no: int) -> tuple[ModelRun, date | None, dict[str, Any]]:

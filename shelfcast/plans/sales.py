@@ -4,35 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import audits, marts, returns, sales_reports
 from shelfcast.operators.marts import TOP_PRODUCTS
-from shelfcast.operators.staging import dated_sales, stage_sales
-from shelfcast.sources.tables import read_all_lines, read_table
+from shelfcast.plans.inputs import read_all_lines, read_dated_sales, read_history, read_sales
 
 
 def product_ranking(spark: SparkSession, data_dir: str, *, top_n: int = TOP_PRODUCTS) -> DataFrame:
     """Rank all products by units sold, to see how much demand any cut of the list covers."""
-    sales = stage_sales(read_table(spark, data_dir, "invoice_lines"))
-    return sales_reports.rank_products(sales, top_n)
+    return sales_reports.rank_products(read_sales(spark, data_dir), top_n)
 
 
 def description_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every name that each product was sold under, with its frequency and dates of use."""
-    sales = stage_sales(read_table(spark, data_dir, "invoice_lines"))
-    return sales_reports.rank_descriptions(sales)
+    return sales_reports.rank_descriptions(read_sales(spark, data_dir))
 
 
 def weekly_product_report(
     spark: SparkSession, data_dir: str, *, top_n: int = TOP_PRODUCTS
 ) -> DataFrame:
     """Report the best sellers week by week, by name, against the week before."""
-    sales = stage_sales(read_table(spark, data_dir, "invoice_lines"))
-    return sales_reports.weekly_report(sales, top_n)
+    return sales_reports.weekly_report(read_sales(spark, data_dir), top_n)
 
 
 def country_daily_sales(
     spark: SparkSession, data_dir: str, *, top_n: int = TOP_PRODUCTS
 ) -> DataFrame:
     """Build a training mart per market: the daily sales of each country's own best sellers."""
-    sales = stage_sales(read_table(spark, data_dir, "invoice_lines"))
+    sales = read_sales(spark, data_dir)
     return marts.keep_country_best_sellers(marts.daily_sales(sales, "country"), top_n)
 
 
@@ -40,25 +36,24 @@ def top_products_by_week(
     spark: SparkSession, data_dir: str, *, top_n: int = TOP_PRODUCTS
 ) -> DataFrame:
     """Recover the best sellers that each Monday's run would have picked from what it knew."""
-    sales = dated_sales(read_table(spark, data_dir, "invoice_lines"))
-    return sales_reports.best_sellers_by_week(sales, top_n)
+    return sales_reports.best_sellers_by_week(read_dated_sales(spark, data_dir), top_n)
 
 
 def net_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show daily demand net of the cancelled orders that the mart still counts."""
-    return returns.net_demand(read_table(spark, data_dir, "invoice_lines"))
+    return returns.net_demand(read_history(spark, data_dir))
 
 
 def mart_reconciliation(
     spark: SparkSession, data_dir: str, *, top_n: int = TOP_PRODUCTS
 ) -> DataFrame:
     """Trace every raw line, by month, to the rule that dropped it or to its place in the mart."""
-    return audits.reconcile(read_table(spark, data_dir, "invoice_lines"), top_n)
+    return audits.reconcile(read_history(spark, data_dir), top_n)
 
 
 def repeated_lines_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far exact copies of sale lines, which cleaning keeps, inflate daily demand."""
-    return audits.surplus_by_day(read_table(spark, data_dir, "invoice_lines"))
+    return audits.surplus_by_day(read_history(spark, data_dir))
 
 
 def mart_changes(spark: SparkSession, data_dir: str, *, top_n: int = TOP_PRODUCTS) -> DataFrame:

@@ -46,9 +46,11 @@ def load_with_fallback(mirrors: DataFrame, archives: DataFrame) -> Deliveries:
         )
 
     not_replaced = preferred.ledger.join(fallback.ledger, "delivery_id", "left_anti")
+    lines = by_source(preferred.lines, fallback.lines)
+    ledger = by_source(not_replaced, fallback.ledger)
     return Deliveries(
-        by_source(preferred.lines, fallback.lines).select("delivery_id", "source", *LINE_COLUMNS),
-        by_source(not_replaced, fallback.ledger).select("delivery_id", "source", "status", "reason"),
+        lines.select("delivery_id", "source", *LINE_COLUMNS),
+        ledger.select("delivery_id", "source", "status", "reason"),
     )
 
 

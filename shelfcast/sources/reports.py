@@ -19,8 +19,8 @@ def _with_report_fields(rows: DataFrame, *required: str) -> DataFrame:
     """
     # Spark stops reading at the end of the first JSON value. Inside an array with a known last
     # element, anything that trails the object is seen too.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), "report", F.lit(',"end"]')))
-    is_valid = F.try_variant_get(wrapped, "$[1]", "string") == "end"
+    wrapped = F.concat(F.lit("["), "report", F.lit(',"end"]'))
+    is_valid = F.get(F.from_json(wrapped, "array<string>", STRICT_JSON), 1) == "end"
     fields = F.when(is_valid, F.from_json("report", REPORT_SCHEMA, STRICT_JSON))
     usable = F.lit(True)
     for name in required:
@@ -43,12 +43,12 @@ def parse_champions(records: DataFrame) -> DataFrame:
     return _with_report_fields(records, "mae").select("model_key", "mae", "report", "model_path")
 
 
-def write_runs(runs: DataFrame, folder: str) -> None:
+def write_json_runs(runs: DataFrame, folder: str) -> None:
     """Store typed runs as a folder of JSON lines."""
     columns = ["run_id", "model_key", *REPORT_TYPES, "model_path"]
     runs.select(*columns).write.mode("overwrite").json(folder)
 
 
-def read_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """The runs that ``write_runs`` stored."""
+def read_json_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The runs that ``write_json_runs`` stored."""
     return spark.read.schema(RUN_SCHEMA).json(folder, mode="FAILFAST")

@@ -34,10 +34,3 @@ def read_file_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stack(*tables: DataFrame) -> DataFrame:
     """All rows of all tables, aligned by column name. Absent columns are null; repeats stay."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
-
-
-def read_all_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history and the batches received since. History lines have a null ``batch_id``."""
-    return stack(
-        read_table(spark, data_dir, "invoice_lines"), read_table(spark, data_dir, "line_batches")
-    )

@@ -1,4 +1,4 @@
-"""Zipped workbooks, unpacked in parallel: Spark spreads the archives and each task reads its own."""
+"""Zipped workbooks, unpacked in parallel: each task reads its own share of the archives."""
 
 import zipfile
 import zlib
@@ -49,6 +49,8 @@ def workbook_rows(archives: DataFrame) -> DataFrame:
 
 
 def _archive_rows(content: bytes) -> Iterator[dict[str, Any]]:
+    # An empty header row puts the archive in the ledger even if its sheets hold nothing.
+    yield {"headers": []}
     try:
         for sheet_name, rows in read_sheets(content):
             headers = []

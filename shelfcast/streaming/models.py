@@ -7,9 +7,7 @@ from shelfcast.incremental.champions import ChampionTable
 from shelfcast.incremental.errors import WeeklyErrorTable
 from shelfcast.incremental.features import NextDayTable
 from shelfcast.operators.scoring import LOG_KEY, clipped_predictions
-from shelfcast.operators.series import series_rows
-from shelfcast.sources.reports import parse_champions
-from shelfcast.sources.tables import read_table
+from shelfcast.plans.inputs import read_champions, read_series
 from shelfcast.storage.scratch import job_folder
 from shelfcast.streaming.runner import CATCH_UP, Pace, apply_changes, read_stream
 
@@ -32,7 +30,7 @@ def stream_forecast_errors(
     The actuals are those stored when the stream starts. A repeated log row counts once.
     """
     folder = f"{job_folder(spark, out_dir)}/stream_forecast_errors"
-    series = series_rows(read_table(spark, data_dir, "daily_demand"))
+    series = read_series(spark, data_dir)
     table = WeeklyErrorTable(series, f"{folder}/weeks")
     log = read_stream(spark, data_dir, "forecast_log", pace)
     apply_changes(clipped_predictions(log).dropDuplicates(list(LOG_KEY)), table.apply, folder, pace)
@@ -44,7 +42,7 @@ def stream_champions(
 ) -> DataFrame:
     """Gate training reports as they are filed, and return each model's current champion."""
     folder = f"{job_folder(spark, out_dir)}/stream_champions"
-    table = ChampionTable(parse_champions(read_table(spark, data_dir, "champion_records")), folder)
+    table = ChampionTable(read_champions(spark, data_dir), folder)
     reports = read_stream(spark, data_dir, "challenger_reports", pace)
     apply_changes(reports, table.apply, folder, pace)
     return table.rows.read().where(F.col("mae").isNotNull()).drop("last_run_id")

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfcast.equivalent_sql import sql_for
+from shelfcast.equivalent_sql import sql_for, with_shared_relations
 
 
 def run_sql(statement: str, data_dir: Path) -> pa.Table:
@@ -21,6 +21,11 @@ def run_sql(statement: str, data_dir: Path) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def sql_rows(statement: str, data_dir: Path) -> list[tuple]:
+    """The rows of a statement that may use the shared relations."""
+    return list(zip(*run_sql(with_shared_relations(statement), data_dir).to_pydict().values()))
+
+
 def _sort_key(value):
     if isinstance(value, (list, tuple)):
         return True, [_sort_key(item) for item in value]
@@ -39,7 +44,8 @@ def _same(left, right) -> bool:
 
 def assert_rows(found: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
     """The same rows in any order, repeats counted, with doubles equal to nine digits."""
-    found = sorted(map(tuple, found.collect() if isinstance(found, DataFrame) else found), key=_sort_key)
+    found = found.collect() if isinstance(found, DataFrame) else found
+    found = sorted(map(tuple, found), key=_sort_key)
     expected = sorted(map(tuple, expected), key=_sort_key)
     for found_row, expected_row in zip(found, expected):
         assert _same(found_row, expected_row), f"found {found_row}, expected {expected_row}"

@@ -1,9 +1,19 @@
 import os
+import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from shelfcast.session import build_session
+from tests.builders import LINE_FIELDS, TABLE_FIELDS, add_files
+
+NULLABLE = {
+    "invoice_lines": LINE_FIELDS,
+    "line_batches": LINE_FIELDS,
+    "daily_demand": TABLE_FIELDS["daily_demand"],
+}
+REPEATABLE = (*NULLABLE, "forecast_log", "challenger_reports")
 
 
 @pytest.fixture(scope="session")
@@ -48,3 +58,28 @@ def configure(spark):
 def many_partitions(configure):
     """Keep small shuffles apart, as large ones would be, so that logic across tasks is tested."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.fixture(scope="session")
+def odd_data(data_root, tmp_path_factory) -> Path:
+    """The smallest tables with more nulls and repeats, shuffled and cut into three files each."""
+    folder = tmp_path_factory.mktemp("odd")
+    draw = random.Random(5)
+    for name in TABLE_FIELDS:
+        rows = pq.read_table(data_root / "sf0.001" / f"{name}.parquet").to_pylist()
+        for column in NULLABLE.get(name, ()):
+            for row in draw.sample(rows, len(rows) // 50):
+                row[column] = None
+        if name in REPEATABLE:
+            rows += draw.choices(rows, k=len(rows) // 10)
+        draw.shuffle(rows)
+        for part in range(3):
+            add_files(folder, **{name: rows[part::3]})
+    return folder
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> Path:
+    folder = tmp_path_factory.mktemp("empty")
+    add_files(folder, **dict.fromkeys(TABLE_FIELDS, ()))
+    return folder
