@@ -9,7 +9,7 @@ from shelfcast.operators.marts import TOP_PRODUCTS
 from shelfcast.operators.series import TARGET, number_codes, series_ids
 from shelfcast.plans.inputs import read_dated_sales, read_series
 from shelfcast.schemas import PRODUCT_DAY
-from shelfcast.storage import files
+from shelfcast.storage import files, revisions
 from shelfcast.storage.scratch import job_folder, materialize
 
 
@@ -37,16 +37,16 @@ def series_dictionary(spark: SparkSession, data_dir: str, out_dir: str | None =
     dictionary = number_codes(lengths).select(
         "stock_code", "series_id", "n_rows", (F.col("n_rows") > LOOKBACK.warm_up).alias("in_frame")
     )
-    return files.write_parquet(dictionary, f"{job_folder(spark, out_dir)}/series_dictionary")
+    return revisions.write_parquet(dictionary, f"{job_folder(spark, out_dir)}/series_dictionary")
 
 
 def training_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export feature vectors and labels for outside learners, the train and test sets apart.
 
-    Each set is a folder of ``training_matrix`` ordered by code and date, and
-    ``_features.json`` beside them names the vector's elements.
+    Each set is a folder of its own, ordered by code and date, and ``_features.json`` beside the
+    two names the vector's elements.
     """
-    folder = f"{job_folder(spark, out_dir)}/training_matrix"
+    folder = revisions.fresh(spark, f"{job_folder(spark, out_dir)}/training_matrix")
     series = read_series(spark, data_dir)
     frame = features.with_series_id(
         splits.with_split(features.warm_rows(series)), series_ids(series)
@@ -58,8 +58,9 @@ def training_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = No
         F.array(*[F.col(name).cast("double") for name in names]).alias("features"),
         F.col(TARGET).cast("double").alias("label"),
     )
-    matrix.orderBy("split", *PRODUCT_DAY).write.parquet(folder, "overwrite", partitionBy="split")
     files.write_json(spark, f"{folder}/_features.json", {"features": names})
+    matrix.orderBy("split", *PRODUCT_DAY).write.parquet(folder, "append", partitionBy="split")
+    revisions.mark_complete(spark, folder)
     return spark.read.schema(matrix.schema).parquet(folder).select(*matrix.columns)
 
 

@@ -11,7 +11,7 @@ from shelfcast.sources.cache import cached
 from shelfcast.sources.sheets import LOADED, Deliveries, load_deliveries
 from shelfcast.sources.tables import read_file_table, read_table
 from shelfcast.sources.workbooks import workbook_rows
-from shelfcast.storage import files
+from shelfcast.storage import revisions
 from shelfcast.storage.scratch import job_folder
 from shelfcast.storage.warehouse import Warehouse
 
@@ -23,7 +23,7 @@ REJECTED_DELIVERIES = "rejected_deliveries"
 
 def _report_rejected(loaded: Deliveries, folder: str) -> None:
     rejected = loaded.ledger.where(F.col("status") != LOADED)
-    files.write_parquet(rejected, f"{folder}/{REJECTED_DELIVERIES}")
+    revisions.write_parquet(rejected, f"{folder}/{REJECTED_DELIVERIES}")
 
 
 def _load_both_sources(spark: SparkSession, data_dir: str) -> Deliveries:
@@ -73,7 +73,7 @@ def ingest_workbooks(
     folder = job_folder(spark, out_dir)
     loaded = load_deliveries(workbook_rows(archives))
     _report_rejected(loaded, folder)
-    return files.write_parquet(loaded.lines, f"{folder}/workbook_lines")
+    return revisions.write_parquet(loaded.lines, f"{folder}/workbook_lines")
 
 
 def delivery_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from shelfcast.plans.inputs import read_champions, read_runs
 from shelfcast.schemas import REPORT_TYPES
 from shelfcast.sources import reports
 from shelfcast.sources.tables import stack
-from shelfcast.storage import files
+from shelfcast.storage import revisions
 from shelfcast.storage.scratch import job_folder, materialize
 
 
@@ -51,7 +51,7 @@ def promotion_gate(
     )
     champions = read_champions(spark, data_dir)
     unusable = stack(runs, champions).where(F.isnull("mae")).select("run_id", "model_key", "report")
-    files.write_parquet(unusable, f"{job_folder(spark, out_dir)}/unusable_reports")
+    revisions.write_parquet(unusable, f"{job_folder(spark, out_dir)}/unusable_reports")
 
     decisions = promotion.decide(runs.where(F.col("mae").isNotNull()), champions, min_gain_pct)
     return decisions.where(F.col("outcome") != UNREADABLE).select(
@@ -108,7 +108,7 @@ def promotion_replay(
     history = replayed.where("promoted").select(
         "model_key", "version", "run_id", F.col("challenger_mae").alias("mae")
     )
-    files.write_parquet(history, f"{job_folder(spark, out_dir)}/champion_history")
+    revisions.write_parquet(history, f"{job_folder(spark, out_dir)}/champion_history")
     return replayed
 
 

@@ -20,6 +20,7 @@ from shelfcast.plans.ingest import LINE_CACHE, read_through_cache
 from shelfcast.plans.inputs import read_dated_sales
 from shelfcast.session import run_concurrently, small_frame
 from shelfcast.sources.tables import table_path
+from shelfcast.storage import revisions
 from shelfcast.storage.progress import RunProgress
 from shelfcast.storage.scratch import job_folder, materialize
 from shelfcast.storage.warehouse import FCT_DAILY_SALES, RAW_TRANSACTIONS, Warehouse
@@ -187,7 +188,8 @@ def retrain_from_sources(
     folder = job_folder(spark, out_dir)
     intake = f"{folder}/intake/{run_id}"
     read_through_cache(spark, data_dir, intake)
-    return _retrain_in(spark, folder, f"{intake}/{LINE_CACHE}", run_id, boosting)
+    lines_path = revisions.current(spark, f"{intake}/{LINE_CACHE}")
+    return _retrain_in(spark, folder, lines_path, run_id, boosting)
 
 
 def weekly_retrain_replay(

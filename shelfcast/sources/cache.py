@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.sources.headers import normalise
-from shelfcast.storage import files
+from shelfcast.storage import revisions
 from shelfcast.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -21,10 +21,10 @@ def cached(spark: SparkSession, path: str, build: Source) -> DataFrame:
 
     The cache never expires: a new delivery of data gets a new path.
     """
-    if files.is_complete(spark, path):
+    if revisions.complete(spark, path):
         logger.info("reusing the cache at %s", path)
-        return spark.read.parquet(path)
-    return files.write_parquet(build(), path)
+        return revisions.read_parquet(spark, path)
+    return revisions.write_parquet(build(), path)
 
 
 def first_readable(sources: Sequence[Source]) -> DataFrame:

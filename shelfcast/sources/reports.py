@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.values import is_finite
 from shelfcast.schemas import REPORT_SCHEMA, REPORT_TYPES
+from shelfcast.storage import revisions
 
 RUN_SCHEMA = f"run_id bigint, model_key string, {REPORT_SCHEMA}, model_path string"
 
@@ -45,10 +46,11 @@ def parse_champions(records: DataFrame) -> DataFrame:
 
 def write_json_runs(runs: DataFrame, folder: str) -> None:
     """Store typed runs as a folder of JSON lines."""
-    columns = ["run_id", "model_key", *REPORT_TYPES, "model_path"]
-    runs.select(*columns).write.mode("overwrite").json(folder)
+    revision = revisions.fresh(runs.sparkSession, folder)
+    runs.select("run_id", "model_key", *REPORT_TYPES, "model_path").write.json(revision)
+    revisions.mark_complete(runs.sparkSession, revision)
 
 
 def read_json_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The runs that ``write_json_runs`` stored."""
-    return spark.read.schema(RUN_SCHEMA).json(folder, mode="FAILFAST")
+    return spark.read.schema(RUN_SCHEMA).json(revisions.current(spark, folder), mode="FAILFAST")

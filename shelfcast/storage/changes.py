@@ -1,9 +1,8 @@
 """Repeatable appends and upserts on plain Parquet.
 
 Parquet has no transactions, so each write goes to a numbered folder of its own, and readers
-only see folders that Spark has marked complete. Writing the same number again replaces that
-one folder, which is what makes a retried job or a replayed micro-batch harmless. A table has
-one writer at a time.
+only see complete ones. Writing the same number again supersedes that one folder, which is what
+makes a retried job or a replayed micro-batch harmless. A table has one writer at a time.
 """
 
 from collections.abc import Sequence
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.session import small_frame
-from shelfcast.storage import files
+from shelfcast.storage import revisions
 
 SNAPSHOT_EVERY = 16
 
@@ -26,11 +25,14 @@ class AppendTable:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "AppendTable":
+        """A table that some job has written, with the schema that it was stored with."""
+        return cls(spark, path, revisions.read_parquet(spark, f"{path}/change=*").schema)
+
     def changes(self, before: int | None = None) -> list[int]:
         """The numbers of the complete changes, ascending."""
-        names = files.complete_subfolders(self.spark, self.path)
-        numbers = sorted(int(name.removeprefix("change=")) for name in names)
-        return [number for number in numbers if before is None or number < before]
+        return sorted(number for number in self._folders() if before is None or number < before)
 
     def next_change(self) -> int:
         """The first unused number from 1; 0 is left for a table's starting content."""
@@ -39,7 +41,7 @@ class AppendTable:
     def write(self, rows: DataFrame, change: int) -> DataFrame:
         """Store rows as the given change and return them as stored."""
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
-        return files.write_parquet(typed, self._folder(change))
+        return revisions.write_parquet(typed, f"{self.path}/change={change}")
 
     def append_unseen(self, rows: DataFrame, id_column: str) -> None:
         """Add the rows whose id is not stored yet, so that sending them again adds nothing."""
@@ -58,11 +60,14 @@ class AppendTable:
         schema = StructType(list(self.schema)).add("change", "long")
         if not changes:
             return small_frame(self.spark, [], schema)
+        folders = self._folders()
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, changes))
+        return reader.parquet(*[folders[change] for change in changes]).select(*schema.names)
 
-    def _folder(self, change: int) -> str:
-        return f"{self.path}/change={change}"
+    def _folders(self) -> dict[int, str]:
+        """The current revision of each change."""
+        stored = revisions.complete(self.spark, f"{self.path}/change=*")
+        return {revisions.number_in(folder, "change"): folder for folder in stored}
 
 
 class KeyedTable:

@@ -3,9 +3,7 @@
 import json
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
-
-SUCCESS_MARKER = "_SUCCESS"
+from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -25,34 +23,27 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to this folder ran to its end."""
-    return is_file(spark, f"{folder}/{SUCCESS_MARKER}")
-
-
-def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the folder's children whose write ran to its end."""
-    file_system, pattern = _locate(spark, f"{folder}/*/{SUCCESS_MARKER}")
-    markers = file_system.globStatus(pattern) or []
-    return [marker.getPath().getParent().getName() for marker in markers]
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return [found.getPath().toString() for found in file_system.globStatus(location) or []]
 
 
-def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
-    """Replace a job's output table and return it as stored."""
-    rows.write.mode("overwrite").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
-def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
-    """Store one small JSON object as a file."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Store a short text as a file."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(document, indent=2).encode())
+        stream.write(text.encode())
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
+    """Store one small JSON object as a file."""
+    write_text(spark, path, json.dumps(document, indent=2))
+
+
 def read_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
     """The object stored by ``write_json``, or None if it is absent or a stop cut it short."""
     file_system, location = _locate(spark, path)

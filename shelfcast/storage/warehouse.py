@@ -3,8 +3,9 @@
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from shelfcast.storage import files
+from shelfcast.storage import files, revisions
 
 RAW_TRANSACTIONS = "raw.transactions"
 DIM_PRODUCT = "marts.dim_product"
@@ -34,37 +35,42 @@ class Warehouse:
         return self.catalog_prefix + table
 
     def location(self, table: str) -> str:
-        """The folder that holds the table's files."""
+        """The folder that holds the table's revisions."""
         return f"{self.root}/{table.replace('.', '/')}"
 
     def has(self, table: str) -> bool:
-        """Whether the table has been written in full."""
-        return files.is_complete(self.spark, self.location(table))
+        """Whether the table has ever been written in full."""
+        return bool(revisions.complete(self.spark, self.location(table)))
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's whole content and return it as stored."""
-        self._create_namespace(table)
-        rows.write.saveAsTable(
-            self.catalog_name(table), "parquet", "overwrite", path=self.location(table)
-        )
-        return self.spark.table(self.catalog_name(table))
+        """Make ``rows`` the table's whole content and return it as stored.
+
+        The catalog is only switched over after the write, so a failed one changes nothing.
+        """
+        name, catalog = self.catalog_name(table), self.spark.catalog
+        is_registered = catalog.tableExists(name)
+        if is_registered and catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is not this warehouse's table; use another catalog prefix")
+        stored = revisions.write_parquet(rows, self.location(table))
+        if is_registered:
+            self.spark.sql("DROP TABLE IDENTIFIER(?)", [name])
+        return self._register(table, stored.schema)
 
     def read(self, table: str) -> DataFrame:
         """A stored table, registered again if an earlier session wrote it."""
-        if not self.has(table):
-            raise FileNotFoundError(f"{table} has not been built in {self.root}")
-        name = self.catalog_name(table)
-        if not self.spark.catalog.tableExists(name):
-            self._create_namespace(table)
-            self.spark.catalog.createTable(name, self.location(table), "parquet")
-        return self.spark.table(name)
-
-    def _create_namespace(self, table: str) -> None:
+        stored = revisions.read_parquet(self.spark, self.location(table))
+        if not self.spark.catalog.tableExists(self.catalog_name(table)):
+            self._register(table, stored.schema)
+        return stored
+
+    def _register(self, table: str, schema: StructType) -> DataFrame:
         namespace = table.partition(".")[0]
         folder = self.location(namespace).replace("'", "\\'")
         self.spark.sql(
             f"CREATE SCHEMA IF NOT EXISTS `{self.catalog_name(namespace)}` LOCATION '{folder}'"
         )
+        revision = revisions.current(self.spark, self.location(table))
+        return self.spark.catalog.createTable(self.catalog_name(table), revision, "parquet", schema)
 
 
 def publish_view(name: str, rows: DataFrame) -> DataFrame:

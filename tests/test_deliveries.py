@@ -9,6 +9,7 @@ import pytest
 
 from shelfcast.plans import ingest
 from shelfcast.schemas import REQUIRED_COLUMNS
+from shelfcast.storage import revisions
 from shelfcast.storage.warehouse import RAW_TRANSACTIONS, Warehouse
 from shelfcast.streaming.deliveries import stream_source_files
 from tests.builders import add_files, archive, delivered
@@ -140,7 +141,7 @@ def test_fallback_rejection_and_the_cache(spark, tmp_path):
     assert_rows(ingested(data), expected)
     assert Warehouse(spark, str(out)).read(RAW_TRANSACTIONS).count() == 2
     assert_rows(
-        spark.read.parquet(str(out / "rejected_deliveries")),
+        revisions.read_parquet(spark, str(out / "rejected_deliveries")),
         [
             (3, "mirror", "bad_values", "1 row(s) with a bad time or number"),
             (4, "mirror", "unreadable", "the file is empty or malformed"),
@@ -149,6 +150,6 @@ def test_fallback_rejection_and_the_cache(spark, tmp_path):
 
     assert_rows(ingested(str(tmp_path / "sources-are-gone")), expected)
 
-    for written in [out / "line_cache" / "_SUCCESS", *out.glob("line_cache/*.parquet")]:
+    for written in list((out / "line_cache" / "revision=1").iterdir()):
         written.unlink()
     assert_rows(ingested(data), expected)

@@ -93,7 +93,7 @@ def test_recursive_baselines_clip_forecasts_but_not_actuals(spark):
 
 def test_the_exported_sets_are_apart_and_ordered(spark, tmp_path, many_partitions):
     training_matrix(spark, add_files(tmp_path, daily_demand=seasonal_demand(9, 70)), str(tmp_path))
-    folder = tmp_path / "training_matrix"
+    folder = tmp_path / "training_matrix" / "revision=1"
     assert json.loads((folder / "_features.json").read_text()) == {"features": FEATURES}
     for side, n_rows in [("train", 9 * 14), ("test", 9 * 28)]:
         parts = sorted(folder.glob(f"split={side}/*.parquet"))

@@ -8,6 +8,7 @@ from shelfcast.operators import succession
 from shelfcast.operators.promotion import decide
 from shelfcast.plans import promotion
 from shelfcast.session import small_frame
+from shelfcast.storage import revisions
 from tests.builders import add_files
 from tests.compare import assert_equals_sql, assert_rows
 
@@ -48,7 +49,8 @@ def test_unusable_runs_and_champions_are_reported(spark, tmp_path):
         champion_records=[("A", "{}")],
     )
     assert_rows(promotion.promotion_gate(spark, data, data).select("run_id"), [(1,)])
-    assert_rows(spark.read.parquet(f"{data}/unusable_reports"), [(2, "a", "{"), (None, "A", "{}")])
+    unusable = revisions.read_parquet(spark, f"{data}/unusable_reports")
+    assert_rows(unusable, [(2, "a", "{"), (None, "A", "{}")])
 
 
 def test_the_registry_keeps_old_versions_and_ignores_rejections(spark, tmp_path):
@@ -71,7 +73,7 @@ def test_a_stop_between_decision_and_promotion_is_made_good_once(spark, tmp_path
     )
     out = tmp_path / "out"
     promotion.apply_promotions(spark, data, str(out))
-    (out / "registry" / "versions" / "change=1" / "_SUCCESS").unlink()
+    (out / "registry" / "versions" / "change=1" / "revision=1" / "_SUCCESS").unlink()
     for _ in range(2):
         result = promotion.apply_promotions(spark, data, str(out))
         assert_equals_sql(result, promotion.apply_promotions, data)

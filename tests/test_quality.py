@@ -13,6 +13,7 @@ from shelfcast.operators.quality import (
     run_checks,
 )
 from shelfcast.plans import quality
+from shelfcast.storage.changes import AppendTable
 from tests.builders import add_files, batch_line, line
 from tests.compare import assert_rows
 
@@ -65,7 +66,8 @@ def test_batches_are_stored_whole_and_once(spark, tmp_path):
 
     assert_rows(verdicts.select("batch_id", "accepted"), [(1, True), (2, False), (3, True)])
     for name, sizes in [("raw_batches", [(1, 2), (3, 1)]), ("quarantined_batches", [(2, 2)])]:
-        assert_rows(spark.read.parquet(str(out / name)).groupBy("batch_id").count(), sizes)
+        stored = AppendTable.open(spark, str(out / name)).read()
+        assert_rows(stored.groupBy("batch_id").count(), sizes)
 
 
 def test_invalid_rules_do_not_stop_the_others(spark, tmp_path):

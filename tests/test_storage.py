@@ -1,7 +1,9 @@
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from shelfcast.session import small_frame
-from shelfcast.storage import files
+from shelfcast.storage import files, revisions
 from shelfcast.storage.changes import AppendTable, KeyedTable
 from shelfcast.storage.progress import RunProgress
 from shelfcast.storage.scratch import job_folder
@@ -25,7 +27,7 @@ def test_an_unfinished_change_is_invisible_and_its_number_is_reused(spark, tmp_p
     table = AppendTable(spark, str(tmp_path), SCHEMA)
     table.append_unseen(pairs(spark, {"a": 1}), "key")
     table.append_unseen(pairs(spark, {"b": 2}), "key")
-    (tmp_path / "change=2" / "_SUCCESS").unlink()
+    (tmp_path / "change=2" / "revision=1" / "_SUCCESS").unlink()
     assert_rows(table.read(), [("a", 1)])
 
     for _ in range(2):
@@ -62,6 +64,37 @@ def test_a_table_is_replaced_and_found_again_by_a_new_catalog(spark, tmp_path):
     assert_rows(warehouse.read("raw.numbers"), [("a", 1)])
 
 
+def test_a_failed_replacement_leaves_the_table_as_it_was(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.replace("raw.numbers", spark.range(3))
+    failing = spark.range(9).where(F.assert_true(F.col("id") < 8).isNull())
+    with pytest.raises(PySparkException):
+        warehouse.replace("raw.numbers", failing)
+    assert warehouse.read("raw.numbers").count() == 3
+    assert spark.table(warehouse.catalog_name("raw.numbers")).count() == 3
+
+    grown = warehouse.replace("raw.numbers", warehouse.read("raw.numbers").union(spark.range(1)))
+    assert grown.count() == 4
+
+
+def test_writing_deletes_nothing_that_was_there(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("kept")
+    first = revisions.write_parquet(spark.range(2), str(tmp_path))
+    (tmp_path / "revision=9").mkdir()
+    revisions.write_parquet(spark.range(5), str(tmp_path))
+    assert revisions.current(spark, str(tmp_path)).endswith("/revision=10")
+    assert (first.count(), revisions.read_parquet(spark, str(tmp_path)).count()) == (2, 5)
+    assert (tmp_path / "notes.txt").exists()
+
+
+def test_someone_elses_managed_table_is_not_replaced(spark, tmp_path):
+    spark.sql("CREATE SCHEMA theirs_raw")
+    spark.range(2).write.saveAsTable("theirs_raw.numbers")
+    with pytest.raises(ValueError, match="another catalog prefix"):
+        Warehouse(spark, str(tmp_path), "theirs_").replace("raw.numbers", spark.range(5))
+    assert spark.table("theirs_raw.numbers").count() == 2
+
+
 def test_a_cut_off_json_file_counts_as_absent(spark, tmp_path):
     # Deliberately cut off, made up for the test.
     (tmp_path / "cut.json").write_text('{"a": ')

@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from shelfcast.storage.changes import AppendTable
 from shelfcast.streaming import deliveries, lines, models
 from shelfcast.streaming.runner import STATE_STORE_SETTING, Pace
 from tests.builders import TABLE_FIELDS, add_files
@@ -59,8 +60,8 @@ def test_files_are_loaded_or_quarantined_once(spark, tmp_path):
     ledger = deliveries.stream_source_files(spark, data, str(out)).drop("first_ts", "last_ts")
     assert_rows(ledger, [(1, "loaded", 2), (2, "unreadable", 0), (3, "loaded", 2)])
     tables = out / "stream_source_files"
-    assert spark.read.parquet(str(tables / "raw_lines")).count() == 4
-    quarantined = spark.read.parquet(str(tables / "quarantined_files"))
+    assert AppendTable.open(spark, str(tables / "raw_lines")).read().count() == 4
+    quarantined = AppendTable.open(spark, str(tables / "quarantined_files")).read()
     assert_rows(quarantined.select("file_name", "content"), [("b.csv", broken)])
 
 
@@ -74,5 +75,5 @@ def test_champions_carry_over_between_micro_batches(spark, tmp_path):
         add_files(folder, challenger_reports=runs)
         champions = models.stream_champions(spark, data, str(out))
     assert_rows(champions, [("m", 1, 9.0, 2, 1), ("idle", None, 1.0, 0, 0)])
-    quarantined = spark.read.parquet(str(out / "stream_champions" / "unusable_reports"))
+    quarantined = AppendTable.open(spark, f"{out}/stream_champions/unusable_reports").read()
     assert_rows(quarantined.select("run_id"), [(2,)])

@@ -7,6 +7,7 @@ import pytest
 from shelfcast.plans.ingest import ingest_workbooks
 from shelfcast.sources.sheets import load_deliveries
 from shelfcast.sources.workbooks import workbook_rows
+from shelfcast.storage import revisions
 from tests.builders import RawCell, archive, delivered, frame, workbook, zipped
 from tests.compare import assert_rows
 
@@ -90,7 +91,7 @@ def test_a_folder_of_zip_files(spark, tmp_path):
     lines = ingest_workbooks(spark, str(folder), str(out), loose_files=True)
     assert_rows(lines.groupBy("delivery_id").count(), [(7, 12_000)])
     assert_rows(
-        spark.read.parquet(str(out / "rejected_deliveries")),
+        revisions.read_parquet(spark, str(out / "rejected_deliveries")),
         [(8, "bad_headers", "no header for invoice, stock_code")],
     )
 
