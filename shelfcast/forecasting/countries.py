@@ -12,12 +12,11 @@ from shelfcast.forecasting.model import FULL_FIT, Boosting
 from shelfcast.forecasting.training import Holdout, train_and_save
 from shelfcast.operators import splits
 from shelfcast.operators.features import warm_rows
-from shelfcast.session import run_concurrently, small_frame
+from shelfcast.session import in_waves, run_concurrently, small_frame
 from shelfcast.storage.scratch import materialize
 
-# Each country is a distributed fit of its own. More trainable countries than this means that
-# the column holds something else, and the job refuses to start.
-MAX_COUNTRIES = 1_000
+# Each country is a distributed fit of its own; so many are queued at a time.
+COUNTRIES_PER_WAVE = 64
 
 
 def country_folder(models_dir: str, country: str) -> str:
@@ -51,9 +50,6 @@ def train_per_country(mart: DataFrame, models_dir: str, boosting: Boosting = FUL
         .fillna(0)
         .withColumn("trained", splits.has_enough_data())
     )
-    trainable = sizes.where("trained").take(MAX_COUNTRIES + 1)
-    if len(trainable) > MAX_COUNTRIES:
-        raise ValueError(f"more than {MAX_COUNTRIES} countries have enough data to train on")
 
     def train(market: Row) -> dict:
         own = F.col("country") == market.country
@@ -66,11 +62,11 @@ def train_per_country(mart: DataFrame, models_dir: str, boosting: Boosting = FUL
         return {"country": market.country, **asdict(report)}
 
     spark = mart.sparkSession
-    largest_first = sorted(trainable, key=lambda market: -market.n_train)
+    reports = []
+    for markets in in_waves(sizes.where("trained"), COUNTRIES_PER_WAVE):
+        reports += run_concurrently(spark, [partial(train, market) for market in markets])
     errors = small_frame(
-        spark,
-        run_concurrently(spark, [partial(train, market) for market in largest_first]),
-        "country string, baseline_mae double, mae double, rmse double",
+        spark, reports, "country string, baseline_mae double, mae double, rmse double"
     )
     return sizes.select("country", "trained", "n_train", "n_test", "n_series").join(
         errors, "country", "left"

@@ -1,64 +1,89 @@
-"""Forecast a whole holdout from the cutoff, feeding each prediction back in as history."""
+"""Forecast many days ahead by feeding each prediction back in as history.
+
+Every series is one row with its recent ``history`` and the dates ``ahead``, and all series take
+each step together, so the steps need no shuffle.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.forecasting.model import Forecaster
+from shelfcast.forecasting.model import Bundle, Forecaster
 from shelfcast.functions.dates import calendar_features
-from shelfcast.operators.features import LOOKBACK, SEASON_LENGTH, last_values, with_series_id
-from shelfcast.operators.series import TARGET, in_date_order
-from shelfcast.operators.splits import HOLDOUT_DAYS, TEST, TRAIN, in_split, split_series
+from shelfcast.operators.features import LOOKBACK, SEASON_LENGTH, with_series_id
+from shelfcast.operators.series import TARGET, in_date_order, latest_rows
+from shelfcast.operators.splits import HOLDOUT_DAYS, last_date, split_per_series
 from shelfcast.storage.scratch import materialize
 
 # Each step deepens the query plan, so the lineage is cut after this many.
 STEPS_PER_CHECKPOINT = 7
 
 
-def forecast_holdout(forecaster: Forecaster, series: DataFrame, ids: DataFrame) -> DataFrame:
+def forecast_holdout(bundle: Bundle, series: DataFrame) -> DataFrame:
     """Multi-step predictions for the test rows of all series that also have train rows.
 
-    Every series is one row with its recent history and the days ahead, and all series take each
-    step together, so the steps need no shuffle. No test actual ever enters a feature. The
-    ``baseline`` repeats the last week before the cutoff.
+    No test actual ever enters a feature. The ``baseline`` repeats the last week before the cutoff.
     """
-    paths = with_series_id(_starting_points(series), ids)
-    for step in range(HOLDOUT_DAYS):
-        if step % STEPS_PER_CHECKPOINT == 0:
-            paths = materialize(paths)
-        paths = _advance(forecaster, paths, step)
-
-    index = F.col("index")
-    return paths.select("stock_code", "history", F.posexplode("ahead").alias("index", "day")).select(
+    n_test, units = F.col("n_test").cast("int"), F.col(f"days.{TARGET}")
+    starts = (
+        split_per_series(series, in_date_order().alias("days"))
+        .where((F.col("n_train") > 0) & (n_test > 0))
+        .select(
+            "stock_code",
+            F.slice(units, -n_test - LOOKBACK.reach, LOOKBACK.reach).alias("known"),
+            F.slice("days.invoice_date", -n_test, n_test).alias("ahead"),
+            F.slice(units, -n_test, n_test).alias("actuals"),
+        )
+    )
+    return _roll_forward(bundle, starts, HOLDOUT_DAYS).select(
         "stock_code",
-        "day.invoice_date",
-        (index + 1).alias("horizon"),
-        f"day.{TARGET}",
-        F.get("history", LOOKBACK.reach - SEASON_LENGTH + index % SEASON_LENGTH)
-        .cast(series.schema[TARGET].dataType)
-        .alias("baseline"),
-        F.get("history", LOOKBACK.reach + index).alias("prediction"),
+        F.col("forecast_date").alias("invoice_date"),
+        "horizon",
+        F.element_at("actuals", F.col("horizon")).alias(TARGET),
+        "baseline",
+        "prediction",
     )
 
 
-def _starting_points(series: DataFrame) -> DataFrame:
-    is_test = F.col("split").eqNullSafe(TEST)
-    known_units = in_date_order(TARGET, where=~is_test)[TARGET].cast("array<double>")
-    return (
-        split_series(series)
-        .groupBy("stock_code")
-        .agg(
-            last_values(known_units, LOOKBACK.reach).alias("history"),
-            in_date_order(TARGET, where=is_test).alias("ahead"),
-            F.bool_or(in_split(TRAIN)).alias("was_trained"),
+def forecast_ahead(bundle: Bundle, series: DataFrame, n_days: int = HOLDOUT_DAYS) -> DataFrame:
+    """For each series with enough rows, predictions for the days after the table's last date."""
+    first_day = F.date_add(last_date(series), 1)
+    starts = (
+        latest_rows(series, LOOKBACK.reach)
+        .where(F.size("days") == LOOKBACK.reach)
+        .select(
+            "stock_code",
+            F.col(f"days.{TARGET}").alias("known"),
+            F.sequence(first_day, F.date_add(first_day, n_days - 1)).alias("ahead"),
         )
-        .where(F.col("was_trained") & (F.size("ahead") > 0))
-        .drop("was_trained")
+    )
+    return _roll_forward(bundle, starts, n_days).select(
+        "stock_code", "forecast_date", "horizon", "baseline", "prediction"
+    )
+
+
+def _roll_forward(bundle: Bundle, starts: DataFrame, n_steps: int) -> DataFrame:
+    """One row per series and date ahead, from each series' last ``known`` units."""
+    paths = with_series_id(starts, bundle.series_ids).withColumn(
+        "history", F.col("known").cast("array<double>")
+    )
+    for step in range(n_steps):
+        if step % STEPS_PER_CHECKPOINT == 0:
+            paths = materialize(paths)
+        paths = _advance(bundle.forecaster, paths, step)
+
+    index = F.col("index")
+    return paths.select("*", F.posexplode("ahead").alias("index", "forecast_date")).withColumns(
+        {
+            "horizon": index + 1,
+            "baseline": F.element_at("known", index % SEASON_LENGTH - SEASON_LENGTH),
+            "prediction": F.get("history", LOOKBACK.reach + index),
+        }
     )
 
 
 def _advance(forecaster: Forecaster, paths: DataFrame, step: int) -> DataFrame:
     # A series with fewer days ahead repeats its last one; those predictions are never read.
-    day = F.get("ahead.invoice_date", F.least(F.lit(step), F.size("ahead") - 1))
+    day = F.get("ahead", F.least(F.lit(step), F.size("ahead") - 1))
     features = {**LOOKBACK.after(F.col("history")), **calendar_features(day)}
     return (
         forecaster.predict(paths.withColumns(features))

@@ -13,8 +13,12 @@ PLAIN_DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 
 
 def strip_spaces(text: Column) -> Column:
-    """Remove leading and trailing space separators; plain ``trim`` leaves no-break spaces."""
-    return F.btrim(text, F.lit(SPACE_SEPARATORS))
+    """Remove leading and trailing space separators.
+
+    Plain ``trim`` leaves no-break spaces, but it is far cheaper and enough for ASCII text.
+    """
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.trim(text)).otherwise(F.btrim(text, F.lit(SPACE_SEPARATORS)))
 
 
 def parse_decimal(text: Column) -> Column:

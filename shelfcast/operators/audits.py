@@ -7,6 +7,7 @@ from shelfcast.functions.dates import month_start
 from shelfcast.functions.lines import broken_rules, is_sale
 from shelfcast.functions.values import nan_as_null
 from shelfcast.operators import marts
+from shelfcast.operators.broadcasts import broadcast_codes
 from shelfcast.operators.marts import TOP_PRODUCTS
 from shelfcast.operators.staging import dated_sales
 from shelfcast.schemas import LINE_COLUMNS, PRODUCT_DAY
@@ -27,7 +28,7 @@ def reconcile(lines: DataFrame, top_n: int = TOP_PRODUCTS) -> DataFrame:
     )
     top = marts.best_sellers(marts.product_totals(lines.where(is_sale())), top_n)
     return (
-        lines.join(marts.broadcast_if_short(top, top_n), "stock_code", "left")
+        lines.join(broadcast_codes(top, top_n), "stock_code", "left")
         .groupBy(month_start(F.col("invoice_ts")).alias("month_start"), fate.alias("fate"))
         .agg(F.count("*").alias("n_lines"), F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"))
     )
@@ -74,7 +75,7 @@ def mart_differences(lines: DataFrame, top_n: int = TOP_PRODUCTS) -> DataFrame:
         *[F.bool_or(F.col("side") == side).alias(f"in_{side}") for side in ("old", "new")]
     )
     orders = (
-        sales.join(marts.broadcast_if_short(listed, 2 * top_n), "stock_code")
+        sales.join(broadcast_codes(listed, 2 * top_n), "stock_code")
         .withColumns(
             {
                 "old_units": F.when(F.col("in_old"), F.col("old_units")),

@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions import metrics
 from shelfcast.functions.values import clip_at_zero
-from shelfcast.operators.features import BASELINE, LOOKBACK, SEASON_LENGTH, mean_of_last
+from shelfcast.operators.features import BASELINE, LOOKBACK, SEASON_LENGTH, mean_of_last, warm_rows
 from shelfcast.operators.series import TARGET, in_date_order, latest_rows
-from shelfcast.operators.splits import HOLDOUT_DAYS, TEST, TRAIN, in_split, last_date, split_series
+from shelfcast.operators.splits import HOLDOUT_DAYS, frame_end, split_per_series
 
 SMOOTHING_PCTS = (10, 30, 50)
 
 
-def backtest(frame: DataFrame, fold_days: int = HOLDOUT_DAYS) -> DataFrame:
+def backtest(series: DataFrame, fold_days: int = HOLDOUT_DAYS) -> DataFrame:
     """Each lag and mean scored as a forecast, on every holdout back through history.
 
     Fold 0 is the latest. ``improvement_pct`` is the gain over the fold's seasonal-naive error.
     """
-    age = F.datediff(last_date(frame), "invoice_date")
+    age = F.datediff(frame_end(series), "invoice_date")
     baseline_mae = metrics.mae(BASELINE)
     scores = [
         F.struct(
@@ -32,7 +32,8 @@ def backtest(frame: DataFrame, fold_days: int = HOLDOUT_DAYS) -> DataFrame:
         for method in LOOKBACK.names
     ]
     return (
-        frame.withColumn("fold", F.floor(age / fold_days).cast("int"))
+        warm_rows(series)
+        .withColumn("fold", F.floor(age / fold_days).cast("int"))
         .groupBy("fold")
         .agg(F.array(*scores).alias("scores"))
         .select("fold", F.inline("scores"))
@@ -80,37 +81,30 @@ def score_smoothing(series: DataFrame, alpha_pcts: Sequence[int] = SMOOTHING_PCT
     """
     alpha = F.col("alpha_pct") / 100
 
-    def state(level: Column, train_error: Column, test_error: Column) -> Column:
-        return F.struct(level.alias("level"), train_error.alias(TRAIN), test_error.alias(TEST))
-
-    def step(so_far: Column, day: Column) -> Column:
-        error = F.abs(day[TARGET] - clip_at_zero(so_far.level))
-        return state(
-            alpha * day[TARGET] + (1 - alpha) * so_far.level,
-            *[
-                F.when(day.split == side, so_far[side] + error).otherwise(so_far[side])
-                for side in (TRAIN, TEST)
-            ],
-        )
+    def state(level: Column, error: Column) -> Column:
+        return F.struct(level.alias("level"), error.alias("error"))
+
+    def step(so_far: Column, units: Column) -> Column:
+        error = so_far.error + F.abs(units - clip_at_zero(so_far.level))
+        return state(alpha * units + (1 - alpha) * so_far.level, error)
 
-    start = state(F.get("days", 0)[TARGET].cast("double"), F.lit(0.0), F.lit(0.0))
+    def smooth(level: Column, skipped: Column | int, length: Column | int) -> Column:
+        return F.aggregate(F.slice("units", skipped + 1, length), state(level, F.lit(0.0)), step)
+
+    n_warm, n_train, n_test = LOOKBACK.warm_up, F.col("n_train"), F.col("n_test")
     return (
-        split_series(series)
-        .groupBy("stock_code")
-        .agg(
-            in_date_order(TARGET, "split").alias("days"),
-            F.count_if(in_split(TRAIN)).alias("n_train"),
-            F.count_if(in_split(TEST)).alias("n_test"),
-        )
-        .where(F.col("n_train") + F.col("n_test") > 0)
+        split_per_series(series, in_date_order()[TARGET].cast("array<double>").alias("units"))
+        .where(n_train + n_test > 0)
         .withColumn("alpha_pct", F.explode(F.lit(list(alpha_pcts))))
-        .withColumn("end", F.aggregate(F.slice("days", 2, F.size("days")), start, step))
+        .withColumn("warm", smooth(F.get("units", 0), 1, n_warm - 1))
+        .withColumn("train", smooth(F.col("warm.level"), n_warm, n_train))
+        .withColumn("test", smooth(F.col("train.level"), n_warm + n_train, n_test))
         .select(
             "stock_code",
             "alpha_pct",
             "n_test",
-            F.try_divide(f"end.{TRAIN}", "n_train").alias("train_mae"),
-            F.try_divide(f"end.{TEST}", "n_test").alias("test_mae"),
-            F.col("end.level").alias("final_level"),
+            F.try_divide("train.error", n_train).alias("train_mae"),
+            F.try_divide("test.error", n_test).alias("test_mae"),
+            F.col("test.level").alias("final_level"),
         )
     )

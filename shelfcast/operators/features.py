@@ -7,11 +7,12 @@ day with a row. Run ``fill_calendar`` first to make them count days.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from shelfcast.functions.dates import calendar_features
-from shelfcast.operators.series import TARGET, by_date, latest_rows, series_ids
+from shelfcast.operators.series import TARGET, by_date, last_values, latest_rows, series_ids
 
 # The seasonal-naive forecast: in a series without gaps, the same weekday a week earlier.
 SEASON_LENGTH = 7
@@ -40,11 +41,10 @@ class Lookback:
         """The lag and mean columns, in the order in which models take them."""
         return [f"lag_{n}" for n in self.lags] + [f"rolling_mean_{n}" for n in self.means]
 
-    def over_rows(self, *groups: str) -> dict[str, Column]:
+    def over_rows(self, window: WindowSpec, whole_units: bool) -> dict[str, Column]:
         """The features of series rows. They share one window, so one shuffle and one sort."""
-        window = by_date(*groups)
         lags = [F.lag(TARGET, n).over(window) for n in self.lags]
-        means = [F.avg(TARGET).over(window.rowsBetween(-n, -1)) for n in self.means]
+        means = [_mean_of_previous(window, n, whole_units) for n in self.means]
         return dict(zip(self.names, lags + means))
 
     def after(self, units: Column) -> dict[str, Column]:
@@ -56,9 +56,18 @@ class Lookback:
 LOOKBACK = Lookback()
 
 
-def last_values(values: Column, n: int) -> Column:
-    """The end of an array, or all of it if it is shorter than ``n``."""
-    return F.slice(values, F.greatest(F.size(values) - n + 1, F.lit(1)), n)
+def _mean_of_previous(window: WindowSpec, n: int, whole_units: bool) -> Column:
+    """Spark adds a sliding frame up anew for every row. For whole numbers the difference of two
+    running totals is exact, and takes one step per row however long the frame is.
+    """
+    if not whole_units:
+        return F.avg(TARGET).over(window.rowsBetween(-n, -1))
+    earlier, too_early = (window.rowsBetween(Window.unboundedPreceding, -k) for k in (1, n + 1))
+    units, n_rows = (
+        total.over(earlier) - F.coalesce(total.over(too_early), F.lit(0))
+        for total in (F.sum(TARGET), F.count(TARGET))
+    )
+    return F.try_divide(units, n_rows)
 
 
 def mean_of_last(values: Column, n: int) -> Column:
@@ -77,9 +86,9 @@ def with_features(
     series: DataFrame, groups: Sequence[str] = (), lookback: Lookback = LOOKBACK
 ) -> DataFrame:
     """Add lags, means and calendar features to every series row, early ones included."""
-    return series.withColumns(
-        {**lookback.over_rows(*groups), **calendar_features(F.col("invoice_date"))}
-    )
+    whole_units = isinstance(series.schema[TARGET].dataType, IntegralType)
+    demand = lookback.over_rows(by_date(*groups), whole_units)
+    return series.withColumns(demand | calendar_features(F.col("invoice_date")))
 
 
 def is_warm(lookback: Lookback = LOOKBACK) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.operators.broadcasts import broadcast_codes
 from shelfcast.operators.ordering import first_per_group, top_per_group
 from shelfcast.schemas import PRODUCT_DAY
 from shelfcast.storage.scratch import materialize
@@ -10,9 +11,6 @@ from shelfcast.storage.scratch import materialize
 # How many best sellers the training mart holds.
 TOP_PRODUCTS = 50
 
-# Up to this many codes, some megabytes, are sent to every task; longer lists are shuffled.
-MAX_BROADCAST_CODES = 100_000
-
 
 def sales_order() -> list[Column]:
     """Most units first; ties go to the lower code, so that every run picks the same products."""
@@ -40,17 +38,16 @@ def ranked_best_sellers(totals: DataFrame, top_n: int = TOP_PRODUCTS) -> DataFra
     return best_sellers(totals, top_n).withColumn("sales_rank", rank)
 
 
-def broadcast_if_short(codes: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast a list of at most ``max_rows`` codes, unless that bound is too large."""
-    return F.broadcast(codes) if max_rows <= MAX_BROADCAST_CODES else codes
-
-
 def keep_best_sellers(
-    sales: DataFrame, top_n: int = TOP_PRODUCTS, units: str = "quantity"
+    rows: DataFrame, top_n: int = TOP_PRODUCTS, totals: DataFrame | None = None
 ) -> DataFrame:
-    """The rows of the best sellers, picked without shuffling the rows by their skewed codes."""
-    codes = best_sellers(product_totals(sales, units=units), top_n).select("stock_code")
-    return sales.join(broadcast_if_short(codes, top_n), "stock_code", "left_semi")
+    """The rows of the best sellers, picked without shuffling the rows by their skewed codes.
+
+    Without ``totals`` to rank by, the rows must be sales and give the totals themselves.
+    """
+    totals = product_totals(rows) if totals is None else totals
+    codes = best_sellers(totals, top_n).select("stock_code")
+    return rows.join(broadcast_codes(codes, top_n), "stock_code", "left_semi")
 
 
 def daily_units(sales: DataFrame, *groups: str) -> DataFrame:
@@ -106,3 +103,15 @@ def leading_descriptions(counts: DataFrame) -> DataFrame:
 def product_dimension(sales: DataFrame) -> DataFrame:
     """Every sold product with its most frequent description."""
     return leading_descriptions(description_counts(sales))
+
+
+def dimension_and_top_sales(
+    sales: DataFrame, top_n: int = TOP_PRODUCTS
+) -> tuple[DataFrame, DataFrame]:
+    """The product dimension and the best sellers' sales. One scan both names and ranks products."""
+    usage = materialize(
+        sales.groupBy("stock_code", "description").agg(
+            F.count("*").alias("n_lines"), F.sum("quantity").alias("quantity")
+        )
+    )
+    return leading_descriptions(usage), keep_best_sellers(sales, top_n, product_totals(usage))

@@ -8,8 +8,9 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.lines import MIN_QUANTITY, line_faults
+from shelfcast.functions.lines import MIN_QUANTITY, is_sale, line_faults
 from shelfcast.functions.values import holds, nan_as_null
+from shelfcast.operators.broadcasts import broadcast_ids
 
 
 class QualityError(RuntimeError):
@@ -106,6 +107,9 @@ class Verdict:
     failures: Mapping[Check, int]
     n_rows: Mapping[str, int]
 
+    def __or__(self, other: "Verdict") -> "Verdict":
+        return Verdict({**self.failures, **other.failures}, {**self.n_rows, **other.n_rows})
+
     @property
     def passed(self) -> bool:
         return not any(self.failures.values())
@@ -118,6 +122,15 @@ class Verdict:
             if count and relation in (None, check.relation)
         ]
 
+    def on(self, relation: str) -> "Verdict":
+        """The part of the verdict that is about one relation."""
+        own = {check: n for check, n in self.failures.items() if check.relation == relation}
+        return Verdict(own, {relation: self.n_rows[relation]})
+
+    def summary(self) -> dict[str, bool | list[str]]:
+        """The verdict as a JSON object."""
+        return {"passed": self.passed, "problems": self.problems()}
+
     def require_passed(self) -> None:
         """Stop the caller with a ``QualityError`` unless every check passed."""
         if not self.passed:
@@ -170,6 +183,16 @@ def run_checks(
     )
 
 
+def check_lines(lines: DataFrame) -> Verdict:
+    """The standard checks on raw lines and on staging. Staging only filters, so one scan does."""
+    member = {"transactions": F.lit(True), "stg_transactions": is_sale()}
+    checks = standard_checks(*member)
+    failures = [F.count_if(check.is_broken() & member[check.relation]) for check in checks]
+    sizes = [F.count_if(condition) for condition in member.values()]
+    counts = nan_as_null(lines).agg(F.array(*failures), F.array(*sizes)).first()
+    return Verdict(dict(zip(checks, counts[0])), dict(zip(member, counts[1])))
+
+
 def batch_verdicts(batches: DataFrame) -> DataFrame:
     """Per batch, its lines, its count of each blocking fault and whether it is free of them."""
     faults = line_faults()
@@ -181,8 +204,8 @@ def batch_verdicts(batches: DataFrame) -> DataFrame:
 
 
 def split_batches(batches: DataFrame, verdicts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The lines of the accepted batches and those of the rejected ones."""
-    rejected = verdicts.where(~F.col("accepted")).select("batch_id")
+    """By stored verdicts, the lines of the accepted batches and those of the rejected ones."""
+    rejected = broadcast_ids(verdicts.where(~F.col("accepted")).select("batch_id"))
     return (
         batches.join(rejected, "batch_id", "left_anti"),
         batches.join(rejected, "batch_id", "left_semi"),

@@ -1,7 +1,7 @@
 """Quality rules that analysts declare in a table instead of in code."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import NumericType, StructType
@@ -15,13 +15,12 @@ from shelfcast.operators.quality import (
     UniqueCombination,
     run_checks,
 )
-from shelfcast.session import small_frame
+from shelfcast.session import in_waves, small_frame
 
 logger = logging.getLogger(__name__)
 
-# Rules are configuration, and each becomes part of a query plan. A table longer than this is
-# refused outright, never checked in part.
-MAX_RULES = 10_000
+# Each rule becomes part of a query plan, so a longer table is worked off in several queries.
+RULES_PER_QUERY = 200
 
 
 class InvalidRule(ValueError):
@@ -54,24 +53,25 @@ def check_for(rule: Row, schemas: Mapping[str, StructType]) -> Check:
 
 def run_rule_table(rules: DataFrame, relations: Mapping[str, DataFrame]) -> DataFrame:
     """Each rule's status and failures. An invalid rule is reported and stops nothing."""
-    declared = nan_as_null(rules).take(MAX_RULES + 1)
-    if len(declared) > MAX_RULES:
-        raise ValueError(f"a rule table may hold at most {MAX_RULES} rules")
+    waves = in_waves(nan_as_null(rules), RULES_PER_QUERY)
+    results = [result for wave in waves for result in _run_rules(wave, relations)]
+    schema = "rule_id bigint, status string, failures bigint"
+    return small_frame(rules.sparkSession, results, schema)
+
 
+def _run_rules(rules: Sequence[Row], relations: Mapping[str, DataFrame]) -> Iterator[dict]:
     schemas = {name: rows.schema for name, rows in relations.items()}
-    checks, results = {}, []
-    for rule in declared:
+    checks = {}
+    for rule in rules:
         try:
             checks[rule.rule_id] = check_for(rule, schemas)
         except InvalidRule as error:
             logger.warning("rule %s is invalid: %s", rule.rule_id, error)
-            results.append({"rule_id": rule.rule_id, "status": "invalid"})
+            yield {"rule_id": rule.rule_id, "status": "invalid"}
 
     checked = {check.relation: relations[check.relation] for check in checks.values()}
     verdict = run_checks(checked, checks.values())
     for rule_id, check in checks.items():
         failures = verdict.failures[check]
         status = "failed" if failures else "passed"
-        results.append({"rule_id": rule_id, "status": status, "failures": failures})
-    schema = "rule_id bigint, status string, failures bigint"
-    return small_frame(rules.sparkSession, results, schema)
+        yield {"rule_id": rule_id, "status": status, "failures": failures}

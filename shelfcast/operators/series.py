@@ -7,7 +7,7 @@ what lets the operators use a window per product, however skewed the reported ro
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfcast.operators.ordering import top_per_group, with_row_number
+from shelfcast.operators.ordering import with_row_number
 from shelfcast.schemas import PRODUCT_DAY
 
 TARGET = "units_sold"
@@ -41,11 +41,14 @@ def series_ids(series: DataFrame) -> DataFrame:
 
 def latest_rows(series: DataFrame, n_rows: int) -> DataFrame:
     """Per product, its last ``n_rows`` rows, oldest first, in the array ``days``."""
-    latest = top_per_group(series, ["stock_code"], [F.desc("invoice_date")], n_rows, "_age")
-    return latest.groupBy("stock_code").agg(in_date_order(TARGET).alias("days"))
+    return series.groupBy("stock_code").agg(last_values(in_date_order(), n_rows).alias("days"))
 
 
-def in_date_order(*columns: str, where: Column | None = None) -> Column:
-    """Aggregate: a series' rows as an array of ``(invoice_date, *columns)``, oldest first."""
-    row = F.struct("invoice_date", *columns)
-    return F.sort_array(F.collect_list(row if where is None else F.when(where, row)))
+def in_date_order() -> Column:
+    """Aggregate: a series' rows as an array of dates and units, oldest first."""
+    return F.sort_array(F.collect_list(F.struct("invoice_date", TARGET)))
+
+
+def last_values(values: Column, n: int) -> Column:
+    """The end of an array, or all of it if it is shorter than ``n``."""
+    return F.slice(values, F.greatest(F.size(values) - n + 1, F.lit(1)), n)

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.features import is_warm, with_features
+from shelfcast.operators.features import LOOKBACK, warm_rows
+from shelfcast.operators.series import TARGET
 
 # The frame's last days are held out, and each side of the split needs at least so many rows.
 HOLDOUT_DAYS = 28
@@ -18,10 +19,22 @@ def last_date(rows: DataFrame) -> Column:
     return rows.agg(F.max("invoice_date")).scalar()
 
 
-def split_of(frame_end: Column, holdout_days: int = HOLDOUT_DAYS) -> Column:
-    """'test' for a row in the last ``holdout_days`` up to ``frame_end``, else 'train'."""
-    held_out = F.col("invoice_date") > F.date_sub(frame_end, holdout_days)
-    return F.when(held_out, TEST).otherwise(TRAIN)
+def frame_end(series: DataFrame) -> Column:
+    """The last date of the series' feature frame, found without building the frame."""
+    ends = series.groupBy("stock_code").agg(
+        F.count(TARGET).alias("n_rows"), F.max("invoice_date").alias("invoice_date")
+    )
+    return last_date(ends.where(F.col("n_rows") > LOOKBACK.warm_up))
+
+
+def is_held_out(end: Column) -> Column:
+    """Whether a row lies in the holdout's days up to ``end``."""
+    return F.col("invoice_date") > F.date_sub(end, HOLDOUT_DAYS)
+
+
+def split_of(end: Column) -> Column:
+    """'test' for a row that is held out, else 'train'."""
+    return F.when(is_held_out(end), TEST).otherwise(TRAIN)
 
 
 def in_split(name: str) -> Column:
@@ -29,16 +42,9 @@ def in_split(name: str) -> Column:
     return F.col("split") == name
 
 
-def with_split(frame: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
-    """Label each frame row 'train' or 'test' in the column ``split``."""
-    return frame.withColumn("split", split_of(last_date(frame), holdout_days))
-
-
-def split_series(series: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
-    """All series rows with their features and ``split``, which is null for warm-up rows."""
-    rows = with_features(series)
-    frame_end = last_date(rows.where(is_warm()))
-    return rows.withColumn("split", F.when(is_warm(), split_of(frame_end, holdout_days)))
+def split_frame(series: DataFrame) -> DataFrame:
+    """The series' frame rows with their features, labelled 'train' or 'test' in ``split``."""
+    return warm_rows(series).withColumn("split", split_of(frame_end(series)))
 
 
 def split_sizes() -> list[Column]:
@@ -50,28 +56,40 @@ def split_sizes() -> list[Column]:
     ]
 
 
+def split_per_series(series: DataFrame, *aggregates: Column) -> DataFrame:
+    """Per series, ``n_train``, ``n_test`` and any further aggregates of its rows.
+
+    In date order a series is its warm-up rows, its train rows and its test rows, so counting is
+    enough and nothing has to be sorted.
+    """
+    n_frame = F.greatest(F.count(TARGET) - LOOKBACK.warm_up, F.lit(0))
+    n_test = F.least(F.count_if("held_out"), n_frame)
+    return (
+        series.withColumn("held_out", is_held_out(frame_end(series)))
+        .groupBy("stock_code")
+        .agg((n_frame - n_test).alias("n_train"), n_test.alias("n_test"), *aggregates)
+    )
+
+
 def has_enough_data() -> Column:
     """Whether ``n_train`` and ``n_test`` suffice to train and score a model."""
     return (F.col("n_train") >= MIN_TRAIN_ROWS) & (F.col("n_test") >= MIN_TEST_ROWS)
 
 
-def summarise_split(series: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
+def summarise_split(series: DataFrame) -> DataFrame:
     """One row: where the cutoff falls, what lies on each side, and whether that is enough."""
-    per_series = (
-        split_series(series, holdout_days)
-        .groupBy("stock_code")
+    in_frame = F.col("n_train") + F.col("n_test") > 0
+    end = F.max(F.when(in_frame, F.col("series_end")))
+    return (
+        split_per_series(series, F.max("invoice_date").alias("series_end"))
         .agg(
-            F.max(F.when(is_warm(), F.col("invoice_date"))).alias("series_end"),
-            F.count_if(in_split(TRAIN)).alias("train_rows"),
-            F.count_if(in_split(TEST)).alias("test_rows"),
+            end.alias("last_date"),
+            F.date_sub(end, HOLDOUT_DAYS).alias("cutoff"),
+            F.zeroifnull(F.sum("n_train")).alias("n_train"),
+            F.zeroifnull(F.sum("n_test")).alias("n_test"),
+            F.count_if(in_frame).alias("n_series"),
+            F.count_if(F.col("n_test") > 0).alias("n_test_series"),
+            F.count_if(~in_frame).alias("n_short_series"),
         )
+        .withColumn("enough_data", has_enough_data())
     )
-    return per_series.agg(
-        F.max("series_end").alias("last_date"),
-        F.date_sub(F.max("series_end"), holdout_days).alias("cutoff"),
-        F.zeroifnull(F.sum("train_rows")).alias("n_train"),
-        F.zeroifnull(F.sum("test_rows")).alias("n_test"),
-        F.count("series_end").alias("n_series"),
-        F.count_if(F.col("test_rows") > 0).alias("n_test_series"),
-        F.count_if(F.isnull("series_end")).alias("n_short_series"),
-    ).withColumn("enough_data", has_enough_data())

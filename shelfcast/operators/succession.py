@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfcast.operators.ordering import SortedRanges, running_max
+from shelfcast.operators.ordering import RANGE, SortedRanges, running_max
 from shelfcast.operators.promotion import MIN_GAIN_PCT, with_gate
 from shelfcast.storage.scratch import materialize
 
@@ -50,30 +50,34 @@ def line_up(runs: DataFrame, champions: DataFrame, order: Sequence[str]) -> Sort
     return SortedRanges.of(contestants, order, ["model_key"])
 
 
-def contenders(lined_up: SortedRanges) -> DataFrame:
+def contenders(lined_up: SortedRanges, merge_ties: bool = True) -> DataFrame:
     """The runs that no better earlier run of their own range rules out.
 
+    Runs that only equal the record are merged with it: ``n_runs`` from ``first`` to ``last``.
     A champion with an MAE of zero or less can lose to a worse run, so records start anew there.
     """
-    mae = F.col("mae")
-    era = F.count_if(mae <= 0).over(lined_up.within_range())
+    mae, in_order = F.col("mae"), lined_up.within_range()
     earlier = lined_up.within_range("era").rowsBetween(Window.unboundedPreceding, -1)
+    place = F.struct(*lined_up.order)
     return (
-        lined_up.rows.withColumn("era", era)
+        lined_up.rows.withColumn("repeats", mae.eqNullSafe(F.lag(mae).over(in_order)))
+        .withColumn("era", F.count_if((mae <= 0) & ~F.col("repeats")).over(in_order))
         .withColumn("record", F.min(F.when(mae > 0, mae)).over(earlier))
         .where(F.isnull("record") | (mae <= F.col("record")))
+        .groupBy("model_key", RANGE, "starting_mae", "mae", "era" if merge_ties else "run_id")
+        .agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("n_runs"))
     )
 
 
-def promotions(lined_up: SortedRanges, thresholds: Sequence[float] = (MIN_GAIN_PCT,)) -> DataFrame:
-    """The runs that become champion under each threshold, numbered per model in ``version``."""
+def promotions(contending: DataFrame, thresholds: Sequence[float]) -> DataFrame:
+    """The contenders that become champion under each threshold, with their model's ``version``."""
     if not all(0 <= threshold <= 100 for threshold in thresholds):
         raise ValueError("a promotion threshold must lie between 0 and 100 percent")
+    ids = [F.col(f"{end}.run_id").alias(f"{end}_id") for end in ("first", "last")]
     return (
-        contenders(lined_up)
-        .repartition("model_key")
-        .sortWithinPartitions("model_key", *lined_up.order)
-        .select("model_key", "starting_mae", "run_id", "mae")
+        contending.repartition("model_key")
+        .sortWithinPartitions("model_key", "first")
+        .select("model_key", "starting_mae", "mae", "n_runs", *ids)
         .mapInArrow(lambda runs: _walk(runs, thresholds), from_arrow_schema(PROMOTION_SCHEMA))
     )
 
@@ -90,15 +94,20 @@ def _walk(
                 champions = dict.fromkeys(thresholds, (run["starting_mae"], 0))
             for threshold, (bar, version) in champions.items():
                 if bar is None or (100 * (1 - run["mae"] / bar) if bar else 0) >= threshold:
-                    champions[threshold] = run["mae"], version + 1
-                    promoted.append({**run, "min_gain_pct": threshold, "version": version + 1})
+                    # A tie gains nothing, which is enough only under a threshold of zero.
+                    version += 1 if threshold else run["n_runs"]
+                    run_id = run["first_id"] if threshold else run["last_id"]
+                    champions[threshold] = run["mae"], version
+                    crown = {"min_gain_pct": threshold, "version": version, "run_id": run_id}
+                    promoted.append(run | crown)
         yield pa.RecordBatch.from_pylist(promoted, PROMOTION_SCHEMA)
 
 
 def replay(runs: DataFrame, champions: DataFrame, min_gain_pct: float = MIN_GAIN_PCT) -> DataFrame:
     """Every run in training order, with the champion it met and the version it left behind."""
     lined_up = line_up(runs, champions, TRAINING_ORDER)
-    crowned = promotions(lined_up, [min_gain_pct]).select(
+    contending = contenders(lined_up, merge_ties=min_gain_pct > 0)
+    crowned = promotions(contending, [min_gain_pct]).select(
         "run_id", F.struct("version", "mae").alias("crown")
     )
     marked = lined_up.transform(lambda rows: materialize(rows.join(crowned, "run_id", "left")))
@@ -120,7 +129,7 @@ def final_champions(lined_up: SortedRanges, thresholds: Sequence[float]) -> Data
     Also counts the model's runs and promotions, and gives its ``best_mae`` and ``last_run_id``.
     """
     last_promotions = (
-        promotions(lined_up, thresholds)
+        promotions(contenders(lined_up), thresholds)
         .groupBy("model_key", "min_gain_pct")
         .agg(
             F.max("version").alias("version"),

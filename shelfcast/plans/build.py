@@ -15,7 +15,8 @@ from shelfcast.schemas import LINE_COLUMNS, PRODUCT_DAY
 from shelfcast.session import run_concurrently, small_frame
 from shelfcast.sources.headers import normalise
 from shelfcast.sources.tables import read_table, stack
-from shelfcast.storage.scratch import job_folder
+from shelfcast.storage import files
+from shelfcast.storage.scratch import job_folder, materialize
 from shelfcast.storage.warehouse import (
     DIM_PRODUCT,
     FCT_ALL_DAILY_SALES,
@@ -39,7 +40,14 @@ class RelationOutcome:
     status: str = "skipped"
     n_rows: int | None = None
     failed_checks: int | None = None
-    problems: tuple[str, ...] = ()
+
+    @classmethod
+    def of(cls, name: str, verdict: Verdict) -> "RelationOutcome":
+        """The named relation's part of a build's verdict."""
+        if name not in verdict.n_rows:
+            return cls(name)
+        n_failed = len(verdict.problems(name))
+        return cls(name, "failed" if n_failed else "passed", verdict.n_rows[name], n_failed)
 
 
 def load_raw(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
@@ -47,38 +55,33 @@ def load_raw(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     return warehouse.replace(RAW_TRANSACTIONS, normalise(lines).select(*LINE_COLUMNS))
 
 
-def build_from_raw(
-    warehouse: Warehouse, raw: DataFrame, top_n: int = TOP_PRODUCTS
-) -> list[RelationOutcome]:
-    """Check the raw lines, then staging, then replace both marts and check them as stored.
+def build_from_raw(warehouse: Warehouse, raw: DataFrame, top_n: int = TOP_PRODUCTS) -> Verdict:
+    """Check the raw lines and staging, then replace both marts and check them as stored.
 
     A failed check skips everything that depends on it, so bad lines leave the last good marts.
+    The verdict covers the relations that were not skipped, and is also left in the warehouse's
+    ``last_build.json`` for whoever reads the marts.
     """
-    sales = stage_sales(raw)
-    layers = (
-        lambda: {"transactions": raw},
-        lambda: {"stg_transactions": publish_view(STAGING_VIEW, sales)},
-        lambda: _replace_marts(warehouse, sales, top_n),
-    )
-    outcomes = {name: RelationOutcome(name) for name in RELATIONS}
-    for build_layer in layers:
-        verdict = run_checks(build_layer())
-        for name, n_rows in verdict.n_rows.items():
-            problems = tuple(verdict.problems(name))
-            status = "failed" if problems else "passed"
-            outcomes[name] = RelationOutcome(name, status, n_rows, len(problems), problems)
-        if not verdict.passed:
-            logger.error("the build failed: %s", "; ".join(verdict.problems()))
-            break
-    return list(outcomes.values())
+    verdict, sales = quality.check_lines(raw), stage_sales(raw)
+    if verdict.problems("transactions"):
+        verdict = verdict.on("transactions")
+    else:
+        publish_view(STAGING_VIEW, sales)
+    if verdict.passed:
+        verdict |= run_checks(_replace_marts(warehouse, sales, top_n))
+    if not verdict.passed:
+        logger.error("the build failed: %s", "; ".join(verdict.problems()))
+    files.write_json(warehouse.spark, f"{warehouse.root}/last_build.json", verdict.summary())
+    return verdict
 
 
 def _replace_marts(warehouse: Warehouse, sales: DataFrame, top_n: int) -> dict[str, DataFrame]:
+    products, top_sales = marts.dimension_and_top_sales(sales, top_n)
     dimension, fact = run_concurrently(
         warehouse.spark,
         [
-            lambda: warehouse.replace(DIM_PRODUCT, marts.product_dimension(sales)),
-            lambda: warehouse.replace(FCT_DAILY_SALES, marts.training_mart(sales, top_n)),
+            lambda: warehouse.replace(DIM_PRODUCT, products),
+            lambda: warehouse.replace(FCT_DAILY_SALES, marts.daily_sales(top_sales)),
         ],
     )
     return {"dim_product": dimension, "fct_daily_sales": fact}
@@ -154,14 +157,24 @@ def daily_sales_all_products(
 
 
 def build_marts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, top_n: int = TOP_PRODUCTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    top_n: int = TOP_PRODUCTS,
+    strict: bool = False,
 ) -> DataFrame:
-    """Build staging and both marts in dependency order, and tell how each relation fared."""
+    """Build staging and both marts in dependency order, and tell how each relation fared.
+
+    With ``strict`` a failed build raises a ``QualityError``.
+    """
     warehouse = Warehouse(spark, job_folder(spark, out_dir))
-    raw = normalise(read_history(spark, data_dir))
+    verdict = build_from_raw(warehouse, normalise(read_history(spark, data_dir)), top_n)
+    if strict:
+        verdict.require_passed()
     return small_frame(
         spark,
-        map(asdict, build_from_raw(warehouse, raw, top_n)),
+        [asdict(RelationOutcome.of(name, verdict)) for name in RELATIONS],
         "relation_name string, status string, n_rows bigint, failed_checks int",
     )
 
@@ -176,17 +189,17 @@ def rebuild_marts_gated(
     """
     history = read_history(spark, data_dir)
     batches = read_table(spark, data_dir, "line_batches")
-    clean_batches, _ = quality.split_batches(batches, quality.batch_verdicts(batches))
+    clean_batches, _ = quality.split_batches(batches, materialize(quality.batch_verdicts(batches)))
     warehouse = Warehouse(spark, job_folder(spark, out_dir))
 
     builds = []
     for lines in (history, stack(history, batches), stack(history, clean_batches)):
-        raw, staging, *_ = build_from_raw(warehouse, load_raw(warehouse, lines), top_n)
+        verdict = build_from_raw(warehouse, load_raw(warehouse, lines), top_n)
         builds.append(
             {
                 "build_no": len(builds) + 1,
-                "status": "built" if staging.status == "passed" else "blocked",
-                "raw_rows": raw.n_rows,
+                "status": "built" if "fct_daily_sales" in verdict.n_rows else "blocked",
+                "raw_rows": verdict.n_rows["transactions"],
                 **_stored_mart_sizes(warehouse),
             }
         )

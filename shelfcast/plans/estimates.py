@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import sketches
-from shelfcast.operators.features import warm_rows
 from shelfcast.operators.marts import TOP_PRODUCTS
-from shelfcast.operators.splits import TRAIN, in_split, with_split
+from shelfcast.operators.splits import TRAIN, in_split, split_frame
 from shelfcast.plans.inputs import (
     read_dated_sales,
     read_history,
@@ -34,7 +33,7 @@ def approx_raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the training rows' percentiles of demand and its features, for bins and limits."""
-    frame = with_split(warm_rows(read_series(spark, data_dir)))
+    frame = split_frame(read_series(spark, data_dir))
     return sketches.feature_percentiles(frame.where(in_split(TRAIN)))
 
 

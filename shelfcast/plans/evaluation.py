@@ -11,7 +11,7 @@ from shelfcast.sources.tables import read_table
 
 def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the seasonal-naive baseline and its simple rivals on every past holdout."""
-    return baselines.backtest(warm_rows(read_series(spark, data_dir)))
+    return baselines.backtest(read_series(spark, data_dir))
 
 
 def recursive_mean_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

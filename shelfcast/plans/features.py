@@ -48,9 +48,7 @@ def training_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     folder = revisions.fresh(spark, f"{job_folder(spark, out_dir)}/training_matrix")
     series = read_series(spark, data_dir)
-    frame = features.with_series_id(
-        splits.with_split(features.warm_rows(series)), series_ids(series)
-    )
+    frame = features.with_series_id(splits.split_frame(series), series_ids(series))
     names = features.feature_names(frame)
     matrix = frame.select(
         *PRODUCT_DAY,
@@ -81,5 +79,4 @@ def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far demand and its features in the holdout differ from the training rows."""
-    frame = splits.with_split(features.warm_rows(read_series(spark, data_dir)))
-    return profiles.holdout_drift(frame)
+    return profiles.holdout_drift(splits.split_frame(read_series(spark, data_dir)))

@@ -31,24 +31,15 @@ def quality_report(
     a failed verdict also raises a ``QualityError``.
     """
     lines = read_all_lines(spark, data_dir)
-    sales = stage_sales(lines)
-    dimension, fact = run_concurrently(
-        spark,
-        [
-            lambda: materialize(marts.product_dimension(sales)),
-            lambda: materialize(marts.daily_units(marts.keep_best_sellers(sales))),
-        ],
-    )
-    verdict = quality.run_checks(
-        {
-            "transactions": lines,
-            "stg_transactions": sales,
-            "dim_product": dimension,
-            "fct_daily_sales": fact,
-        }
-    )
-    summary = {"passed": verdict.passed, "problems": verdict.problems()}
-    files.write_json(spark, f"{job_folder(spark, out_dir)}/verdict.json", summary)
+
+    def check_marts() -> quality.Verdict:
+        dimension, top_sales = marts.dimension_and_top_sales(stage_sales(lines))
+        fact = materialize(marts.daily_units(top_sales))
+        return quality.run_checks({"dim_product": dimension, "fct_daily_sales": fact})
+
+    on_lines, on_marts = run_concurrently(spark, [lambda: quality.check_lines(lines), check_marts])
+    verdict = on_lines | on_marts
+    files.write_json(spark, f"{job_folder(spark, out_dir)}/verdict.json", verdict.summary())
     if strict:
         verdict.require_passed()
     results = [

@@ -125,8 +125,8 @@ def retrain(
         return load_raw(warehouse, spark.read.parquet(settings.lines_path)).count()
 
     def build() -> list[str]:
-        outcomes = build_from_raw(warehouse, warehouse.read(RAW_TRANSACTIONS), settings.top_n)
-        return [problem for outcome in outcomes for problem in outcome.problems]
+        raw = warehouse.read(RAW_TRANSACTIONS)
+        return build_from_raw(warehouse, raw, settings.top_n).problems()
 
     raw_rows = progress.stage("load", load)
     if problems := progress.stage("build", build):
@@ -213,7 +213,8 @@ def weekly_retrain_replay(
         run = ModelRun(spark, models_dir, MODEL_KEY, run_no)
         as_of = last_sale and last_sale - timedelta(weeks=weeks - run_no)
         known = daily.where(F.col("invoice_date") <= F.lit(as_of))
-        mart = marts.keep_best_sellers(known, units="units_sold")
+        totals = marts.product_totals(known, units="units_sold")
+        mart = marts.keep_best_sellers(known, totals=totals)
         return run, as_of, run.progress().stage("train", partial(run.train, mart, boosting))
 
     trained = run_concurrently(spark, [partial(train, run_no + 1) for run_no in range(weeks)])

@@ -74,7 +74,7 @@ def test_enough_data_needs_both_sides(spark, n_train, n_test, enough):
 
 
 def test_drift_needs_rows_on_both_sides(spark):
-    only_test = splits.with_split(features.warm_rows(demand(spark, series("A", range(40)))))
+    only_test = splits.split_frame(demand(spark, series("A", range(40))))
     assert profiles.holdout_drift(only_test).count() == 0
 
 

@@ -128,7 +128,7 @@ def test_the_multi_step_forecast_equals_a_loop_that_never_sees_the_holdout(spark
             vector = Vectors.dense([*lookback, on.weekday(), on.month, series_id])
             history.append(max(forecaster.model.predict(vector), 0.0))
             expected.append((code, on, history[-1]))
-    predicted = forecast_holdout(forecaster, demand, holdout.series_ids)
+    predicted = forecast_holdout(Bundle(forecaster, holdout.series_ids), demand)
     assert_rows(predicted.select("stock_code", "invoice_date", "prediction"), expected)
 
 

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from shelfcast.operators import features, marts
+from shelfcast.operators.broadcasts import MAX_BROADCAST_CODES
 from shelfcast.plans.inputs import read_sales, read_series
 from shelfcast.sources.mirrors import mirror_rows
 from shelfcast.sources.tables import read_table
@@ -37,7 +38,7 @@ def test_the_mart_never_shuffles_lines_or_reads_descriptions(spark, folder):
 
 
 def test_a_very_long_list_of_best_sellers_is_not_broadcast(spark, folder):
-    mart = marts.training_mart(read_sales(spark, folder), marts.MAX_BROADCAST_CODES + 1)
+    mart = marts.training_mart(read_sales(spark, folder), MAX_BROADCAST_CODES + 1)
     assert "Broadcast" not in plan(mart)
 
 
