@@ -1,6 +1,6 @@
 """The champion registry: every decision of the gate, and every version that it let through."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.ordering import first_per_group
@@ -40,6 +40,10 @@ class Registry:
         """The current champion of each model."""
         return first_per_group(self.versions(), ["model_key"], [F.desc("version")])
 
+    def champion(self, model_key: str) -> Row | None:
+        """One model's current champion, if it has one."""
+        return self.champions().where(F.col("model_key") == model_key).first()
+
     def has_decided(self, model_key: str, run_id: int) -> bool:
         """Whether this run has been through the gate."""
         this_run = (F.col("model_key") == model_key) & (F.col("run_id") == run_id)

@@ -4,11 +4,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import calendar_features
-from shelfcast.operators.features import LOOKBACK, SEASON_LENGTH
+from shelfcast.operators.features import LOOKBACK, SEASON_LENGTH, warm_rows
 from shelfcast.operators.ordering import SortedRanges, running_sum
 from shelfcast.operators.series import TARGET, by_date
 from shelfcast.operators.splits import TEST, TRAIN, in_split, last_date
 
+# Above these, sales count as rare (mean days between them) and as uneven (squared coefficient of
+# variation). From Syntetos et al., "On the Categorization of Demand Patterns", 2005.
+RARE_ABOVE = 1.32
+UNEVEN_ABOVE = 0.49
+
+# A day is a spike from this many times its series' recent mean.
+SPIKE_RATIO = 5.0
+
 
 def gap_profile(series: DataFrame) -> DataFrame:
     """Per series, its calendar gaps and how often seven rows back really is a week back."""
@@ -57,6 +65,46 @@ def seasonal_indexes(series: DataFrame) -> DataFrame:
     ).drop("units")
 
 
+def classify_demand(series: DataFrame) -> DataFrame:
+    """Each series with a sale as 'smooth', 'erratic', 'intermittent' or 'lumpy'.
+
+    That depends on how often it sells and on how much the amounts vary. Days with zero or negative
+    units are no sales, and a single sale shows no pattern.
+    """
+    n_sales, units = F.count("*"), F.col(TARGET)
+    span = F.datediff(F.max("invoice_date"), F.min("invoice_date"))
+    is_rare, is_uneven = F.col("days_between") > RARE_ABOVE, F.col("variation") > UNEVEN_ABOVE
+    pattern = (
+        F.when(is_rare & is_uneven, "lumpy")
+        .when(is_rare, "intermittent")
+        .when(is_uneven, "erratic")
+        .when(F.col("sale_days") > 1, "smooth")
+    )
+    return (
+        series.where(units > 0)
+        .groupBy("stock_code")
+        .agg(
+            n_sales.alias("sale_days"),
+            F.try_divide(span, n_sales - 1).alias("days_between"),
+            (F.var_pop(units) / F.avg(units) ** 2).alias("variation"),
+        )
+        .withColumn("pattern", pattern)
+    )
+
+
+def find_spikes(series: DataFrame, min_ratio: float = SPIKE_RATIO) -> DataFrame:
+    """The frame rows with at least ``min_ratio`` times the mean of their previous 28 rows.
+
+    A mean below one unit counts as one, so that a slow seller's ordinary sale is no spike.
+    """
+    ratio = F.col(TARGET) / F.greatest("rolling_mean_28", F.lit(1.0))
+    return (
+        warm_rows(series)
+        .select("stock_code", "invoice_date", TARGET, "rolling_mean_28", ratio.alias("ratio"))
+        .where(F.col("ratio") >= min_ratio)
+    )
+
+
 def holdout_drift(frame: DataFrame) -> DataFrame:
     """For the target and each demand feature, how far the test rows are from the train rows.
 

@@ -13,6 +13,9 @@ from shelfcast.schemas import PRODUCT_DAY
 
 LOG_KEY = ("eval_id", *PRODUCT_DAY)
 
+# Between equally good models, a lead of this many standard errors shows up about once in 20 times.
+CLEAR_LEAD = 2.0
+
 
 def clipped_predictions(log: DataFrame) -> DataFrame:
     """The log rows with a finite prediction, clipped; a champion's that is not finite is null."""
@@ -26,8 +29,15 @@ def clipped_predictions(log: DataFrame) -> DataFrame:
 
 
 def scored_rows(log: DataFrame, actuals: DataFrame) -> DataFrame:
-    """Each distinct logged prediction beside the row of ``actuals`` for its product and day."""
-    return clipped_predictions(log).dropDuplicates(list(LOG_KEY)).join(actuals, list(PRODUCT_DAY))
+    """Each distinct logged prediction beside the row of ``actuals`` for its product and day.
+
+    Any number of evaluations can log one product-day, and Spark only splits such a key if it
+    shuffles both sides for the join. Joining on the day's number makes sure that it does.
+    """
+    day_number = {"day_number": F.unix_date("invoice_date")}
+    predictions = clipped_predictions(log).dropDuplicates(list(LOG_KEY)).withColumns(day_number)
+    outcomes = actuals.withColumns(day_number).drop("invoice_date")
+    return predictions.join(outcomes, ["stock_code", "day_number"]).drop("day_number")
 
 
 def evaluation_metrics(scored: DataFrame) -> DataFrame:
@@ -82,3 +92,35 @@ def gate_on_same_rows(scored: DataFrame, min_gain_pct: float = MIN_GAIN_PCT) ->
         metrics.mae("champion_prediction").alias("champion_mae"),
     )
     return with_gate(errors, min_gain_pct)
+
+
+def paired_comparison(scored: DataFrame, min_gain_pct: float = MIN_GAIN_PCT) -> DataFrame:
+    """Per evaluation with a champion, the gate's decision and whether chance could explain it.
+
+    All products share a day's surprises, so each day is one observation: the champion's summed
+    error less the challenger's. ``lead`` is their mean in standard errors (Diebold and Mariano,
+    "Comparing Predictive Accuracy", 1995), and is null unless the days differ.
+    """
+    days = (
+        scored.where(F.col("champion_prediction").isNotNull())
+        .groupBy("eval_id", "invoice_date")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.sum(metrics.absolute_error("prediction")).alias("challenger_error"),
+            F.sum(metrics.absolute_error("champion_prediction")).alias("champion_error"),
+        )
+    )
+    advantage = F.col("champion_error") - F.col("challenger_error")
+    standard_error = F.stddev(advantage) / F.sqrt(F.count("*"))
+    clearly_better = F.when(F.col("lead") >= CLEAR_LEAD, "challenger").when(
+        F.col("lead") <= -CLEAR_LEAD, "champion"
+    )
+    evaluations = days.groupBy("eval_id").agg(
+        F.count("*").alias("n_days"),
+        F.try_divide(F.avg(advantage), standard_error).alias("lead"),
+        (F.sum("challenger_error") / F.sum("n_rows")).alias("challenger_mae"),
+        (F.sum("champion_error") / F.sum("n_rows")).alias("champion_mae"),
+    )
+    return with_gate(evaluations, min_gain_pct).select(
+        "eval_id", "n_days", "gain_pct", "promoted", "lead", clearly_better.alias("clearly_better")
+    )

@@ -41,3 +41,10 @@ def same_holdout_gate(
 ) -> DataFrame:
     """Gate each challenger on the rows that its champion predicted too, for a fair contest."""
     return scoring.gate_on_same_rows(read_scored_log(spark, data_dir), min_gain_pct)
+
+
+def gate_confidence(
+    spark: SparkSession, data_dir: str, *, min_gain_pct: float = MIN_GAIN_PCT
+) -> DataFrame:
+    """Tell which of the gate's decisions rest on a clear lead and which could be chance."""
+    return scoring.paired_comparison(read_scored_log(spark, data_dir), min_gain_pct)

@@ -77,6 +77,16 @@ def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.seasonal_indexes(read_series(spark, data_dir))
 
 
+def demand_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify series by how regularly they sell, since lag features suit only the steady ones."""
+    return profiles.classify_demand(read_series(spark, data_dir))
+
+
+def demand_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the outlying days that distort a series' rolling means for the four weeks after."""
+    return profiles.find_spikes(read_series(spark, data_dir))
+
+
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far demand and its features in the holdout differ from the training rows."""
     return profiles.holdout_drift(splits.split_frame(read_series(spark, data_dir)))

@@ -1,6 +1,7 @@
 """The weekly run: load the lines, build and check the marts, train a challenger and gate it."""
 
 import json
+import logging
 from dataclasses import asdict, dataclass
 from datetime import date, timedelta
 from functools import partial
@@ -9,7 +10,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.forecasting.model import FULL_FIT, QUICK_FIT, Boosting
+from shelfcast.forecasting.model import FULL_FIT, QUICK_FIT, Boosting, Bundle
+from shelfcast.forecasting.recursive import forecast_ahead
 from shelfcast.forecasting.registry import CHALLENGER_SCHEMA, Registry
 from shelfcast.forecasting.training import Holdout, NotEnoughData, train_and_save
 from shelfcast.operators import marts
@@ -25,6 +27,8 @@ from shelfcast.storage.progress import RunProgress
 from shelfcast.storage.scratch import job_folder, materialize
 from shelfcast.storage.warehouse import FCT_DAILY_SALES, RAW_TRANSACTIONS, Warehouse
 
+logger = logging.getLogger(__name__)
+
 STAGES = ("load", "build", "train", "gate")
 MODEL_KEY = "daily-demand"
 
@@ -32,6 +36,10 @@ OUTCOME_SCHEMA = (
     "status string, raw_rows bigint, n_train bigint, n_test bigint, n_series bigint, "
     "baseline_mae double, mae double, improvement_pct double, promoted boolean, reason string"
 )
+FORECAST_SCHEMA = (
+    "stock_code string, forecast_date date, horizon int, "
+    "baseline double, prediction double, champion_run_id bigint"
+)
 
 
 @dataclass(frozen=True)
@@ -192,6 +200,35 @@ def retrain_from_sources(
     return _retrain_in(spark, folder, lines_path, run_id, boosting)
 
 
+def champion_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    run_id: int = 1,
+    boosting: Boosting = QUICK_FIT,
+) -> DataFrame:
+    """Finish the weekly run, then store the champion's forecast for the next four weeks.
+
+    The champion may be an earlier run's model, and the history is the last mart that was built.
+    That mart has no rows for days without sales, so a figure is the demand on a day that has any.
+    """
+    folder = job_folder(spark, out_dir)
+    weekly_retrain(spark, data_dir, folder, run_id=run_id, boosting=boosting)
+    champion = Registry(spark, f"{folder}/models/registry").champion(MODEL_KEY)
+    if champion is None:
+        logger.warning("no run has been promoted, so there is no forecast")
+        return small_frame(spark, [], FORECAST_SCHEMA)
+    mart = Warehouse(spark, f"{folder}/warehouse").read(FCT_DAILY_SALES)
+    forecast = forecast_ahead(Bundle.load(spark, champion.model_path), mart).withColumns(
+        {
+            "baseline": F.col("baseline").cast("double"),
+            "champion_run_id": F.lit(champion.run_id).cast("bigint"),
+        }
+    )
+    return revisions.write_parquet(forecast, f"{folder}/champion_forecast")
+
+
 def weekly_retrain_replay(
     spark: SparkSession,
     data_dir: str,

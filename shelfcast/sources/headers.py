@@ -1,5 +1,6 @@
 """One shape for invoice lines, whatever their source calls the columns."""
 
+import json
 from collections import Counter
 from collections.abc import Sequence
 
@@ -25,41 +26,35 @@ SOURCE_HEADERS = {
     "Country": "country",
 }
 
+# A line column's own name gives it too. Case matters.
+KNOWN_HEADERS = SOURCE_HEADERS | {name: name for name in LINE_COLUMNS}
+
 
 class HeaderError(ValueError):
     """A source's headers do not give every required column exactly once."""
 
 
-def spellings(*columns: str) -> list[str]:
-    """Every header that gives one of these line columns. Case matters."""
-    return [*columns, *(header for header, column in SOURCE_HEADERS.items() if column in columns)]
-
-
-def missing_columns(headers: Column) -> Column:
-    """The required columns that an array of headers does not give, sorted."""
-    absent = [
-        F.when(~F.arrays_overlap(headers, F.lit(spellings(column))), column)
-        for column in sorted(REQUIRED_COLUMNS)
-    ]
-    return F.array_compact(F.array(*absent))
+def given_columns(headers: Column) -> Column:
+    """For each of an array of headers, the line column that it gives, or null."""
+    column_of = F.from_json(F.lit(json.dumps(KNOWN_HEADERS)), "map<string, string>")
+    return F.transform(headers, lambda header: F.try_element_at(column_of, header))
 
 
-def colliding_columns(headers: Column, columns: Sequence[str] = LINE_COLUMNS) -> Column:
-    """The columns that several of the headers give, sorted."""
-    repeated = [
-        F.when(F.size(known_headers(headers, [column])) > 1, column) for column in sorted(columns)
-    ]
-    return F.array_compact(F.array(*repeated))
+def missing_columns(given: Column) -> Column:
+    """The required columns that are not among the given ones, sorted."""
+    return F.array_except(F.lit(sorted(REQUIRED_COLUMNS)), given)
 
 
-def known_headers(headers: Column, columns: Sequence[str] = LINE_COLUMNS) -> Column:
-    """The headers that give one of the columns, repeats kept."""
-    return F.filter(headers, lambda header: header.isin(spellings(*columns)))
+def colliding_columns(given: Column) -> Column:
+    """The columns that are given more than once, sorted."""
+    repeats = F.filter(given, lambda column, index: F.array_position(given, column) <= index)
+    return F.sort_array(F.array_distinct(repeats))
 
 
-def extra_headers(headers: Column) -> Column:
+def extra_headers(headers: Column, given: Column) -> Column:
     """The distinct headers that give no line column, sorted."""
-    return F.sort_array(F.array_except(headers, F.lit(spellings(*LINE_COLUMNS))))
+    unknown = F.filter(headers, lambda _, index: F.isnull(F.get(given, index)))
+    return F.sort_array(F.array_distinct(unknown))
 
 
 def normalise(source: DataFrame, time_format: str | None = None) -> DataFrame:

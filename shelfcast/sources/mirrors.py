@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import parse_time
 from shelfcast.functions.values import parse_decimal
 from shelfcast.schemas import LINE_TYPES
-from shelfcast.sources.headers import colliding_columns, extra_headers, missing_columns, spellings
+from shelfcast.sources.headers import (
+    colliding_columns,
+    extra_headers,
+    given_columns,
+    missing_columns,
+)
 from shelfcast.storage.scratch import materialize
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
@@ -48,7 +53,8 @@ def mirror_rows(mirrors: DataFrame) -> DataFrame:
     return (
         mirrors.select("delivery_id", records.alias("records"))
         .withColumn("headers", _fields(F.get("records", 0)))
-        .select("delivery_id", "headers", F.posexplode_outer("records").alias("index", "record"))
+        .withColumn("given", given_columns(F.col("headers")))
+        .select("*", F.posexplode_outer("records").alias("index", "record"))
         .withColumn("fields", _fields(F.col("record")))
         .select(
             "delivery_id",
@@ -57,6 +63,7 @@ def mirror_rows(mirrors: DataFrame) -> DataFrame:
             F.when(even, F.col("headers")).alias("headers"),
             F.when(even & (F.col("index") > 0), F.col("fields")).alias("cells"),
             F.lit(None).cast("array<boolean>").alias("is_number"),
+            "given",
         )
     )
 
@@ -65,15 +72,16 @@ def header_findings(mirrors: DataFrame) -> DataFrame:
     """Per file, the missing, colliding and extra columns of its first record."""
     content, first_record = F.col("content"), rf"\A(?!\z){RECORD}"
     record = F.when(content.rlike(first_record), F.regexp_extract(content, first_record, 1))
-    headers = F.col("headers")
+    headers, given = F.col("headers"), F.col("given")
     return (
         mirrors.select("delivery_id", record.alias("record"))
         .withColumn("headers", F.coalesce(_fields(F.col("record")), F.array()))
+        .withColumn("given", given_columns(headers))
         .select(
             "delivery_id",
-            missing_columns(headers).alias("missing_columns"),
-            colliding_columns(headers).alias("colliding_columns"),
-            extra_headers(headers).alias("extra_headers"),
+            missing_columns(given).alias("missing_columns"),
+            colliding_columns(given).alias("colliding_columns"),
+            extra_headers(headers, given).alias("extra_headers"),
         )
         .withColumn("accepted", F.size("missing_columns") + F.size("colliding_columns") == 0)
     )
@@ -82,17 +90,16 @@ def header_findings(mirrors: DataFrame) -> DataFrame:
 def unparsable_fields(mirrors: DataFrame) -> DataFrame:
     """Every time and number of the well-formed files that cannot be parsed, with its place."""
 
-    def under(header: Column, kind: str) -> Column:
-        return header.isin(spellings(*[name for name in LINE_TYPES if LINE_TYPES[name] == kind]))
+    def must_be(kind: str, index: Column) -> Column:
+        return F.get("given", index).isin([name for name in LINE_TYPES if LINE_TYPES[name] == kind])
 
     def finding(value: Column, index: Column) -> Column:
-        header = F.get("headers", index)
         expected = F.when(
-            under(header, "timestamp_ntz") & parse_time(value).isNull(), "time"
-        ).when(under(header, "double") & parse_decimal(value).isNull(), "number")
+            must_be("timestamp_ntz", index) & parse_time(value).isNull(), "time"
+        ).when(must_be("double", index) & parse_decimal(value).isNull(), "number")
         return F.struct(
             (index + 1).alias("field_no"),
-            header.alias("header"),
+            F.get("headers", index).alias("header"),
             value.alias("bad_value"),
             F.when(value != "", expected).alias("expected"),
         )

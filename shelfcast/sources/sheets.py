@@ -1,6 +1,7 @@
 """Turn rows of text cells into typed invoice lines, and tell which deliveries can be trusted.
 
-CSV files and workbooks both arrive here as sheet rows (``SHEET_ROW_SCHEMA``) of three kinds:
+CSV files and workbooks both arrive here as sheet rows: ``SHEET_ROW_SCHEMA`` and, in ``given``, the
+line column that each header gives. There are three kinds:
 
 * a data row has its sheet's ``headers`` and its own ``cells``;
 * a header row, one per sheet, has no ``cells``;
@@ -21,7 +22,7 @@ from shelfcast.functions.dates import parse_time, serial_time
 from shelfcast.functions.values import parse_decimal
 from shelfcast.operators.broadcasts import broadcast_ids
 from shelfcast.schemas import LINE_COLUMNS, LINE_TYPES
-from shelfcast.sources.headers import colliding_columns, known_headers, missing_columns, spellings
+from shelfcast.sources.headers import colliding_columns, given_columns, missing_columns
 from shelfcast.storage.scratch import materialize
 
 SHEET_ROW_SCHEMA = (
@@ -52,10 +53,9 @@ def load_deliveries(rows: DataFrame, columns: Sequence[str] = LINE_COLUMNS) -> D
     return Deliveries(lines.select("delivery_id", "sheet_name", "row_no", *columns), ledger)
 
 
-def _position(column: str) -> Column:
-    """Where the sheet keeps a line column, from 0; -1 if it has no such header."""
-    found = [F.array_position("headers", header) for header in spellings(column)]
-    return (F.greatest(*found) - 1).cast("int")
+def _under(column: str, values: str) -> Column:
+    """Of an array with one value per cell, the one for a line column; null without its header."""
+    return F.get(values, (F.array_position("given", column) - 1).cast("int"))
 
 
 def _value(column: str) -> Column:
@@ -76,8 +76,8 @@ def _typed_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         "row_no",
         F.col("cells").isNotNull().alias("is_line"),
         F.when(F.isnull("cells"), F.col("headers")).alias("headers"),
-        F.get("is_number", _position("invoice_ts")).alias("time_is_number"),
-        *[F.get("cells", _position(column)).alias(column) for column in columns],
+        _under("invoice_ts", "is_number").alias("time_is_number"),
+        *[_under(column, "cells").alias(column) for column in columns],
     ).withColumns({column: F.nullif(column, F.lit("")) for column in columns})
 
     parsed = {column: f"parsed_{column}" for column in columns if LINE_TYPES[column] != "string"}
@@ -95,26 +95,22 @@ def _typed_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _ledger(typed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rate each delivery by its header rows and bad rows; sound lines never reach the shuffle."""
-
-    def union_of(arrays: Column) -> Column:
-        return F.array_distinct(F.flatten(F.collect_set(arrays)))
-
-    headers = F.col("headers")
+    sheets, all_headers = F.col("sheets"), F.array_distinct(F.flatten("sheets"))
+    # A column may be given once in each sheet, and by one spelling across them.
+    given = F.transform(F.array_append(sheets, all_headers), given_columns)
+    collisions = F.transform(given, colliding_columns)
     findings = (
         typed.where(~F.col("is_line") | F.col("has_bad_value"))
         .groupBy("delivery_id")
         .agg(
-            F.bool_or(~F.col("is_line") & headers.isNull()).alias("unreadable"),
-            union_of(known_headers(headers, columns)).alias("all_headers"),
-            union_of(colliding_columns(headers, columns)).alias("colliding_in_a_sheet"),
+            F.bool_or(~F.col("is_line") & F.isnull("headers")).alias("unreadable"),
+            F.collect_set("headers").alias("sheets"),
             F.count_if("has_bad_value").alias("bad_rows"),
         )
         .withColumns(
             {
-                "missing": missing_columns(F.col("all_headers")),
-                "colliding": F.array_union(
-                    "colliding_in_a_sheet", colliding_columns(F.col("all_headers"), columns)
-                ),
+                "missing": missing_columns(given_columns(all_headers)),
+                "colliding": F.array_intersect(F.flatten(collisions), F.lit(list(columns))),
             }
         )
     )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfcast.sources.headers import given_columns
 from shelfcast.sources.sheets import SHEET_ROW_SCHEMA
 from shelfcast.sources.xlsx import read_sheets
 
@@ -45,7 +46,8 @@ def workbook_rows(archives: DataFrame) -> DataFrame:
         while chunk := list(islice(rows, ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
-    return archives.select("delivery_id", "content").mapInArrow(unpack, schema)
+    rows = archives.select("delivery_id", "content").mapInArrow(unpack, schema)
+    return rows.withColumn("given", given_columns(rows.headers))
 
 
 def _archive_rows(content: bytes) -> Iterator[dict[str, Any]]:

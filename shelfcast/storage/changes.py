@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.operators.broadcasts import broadcast_ids
 from shelfcast.session import small_frame
 from shelfcast.storage import revisions
+from shelfcast.storage.scratch import materialize
 
 SNAPSHOT_EVERY = 16
 
@@ -46,9 +48,11 @@ class AppendTable:
     def append_unseen(self, rows: DataFrame, id_column: str) -> None:
         """Add the rows whose id is not stored yet, so that sending them again adds nothing."""
         if self.changes():
-            rows = rows.join(self.read().select(id_column).distinct(), id_column, "left_anti")
-            if rows.isEmpty():
+            sent, stored = (side.select(id_column).distinct() for side in (rows, self.read()))
+            unseen = materialize(sent.join(stored, id_column, "left_anti"))
+            if unseen.isEmpty():
                 return
+            rows = rows.join(broadcast_ids(unseen), id_column, "left_semi")
         self.write(rows, self.next_change())
 
     def read(self, before: int | None = None) -> DataFrame:

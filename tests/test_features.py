@@ -78,6 +78,25 @@ def test_drift_needs_rows_on_both_sides(spark):
     assert profiles.holdout_drift(only_test).count() == 0
 
 
+def test_whole_and_fractional_units_get_the_same_means(spark):
+    whole = demand(spark, series("A", [None if n % 9 == 4 else n**3 - 500 for n in range(45)]))
+    fractional = whole.withColumn("units_sold", F.col("units_sold").cast("double"))
+    assert_rows(features.with_features(fractional), features.with_features(whole).collect())
+
+
+def test_series_are_classified_by_frequency_and_evenness(spark):
+    rows = series("smooth", [4, 5, 6]) + series("erratic", [1, 1, 30]) + series("once", [3, 0, -1])
+    rows += series("intermittent", [5, 0, 5, 0, 5]) + series("lumpy", [1, 1, 30], every=7)
+    found = dict(profiles.classify_demand(demand(spark, rows))["stock_code", "pattern"].collect())
+    assert found.pop("once") is None
+    assert len(found) == 4 and all(code == pattern for code, pattern in found.items())
+
+
+def test_a_spike_is_measured_against_earlier_days_only(spark):
+    rows = series("A", [10] * 28 + [50, 50]) + series("slow", [0] * 28 + [4])
+    assert_rows(profiles.find_spikes(demand(spark, rows)), [("A", day(28), 50, 10.0, 5.0)])
+
+
 def test_recursive_baselines_clip_forecasts_but_not_actuals(spark):
     rows = series("flat", [4] * 7) + series("dip", [-7, 7, 7, 7, 7, 7, 7]) + series("new", [1] * 6)
     assert_rows(

@@ -1,3 +1,5 @@
+import json
+
 import pytest
 
 from shelfcast.operators import marts, returns, sales_reports
@@ -146,6 +148,10 @@ def test_a_failed_check_skips_its_dependants_and_spares_the_stored_marts(spark,
         ],
     )
     assert_rows(Warehouse(spark, out).read(FCT_DAILY_SALES), [("10001", day(0), 2, 3.0, 1)])
+    assert json.loads((tmp_path / "out" / "last_build.json").read_text()) == {
+        "passed": False,
+        "problems": ["accepted_range on stg_transactions(quantity): 1 failing"],
+    }
 
 
 def test_a_strict_fact_refuses_undated_sales(spark, tmp_path):

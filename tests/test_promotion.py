@@ -100,8 +100,17 @@ def test_replays_are_exact_for_long_and_strange_histories(spark, tmp_path, many_
     assert_equals_sql(job(spark, data), job, data)
 
 
-def test_few_runs_of_a_busy_model_reach_the_sequential_step(spark, many_partitions):
-    runs = spark.range(50_000).selectExpr("'m' AS model_key", "id AS run_id", "1 + rand(1) AS mae")
+def test_without_a_threshold_every_tie_is_a_new_version(spark, tmp_path):
+    maes = [5.0, 5.0, 6.0, 5.0, 4.0, 4.0]
+    runs = [(n, "m", report(mae, n)) for n, mae in enumerate(maes)]
+    data = add_files(tmp_path, challenger_reports=runs, champion_records=[])
+    replayed = promotion.promotion_replay(spark, data, min_gain_pct=0)
+    assert_rows(replayed.select("run_id", "version"), enumerate([1, 2, 2, 3, 4, 5]))
+
+
+@pytest.mark.parametrize("mae", ["1 + rand(1)", "2.5D", "0D"])
+def test_few_runs_of_a_busy_model_reach_the_sequential_step(spark, many_partitions, mae):
+    runs = spark.range(50_000).selectExpr("'m' AS model_key", "id AS run_id", f"{mae} AS mae")
     lined_up = succession.line_up(runs, challengers(spark, []), succession.FILING_ORDER)
     assert lined_up.n_ranges == 8
     assert succession.contenders(lined_up).count() < 200

@@ -4,6 +4,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from shelfcast.operators import rule_table
 from shelfcast.operators.quality import (
     AcceptedRange,
     NotNull,
@@ -117,7 +118,9 @@ def count_by_hand(rule, rows):
     }[rule["rule_kind"]]()
 
 
-def test_declared_rules_agree_with_counting_by_hand(spark, odd_data):
+@pytest.mark.parametrize("per_query", [7, rule_table.RULES_PER_QUERY])
+def test_declared_rules_agree_with_counting_by_hand(spark, odd_data, monkeypatch, per_query):
+    monkeypatch.setattr(rule_table, "RULES_PER_QUERY", per_query)
     tables = {
         name: pq.read_table(odd_data / f"{name}.parquet").to_pylist()
         for name in (*quality.RULE_RELATIONS, "quality_rules")

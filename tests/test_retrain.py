@@ -47,6 +47,29 @@ def test_the_first_run_is_promoted_and_a_worse_one_changes_nothing(spark, tmp_pa
     assert len(Bundle.load(spark, champion.model_path).forecaster.features) == 8
 
 
+def test_the_forecast_comes_from_the_champion_and_survives_a_blocked_week(spark, tmp_path):
+    def forecast(run_id, lines):
+        data = add_files(tmp_path / f"week-{run_id}", invoice_lines=lines)
+        return jobs.champion_forecast(spark, data, str(tmp_path), run_id=run_id, boosting=TINY)
+
+    lines = history(228)
+    known = [sale for sale in lines if sale["invoice_ts"].date() < day(200)]
+    future = {
+        (sale["stock_code"], sale["invoice_ts"].date()): sale["quantity"]
+        for sale in lines
+        if sale["invoice_ts"].date() >= day(200)
+    }
+    rows = forecast(1, known).collect()
+    assert sorted(row[:2] for row in rows) == sorted(future)
+    assert all(row.forecast_date == day(199 + row.horizon) for row in rows)
+    model_error, baseline_error = (
+        sum(abs(row[method] - future[row[:2]]) for row in rows)
+        for method in ("prediction", "baseline")
+    )
+    assert model_error < baseline_error
+    assert_rows(forecast(2, [*lines, line(price=None)]), rows)
+
+
 def test_a_stop_after_the_promotion_does_not_promote_again(spark, tmp_path, monkeypatch):
     settings = settings_for(tmp_path, "data", history())
     gate = ModelRun.gate
