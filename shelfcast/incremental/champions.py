@@ -8,6 +8,7 @@ from shelfcast.operators import succession
 from shelfcast.operators.promotion import MIN_GAIN_PCT
 from shelfcast.session import run_concurrently
 from shelfcast.sources.reports import parse_runs
+from shelfcast.sources.tables import spread
 from shelfcast.storage.changes import AppendTable, KeyedTable
 from shelfcast.storage.scratch import materialize
 
@@ -44,7 +45,8 @@ class ChampionTable:
 
     def apply(self, reports: DataFrame, change: int) -> None:
         """Take in filed reports; change numbers start at 1. A known ``run_id`` is ignored."""
-        runs = parse_runs(reports)
+        parsed = parse_runs(spread(reports, "run_id"))
+        runs = materialize(parsed.select(*reports.columns, "usable", "mae"))
         unusable = runs.where(~F.col("usable")).select(*reports.columns)
         usable = runs.where("usable").select("run_id", "model_key", "mae")
         _, new_runs = run_concurrently(

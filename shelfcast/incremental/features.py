@@ -69,11 +69,10 @@ class NextDayTable:
 
     def apply(self, reported: DataFrame, change: int) -> None:
         """Take in reported demand; a further row for a known day adds to it."""
-        added = materialize(series_rows(reported))
-        known = (
-            self._latest.read(before=change)
-            .join(added.select("stock_code").distinct(), "stock_code", "left_semi")
-            .select("stock_code", F.inline("days"))
-        )
-        latest = latest_rows(series_rows(known.unionByName(added)), LOOKBACK.reach)
+        latest = latest_rows(series_rows(reported), LOOKBACK.reach)
+        if self._latest.changes(before=change):
+            added = materialize(latest)
+            known = self._latest.read(before=change).join(added, "stock_code", "left_semi")
+            days = known.unionByName(added).select("stock_code", F.inline("days"))
+            latest = latest_rows(series_rows(days), LOOKBACK.reach)
         self.rows.upsert(features.features_after(self._latest.upsert(latest, change)), change)

@@ -1,9 +1,11 @@
 """The star schema: a product dimension and a daily sales fact, built from staged sales."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators.broadcasts import broadcast_codes
+from shelfcast.operators.broadcasts import MAX_BROADCAST_CODES, broadcast_codes
 from shelfcast.operators.ordering import first_per_group, top_per_group
 from shelfcast.schemas import PRODUCT_DAY
 from shelfcast.storage.scratch import materialize
@@ -72,21 +74,24 @@ def training_mart(sales: DataFrame, top_n: int = TOP_PRODUCTS) -> DataFrame:
     return daily_sales(keep_best_sellers(sales, top_n))
 
 
-def keep_country_best_sellers(daily: DataFrame, top_n: int = TOP_PRODUCTS) -> DataFrame:
-    """Of daily rows per country, those of each country's own best sellers, with their rank.
+def country_marts(
+    sales: DataFrame, top_n: int = TOP_PRODUCTS, daily: Callable[..., DataFrame] = daily_sales
+) -> DataFrame:
+    """The ``daily`` rows of each country's own best sellers, with their ``sales_rank`` there.
 
-    Cutting after the daily aggregate keeps the join even: a key has one row a day at most,
-    however many lines its country or product has. A null country is a market of its own.
+    A null country is a market of its own. Short lists are broadcast and cut the lines before any
+    shuffle. Long ones cut the daily rows, where no key has more than one row a day.
     """
-    daily = materialize(daily)
-    totals = product_totals(daily, "country", units="units_sold")
-    top = top_per_group(totals, ["country"], sales_order(), top_n, "sales_rank").select(
-        F.col("country").alias("top_country"), F.col("stock_code").alias("top_code"), "sales_rank"
-    )
-    listed = F.col("country").eqNullSafe(F.col("top_country")) & (
-        F.col("stock_code") == F.col("top_code")
+    totals = product_totals(sales, "country")
+    lists = materialize(top_per_group(totals, ["country"], sales_order(), top_n, "sales_rank"))
+    top = lists.select(
+        F.col("country").alias("market"), F.col("stock_code").alias("listed_code"), "sales_rank"
     )
-    return daily.join(top, listed).drop("top_country", "top_code")
+    is_listed = F.equal_null("country", "market") & (F.col("stock_code") == F.col("listed_code"))
+    if top.count() <= MAX_BROADCAST_CODES:
+        top = F.broadcast(top)
+        sales = sales.join(top, is_listed, "left_semi")
+    return daily(sales, "country").join(top, is_listed).drop("market", "listed_code")
 
 
 def description_counts(sales: DataFrame) -> DataFrame:

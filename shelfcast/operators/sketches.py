@@ -79,15 +79,17 @@ def feature_percentiles(rows: DataFrame) -> DataFrame:
     """Percentiles 1 to 99 of the target and each demand feature, as values that occur."""
     names = [TARGET, *LOOKBACK.names]
     shares = [pct / 100 for pct in range(1, 100)]
-    return (
-        rows.select(*[F.col(name).cast("double") for name in names])
-        .unpivot([], names, "feature", "value")
-        .groupBy("feature")
-        .agg(
-            F.count("*").alias("n_train"),
-            F.percentile_approx("value", shares, QUANTILE_ACCURACY).alias("values"),
+    summaries = [
+        F.struct(
+            F.lit(name).alias("feature"),
+            F.percentile_approx(F.col(name).cast("double"), shares, QUANTILE_ACCURACY).alias("at"),
         )
-        .select("feature", "n_train", F.posexplode("values").alias("index", "approx_value"))
+        for name in names
+    ]
+    return (
+        rows.agg(F.count("*").alias("n_train"), F.array(*summaries).alias("summaries"))
+        .select("n_train", F.inline("summaries"))
+        .select("feature", "n_train", F.posexplode("at").alias("index", "approx_value"))
         .select("feature", (F.col("index") + 1).alias("pct"), "n_train", "approx_value")
     )
 

@@ -48,16 +48,18 @@ def training_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     folder = revisions.fresh(spark, f"{job_folder(spark, out_dir)}/training_matrix")
     series = read_series(spark, data_dir)
-    frame = features.with_series_id(splits.split_frame(series), series_ids(series))
+    # Cut into ranges of codes, the rows need only one shuffle for the window and the final order.
+    in_ranges = features.with_series_id(series, series_ids(series)).repartitionByRange("stock_code")
+    frame = features.warm_rows(in_ranges)
     names = features.feature_names(frame)
     matrix = frame.select(
         *PRODUCT_DAY,
-        "split",
+        splits.split_of(splits.frame_end(series)).alias("split"),
         F.array(*[F.col(name).cast("double") for name in names]).alias("features"),
         F.col(TARGET).cast("double").alias("label"),
-    )
+    ).sortWithinPartitions("split", *PRODUCT_DAY)
     files.write_json(spark, f"{folder}/_features.json", {"features": names})
-    matrix.orderBy("split", *PRODUCT_DAY).write.parquet(folder, "append", partitionBy="split")
+    matrix.write.parquet(folder, "append", partitionBy="split")
     revisions.mark_complete(spark, folder)
     return spark.read.schema(matrix.schema).parquet(folder).select(*matrix.columns)
 

@@ -6,7 +6,7 @@ from shelfcast.operators.scoring import scored_rows
 from shelfcast.operators.series import series_rows
 from shelfcast.operators.staging import dated_sales, stage_sales
 from shelfcast.sources.reports import parse_champions, parse_runs
-from shelfcast.sources.tables import read_table, stack
+from shelfcast.sources.tables import read_table, spread, stack
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def read_scored_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filed training runs with their reports parsed, repeats included."""
-    return parse_runs(read_table(spark, data_dir, "challenger_reports"))
+    return parse_runs(spread(read_table(spark, data_dir, "challenger_reports"), "run_id"))
 
 
 def read_champions(spark: SparkSession, data_dir: str) -> DataFrame:

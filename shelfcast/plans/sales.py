@@ -28,8 +28,7 @@ def country_daily_sales(
     spark: SparkSession, data_dir: str, *, top_n: int = TOP_PRODUCTS
 ) -> DataFrame:
     """Build a training mart per market: the daily sales of each country's own best sellers."""
-    sales = read_sales(spark, data_dir)
-    return marts.keep_country_best_sellers(marts.daily_sales(sales, "country"), top_n)
+    return marts.country_marts(read_sales(spark, data_dir), top_n)
 
 
 def top_products_by_week(

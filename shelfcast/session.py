@@ -1,5 +1,6 @@
 """The Spark session and small helpers for working with it."""
 
+import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from itertools import islice
@@ -20,19 +21,32 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine the inputs are small and the time goes to many short jobs.
+LOCAL_DEFAULTS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.broadcast.blockSize": "512k",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.shuffle.partitions": str(os.cpu_count() or 8),
+}
+
 
 def build_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Leave ``master`` unset under ``spark-submit``, which supplies its own."""
-    builder = SparkSession.builder.appName("shelfcast")
+    builder = SparkSession.builder.appName("shelfcast").config(map=SESSION_DEFAULTS)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(overrides or {})}).getOrCreate()
+    if master and master.startswith("local"):
+        builder = builder.config(map=LOCAL_DEFAULTS)
+    return builder.config(map=dict(overrides or {})).getOrCreate()
 
 
 def small_frame(

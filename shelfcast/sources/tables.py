@@ -15,20 +15,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread_files(delivered: DataFrame) -> DataFrame:
-    """Rows that are whole files, spread over all cores.
+def spread(documents: DataFrame, id_column: str) -> DataFrame:
+    """Rows that are whole files or reports, spread over all cores.
 
-    Unpacking a file costs far more than reading it, so a scan with few splits is shuffled first.
+    Parsing them costs far more than reading them, so a scan with few splits is shuffled first.
     """
-    cores = delivered.sparkSession.sparkContext.defaultParallelism
-    if delivered.rdd.getNumPartitions() >= cores:
-        return delivered
-    return delivered.repartition(cores, "delivery_id")
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    if documents.rdd.getNumPartitions() >= cores:
+        return documents
+    return documents.repartition(cores, id_column)
 
 
 def read_file_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of delivered files, ready to be unpacked in parallel."""
-    return spread_files(read_table(spark, data_dir, name))
+    return spread(read_table(spark, data_dir, name), "delivery_id")
 
 
 def stack(*tables: DataFrame) -> DataFrame:

@@ -94,9 +94,9 @@ class KeyedTable:
         self._upserts = AppendTable(spark, f"{path}/upserts", schema)
         self._snapshots = AppendTable(spark, f"{path}/snapshots", self._upserts.schema)
 
-    def changes(self) -> list[int]:
+    def changes(self, before: int | None = None) -> list[int]:
         """The numbers of the complete upserts, ascending."""
-        return self._upserts.changes()
+        return self._upserts.changes(before)
 
     def upsert(self, rows: DataFrame, change: int) -> DataFrame:
         """Insert or replace rows, at most one per key, and return them as stored."""

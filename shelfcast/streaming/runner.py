@@ -11,7 +11,14 @@ from shelfcast.sources.tables import table_path
 from shelfcast.storage import files
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# State without a watermark only grows. So it is kept on disk, a micro-batch uploads only its
+# changes, and no write pays for a lookup just to keep a row count.
+STATE_DEFAULTS = {
+    STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -41,18 +48,18 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace = CATC
 def run(spark: SparkSession, writer: DataStreamWriter, folder: str, pace: Pace = CATCH_UP) -> None:
     """Run a stream from the checkpoint under ``folder`` until it ends.
 
-    State without a watermark only grows, so it is kept on disk unless the session says otherwise.
+    ``STATE_DEFAULTS`` apply to this stream only, and only where the session sets nothing else.
     """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
-    use_default_store = spark.conf.get(STATE_STORE_SETTING, None) is None
-    if use_default_store:
-        spark.conf.set(STATE_STORE_SETTING, ON_DISK_STATE)
+    unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, STATE_DEFAULTS[key])
     try:
         query = writer.start()
     finally:
-        if use_default_store:
-            spark.conf.unset(STATE_STORE_SETTING)
+        for key in unset:
+            spark.conf.unset(key)
     try:
         query.awaitTermination()
     finally:
