@@ -27,6 +27,7 @@ def _run_job(arguments: argparse.Namespace) -> int:
     job = JOBS[arguments.job]
     given = {
         "out_dir": arguments.out_dir,
+        "run_id": arguments.run_id,
         "top_n": arguments.top_n,
         "min_gain_pct": arguments.min_gain_pct,
         "boosting": arguments.trees and Boosting(trees=arguments.trees),
@@ -55,6 +56,8 @@ def _retrain(arguments: argparse.Namespace) -> int:
         top_n=arguments.top_n,
         boosting=Boosting(trees=arguments.trees),
         min_gain_pct=arguments.min_gain_pct,
+        fallback_paths=tuple(arguments.fallback),
+        cache_dir=arguments.cache,
     )
     outcome = retrain(build_session(arguments.master), settings, arguments.restart_at)
     print(json.dumps(asdict(outcome), indent=2))
@@ -75,7 +78,9 @@ def _parser() -> argparse.ArgumentParser:
 
     weekly = commands.add_parser("retrain", help="load, build, check, train and gate")
     weekly.set_defaults(command=_retrain)
-    weekly.add_argument("--lines", required=True, help="Parquet file or folder of invoice lines")
+    weekly.add_argument("--lines", required=True, help="invoice lines: Parquet, .csv, .zip or .orc")
+    weekly.add_argument("--fallback", nargs="+", default=[], help="lines to try if those fail")
+    weekly.add_argument("--cache", help="folder that keeps the lines; once full, it is used alone")
     weekly.add_argument("--warehouse", required=True, help="folder for the raw table and marts")
     weekly.add_argument("--models", required=True, help="folder for the models and the registry")
     weekly.add_argument("--run-id", required=True, type=int, help="new each week; same to resume")
@@ -91,6 +96,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir", help="folder with the input tables")
     run.add_argument("--out-dir", help="folder for the job's tables; give it again to resume")
     run.add_argument("--save", help="new folder for the result as Parquet, instead of showing it")
+    run.add_argument("--run-id", type=int, help="for the weekly jobs: new each week")
     run.add_argument("--top-n", type=_positive, help="how many best sellers")
     run.add_argument("--trees", type=_positive, help="trees to fit")
     run.add_argument("--min-gain-pct", type=float, help="the gate's bar")

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.forecasting.model import FULL_FIT, Boosting, Forecaster
+from shelfcast.forecasting.model import FULL_FIT, Boosting, Examples
 from shelfcast.forecasting.training import Holdout
 from shelfcast.functions.values import clip_at_zero
-from shelfcast.operators.features import feature_names
 from shelfcast.operators.series import TARGET
 from shelfcast.schemas import PRODUCT_DAY
 
@@ -25,9 +24,7 @@ def predict_with_range(
     Regression", 2018).
     """
     calibrates = F.xxhash64(*PRODUCT_DAY, F.lit(boosting.seed)) % CALIBRATION_ONE_IN == 0
-    forecaster = Forecaster.fit(
-        holdout.train.where(~calibrates), feature_names(holdout.frame), boosting
-    )
+    forecaster = Examples.of(holdout.train.where(~calibrates), holdout.n_train).fit(boosting)
     prediction = F.col("prediction")
     scatter = F.sqrt(prediction + 1)
     tail = (1 - coverage) / 2

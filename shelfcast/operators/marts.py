@@ -1,6 +1,8 @@
 """The star schema: a product dimension and a daily sales fact, built from staged sales."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,6 +76,27 @@ def training_mart(sales: DataFrame, top_n: int = TOP_PRODUCTS) -> DataFrame:
     return daily_sales(keep_best_sellers(sales, top_n))
 
 
+def marts_as_of(
+    sales: DataFrame, days: Sequence[date], top_n: int = TOP_PRODUCTS
+) -> list[DataFrame]:
+    """For each of some ascending days, the daily units so far of the best sellers so far.
+
+    However many days there are, the lines are read twice: once to rank and once to total up.
+    """
+    known = [F.col("invoice_date") <= F.lit(day) for day in days]
+    # Sales up to the first day count for every ranking, so they can share one total.
+    pooled = sales.withColumn("invoice_date", F.greatest("invoice_date", F.lit(days[0])))
+    recent = materialize(daily_units(pooled))
+    totals = [product_totals(recent.where(so_far), units="units_sold") for so_far in known]
+    listed = reduce(DataFrame.union, [best_sellers(ranking, top_n) for ranking in totals])
+    contenders = broadcast_codes(listed.select("stock_code"), len(days) * top_n)
+    daily = materialize(daily_units(sales.join(contenders, "stock_code", "left_semi")))
+    return [
+        keep_best_sellers(rows, top_n, product_totals(rows, units="units_sold"))
+        for rows in map(daily.where, known)
+    ]
+
+
 def country_marts(
     sales: DataFrame, top_n: int = TOP_PRODUCTS, daily: Callable[..., DataFrame] = daily_sales
 ) -> DataFrame:

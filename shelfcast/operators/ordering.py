@@ -30,11 +30,6 @@ def running_sum(value: Column) -> Running:
     return Running(value, F.sum, lambda left, right: F.coalesce(left + right, left, right))
 
 
-def running_min(value: Column) -> Running:
-    """The least value so far."""
-    return Running(value, F.min, F.least)
-
-
 def running_max(value: Column) -> Running:
     """The greatest value so far."""
     return Running(value, F.max, F.greatest)

@@ -3,7 +3,7 @@
 import json
 import logging
 from dataclasses import asdict, dataclass
-from datetime import date, timedelta
+from datetime import timedelta
 from functools import partial
 from typing import Any
 
@@ -21,10 +21,12 @@ from shelfcast.plans.build import build_from_raw, load_raw
 from shelfcast.plans.ingest import LINE_CACHE, read_through_cache
 from shelfcast.plans.inputs import read_dated_sales
 from shelfcast.session import run_concurrently, small_frame
+from shelfcast.sources.cache import cached_lines, first_readable
+from shelfcast.sources.exports import read_export
 from shelfcast.sources.tables import table_path
 from shelfcast.storage import revisions
 from shelfcast.storage.progress import RunProgress
-from shelfcast.storage.scratch import job_folder, materialize
+from shelfcast.storage.scratch import job_folder
 from shelfcast.storage.warehouse import FCT_DAILY_SALES, RAW_TRANSACTIONS, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -46,8 +48,10 @@ FORECAST_SCHEMA = (
 class RetrainSettings:
     """Where one run reads and writes, and how it trains.
 
-    ``lines_path`` holds invoice lines as Parquet. ``models_dir`` keeps the registry and a folder
-    per run. Give each week a new ``run_id``; the same id continues the run that had it.
+    ``lines_path`` is an export of invoice lines, and ``fallback_paths`` are tried in turn if it
+    cannot be read. With a ``cache_dir`` the lines are read only once, for all runs that share it.
+    ``models_dir`` keeps the registry and a folder per run. Give each week a new ``run_id``; the
+    same id continues the run that had it.
     """
 
     lines_path: str
@@ -59,6 +63,16 @@ class RetrainSettings:
     top_n: int = TOP_PRODUCTS
     boosting: Boosting = FULL_FIT
     min_gain_pct: float = MIN_GAIN_PCT
+    fallback_paths: tuple[str, ...] = ()
+    cache_dir: str | None = None
+
+    def read_lines(self, spark: SparkSession) -> DataFrame:
+        """The cached lines if there are any, else those of the first readable export."""
+        paths = (self.lines_path, *self.fallback_paths)
+        exports = [partial(read_export, spark, path) for path in paths]
+        if self.cache_dir:
+            return cached_lines(spark, self.cache_dir, exports)
+        return first_readable(exports)
 
 
 @dataclass(frozen=True)
@@ -130,7 +144,7 @@ def retrain(
     progress = run.progress(restart_at)
 
     def load() -> int:
-        return load_raw(warehouse, spark.read.parquet(settings.lines_path)).count()
+        return load_raw(warehouse, settings.read_lines(spark)).count()
 
     def build() -> list[str]:
         raw = warehouse.read(RAW_TRANSACTIONS)
@@ -243,20 +257,19 @@ def weekly_retrain_replay(
     gated in turn. Stages that finished before a stop are not run again.
     """
     models_dir = f"{job_folder(spark, out_dir)}/models"
-    daily = materialize(marts.daily_units(read_dated_sales(spark, data_dir)))
-    (last_sale,) = daily.agg(F.max("invoice_date")).first()
-
-    def train(run_no: int) -> tuple[ModelRun, date | None, dict[str, Any]]:
-        run = ModelRun(spark, models_dir, MODEL_KEY, run_no)
-        as_of = last_sale and last_sale - timedelta(weeks=weeks - run_no)
-        known = daily.where(F.col("invoice_date") <= F.lit(as_of))
-        totals = marts.product_totals(known, units="units_sold")
-        mart = marts.keep_best_sellers(known, totals=totals)
-        return run, as_of, run.progress().stage("train", partial(run.train, mart, boosting))
-
-    trained = run_concurrently(spark, [partial(train, run_no + 1) for run_no in range(weeks)])
+    sales = read_dated_sales(spark, data_dir)
+    (last_sale,) = sales.agg(F.max("invoice_date")).first()
+    days = [last_sale and last_sale - timedelta(weeks=ago) for ago in reversed(range(weeks))]
+    runs = [ModelRun(spark, models_dir, MODEL_KEY, run_no) for run_no in range(1, weeks + 1)]
+
+    def train(run: ModelRun, mart: DataFrame) -> dict[str, Any]:
+        return run.progress().stage("train", partial(run.train, mart, boosting))
+
+    reports = run_concurrently(
+        spark, [partial(train, *pair) for pair in zip(runs, marts.marts_as_of(sales, days))]
+    )
     results = []
-    for run, as_of, report in trained:
+    for run, as_of, report in zip(runs, days, reports):
         if "refusal" in report:
             decision = {"promoted": False, "champion_mae": _last_promoted_mae(results)}
         else:

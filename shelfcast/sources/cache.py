@@ -36,7 +36,7 @@ def first_readable(sources: Sequence[Source]) -> DataFrame:
     for number, source in enumerate(preferred, start=1):
         try:
             return materialize(source())
-        except (PySparkException, Py4JJavaError) as error:
+        except (PySparkException, Py4JJavaError, OSError) as error:
             logger.warning("source %d cannot be read, trying the next: %.200s", number, error)
     return last_resort()
 

@@ -7,6 +7,7 @@ import pytest
 
 from shelfcast.session import build_session
 from tests.builders import LINE_FIELDS, TABLE_FIELDS, add_files
+from tests.hostile import hostile_tables
 
 NULLABLE = {
     "invoice_lines": LINE_FIELDS,
@@ -78,6 +79,11 @@ def odd_data(data_root, tmp_path_factory) -> Path:
     return folder
 
 
+@pytest.fixture(scope="session")
+def hostile_data(tmp_path_factory) -> Path:
+    return Path(add_files(tmp_path_factory.mktemp("hostile"), **hostile_tables(seed=2)))
+
+
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory) -> Path:
     folder = tmp_path_factory.mktemp("empty")

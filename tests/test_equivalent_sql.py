@@ -1,4 +1,4 @@
-"""Every job whose result SQL can state gives that result, on usual and on odd tables."""
+"""Every job whose result SQL can state gives that result, on usual, odd and hostile tables."""
 
 import pytest
 
@@ -16,6 +16,26 @@ def test_usual_tables(spark, data_root, name):
     assert_equals_sql(JOBS[name](spark, str(folder)), JOBS[name], folder)
 
 
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_ties_hot_keys_and_extremes(spark, hostile_data, name):
+    assert_equals_sql(JOBS[name](spark, str(hostile_data)), JOBS[name], hostile_data)
+
+
+@pytest.mark.parametrize("name", ["product_ranking", "feature_frame", "promotion_replay"])
+def test_results_survive_the_loss_of_everything_that_executors_hold(
+    spark, odd_data, name, many_partitions
+):
+    result = JOBS[name](spark, str(odd_data))
+    result.collect()
+    context = spark.sparkContext
+    context._jsc.sc().env().mapOutputTracker().removeOutputsOnExecutor(
+        context.getConf().get("spark.executor.id")
+    )
+    for cached in context._jsc.getPersistentRDDs().values():
+        cached.unpersist()
+    assert_equals_sql(result, JOBS[name], odd_data)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_odd_tables_with_the_plans_of_a_large_input(
     spark, odd_data, name, configure, many_partitions, monkeypatch

@@ -103,6 +103,14 @@ def test_weekly_lists_carry_idle_products_and_skip_idle_weeks(spark):
     )
 
 
+def test_earlier_marts_do_not_look_ahead(spark):
+    sold = [("11111", 0, 3), ("11111", 1, 3), ("22222", 1, 5), ("22222", 5, 2), ("33333", 9, 8)]
+    lines = [line(stock_code=code, invoice_ts=moment(at), quantity=n) for code, at, n in sold]
+    found = marts.marts_as_of(sales(spark, lines), [day(2), day(5), day(9)], top_n=1)
+    for mart, leader in zip(found, ["11111", "22222", "33333"], strict=True):
+        assert_rows(mart, [(code, day(at), n) for code, at, n in sold if code == leader])
+
+
 def test_batches_can_swap_whole_series_in_the_mart(spark, tmp_path):
     history = [line(stock_code=code, quantity=n) for code, n in [("11111", 9), ("22222", 5)]]
     data = add_files(
