@@ -7,8 +7,8 @@ from shelfcast.functions.values import holds
 from shelfcast.operators import succession
 from shelfcast.operators.promotion import MIN_GAIN_PCT
 from shelfcast.session import run_concurrently
+from shelfcast.sources.balance import spread
 from shelfcast.sources.reports import parse_runs
-from shelfcast.sources.tables import spread
 from shelfcast.storage.changes import AppendTable, KeyedTable
 from shelfcast.storage.scratch import materialize
 

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.operators.scoring import scored_rows
 from shelfcast.operators.series import series_rows
 from shelfcast.operators.staging import dated_sales, stage_sales
+from shelfcast.sources.balance import spread
 from shelfcast.sources.reports import parse_champions, parse_runs
-from shelfcast.sources.tables import read_table, spread, stack
+from shelfcast.sources.tables import read_table, stack
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators.broadcasts import broadcast_ids
 from shelfcast.schemas import LINE_COLUMNS, REQUIRED_COLUMNS
 from shelfcast.session import run_concurrently
+from shelfcast.sources.balance import share_out
 from shelfcast.sources.mirrors import mirror_rows
 from shelfcast.sources.sheets import LOADED, UNREADABLE, Deliveries, load_deliveries
 from shelfcast.sources.workbooks import workbook_rows
@@ -15,7 +16,7 @@ def read_delivery_folder(spark: SparkSession, folder: str, pattern: str) -> Data
     """The matching files under a folder, in the shape of a table of delivered files.
 
     ``delivery_id`` is the number that ends a file's name, as in ``outlet_00042.zip``, or else a
-    hash of the name without its extension.
+    hash of the name without its extension. Spark passes over files of no bytes.
     """
     found = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern)
     stem = F.regexp_extract("path", r"([^/]*)\.[^./]*$", 1)
@@ -28,7 +29,7 @@ def read_delivery_folder(spark: SparkSession, folder: str, pattern: str) -> Data
     clash = deliveries.groupBy("delivery_id").count().where(F.col("count") > 1).first()
     if clash:
         raise ValueError(f"several files in {folder} are numbered {clash.delivery_id}")
-    return deliveries
+    return share_out(deliveries)
 
 
 def load_with_fallback(mirrors: DataFrame, archives: DataFrame) -> Deliveries:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import parse_time
 from shelfcast.functions.values import parse_decimal
 from shelfcast.schemas import LINE_TYPES
+from shelfcast.sources.balance import file_shares
 from shelfcast.sources.headers import (
     colliding_columns,
     extra_headers,
@@ -51,10 +52,12 @@ def mirror_rows(mirrors: DataFrame) -> DataFrame:
     records = F.when(well_formed, F.regexp_extract_all(content, F.lit(rf"\G(?!\z){RECORD}")))
     even = F.size("fields") == F.size("headers")
     return (
-        mirrors.select("delivery_id", records.alias("records"))
+        file_shares(mirrors)
+        .withColumn("records", records)
         .withColumn("headers", _fields(F.get("records", 0)))
         .withColumn("given", given_columns(F.col("headers")))
         .select("*", F.posexplode_outer("records").alias("index", "record"))
+        .where(F.zeroifnull("index") % F.col("n_shares") == F.col("share"))
         .withColumn("fields", _fields(F.col("record")))
         .select(
             "delivery_id",

@@ -4,6 +4,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.sources.balance import share_out
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named table."""
@@ -15,20 +17,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(documents: DataFrame, id_column: str) -> DataFrame:
-    """Rows that are whole files or reports, spread over all cores.
-
-    Parsing them costs far more than reading them, so a scan with few splits is shuffled first.
-    """
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    if documents.rdd.getNumPartitions() >= cores:
-        return documents
-    return documents.repartition(cores, id_column)
-
-
 def read_file_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of delivered files, ready to be unpacked in parallel."""
-    return spread(read_table(spark, data_dir, name), "delivery_id")
+    return share_out(read_table(spark, data_dir, name))
 
 
 def stack(*tables: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfcast.sources.balance import file_shares
 from shelfcast.sources.headers import given_columns
 from shelfcast.sources.sheets import SHEET_ROW_SCHEMA
 from shelfcast.sources.xlsx import read_sheets
@@ -38,23 +39,27 @@ def workbook_rows(archives: DataFrame) -> DataFrame:
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (
-            {"delivery_id": delivery_id, **row}
+            {"delivery_id": file["delivery_id"], **row}
             for batch in batches
-            for delivery_id, content in zip(batch["delivery_id"].to_pylist(), batch["content"])
-            for row in _archive_rows(content.as_py() or b"")
+            for file in batch.to_pylist()
+            for row in _archive_rows(file["content"] or b"", file["share"], file["n_shares"])
         )
         while chunk := list(islice(rows, ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
-    rows = archives.select("delivery_id", "content").mapInArrow(unpack, schema)
+    rows = file_shares(archives).mapInArrow(unpack, schema)
     return rows.withColumn("given", given_columns(rows.headers))
 
 
-def _archive_rows(content: bytes) -> Iterator[dict[str, Any]]:
+def _archive_rows(content: bytes, share: int, n_shares: int) -> Iterator[dict[str, Any]]:
+    def is_for_another_share(row_no: int) -> bool:
+        return row_no > 1 and row_no % n_shares != share
+
+    skip = is_for_another_share if n_shares > 1 else None
     # An empty header row puts the archive in the ledger even if its sheets hold nothing.
     yield {"headers": []}
     try:
-        for sheet_name, rows in read_sheets(content):
+        for sheet_name, rows in read_sheets(content, skip):
             headers = []
             for row in rows:
                 if row.row_no == 1:
