@@ -13,6 +13,7 @@ from shelfcast.operators.marts import TOP_PRODUCTS
 from shelfcast.operators.promotion import MIN_GAIN_PCT
 from shelfcast.plans.retrain import STAGES, RetrainSettings, retrain
 from shelfcast.session import build_session
+from shelfcast.storage import revisions
 from shelfcast.streaming.runner import Pace
 
 
@@ -59,9 +60,16 @@ def _retrain(arguments: argparse.Namespace) -> int:
         fallback_paths=tuple(arguments.fallback),
         cache_dir=arguments.cache,
     )
-    outcome = retrain(build_session(arguments.master), settings, arguments.restart_at)
+    spark = build_session(arguments.master)
+    outcome = retrain(spark, settings, arguments.restart_at, arguments.stop_after)
     print(json.dumps(asdict(outcome), indent=2))
-    return 0 if outcome.status == "trained" else 1
+    return 0 if outcome.status in ("trained", "paused") else 1
+
+
+def _list_superseded(arguments: argparse.Namespace) -> int:
+    for revision in revisions.superseded(build_session(arguments.master), arguments.folder):
+        print(revision)
+    return 0
 
 
 def _positive(text: str) -> int:
@@ -85,6 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     weekly.add_argument("--models", required=True, help="folder for the models and the registry")
     weekly.add_argument("--run-id", required=True, type=int, help="new each week; same to resume")
     weekly.add_argument("--restart-at", choices=STAGES, help="redo this stage and those after it")
+    weekly.add_argument("--stop-after", choices=STAGES, help="pause the run after this stage")
     weekly.add_argument("--catalog-prefix", help="put before the schema names raw and marts")
     weekly.add_argument("--top-n", type=_positive, default=TOP_PRODUCTS, help="products to model")
     weekly.add_argument("--trees", type=_positive, default=FULL_FIT.trees, help="trees to fit")
@@ -103,6 +112,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--every", help="keep a stream running at this interval, such as '5 minutes'")
     run.add_argument("--strict", action="store_true", help="fail if a quality check fails")
     run.add_argument("--loose-files", action="store_true", help="data_dir holds the zip files")
+
+    old = commands.add_parser("superseded", help="list stored revisions that may be expired")
+    old.set_defaults(command=_list_superseded)
+    old.add_argument("folder", help="a warehouse, models or output folder")
     return parser
 
 

@@ -77,7 +77,7 @@ class RetrainSettings:
 
 @dataclass(frozen=True)
 class RetrainOutcome:
-    """How a run ended: 'blocked' by a failed check, 'too_small' to train, or 'trained'."""
+    """How a run ended: 'blocked' by a check, 'too_small' to train, 'paused' or 'trained'."""
 
     status: str
     raw_rows: int
@@ -130,14 +130,18 @@ class ModelRun:
 
 
 def retrain(
-    spark: SparkSession, settings: RetrainSettings, restart_at: str | None = None
+    spark: SparkSession,
+    settings: RetrainSettings,
+    restart_at: str | None = None,
+    stop_after: str | None = None,
 ) -> RetrainOutcome:
     """Run the stages that have not finished yet, each from the stored output of the one before.
 
     ``restart_at`` names a stage to run again with all that follow, as after repairing the data
     that blocked the run. A run that has been through the gate only repeats its outcome.
+    ``stop_after`` pauses the run, so that a scheduler can make each stage a task of its own.
     """
-    if restart_at not in (None, *STAGES):
+    if not {restart_at, stop_after} <= {None, *STAGES}:
         raise ValueError(f"the stages are {', '.join(STAGES)}")
     warehouse = Warehouse(spark, settings.warehouse_dir, settings.catalog_prefix)
     run = ModelRun(spark, settings.models_dir, settings.model_key, settings.run_id)
@@ -151,15 +155,23 @@ def retrain(
         return build_from_raw(warehouse, raw, settings.top_n).problems()
 
     raw_rows = progress.stage("load", load)
+    paused = RetrainOutcome("paused", raw_rows, f"The run was told to stop after {stop_after}.")
+    if stop_after == "load":
+        return paused
+
     if problems := progress.stage("build", build):
         reason = f"Quality checks failed, so nothing was trained: {'; '.join(problems)}."
         return RetrainOutcome("blocked", raw_rows, reason)
+    if stop_after == "build":
+        return paused
 
     report = progress.stage(
         "train", lambda: run.train(warehouse.read(FCT_DAILY_SALES), settings.boosting)
     )
     if "refusal" in report:
         return RetrainOutcome("too_small", raw_rows, f"There is {report['refusal']}.")
+    if stop_after == "train":
+        return paused
 
     decision = progress.stage("gate", lambda: run.gate(report, settings.min_gain_pct))
     return RetrainOutcome(

@@ -29,6 +29,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [found.getPath().toString() for found in file_system.globStatus(location) or []]
 
 
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of the folders directly inside a folder."""
+    file_system, location = _locate(spark, folder)
+    children = file_system.listStatus(location)
+    return [child.getPath().toString() for child in children if child.isDirectory()]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Store a short text as a file."""
     file_system, location = _locate(spark, path)

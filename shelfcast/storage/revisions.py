@@ -6,6 +6,8 @@ and readers take the highest one that is complete. Nothing is ever deleted: lowe
 expired from outside once no query reads them any more.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.storage import files
@@ -58,3 +60,13 @@ def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
 def read_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's current rows."""
     return spark.read.parquet(current(spark, folder))
+
+
+def superseded(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Anywhere under a folder, the revisions that a later complete one has replaced."""
+    latest = max((number_in(path, "revision") for path in complete(spark, folder)), default=0)
+    for child in files.subfolders(spark, folder):
+        if not child.rpartition("/")[2].startswith("revision="):
+            yield from superseded(spark, child)
+        elif number_in(child, "revision") < latest:
+            yield child

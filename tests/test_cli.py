@@ -2,6 +2,7 @@ import pytest
 
 from shelfcast import cli
 from shelfcast.jobs import JOBS
+from shelfcast.storage import revisions
 from tests.builders import add_files, line
 from tests.compare import assert_rows
 
@@ -21,3 +22,11 @@ def test_a_job_takes_its_settings_and_saves_its_result(spark, tmp_path):
 def test_a_setting_that_the_job_lacks_is_refused(tmp_path):
     with pytest.raises(SystemExit, match="top_n"):
         cli.main(["run", "split_summary", str(tmp_path), "--top-n", "5"])
+
+
+def test_only_replaced_revisions_are_listed_for_expiry(spark, tmp_path, capsys):
+    for table in ("raw/twice", "raw/twice", "once"):
+        revisions.write_parquet(spark.range(1), f"{tmp_path}/{table}")
+    (tmp_path / "once" / "revision=2").mkdir()
+    assert cli.main(["superseded", str(tmp_path)]) == 0
+    assert capsys.readouterr().out.split() == [f"file:{tmp_path}/raw/twice/revision=1"]

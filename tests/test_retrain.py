@@ -90,6 +90,16 @@ def test_a_stop_after_the_promotion_does_not_promote_again(spark, tmp_path, monk
     assert sorted(tmp_path.glob("models/runs/**/*.parquet")) == saved
 
 
+def test_each_stage_can_be_a_task_of_its_own(spark, tmp_path):
+    settings = settings_for(tmp_path, "data", history())
+    for n_done, stage in enumerate(jobs.STAGES, 1):
+        outcome = retrain(spark, settings, stop_after=stage)
+        assert outcome.status == ("trained" if stage == "gate" else "paused")
+        recorded = {path.stem for path in tmp_path.glob("models/runs/*/1/stages/*.json")}
+        assert recorded == set(jobs.STAGES[:n_done])
+    assert outcome.promoted and len(list(tmp_path.glob("warehouse/*/*/revision=*"))) == 3
+
+
 def test_bad_data_blocks_training_until_it_is_repaired(spark, tmp_path):
     blocked = retrain(spark, settings_for(tmp_path, "bad", [*history(), line(price=float("nan"))]))
     assert (blocked.status, blocked.promoted, blocked.mae) == ("blocked", False, None)
