@@ -11,19 +11,18 @@ from shelfcast.sources.cache import cached
 from shelfcast.sources.sheets import LOADED, Deliveries, load_deliveries
 from shelfcast.sources.tables import read_file_table, read_table
 from shelfcast.sources.workbooks import workbook_rows
-from shelfcast.storage import revisions
+from shelfcast.storage import files, revisions
 from shelfcast.storage.scratch import job_folder
 from shelfcast.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 LINE_CACHE = "line_cache"
-REJECTED_DELIVERIES = "rejected_deliveries"
 
 
 def _report_rejected(loaded: Deliveries, folder: str) -> None:
     rejected = loaded.ledger.where(F.col("status") != LOADED)
-    revisions.write_parquet(rejected, f"{folder}/{REJECTED_DELIVERIES}")
+    revisions.write_parquet(rejected, folder)
 
 
 def _load_both_sources(spark: SparkSession, data_dir: str) -> Deliveries:
@@ -38,7 +37,7 @@ def read_through_cache(spark: SparkSession, data_dir: str, folder: str) -> DataF
 
     def read_sources() -> DataFrame:
         loaded = _load_both_sources(spark, data_dir)
-        _report_rejected(loaded, folder)
+        _report_rejected(loaded, f"{folder}/rejected_deliveries")
         return loaded.lines
 
     return cached(spark, f"{folder}/{LINE_CACHE}", read_sources)
@@ -49,12 +48,14 @@ def ingest_with_fallback(
 ) -> DataFrame:
     """Load every delivery, from its mirror file or else its workbook, into cache and raw table.
 
-    Deliveries that yield nothing are listed with the reason in ``rejected_deliveries``.
+    Deliveries that yield nothing are listed with the reason in ``rejected_deliveries``, and
+    ``last_load.json`` gets the raw table's row count.
     """
     folder = job_folder(spark, out_dir)
     lines = read_through_cache(spark, data_dir, folder)
-    raw = load_raw(Warehouse(spark, folder), lines)
-    logger.info("the raw table now holds %d lines", raw.count())
+    raw_rows = load_raw(Warehouse(spark, folder), lines).count()
+    logger.info("the raw table now holds %d lines", raw_rows)
+    files.write_json(spark, f"{folder}/last_load.json", {"raw_rows": raw_rows})
     return lines
 
 
@@ -64,7 +65,7 @@ def ingest_workbooks(
     """Store the lines of all zipped workbooks, each with the sheet and row that it came from.
 
     With ``loose_files`` the data folder holds the zip files themselves, not a table of them.
-    Archives that yield nothing are listed with the reason in ``rejected_deliveries``.
+    Archives that yield nothing are listed with the reason in ``rejected_archives``.
     """
     if loose_files:
         archives = deliveries.read_delivery_folder(spark, data_dir, "*.zip")
@@ -72,7 +73,7 @@ def ingest_workbooks(
         archives = read_file_table(spark, data_dir, "workbook_archives")
     folder = job_folder(spark, out_dir)
     loaded = load_deliveries(workbook_rows(archives))
-    _report_rejected(loaded, folder)
+    _report_rejected(loaded, f"{folder}/rejected_archives")
     return revisions.write_parquet(loaded.lines, f"{folder}/workbook_lines")
 
 

@@ -147,27 +147,33 @@ def retrain(
     run = ModelRun(spark, settings.models_dir, settings.model_key, settings.run_id)
     progress = run.progress(restart_at)
 
-    def load() -> int:
-        return load_raw(warehouse, settings.read_lines(spark)).count()
+    # Each stage names the revision that it wrote, since another run may replace the tables.
+    def load() -> dict[str, Any]:
+        n_rows = load_raw(warehouse, settings.read_lines(spark)).count()
+        return {"n_rows": n_rows, "table": warehouse.revision(RAW_TRANSACTIONS)}
 
-    def build() -> list[str]:
-        raw = warehouse.read(RAW_TRANSACTIONS)
-        return build_from_raw(warehouse, raw, settings.top_n).problems()
+    def build(raw: str) -> dict[str, Any]:
+        verdict = build_from_raw(warehouse, spark.read.parquet(raw), settings.top_n)
+        fact = warehouse.revision(FCT_DAILY_SALES) if verdict.passed else None
+        return {"problems": verdict.problems(), "table": fact}
 
-    raw_rows = progress.stage("load", load)
+    def train(fact: str) -> dict[str, Any]:
+        return run.train(spark.read.parquet(fact), settings.boosting)
+
+    loaded = progress.stage("load", load)
+    raw_rows = loaded["n_rows"]
     paused = RetrainOutcome("paused", raw_rows, f"The run was told to stop after {stop_after}.")
     if stop_after == "load":
         return paused
 
-    if problems := progress.stage("build", build):
+    built = progress.stage("build", lambda: build(loaded["table"]))
+    if problems := built["problems"]:
         reason = f"Quality checks failed, so nothing was trained: {'; '.join(problems)}."
         return RetrainOutcome("blocked", raw_rows, reason)
     if stop_after == "build":
         return paused
 
-    report = progress.stage(
-        "train", lambda: run.train(warehouse.read(FCT_DAILY_SALES), settings.boosting)
-    )
+    report = progress.stage("train", lambda: train(built["table"]))
     if "refusal" in report:
         return RetrainOutcome("too_small", raw_rows, f"There is {report['refusal']}.")
     if stop_after == "train":
@@ -266,9 +272,9 @@ def weekly_retrain_replay(
     """Repeat the last weekly runs, each on the sales known then and against the champion so far.
 
     Only the gate depends on earlier runs, so the challengers are trained side by side and then
-    gated in turn. Stages that finished before a stop are not run again.
+    gated in turn, in a registry of their own. No challenger is trained again after a stop.
     """
-    models_dir = f"{job_folder(spark, out_dir)}/models"
+    models_dir = f"{job_folder(spark, out_dir)}/replayed_models"
     sales = read_dated_sales(spark, data_dir)
     (last_sale,) = sales.agg(F.max("invoice_date")).first()
     days = [last_sale and last_sale - timedelta(weeks=ago) for ago in reversed(range(weeks))]

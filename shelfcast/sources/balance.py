@@ -19,7 +19,7 @@ def spread(documents: DataFrame, id_column: str) -> DataFrame:
 def share_out(delivered: DataFrame) -> DataFrame:
     """Spread files over all cores, and hand one that outweighs a core's part to several tasks.
 
-    Such a file is repeated ``n_shares`` times, and each ``share`` parses every so-manyth row.
+    Such a file is repeated ``n_shares`` times, and the shares take its rows in turn.
     An input of many splits per core is left as it is, since no one file can dominate it.
     """
     cores = delivered.sparkSession.sparkContext.defaultParallelism

@@ -38,6 +38,10 @@ class Warehouse:
         """The folder that holds the table's revisions."""
         return f"{self.root}/{table.replace('.', '/')}"
 
+    def revision(self, table: str) -> str:
+        """The folder with the table's present content, which a later replacement leaves alone."""
+        return revisions.current(self.spark, self.location(table))
+
     def has(self, table: str) -> bool:
         """Whether the table has ever been written in full."""
         return bool(revisions.complete(self.spark, self.location(table)))
@@ -58,7 +62,7 @@ class Warehouse:
 
     def read(self, table: str) -> DataFrame:
         """A stored table, registered again if an earlier session wrote it."""
-        stored = revisions.read_parquet(self.spark, self.location(table))
+        stored = self.spark.read.parquet(self.revision(table))
         if not self.spark.catalog.tableExists(self.catalog_name(table)):
             self._register(table, stored.schema)
         return stored
@@ -69,8 +73,8 @@ class Warehouse:
         self.spark.sql(
             f"CREATE SCHEMA IF NOT EXISTS `{self.catalog_name(namespace)}` LOCATION '{folder}'"
         )
-        revision = revisions.current(self.spark, self.location(table))
-        return self.spark.catalog.createTable(self.catalog_name(table), revision, "parquet", schema)
+        name = self.catalog_name(table)
+        return self.spark.catalog.createTable(name, self.revision(table), "parquet", schema)
 
 
 def publish_view(name: str, rows: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import json
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -140,6 +141,7 @@ def test_fallback_rejection_and_the_cache(spark, tmp_path):
 
     assert_rows(ingested(data), expected)
     assert Warehouse(spark, str(out)).read(RAW_TRANSACTIONS).count() == 2
+    assert json.loads((out / "last_load.json").read_text()) == {"raw_rows": 2}
     assert_rows(
         revisions.read_parquet(spark, str(out / "rejected_deliveries")),
         [

@@ -100,6 +100,13 @@ def test_each_stage_can_be_a_task_of_its_own(spark, tmp_path):
     assert outcome.promoted and len(list(tmp_path.glob("warehouse/*/*/revision=*"))) == 3
 
 
+def test_a_paused_run_goes_on_with_its_own_mart(spark, tmp_path):
+    earlier = settings_for(tmp_path, "earlier", history())
+    retrain(spark, earlier, stop_after="build")
+    retrain(spark, settings_for(tmp_path, "later", history(40), run_id=2), stop_after="build")
+    assert retrain(spark, earlier).n_train == 1152
+
+
 def test_bad_data_blocks_training_until_it_is_repaired(spark, tmp_path):
     blocked = retrain(spark, settings_for(tmp_path, "bad", [*history(), line(price=float("nan"))]))
     assert (blocked.status, blocked.promoted, blocked.mae) == ("blocked", False, None)
@@ -135,6 +142,7 @@ def test_replayed_weeks_face_the_champion_that_earlier_ones_left(spark, tmp_path
     assert (first.champion_mae, first.promoted) == (None, True)
     assert second.champion_mae == first.mae
     assert second.promoted == (100 * (1 - second.mae / first.mae) >= 1)
+    assert not (tmp_path / "models").exists()
 
     monkeypatch.setattr(ModelRun, "train", lambda *_: pytest.fail("trained again"))
     assert_rows(jobs.weekly_retrain_replay(spark, data, str(tmp_path), boosting=TINY), rows)

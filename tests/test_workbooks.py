@@ -91,7 +91,7 @@ def test_a_folder_of_zip_files(spark, tmp_path):
     lines = ingest_workbooks(spark, str(folder), str(out), loose_files=True)
     assert_rows(lines.groupBy("delivery_id").count(), [(7, 12_000)])
     assert_rows(
-        revisions.read_parquet(spark, str(out / "rejected_deliveries")),
+        revisions.read_parquet(spark, str(out / "rejected_archives")),
         [(8, "bad_headers", "no header for invoice, stock_code")],
     )
 
