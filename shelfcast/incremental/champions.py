@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.values import holds
 from shelfcast.operators import succession
+from shelfcast.operators.broadcasts import keep_listed
 from shelfcast.operators.promotion import MIN_GAIN_PCT
 from shelfcast.session import run_concurrently
 from shelfcast.sources.balance import spread
 from shelfcast.sources.reports import parse_runs
+from shelfcast.sources.tables import stack
 from shelfcast.storage.changes import AppendTable, KeyedTable
 from shelfcast.storage.scratch import materialize
 
@@ -46,7 +48,7 @@ class ChampionTable:
     def apply(self, reports: DataFrame, change: int) -> None:
         """Take in filed reports; change numbers start at 1. A known ``run_id`` is ignored."""
         parsed = parse_runs(spread(reports, "run_id"))
-        runs = materialize(parsed.select(*reports.columns, "usable", "mae"))
+        runs = materialize(parsed.select(*reports.columns, "usable", "mae").distinct())
         unusable = runs.where(~F.col("usable")).select(*reports.columns)
         usable = runs.where("usable").select("run_id", "model_key", "mae")
         _, new_runs = run_concurrently(
@@ -57,23 +59,17 @@ class ChampionTable:
             ],
         )
 
-        current = self.rows.read(before=change)
-        touched = materialize(
-            new_runs.groupBy("model_key")
-            .agg(F.min("run_id").alias("first_new_id"))
-            .join(current, "model_key", "left")
-            .select("model_key", holds(F.col("first_new_id") < F.col("last_run_id")).alias("late"))
+        first_new = new_runs.groupBy("model_key").agg(F.min("run_id").alias("first_new_id"))
+        current = materialize(
+            self.rows.lookup(first_new.select("model_key"), before=change)
+            .join(first_new, "model_key")
+            .withColumn("late", holds(F.col("first_new_id") < F.col("last_run_id")))
         )
-
-        def of_models(rows: DataFrame, *, late: bool) -> DataFrame:
-            return rows.join(touched.where(F.col("late") == late), "model_key", "left_semi")
-
-        starts = materialize(
-            of_models(current, late=False).unionByName(
-                of_models(self.rows.read(before=1), late=True)
-            )
-        )
-        queue = new_runs.unionByName(of_models(self._runs.read(before=change), late=True))
+        starts, queue = current.where(~F.col("late")), new_runs
+        late = current.where("late").select("model_key")
+        if not late.isEmpty():
+            starts = materialize(stack(starts, self.rows.lookup(late, before=1)))
+            queue = stack(queue, keep_listed(self._runs.read(before=change), late))
         self.rows.upsert(self._advance(starts, queue), change)
 
     def _advance(self, starts: DataFrame, queue: DataFrame) -> DataFrame:
@@ -96,5 +92,7 @@ class ChampionTable:
 
 
 def _store_unseen(table: AppendTable, runs: DataFrame, change: int) -> DataFrame:
-    unseen = runs.distinct().join(table.read(before=change), "run_id", "left_anti")
-    return table.write(unseen, change)
+    if table.changes(before=change):
+        seen = keep_listed(table.read(before=change), runs.select("run_id"))
+        runs = runs.join(seen, "run_id", "left_anti")
+    return table.write(runs, change)

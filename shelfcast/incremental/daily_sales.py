@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.operators.broadcasts import possible_matches
 from shelfcast.operators.staging import dated_sales
 from shelfcast.schemas import PRODUCT_DAY
 from shelfcast.storage.changes import AppendTable, KeyedTable
+from shelfcast.storage.scratch import materialize
 
 ORDER_KEY = [*PRODUCT_DAY, "invoice"]
 MEASURES = (
@@ -38,27 +40,31 @@ class DailySalesTable:
                 F.bool_or(F.isnull("received_at")).alias("in_history"),
             )
         )
-        known_orders, known_days = self._orders.read(before=change), self.rows.read(before=change)
-        if self._orders.changes(before=change):
-            # The files are sorted by date, so a literal bound lets the scans skip older rows.
-            (oldest,) = dated_sales(lines).agg(F.min("invoice_date")).first()
-            recent = F.col("invoice_date") >= F.lit(oldest)
-            known_orders, known_days = known_orders.where(recent), known_days.where(recent)
-
-        counted = known_orders.where(F.col("n_orders") == 1).select(*ORDER_KEY, "n_orders")
-        new_orders = orders.join(counted, ORDER_KEY, "left").withColumn(
-            "n_orders", 1 - F.zeroifnull("n_orders")
+        if self.rows.changes(before=change):
+            parts = self._with_stored_days(materialize(orders), change)
+        else:
+            parts = self._store_orders(orders.withColumn("n_orders", F.lit(1)), change)
+        days = parts.groupBy(*PRODUCT_DAY).agg(
+            *[F.sum(name).alias(name) for name in ("units_sold", "revenue", "n_orders")],
+            F.max("last_received_at").alias("last_received_at"),
+            F.bool_or("in_history").alias("in_history"),
         )
-        added = self._orders.write(new_orders.sortWithinPartitions("invoice_date"), change)
+        self.rows.upsert(days.sortWithinPartitions("invoice_date"), change)
 
-        days = (
-            known_days.join(added.select(*PRODUCT_DAY).distinct(), list(PRODUCT_DAY), "left_semi")
-            .unionByName(added.drop("invoice"))
-            .groupBy(*PRODUCT_DAY)
-            .agg(
-                *[F.sum(name).alias(name) for name in ("units_sold", "revenue", "n_orders")],
-                F.max("last_received_at").alias("last_received_at"),
-                F.bool_or("in_history").alias("in_history"),
-            )
+    def _with_stored_days(self, orders: DataFrame, change: int) -> DataFrame:
+        """The totals per invoice, of which only new ones count, and the days that they add to."""
+        # The files are sorted by date, so a literal bound lets the scans skip older rows.
+        (oldest,) = orders.agg(F.min("invoice_date")).first()
+        recent = F.col("invoice_date") >= F.lit(oldest)
+        counted = self._orders.read(before=change).where(recent & (F.col("n_orders") == 1))
+        seen = possible_matches(counted, orders.select(*ORDER_KEY)).select(*ORDER_KEY, "n_orders")
+        is_new = F.isnull("n_orders").cast("int")
+        added = self._store_orders(
+            orders.join(seen, ORDER_KEY, "left").withColumn("n_orders", is_new), change
         )
-        self.rows.upsert(days.sortWithinPartitions("invoice_date"), change)
+        stored = self.rows.lookup(added.select(*PRODUCT_DAY).distinct(), before=change)
+        return stored.where(recent).unionByName(added)
+
+    def _store_orders(self, orders: DataFrame, change: int) -> DataFrame:
+        stored = self._orders.write(orders.sortWithinPartitions("invoice_date"), change)
+        return stored.drop("invoice")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import features, marts
+from shelfcast.operators.broadcasts import keep_listed
 from shelfcast.operators.features import LOOKBACK
 from shelfcast.operators.series import by_date, latest_rows, series_rows
 from shelfcast.operators.staging import dated_sales
@@ -34,11 +35,13 @@ class FeatureTable:
     def apply(self, lines: DataFrame, change: int) -> None:
         """Take in raw lines, and rewrite each touched product from its earliest touched day."""
         added = self._units.write(marts.daily_units(dated_sales(lines)), change)
-        earlier = self._units.read(before=change).join(
-            added.select("stock_code").distinct(), "stock_code", "left_semi"
-        )
+        days = added.withColumn("touched", F.lit(True))
+        if self._units.changes(before=change):
+            products = added.select("stock_code").distinct()
+            days = stack(days, keep_listed(self._units.read(before=change), products))
+        # These are daily totals already, so one shuffle by product serves the sum and the window.
         series = (
-            stack(earlier, added.withColumn("touched", F.lit(True)))
+            days.repartition("stock_code")
             .groupBy(*PRODUCT_DAY)
             .agg(F.sum("units_sold").alias("units_sold"), F.bool_or("touched").alias("touched"))
             .withColumn("stale", F.bool_or("touched").over(by_date()))
@@ -72,7 +75,7 @@ class NextDayTable:
         latest = latest_rows(series_rows(reported), LOOKBACK.reach)
         if self._latest.changes(before=change):
             added = materialize(latest)
-            known = self._latest.read(before=change).join(added, "stock_code", "left_semi")
+            known = self._latest.lookup(added.select("stock_code"), before=change)
             days = known.unionByName(added).select("stock_code", F.inline("days"))
             latest = latest_rows(series_rows(days), LOOKBACK.reach)
         self.rows.upsert(features.features_after(self._latest.upsert(latest, change)), change)

@@ -23,8 +23,7 @@ class ProductTable:
         """Take in raw lines, and pick the description anew for the products among them."""
         added = materialize(marts.description_counts(stage_sales(lines)))
         counts = (
-            self._counts.read(before=change)
-            .join(added.select("stock_code").distinct(), "stock_code", "left_semi")
+            self._counts.lookup(added.select("stock_code").distinct(), before=change)
             .unionByName(added)
             .groupBy("stock_code", "description")
             .agg(F.sum("n_lines").alias("n_lines"))

@@ -1,6 +1,6 @@
 """Audits that explain what cleaning, the best-seller cut and new batches do to the mart."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import month_start
@@ -52,6 +52,22 @@ def surplus_by_day(lines: DataFrame) -> DataFrame:
     )
 
 
+def delay_profile(batches: DataFrame) -> DataFrame:
+    """Sales by the days that they took to arrive, with the share of all units in by then.
+
+    A line dated after its arrival counts as on time. The windows see one row per length of delay.
+    """
+    delay = F.datediff(F.col("received_at").cast("date"), "invoice_date")
+    so_far = Window.orderBy("days_late")
+    overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        dated_sales(batches, "received_at")
+        .groupBy(F.greatest(delay, F.lit(0)).alias("days_late"))
+        .agg(F.count("*").alias("n_lines"), F.sum("quantity").alias("units"))
+        .withColumn("share_arrived", F.sum("units").over(so_far) / F.sum("units").over(overall))
+    )
+
+
 def mart_differences(lines: DataFrame, top_n: int = TOP_PRODUCTS) -> DataFrame:
     """The rows in which the mart of all lines differs from that of the history alone.
 

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Either bound keeps a broadcast to some tens of megabytes.
 MAX_BROADCAST_CODES = 100_000
-MAX_BROADCAST_IDS = 1_000_000
+MAX_BROADCAST_BYTES = 64 * 1024**2
+
+# What a value takes up in a join's hash table, apart from its text.
+BYTES_PER_VALUE = 32
 
 
 def broadcast_codes(codes: DataFrame, max_rows: int) -> DataFrame:
@@ -13,14 +15,34 @@ def broadcast_codes(codes: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(codes) if max_rows <= MAX_BROADCAST_CODES else codes
 
 
-def are_few_ids(ids: DataFrame) -> bool:
-    """Whether a list of 64-bit ids may be broadcast. It is counted, so it should be stored."""
-    return ids.count() <= MAX_BROADCAST_IDS
+def is_small(keys: DataFrame) -> bool:
+    """Whether rows of plain values may be broadcast. This reads them, so they should be stored."""
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in keys.dtypes if kind == "string"]
+    row_bytes = sum(texts, F.lit(BYTES_PER_VALUE * len(keys.columns)))
+    return keys.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= MAX_BROADCAST_BYTES
 
 
-def broadcast_ids(ids: DataFrame) -> DataFrame:
-    """Broadcast a stored list of 64-bit ids, if they are few enough.
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Broadcast stored rows if their measured size allows it.
 
     Spark would find that out by itself only after it had shuffled the other side of the join.
     """
-    return F.broadcast(ids) if are_few_ids(ids) else ids
+    return F.broadcast(keys) if is_small(keys) else keys
+
+
+def keep_listed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match any of some stored keys. If those are small, no row is shuffled."""
+    return rows.join(broadcast_if_small(keys), keys.columns, "left_semi")
+
+
+def possible_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Thin out rows ahead of an exact match with some stored keys, without a shuffle.
+
+    Only the keys' hashes are broadcast, so rows that do not match may stay: a few by chance, and
+    all of them if even the hashes are too many.
+    """
+    key_hash = F.xxhash64(*keys.columns)
+    wanted = keys.select(key_hash.alias("_wanted"))
+    if not is_small(wanted):
+        return rows
+    return rows.join(F.broadcast(wanted), key_hash == F.col("_wanted"), "left_semi")

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators.broadcasts import MAX_BROADCAST_CODES, broadcast_codes
+from shelfcast.operators.broadcasts import broadcast_codes, is_small
 from shelfcast.operators.ordering import first_per_group, top_per_group
 from shelfcast.schemas import PRODUCT_DAY
 from shelfcast.storage.scratch import materialize
@@ -111,7 +111,7 @@ def country_marts(
         F.col("country").alias("market"), F.col("stock_code").alias("listed_code"), "sales_rank"
     )
     is_listed = F.equal_null("country", "market") & (F.col("stock_code") == F.col("listed_code"))
-    if top.count() <= MAX_BROADCAST_CODES:
+    if is_small(top):
         top = F.broadcast(top)
         sales = sales.join(top, is_listed, "left_semi")
     return daily(sales, "country").join(top, is_listed).drop("market", "listed_code")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.lines import MIN_QUANTITY, is_sale, line_faults
 from shelfcast.functions.values import holds, nan_as_null
-from shelfcast.operators.broadcasts import broadcast_ids
+from shelfcast.operators.broadcasts import broadcast_if_small
 
 
 class QualityError(RuntimeError):
@@ -205,7 +205,7 @@ def batch_verdicts(batches: DataFrame) -> DataFrame:
 
 def split_batches(batches: DataFrame, verdicts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """By stored verdicts, the lines of the accepted batches and those of the rejected ones."""
-    rejected = broadcast_ids(verdicts.where(~F.col("accepted")).select("batch_id"))
+    rejected = broadcast_if_small(verdicts.where(~F.col("accepted")).select("batch_id"))
     return (
         batches.join(rejected, "batch_id", "left_anti"),
         batches.join(rejected, "batch_id", "left_semi"),

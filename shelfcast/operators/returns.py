@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.lines import is_credit
 from shelfcast.functions.values import nan_as_null
-from shelfcast.operators.broadcasts import are_few_ids
+from shelfcast.operators.broadcasts import possible_matches
 from shelfcast.operators.staging import dated_sales
 from shelfcast.schemas import PRODUCT_DAY
 from shelfcast.storage.scratch import materialize
@@ -13,15 +13,6 @@ from shelfcast.storage.scratch import materialize
 BUYER = ("stock_code", "customer_id")
 
 
-def _possible_matches(sales: DataFrame, credits: DataFrame) -> DataFrame:
-    """Most buyers return nothing. If those who do are few, the others' sales are not shuffled."""
-    buyer = F.xxhash64(*BUYER)
-    returning = credits.select(buyer.alias("returning"))
-    if not are_few_ids(returning):
-        return sales
-    return sales.join(F.broadcast(returning), buyer == F.col("returning"), "left_semi")
-
-
 def match_credits(lines: DataFrame) -> DataFrame:
     """Credited units with ``sale_date``: the day of the buyer's latest sale up to that time.
 
@@ -37,7 +28,7 @@ def match_credits(lines: DataFrame) -> DataFrame:
     )
     credit_days = credits.where(F.col("customer_id").isNotNull()).select(*BUYER, "invoice_date")
     sale_times = (
-        _possible_matches(dated_sales(lines), credit_days)
+        possible_matches(dated_sales(lines), credit_days.select(*BUYER))
         .where(F.col("customer_id").isNotNull())
         .select(*BUYER, "invoice_date", F.col("invoice_ts").alias("sold_at"))
     )

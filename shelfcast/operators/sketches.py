@@ -44,15 +44,17 @@ def order_counts(sales: DataFrame) -> DataFrame:
         F.count("*").alias("n_lines"),
         *[_distinct_sketch(column).alias(name) for name, column in counted.items()],
     )
-    grains = F.lit(["product_month", "product", "month", "all"])
+    keys, coarser = ("stock_code", "month_start"), F.lit(["product", "month", "all"])
+    totals = finest.groupingSets([["stock_code"], ["month_start"], []], *keys).agg(
+        F.element_at(coarser, F.grouping_id().cast("int")).alias("grain"),
+        F.sum("n_lines").alias("n_lines"),
+        *[F.hll_union_agg(name).alias(name) for name in counted],
+    )
+    estimates = [F.hll_sketch_estimate(name).alias(name) for name in counted]
     return (
-        finest.cube("stock_code", "month_start")
-        .agg(
-            F.get(grains, F.grouping_id().cast("int")).alias("grain"),
-            F.sum("n_lines").alias("n_lines"),
-            *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted],
-        )
-        .select("grain", "stock_code", "month_start", "n_lines", *counted)
+        finest.withColumn("grain", F.lit("product_month"))
+        .unionByName(totals)
+        .select("grain", *keys, "n_lines", *estimates)
     )
 
 

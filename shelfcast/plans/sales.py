@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.operators import audits, marts, returns, sales_reports
 from shelfcast.operators.marts import TOP_PRODUCTS
 from shelfcast.plans.inputs import read_all_lines, read_dated_sales, read_history, read_sales
+from shelfcast.sources.tables import read_table
 
 
 def product_ranking(spark: SparkSession, data_dir: str, *, top_n: int = TOP_PRODUCTS) -> DataFrame:
@@ -55,6 +56,11 @@ def repeated_lines_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.surplus_by_day(read_history(spark, data_dir))
 
 
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how late sales arrive, and so how incomplete the holdout's last days still are."""
+    return audits.delay_profile(read_table(spark, data_dir, "line_batches"))
+
+
 def mart_changes(spark: SparkSession, data_dir: str, *, top_n: int = TOP_PRODUCTS) -> DataFrame:
     """Preview the rows that the new batches would add to, change in or remove from the mart."""
     return audits.mart_differences(read_all_lines(spark, data_dir), top_n)

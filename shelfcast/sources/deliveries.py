@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.broadcasts import broadcast_ids
+from shelfcast.operators.broadcasts import broadcast_if_small
 from shelfcast.schemas import LINE_COLUMNS, REQUIRED_COLUMNS
 from shelfcast.session import run_concurrently
 from shelfcast.sources.balance import share_out
@@ -40,7 +40,7 @@ def load_with_fallback(mirrors: DataFrame, archives: DataFrame) -> Deliveries:
     """
     preferred = load_deliveries(mirror_rows(mirrors))
     readable = preferred.ledger.where(F.col("status") != UNREADABLE).select("delivery_id")
-    needed = archives.join(broadcast_ids(readable), "delivery_id", "left_anti")
+    needed = archives.join(broadcast_if_small(readable), "delivery_id", "left_anti")
     fallback = load_deliveries(workbook_rows(needed))
 
     def by_source(from_mirrors: DataFrame, from_workbooks: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import parse_time, serial_time
 from shelfcast.functions.values import parse_decimal
-from shelfcast.operators.broadcasts import broadcast_ids
+from shelfcast.operators.broadcasts import broadcast_if_small
 from shelfcast.schemas import LINE_COLUMNS, LINE_TYPES
 from shelfcast.sources.headers import colliding_columns, given_columns, missing_columns
 from shelfcast.storage.scratch import materialize
@@ -48,7 +48,7 @@ def load_deliveries(rows: DataFrame, columns: Sequence[str] = LINE_COLUMNS) -> D
     """
     typed = materialize(_typed_rows(rows, columns))
     ledger = materialize(_ledger(typed, columns))
-    rejected = broadcast_ids(ledger.where(F.col("status") != LOADED).select("delivery_id"))
+    rejected = broadcast_if_small(ledger.where(F.col("status") != LOADED).select("delivery_id"))
     lines = typed.where("is_line").join(rejected, "delivery_id", "left_anti")
     return Deliveries(lines.select("delivery_id", "sheet_name", "row_no", *columns), ledger)
 

@@ -7,11 +7,12 @@ makes a retried job or a replayed micro-batch harmless. A table has one writer a
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.operators.broadcasts import broadcast_ids
+from shelfcast.operators.broadcasts import keep_listed
+from shelfcast.operators.ordering import first_per_group
 from shelfcast.session import small_frame
 from shelfcast.storage import revisions
 from shelfcast.storage.scratch import materialize
@@ -52,7 +53,7 @@ class AppendTable:
             unseen = materialize(sent.join(stored, id_column, "left_anti"))
             if unseen.isEmpty():
                 return
-            rows = rows.join(broadcast_ids(unseen), id_column, "left_semi")
+            rows = keep_listed(rows, unseen)
         self.write(rows, self.next_change())
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -107,24 +108,39 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the given change."""
-        changes, snapshots = self._upserts.changes(before), self._snapshots.changes(before)
-        start = snapshots[-1:] or changes[:1]
-        base = (self._snapshots if snapshots else self._upserts).read_changes(start).drop("change")
-        later = [change for change in changes if change > start[0]]
+        base, later = self._layers(before)
+        base = base.drop("change")
         if not later:
             return base
         # The base is by far the largest part, so it is only filtered, never ranked.
-        newer = self._newest(later)
+        newer = self._newest(self._upserts.read_changes(later), len(later))
         same_key = [base[key].eqNullSafe(newer[key]) for key in self.keys]
         return base.join(newer, same_key, "left_anti").unionByName(newer)
 
+    def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
+        """Like ``read``, but only the rows that match stored values of some or all key columns.
+
+        The rows are picked before they are merged, so a small lookup never shuffles the table.
+        """
+        base, later = self._layers(before)
+        if not self.changes(before):
+            return base.drop("change")
+        layers = base.unionByName(self._upserts.read_changes(later))
+        return self._newest(keep_listed(layers, wanted), 1 + len(later))
+
     def written_after(self, change: int) -> DataFrame:
         """The current rows of the keys that were upserted after the given change."""
-        return self._newest([number for number in self.changes() if number > change])
-
-    def _newest(self, changes: Sequence[int]) -> DataFrame:
-        rows = self._upserts.read_changes(changes)
-        if len(changes) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("change")))
-            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
-        return rows.drop("change", "_age")
+        later = [number for number in self.changes() if number > change]
+        return self._newest(self._upserts.read_changes(later), len(later))
+
+    def _layers(self, before: int | None) -> tuple[DataFrame, list[int]]:
+        """The last snapshot, or else the first upsert, and the numbers of the upserts since."""
+        changes, snapshots = self._upserts.changes(before), self._snapshots.changes(before)
+        start = snapshots[-1:] or changes[:1]
+        base = (self._snapshots if snapshots else self._upserts).read_changes(start)
+        return base, [change for change in changes if change > start[0]]
+
+    def _newest(self, rows: DataFrame, n_changes: int) -> DataFrame:
+        if n_changes > 1:
+            rows = first_per_group(rows, self.keys, [F.desc("change")])
+        return rows.drop("change")

@@ -4,7 +4,7 @@ import pytest
 
 from shelfcast.equivalent_sql import has_sql
 from shelfcast.jobs import JOBS
-from shelfcast.operators import broadcasts, marts
+from shelfcast.operators import broadcasts
 from tests.compare import assert_equals_sql
 
 WITH_SQL = [name for name, job in JOBS.items() if has_sql(job)]
@@ -41,8 +41,7 @@ def test_odd_tables_with_the_plans_of_a_large_input(
     spark, odd_data, name, configure, many_partitions, monkeypatch
 ):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    monkeypatch.setattr(broadcasts, "MAX_BROADCAST_IDS", 0)
-    monkeypatch.setattr(marts, "MAX_BROADCAST_CODES", 0)
+    monkeypatch.setattr(broadcasts, "MAX_BROADCAST_BYTES", 0)
     result = JOBS[name](spark, str(odd_data))
     assert_equals_sql(result, JOBS[name], odd_data)
     plan = result._jdf.queryExecution().executedPlan().toString()

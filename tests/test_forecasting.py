@@ -161,6 +161,25 @@ def test_shuffling_permutes_one_feature_across_all_partitions(spark, many_partit
     assert abs(correlation([row.a for row in copy], [row.b for row in copy])) < 0.2
 
 
+def test_each_fold_trains_on_earlier_rows_only_and_beats_the_baseline(spark, folder):
+    rows = forecasting.model_backtest(spark, folder, boosting=TINY).collect()
+    expected = """
+        SELECT fold, sum(count(*)) OVER (ORDER BY fold DESC)::BIGINT - count(*), count(*),
+            avg(abs(units_sold - lag_7))
+        FROM (SELECT *, (last_date - invoice_date) // 28 AS fold FROM frame)
+        GROUP BY fold ORDER BY fold LIMIT 3
+    """
+    found = [(row.fold, row.n_train, row.n_test, row.baseline_mae) for row in rows]
+    assert_rows(found, sql_rows(expected, folder))
+    assert all(row.mae < row.baseline_mae for row in rows)
+
+
+def test_a_backtest_ends_where_the_history_gets_too_short(spark, tmp_path):
+    data = add_files(tmp_path, daily_demand=seasonal_demand(4, 110))
+    folds = forecasting.model_backtest(spark, data, n_folds=9, boosting=TINY)
+    assert_rows(folds.select("last_date", "n_train"), [(day(109), 216), (day(81), 104)])
+
+
 def test_only_the_best_candidate_meets_the_holdout(spark, folder):
     rows = forecasting.tune_forecaster(spark, folder, boosting=TINY).collect()
     assert sorted(row[:2] for row in rows) == [(15, 5), (15, 10), (63, 5), (63, 10)]

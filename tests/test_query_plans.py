@@ -3,12 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.operators import features, marts
-from shelfcast.operators.broadcasts import MAX_BROADCAST_CODES
+from shelfcast.operators.broadcasts import MAX_BROADCAST_CODES, is_small
 from shelfcast.plans.inputs import read_sales, read_series
 from shelfcast.sources.mirrors import mirror_rows
 from shelfcast.sources.tables import read_table
+from shelfcast.storage.changes import KeyedTable
 
 
 @pytest.fixture
@@ -55,3 +57,19 @@ def test_all_lags_and_means_share_one_window(spark, folder):
 def test_csv_files_are_split_without_python_or_a_shuffle(spark, folder):
     text = plan(mirror_rows(read_table(spark, folder, "mirror_files")))
     assert not re.search("Python|Arrow|Exchange", text)
+
+
+def test_a_broadcast_is_refused_for_its_bytes_not_just_its_rows(spark):
+    def texts(length):
+        return spark.range(100).select(F.repeat(F.lit("x"), length).alias("text"))
+
+    assert is_small(texts(10)) and not is_small(texts(1_000_000))
+
+
+def test_a_lookup_picks_rows_before_any_shuffle(spark, folder, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
+    for change in range(3):
+        table.upsert(spark.range(100), change)
+    text = plan(table.lookup(spark.range(2), before=3))
+    assert text.count("Exchange hashpartitioning") == 1
+    assert text.index("Exchange hashpartitioning") < text.index("BroadcastHashJoin")

@@ -43,6 +43,9 @@ def test_upserts_behave_like_a_dict_across_snapshots_and_repeats(spark, tmp_path
     for change, update in enumerate(updates):
         table.upsert(pairs(spark, update), change)
         assert_rows(table.read(before=change), expected.items())
+        wanted = pairs(spark, {"a": 0, "c": 0}).select("key")
+        found = [(key, n) for key, n in expected.items() if key in ("a", "c")]
+        assert_rows(table.lookup(wanted, before=change), found)
         expected |= update
     table.upsert(pairs(spark, updates[-1]), 5)
 
