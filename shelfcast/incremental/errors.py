@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import week_start
 from shelfcast.functions.metrics import absolute_error
+from shelfcast.operators.broadcasts import possible_matches
 from shelfcast.operators.features import BASELINE, with_features
 from shelfcast.operators.series import TARGET
 from shelfcast.schemas import PRODUCT_DAY
@@ -30,8 +31,10 @@ class WeeklyErrorTable:
 
     def apply(self, predictions: DataFrame, change: int) -> None:
         """Take in clipped predictions that no earlier change held."""
+        predictions = materialize(predictions.select(*PRODUCT_DAY, "prediction"))
+        actuals = possible_matches(self._actuals, predictions.select(*PRODUCT_DAY))
         error, n_rows = absolute_error("prediction"), F.col("n_rows")
-        added = predictions.join(self._actuals, list(PRODUCT_DAY)).select(
+        added = predictions.join(actuals, list(PRODUCT_DAY)).select(
             week_start(F.col("invoice_date")).alias("week_start"),
             F.lit(1).alias("n_rows"),
             error.alias("error_sum"),

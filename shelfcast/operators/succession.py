@@ -88,19 +88,17 @@ def _walk(
     model, champions = None, {}
     for batch in batches:
         promoted = []
-        for run in batch.to_pylist():
-            if run["model_key"] != model:
-                model = run["model_key"]
-                champions = dict.fromkeys(thresholds, (run["starting_mae"], 0))
+        for key, starting_mae, mae, n_runs, first_id, last_id in zip(*batch.to_pydict().values()):
+            if key != model:
+                model, champions = key, dict.fromkeys(thresholds, (starting_mae, 0))
             for threshold, (bar, version) in champions.items():
-                if bar is None or (100 * (1 - run["mae"] / bar) if bar else 0) >= threshold:
+                if bar is None or (100 * (1 - mae / bar) if bar else 0) >= threshold:
                     # A tie gains nothing, which is enough only under a threshold of zero.
-                    version += 1 if threshold else run["n_runs"]
-                    run_id = run["first_id"] if threshold else run["last_id"]
-                    champions[threshold] = run["mae"], version
-                    crown = {"min_gain_pct": threshold, "version": version, "run_id": run_id}
-                    promoted.append(run | crown)
-        yield pa.RecordBatch.from_pylist(promoted, PROMOTION_SCHEMA)
+                    run_id, n_promoted = (first_id, 1) if threshold else (last_id, n_runs)
+                    champions[threshold] = mae, version + n_promoted
+                    promoted.append((key, threshold, version + n_promoted, run_id, mae))
+        if promoted:
+            yield pa.record_batch(list(zip(*promoted)), schema=PROMOTION_SCHEMA)
 
 
 def replay(runs: DataFrame, champions: DataFrame, min_gain_pct: float = MIN_GAIN_PCT) -> DataFrame:

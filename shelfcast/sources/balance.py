@@ -27,7 +27,11 @@ def share_out(delivered: DataFrame) -> DataFrame:
     if n_splits >= MAX_SHARES * cores:
         return delivered
     size = F.octet_length("content")
-    part = F.greatest(delivered.agg(F.sum(size)).scalar() / cores, F.lit(MIN_SHARE_BYTES))
+    total, largest = delivered.agg(F.sum(size), F.max(size)).fillna(0).first()
+    part = max(total / cores, MIN_SHARE_BYTES)
+    if largest <= part:
+        return spread(delivered, "delivery_id")
+
     n_shares = F.when(size > part, min(cores, MAX_SHARES)).otherwise(1)
     n_tasks = max(cores, n_splits)
     task = F.pmod(F.hash("delivery_id"), F.lit(n_tasks)) + F.col("share")

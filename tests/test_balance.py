@@ -44,3 +44,9 @@ def test_sharing_a_file_changes_nothing_but_who_parses_it(
     n_tasks = min(spark.sparkContext.defaultParallelism, balance.MAX_SHARES)
     per_task = shared_rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
     assert per_task.agg(F.max("count")).first()[0] < 1.1 * N_ROWS / n_tasks
+
+
+def test_even_files_in_enough_splits_are_not_shuffled(spark):
+    cores = spark.sparkContext.defaultParallelism
+    files = spark.range(0, 100, 1, cores).selectExpr("id AS delivery_id", "'a,b' AS content")
+    assert balance.share_out(files) is files
