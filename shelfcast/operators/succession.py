@@ -4,6 +4,10 @@ That is sequential by nature, but hardly any run takes part. A run that is worse
 one cannot be promoted, because the earlier one faced a bar no higher and either became the bar
 or already missed it. So a parallel running minimum first narrows the runs to those that set or
 equal a record. Only these are walked through, as a sorted stream with one champion in memory.
+
+An MAE of zero or less upsets that, since such a champion can lose to a worse run, and so records
+start anew after it. But a zero also leaves the bar at zero whatever came before. The runs between
+two zeros are therefore a ``stretch`` of their own, which another task can walk through.
 """
 
 from collections.abc import Iterator, Sequence
@@ -24,7 +28,9 @@ SWEPT_THRESHOLDS = (0, 1, 2, 5, 10)
 PROMOTION_SCHEMA = pa.schema(
     {
         "model_key": pa.string(),
+        "stretch": pa.int32(),
         "min_gain_pct": pa.float64(),
+        "n_promoted": pa.int64(),
         "version": pa.int64(),
         "run_id": pa.int64(),
         "mae": pa.float64(),
@@ -50,21 +56,36 @@ def line_up(runs: DataFrame, champions: DataFrame, order: Sequence[str]) -> Sort
     return SortedRanges.of(contestants, order, ["model_key"])
 
 
-def contenders(lined_up: SortedRanges, merge_ties: bool = True) -> DataFrame:
-    """The runs that no better earlier run of their own range rules out.
-
-    Runs that only equal the record are merged with it: ``n_runs`` from ``first`` to ``last``.
-    A champion with an MAE of zero or less can lose to a worse run, so records start anew there.
-    """
+def record_runs(lined_up: SortedRanges) -> DataFrame:
+    """The runs that no better earlier run of their own range rules out."""
     mae, in_order = F.col("mae"), lined_up.within_range()
     earlier = lined_up.within_range("era").rowsBetween(Window.unboundedPreceding, -1)
-    place = F.struct(*lined_up.order)
     return (
         lined_up.rows.withColumn("repeats", mae.eqNullSafe(F.lag(mae).over(in_order)))
         .withColumn("era", F.count_if((mae <= 0) & ~F.col("repeats")).over(in_order))
         .withColumn("record", F.min(F.when(mae > 0, mae)).over(earlier))
         .where(F.isnull("record") | (mae <= F.col("record")))
-        .groupBy("model_key", RANGE, "starting_mae", "mae", "era" if merge_ties else "run_id")
+    )
+
+
+def contenders(lined_up: SortedRanges, condense: bool = True) -> DataFrame:
+    """The record runs as steps to walk through, each ``n_runs`` from ``first`` to ``last``.
+
+    Condensing merges ties into one step and sets stretches apart. It keeps all counts and the
+    last champion, but under a threshold of zero not the version of every run.
+    """
+    place, is_zero, in_order = F.struct(*lined_up.order), F.col("mae") == 0, lined_up.within_range()
+    zeros_before, zeros_so_far, all_zeros = (
+        F.count_if(is_zero).over(in_order.rowsBetween(Window.unboundedPreceding, end))
+        for end in (-1, 0, Window.unboundedFollowing)
+    )
+    is_apart = F.lit(condense) & (zeros_before > 0) & (zeros_so_far < all_zeros)
+    step = ("starting_mae", "mae", "era" if condense else "run_id")
+    return (
+        record_runs(lined_up)
+        .withColumn("stretch", F.when(is_apart, F.col(RANGE)))
+        .withColumn("starting_mae", F.nvl2("stretch", F.lit(0.0), "starting_mae"))
+        .groupBy("model_key", RANGE, "stretch", *step)
         .agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("n_runs"))
     )
 
@@ -75,9 +96,9 @@ def promotions(contending: DataFrame, thresholds: Sequence[float]) -> DataFrame:
         raise ValueError("a promotion threshold must lie between 0 and 100 percent")
     ids = [F.col(f"{end}.run_id").alias(f"{end}_id") for end in ("first", "last")]
     return (
-        contending.repartition("model_key")
-        .sortWithinPartitions("model_key", "first")
-        .select("model_key", "starting_mae", "mae", "n_runs", *ids)
+        contending.repartition("model_key", "stretch")
+        .sortWithinPartitions("model_key", "stretch", "first")
+        .select("model_key", "stretch", "starting_mae", "mae", "n_runs", *ids)
         .mapInArrow(lambda runs: _walk(runs, thresholds), from_arrow_schema(PROMOTION_SCHEMA))
     )
 
@@ -85,18 +106,18 @@ def promotions(contending: DataFrame, thresholds: Sequence[float]) -> DataFrame:
 def _walk(
     batches: Iterator[pa.RecordBatch], thresholds: Sequence[float]
 ) -> Iterator[pa.RecordBatch]:
-    model, champions = None, {}
+    walked, champions = None, {}
     for batch in batches:
         promoted = []
-        for key, starting_mae, mae, n_runs, first_id, last_id in zip(*batch.to_pydict().values()):
-            if key != model:
-                model, champions = key, dict.fromkeys(thresholds, (starting_mae, 0))
+        for *key, starting_mae, mae, n_runs, first_id, last_id in zip(*batch.to_pydict().values()):
+            if key != walked:
+                walked, champions = key, dict.fromkeys(thresholds, (starting_mae, 0))
             for threshold, (bar, version) in champions.items():
                 if bar is None or (100 * (1 - mae / bar) if bar else 0) >= threshold:
                     # A tie gains nothing, which is enough only under a threshold of zero.
-                    run_id, n_promoted = (first_id, 1) if threshold else (last_id, n_runs)
-                    champions[threshold] = mae, version + n_promoted
-                    promoted.append((key, threshold, version + n_promoted, run_id, mae))
+                    run_id, count = (first_id, 1) if threshold else (last_id, n_runs)
+                    champions[threshold] = mae, version + count
+                    promoted.append((*key, threshold, count, version + count, run_id, mae))
         if promoted:
             yield pa.record_batch(list(zip(*promoted)), schema=PROMOTION_SCHEMA)
 
@@ -104,7 +125,7 @@ def _walk(
 def replay(runs: DataFrame, champions: DataFrame, min_gain_pct: float = MIN_GAIN_PCT) -> DataFrame:
     """Every run in training order, with the champion it met and the version it left behind."""
     lined_up = line_up(runs, champions, TRAINING_ORDER)
-    contending = contenders(lined_up, merge_ties=min_gain_pct > 0)
+    contending = contenders(lined_up, condense=min_gain_pct > 0)
     crowned = promotions(contending, [min_gain_pct]).select(
         "run_id", F.struct("version", "mae").alias("crown")
     )
@@ -126,13 +147,15 @@ def final_champions(lined_up: SortedRanges, thresholds: Sequence[float]) -> Data
 
     Also counts the model's runs and promotions, and gives its ``best_mae`` and ``last_run_id``.
     """
+    # A stretch is always followed by a zero, so the last champion is never in one.
+    version = F.when(F.isnull("stretch"), F.col("version"))
     last_promotions = (
         promotions(contenders(lined_up), thresholds)
         .groupBy("model_key", "min_gain_pct")
         .agg(
-            F.max("version").alias("version"),
-            F.max_by("run_id", "version").alias("run_id"),
-            F.max_by("mae", "version").alias("promoted_mae"),
+            F.sum("n_promoted").alias("n_promotions"),
+            F.max_by("run_id", version).alias("run_id"),
+            F.max_by("mae", version).alias("promoted_mae"),
         )
     )
     models = lined_up.rows.groupBy("model_key", "starting_mae").agg(
@@ -149,7 +172,7 @@ def final_champions(lined_up: SortedRanges, thresholds: Sequence[float]) -> Data
             "run_id",
             F.coalesce("promoted_mae", "starting_mae").alias("mae"),
             "n_runs",
-            F.zeroifnull("version").alias("n_promotions"),
+            F.zeroifnull("n_promotions").alias("n_promotions"),
             "best_mae",
             "last_run_id",
         )

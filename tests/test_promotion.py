@@ -89,6 +89,7 @@ def test_replays_are_exact_for_long_and_strange_histories(spark, tmp_path, many_
         "creeping": [10 * 0.997**n for n in range(100)],
         "flat": [5.0] * 60,
         "zeros": [draw.choice([0, 1, 2, 3, 4, 5]) for _ in range(150)],
+        "mostly zeros": [draw.choice([0, 0, 0, -1, 2]) for _ in range(150)],
         "negative": [draw.uniform(-1, 9) for _ in range(150)],
     }
     runs = [(key, report(mae, n // 2)) for key in histories for n, mae in enumerate(histories[key])]
@@ -114,3 +115,11 @@ def test_few_runs_of_a_busy_model_reach_the_sequential_step(spark, many_partitio
     lined_up = succession.line_up(runs, challengers(spark, []), succession.FILING_ORDER)
     assert lined_up.n_ranges == 8
     assert succession.contenders(lined_up).count() < 200
+
+
+def test_the_runs_between_zeros_are_walked_through_apart(spark, many_partitions):
+    mae = "if(id % 50 = 0, 0, 1 + rand(1)) AS mae"
+    runs = spark.range(50_000).selectExpr("'m' AS model_key", "id AS run_id", mae)
+    lined_up = succession.line_up(runs, challengers(spark, []), succession.FILING_ORDER)
+    sizes = dict(succession.contenders(lined_up).groupBy("stretch").count().collect())
+    assert sizes.pop(None) < 200 and len(sizes) == lined_up.n_ranges
