@@ -1,24 +1,39 @@
 """Each delivery comes twice, as a mirror file and as a workbook. Choose and compare them."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.broadcasts import broadcast_if_small
 from shelfcast.schemas import LINE_COLUMNS, REQUIRED_COLUMNS
-from shelfcast.session import run_concurrently
+from shelfcast.session import run_concurrently, small_frame
 from shelfcast.sources.balance import share_out
 from shelfcast.sources.mirrors import mirror_rows
 from shelfcast.sources.sheets import LOADED, UNREADABLE, Deliveries, load_deliveries
+from shelfcast.sources.tables import stack
 from shelfcast.sources.workbooks import workbook_rows
+from shelfcast.storage import files
+
+
+def read_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+    """The ``path`` and ``content`` of every matching file. An empty file's content is null."""
+    found = spark.read.load(path, "binaryFile", pathGlobFilter=pattern).select("path", "content")
+    listed = found.inputFiles()
+    if found.count() == len(listed):
+        return found
+    # Spark lists a file of no bytes but gives no row for it, which would hide a failed delivery.
+    paths = [{"path": files.qualified(spark, unquote(uri))} for uri in listed]
+    return stack(found, small_frame(spark, paths, "path string").join(found, "path", "left_anti"))
 
 
 def read_delivery_folder(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """The matching files under a folder, in the shape of a table of delivered files.
 
     ``delivery_id`` is the number that ends a file's name, as in ``outlet_00042.zip``, or else a
-    hash of the name without its extension. Spark passes over files of no bytes.
+    hash of the name without its extension.
     """
-    found = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern)
+    found = read_files(spark, folder, pattern)
     stem = F.regexp_extract("path", r"([^/]*)\.[^./]*$", 1)
     number = F.regexp_extract(stem, r"\d+$", 0).try_cast("bigint")
     deliveries = found.select(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.schemas import LINE_COLUMNS
 from shelfcast.sources.balance import share_out
+from shelfcast.sources.deliveries import read_files
 from shelfcast.sources.sheets import LOADED, UNREADABLE, load_deliveries
 from shelfcast.sources.workbooks import workbook_rows
 
@@ -40,11 +41,8 @@ def _read_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _read_workbooks(spark: SparkSession, path: str) -> DataFrame:
-    archives = spark.read.load(path, "binaryFile").withColumn("delivery_id", F.xxhash64("path"))
+    archives = read_files(spark, path).withColumn("delivery_id", F.xxhash64("path"))
     loaded = load_deliveries(workbook_rows(share_out(archives)))
-    # Spark lists a file of no bytes but gives no row for it.
-    if loaded.ledger.count() < len(archives.inputFiles()):
-        raise UnreadableExport(f"cannot load {path}: a file is empty")
     if rejected := loaded.ledger.where(F.col("status") != LOADED).first():
         error = UnreadableExport if rejected.status == UNREADABLE else ValueError
         raise error(f"cannot load {path}: {rejected.reason}")

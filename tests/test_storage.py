@@ -1,3 +1,5 @@
+from types import SimpleNamespace
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -23,6 +25,12 @@ def test_jobs_work_in_the_shared_folder_unless_given_their_own(spark):
     assert job_folder(spark, "/somewhere/") == "/somewhere"
 
 
+def test_a_cluster_never_gets_a_machine_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        job_folder(SimpleNamespace(sparkContext=context, conf={}), None)
+
+
 def test_an_unfinished_change_is_invisible_and_its_number_is_reused(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), SCHEMA)
     table.append_unseen(pairs(spark, {"a": 1}), "key")

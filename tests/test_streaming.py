@@ -1,5 +1,7 @@
 """However a stream is cut, ordered or stopped, its table ends up the same."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,7 +10,7 @@ import pytest
 from shelfcast.storage.changes import AppendTable
 from shelfcast.streaming import deliveries, lines, models
 from shelfcast.streaming.runner import STATE_STORE_SETTING, Pace
-from tests.builders import TABLE_FIELDS, add_files
+from tests.builders import TABLE_FIELDS, add_files, batch_line
 from tests.compare import assert_equals_sql, assert_rows
 
 STREAMED_TABLES = {
@@ -47,6 +49,31 @@ def test_a_replayed_micro_batch_counts_once(spark, odd_data, tmp_path, job):
     assert spark.conf.get(STATE_STORE_SETTING, None) is None
 
 
+def test_a_stream_with_an_interval_waits_for_more_files(spark, tmp_path):
+    data = add_files(tmp_path / "data", line_batches=[batch_line(1)])
+    add_files(tmp_path / "later", line_batches=[batch_line(2)])
+    commits = tmp_path / "out" / "stream_staging" / "checkpoint" / "commits"
+
+    def wait_for(batch_id):
+        deadline = time.monotonic() + 120
+        while not (commits / str(batch_id)).exists():
+            assert time.monotonic() < deadline
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        pace = Pace(interval="1 second")
+        running = pool.submit(lines.stream_staging, spark, data, f"{tmp_path}/out", pace=pace)
+        try:
+            wait_for(0)
+            (later,) = tmp_path.glob("later/*/*.parquet")
+            later.rename(Path(data) / "line_batches.parquet" / "later.parquet")
+            wait_for(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_rows(running.result().select("batch_id"), [(1,), (2,)])
+
+
 def test_files_are_loaded_or_quarantined_once(spark, tmp_path):
     sound = "Invoice,StockCode,Quantity,InvoiceDate,Price\n1,2,3,,4\n1,2,3,,4"
     # Deliberately cut off, made up for the test.

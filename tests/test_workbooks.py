@@ -82,17 +82,21 @@ def test_an_archive_is_taken_whole_or_not_at_all(spark):
 
 
 def test_a_folder_of_zip_files(spark, tmp_path):
-    folder, out = tmp_path / "zips", tmp_path / "out"
+    folder, out = tmp_path / "the zips", tmp_path / "out"
     folder.mkdir()
     (folder / "outlet_007.zip").write_bytes(archive({"A": [HEADER, *[ROW] * 12_000]}))
     (folder / "outlet_008.zip").write_bytes(archive({"A": [HEADER[2:]]}))
+    (folder / "outlet 010.zip").touch()
     (folder / "notes_009.txt").write_text("not an archive")
 
     lines = ingest_workbooks(spark, str(folder), str(out), loose_files=True)
     assert_rows(lines.groupBy("delivery_id").count(), [(7, 12_000)])
     assert_rows(
         revisions.read_parquet(spark, str(out / "rejected_archives")),
-        [(8, "bad_headers", "no header for invoice, stock_code")],
+        [
+            (8, "bad_headers", "no header for invoice, stock_code"),
+            (10, "unreadable", "the file is empty or malformed"),
+        ],
     )
 
     (folder / "resent_7.zip").write_bytes(archive({"A": [HEADER, ROW]}))
