@@ -118,7 +118,7 @@ class KeyedTable:
         return base.join(newer, same_key, "left_anti").unionByName(newer)
 
     def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
-        """Like ``read``, but only the rows that match stored values of some or all key columns.
+        """Like ``read``, but only the rows listed in ``wanted`` by some or all of the key columns.
 
         The rows are picked before they are merged, so a small lookup never shuffles the table.
         """
