@@ -59,6 +59,11 @@ def document_key(id_col: str, text_col: str) -> dict[str, Column]:
     }
 
 
+def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Only the columns ``doc``, ``variant`` and ``text``, none of them null."""
+    return pack(docs, **document_key(id_col, text_col), text=text_or_empty(text_col)).drop(ROW)
+
+
 def ascii_lower(text: Column) -> Column:
     """A to Z in lower case, and every other character as it is."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

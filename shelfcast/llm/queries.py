@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import mixing, quality_rules
+from shelfcast.llm import byte_bpe, jaccard_join, mixing, quality_rules, suffix_dedup
 from shelfcast.llm.inputs import read_corpus_table
 
 # Weights at the start, middle and end of training. They integrate to 5, 2 and 1: the heavy sources
@@ -25,5 +25,31 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select(columns).orderBy(first_use, "doc_id")
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats an earlier 100-byte string, and a digest of the rest."""
+    return suffix_dedup.remove_repeats(_texts(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates: 5-word shingles, Jaccard similarity of 0.8."""
+    return jaccard_join.jaccard_components(_texts(spark, data_dir)).drop("text")
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's token count, with digests of its ids and of the bytes they decode to."""
+    return byte_bpe.encode(_texts(spark, data_dir), round_trip=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
