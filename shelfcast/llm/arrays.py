@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 # Small enough that the arrays derived from it stay in the processor's cache.
-SLAB_BYTES = 256 * 1024
+SLAB_BYTES = 128 * 1024
 
 # The constants of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)

@@ -6,6 +6,7 @@ aggregation decodes. The statements are in the folder ``sql``. Nothing is shuffl
 """
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 from importlib.resources import files
 
 import duckdb
@@ -155,7 +156,7 @@ class _Codec:
         return self.tokens["token"].take(pc.index_in(words, self.tokens["content"]))
 
     def _encode_phrases(self, phrases: pa.Array) -> pa.ListArray:
-        split = regex.compile(SPLIT_PATTERN).findall
+        split = partial(regex.compile(SPLIT_PATTERN).findall, concurrent=False)
         parts = [pa.array([], pa.list_(pa.binary()))]
         for first, end in arrays.batches_of(arrays.bytes_of(phrases)[1], arrays.SLAB_BYTES):
             texts = (phrase.decode(errors="replace") for phrase in phrases[first:end].to_pylist())
