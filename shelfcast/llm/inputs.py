@@ -1,18 +1,27 @@
 """The corpus tables of a data folder."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.sources.tables import read_table, table_path
+from shelfcast.sources.tables import read_table
 from shelfcast.storage import files
 
 SMALL_TABLE_BYTES = 64 * 1024**2
+MIN_TASK_BYTES = 256 * 1024
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The whole table. A small one in too few files to keep the cores busy is dealt out to them."""
-    rows = read_table(spark, data_dir, name)
+    """The whole table, ready for work that costs far more than reading it."""
+    return spread(read_table(spark, data_dir, name))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out the rows of a small table whose files are too few to keep the cores busy."""
+    spark, paths = rows.sparkSession, rows.inputFiles()
     cores = spark.sparkContext.defaultParallelism
-    if 2 * len(rows.inputFiles()) > cores:
+    if 2 * len(paths) > cores:
         return rows
-    is_small = files.total_bytes(spark, table_path(data_dir, name)) <= SMALL_TABLE_BYTES
-    return rows.repartition(cores) if is_small else rows
+    n_bytes = sum(files.total_bytes(spark, unquote(path)) for path in paths)
+    n_tasks = min(cores, n_bytes // MIN_TASK_BYTES)
+    return rows.repartition(n_tasks) if len(paths) < n_tasks and n_bytes <= SMALL_TABLE_BYTES else rows

@@ -109,6 +109,18 @@ def apply_quality_rules(
     get equal verdicts and nulls in other columns do not matter. Time grows as n log n with the
     length of a text. Input columns with the names above are replaced; no rows give no rows.
     """
+    # Behind ``inline``, a later filter on the verdict cannot make Spark measure the text twice.
+    judged = F.inline(F.array(judge_text(F.col("text"), thresholds, stop_words)))
+    measured = pack(docs, text=text_or_empty(text_col)).select(ROW, judged)
+    return unpack(measured, *COUNTS, "base_failed", "kept", "failed_rules")
+
+
+def judge_text(
+    text: Column,
+    thresholds: Sequence[Threshold] = THRESHOLDS,
+    stop_words: Iterable[str] = STOP_WORDS,
+) -> Column:
+    """The results of ``apply_quality_rules`` as one struct, for a text that is not null."""
 
     def verdict(counts: Column) -> Column:
         rules = (*BASE_THRESHOLDS, *thresholds)
@@ -122,10 +134,7 @@ def apply_quality_rules(
             failed.alias("failed_rules"),
         )
 
-    # Behind ``inline``, a later filter on the verdict cannot make Spark measure the text twice.
-    judged = F.inline(F.array(bind(_counts(F.col("text"), stop_words), verdict)))
-    measured = pack(docs, text=text_or_empty(text_col)).select(ROW, judged)
-    return unpack(measured, *COUNTS, "base_failed", "kept", "failed_rules")
+    return bind(_counts(text, stop_words), verdict)
 
 
 def _counts(text: Column, stop_words: Iterable[str]) -> Column:

@@ -3,26 +3,45 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import byte_bpe, jaccard_join, mixing, quality_rules, suffix_dedup
+from shelfcast.llm import (
+    byte_bpe,
+    html_extraction,
+    jaccard_join,
+    mixing,
+    quality_rules,
+    substring_dedup,
+    suffix_dedup,
+    url_filter,
+    vector_search,
+)
+from shelfcast.llm.frames import text_or_empty
 from shelfcast.llm.inputs import read_corpus_table
+from shelfcast.llm.url_filter import UrlRule
 
 # Weights at the start, middle and end of training. They integrate to 5, 2 and 1: the heavy sources
 # fade, and the light ones are saved for the end.
 CURRICULUM = ((7, 5, 3), (2, 2, 2), (0.5, 0.5, 2.5))
 
+URL_RULES = (
+    UrlRule("allow", "com", "/"),
+    UrlRule("block", "example.com", "/en/"),
+    UrlRule("allow", "www.example.com", "/en/"),
+    UrlRule("block", "net", "/es/"),
+    UrlRule("block", "net", "/fr/"),
+)
+
+# Words in an address that commonly mark gambling, adult, pharmacy and advertising sites.
+SPAM_WORDS = "adult ads bets betting casino pills poker porn spam viagra xxx".split()
+
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, whether the quality rules keep it, and the rules that it breaks."""
     return quality_rules.apply_quality_rules(_texts(spark, data_dir)).drop("text")
 
 
-def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document the training mix takes and when, in the order of first use."""
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "source")
-    plan = mixing.plan_mix(docs, mixing.cycling(CURRICULUM))
-    columns = ["doc_id", "size", "source_size", "target", "taken", "source", "positions"]
-    first_use = F.coalesce(F.array_min("positions"), F.lit(float("inf")))
-    return plan.select(columns).orderBy(first_use, "doc_id")
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates: 5-word shingles, Jaccard similarity of 0.8."""
+    return jaccard_join.jaccard_components(_texts(spark, data_dir)).drop("text")
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +55,25 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near duplicates: 5-word shingles, Jaccard similarity of 0.8."""
-    return jaccard_join.jaccard_components(_texts(spark, data_dir)).drop("text")
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without its passages of 50 words or more that an earlier one nearly has."""
+    return substring_dedup.remove_passages(_texts(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        "n_removed",
+        F.size("passages").cast("long").alias("n_passages"),
+        "passages",
+        F.col("kept_text").alias("text"),
+    )
+
+
+def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document the training mix takes and when, in the order of first use."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    plan = mixing.plan_mix(docs, mixing.cycling(CURRICULUM))
+    columns = ["doc_id", "size", "source_size", "target", "taken", "source", "positions"]
+    first_use = F.coalesce(F.array_min("positions"), F.lit(float("inf")))
+    return plan.select(columns).orderBy(first_use, "doc_id")
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,5 +86,34 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by a rule or else by its path template.
+
+    Pages carry no labels, so the tree learns from weak ones: a rule's verdict where one fits, and
+    otherwise whether the address has a spam word or the page's text fails the quality rules.
+    """
+    url, html = text_or_empty("url"), F.col("html")
+    rule = url_filter.matching_rule(*url_filter.host_and_path(url), URL_RULES)
+    has_spam_word = url.rlike(f"(?i)(?<![a-z])({'|'.join(SPAM_WORDS)})(?![a-z])")
+    is_junk = ~quality_rules.judge_text(F.regexp_replace(html, "<[^<>]*>", " "))["kept"]
+    is_bad = F.coalesce(
+        rule["verdict"] == "block", F.when(has_spam_word, True).when(html.isNotNull(), is_junk)
+    )
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return url_filter.judge_urls(pages, is_bad, URL_RULES).drop("url", "html")
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's main text."""
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return html_extraction.extract_articles(pages)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 highest inner products among all vectors, for each whose id is divisible by 20."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return vector_search.top_k(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -2,24 +2,13 @@ import base64
 import hashlib
 import random
 
-import pytest
-import tiktoken
-
 from shelfcast.llm.byte_bpe import decode, encode
 from shelfcast.llm.queries import token_round_trip
-from shelfcast.llm.vocabulary import SPLIT_PATTERN, read_ranks
 from tests.compare import assert_rows
 from tests.llm import corpus
 from tests.llm.corpus import frame, prose
 
 
-@pytest.fixture(scope="module")
-def library_encode(spark):
-    ranks = read_ranks(spark)
-    codec = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: codec.encode_ordinary(text or "")
-
-
 def test_ids_equal_the_library_and_decode_to_the_text(spark, library_encode):
     draw = random.Random(6)
     parts = [*"ae1.'\n\t\0\x1c\x85\xa0 　—é漢😀", " ", " ", " ", "'s", "'ll", "the"]
