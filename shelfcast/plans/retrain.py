@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.forecasting.model import FULL_FIT, QUICK_FIT, Boosting, Bundle
+from shelfcast.forecasting.model import FULL_FIT, Boosting, Bundle
 from shelfcast.forecasting.recursive import forecast_ahead
 from shelfcast.forecasting.registry import CHALLENGER_SCHEMA, Registry
 from shelfcast.forecasting.training import Holdout, NotEnoughData, train_and_save
@@ -209,7 +209,7 @@ def weekly_retrain(
     out_dir: str | None = None,
     *,
     run_id: int = 1,
-    boosting: Boosting = QUICK_FIT,
+    boosting: Boosting = FULL_FIT,
 ) -> DataFrame:
     """Run the whole week on the cached history: load, build, check, train and gate."""
     lines_path = table_path(data_dir, "invoice_lines")
@@ -222,7 +222,7 @@ def retrain_from_sources(
     out_dir: str | None = None,
     *,
     run_id: int = 1,
-    boosting: Boosting = QUICK_FIT,
+    boosting: Boosting = FULL_FIT,
 ) -> DataFrame:
     """Run the whole week from the delivered files, which are first loaded into a new cache."""
     folder = job_folder(spark, out_dir)
@@ -238,7 +238,7 @@ def champion_forecast(
     out_dir: str | None = None,
     *,
     run_id: int = 1,
-    boosting: Boosting = QUICK_FIT,
+    boosting: Boosting = FULL_FIT,
 ) -> DataFrame:
     """Finish the weekly run, then store the champion's forecast for the next four weeks.
 
@@ -267,7 +267,7 @@ def weekly_retrain_replay(
     out_dir: str | None = None,
     *,
     weeks: int = 3,
-    boosting: Boosting = QUICK_FIT,
+    boosting: Boosting = FULL_FIT,
 ) -> DataFrame:
     """Repeat the last weekly runs, each on the sales known then and against the champion so far.
 

@@ -1,5 +1,6 @@
 """Fitted trees have no exact answer, so these tests check held-out accuracy and invariants."""
 
+import inspect
 import json
 import time
 from pathlib import Path
@@ -10,9 +11,10 @@ from pyspark.ml.linalg import Vectors
 
 from shelfcast.forecasting.countries import country_folder
 from shelfcast.forecasting.importance import shuffle_each
-from shelfcast.forecasting.model import FULL_FIT, Boosting, Bundle
+from shelfcast.forecasting.model import FULL_FIT, Boosting, Bundle, Examples
 from shelfcast.forecasting.recursive import forecast_holdout
 from shelfcast.forecasting.training import Holdout, NotEnoughData
+from shelfcast.jobs import JOBS
 from shelfcast.plans import forecasting
 from shelfcast.plans.inputs import read_series
 from tests.builders import add_files, day, frame, line, moment, seasonal_demand, series
@@ -22,6 +24,8 @@ pytestmark = pytest.mark.fits
 
 # For tests of bookkeeping, where accuracy does not matter.
 TINY = Boosting(trees=2)
+# Enough trees to beat the baseline, in a few seconds.
+SMALL = Boosting(trees=20)
 
 
 @pytest.fixture(scope="module")
@@ -39,9 +43,28 @@ def test_the_production_settings_reach_the_learner(spark):
     assert (learner.getMaxDepth(), learner.getSeed()) == (6, 7)
 
 
+def test_every_job_defaults_to_the_production_settings():
+    settings = [inspect.signature(job).parameters.get("boosting") for job in JOBS.values()]
+    assert [setting.default for setting in settings if setting] == [FULL_FIT] * 13
+
+
+@pytest.mark.full_fit
+def test_a_default_run_saves_600_trees_that_beat_the_baseline(spark, data_root, tmp_path):
+    scores = forecasting.train_challenger(spark, str(data_root / "sf0.001"), str(tmp_path)).first()
+    assert Bundle.load(spark, str(tmp_path / "challenger")).forecaster.model.getNumTrees == 600
+    assert scores.mae < scores.baseline_mae
+
+
+def test_the_tasks_of_a_fit_do_not_depend_on_the_cores(spark, monkeypatch):
+    holdout = Holdout.of_series(frame(spark, "daily_demand", seasonal_demand(4, 100)))
+    for cores in (1, 1_000):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        assert Examples.of(holdout.train, 200_000).rows.rdd.getNumPartitions() == 3
+
+
 def test_the_challenger_beats_the_baseline_and_its_saved_copy_agrees(spark, folder, tmp_path):
     started = time.time()
-    scores = forecasting.train_challenger(spark, folder, str(tmp_path)).first()
+    scores = forecasting.train_challenger(spark, folder, str(tmp_path), boosting=SMALL).first()
     assert [(scores.n_train, scores.n_test, scores.n_series, scores.baseline_mae)] == sql_rows(
         """
         SELECT count(*) FILTER (split = 'train'), count(*) FILTER (split = 'test'),
@@ -100,7 +123,7 @@ def test_the_reloaded_model_predicts_each_series_next_day(spark, folder):
 
 
 def test_the_multi_step_forecast_beats_repeating_the_last_week(spark, folder):
-    rows = forecasting.recursive_model_forecast(spark, folder).collect()
+    rows = forecasting.recursive_model_forecast(spark, folder, boosting=SMALL).collect()
     expected = """
         SELECT stock_code, frame.invoice_date, frame.row_no - known, frame.units_sold,
             last_week.units_sold
@@ -133,7 +156,7 @@ def test_the_multi_step_forecast_equals_a_loop_that_never_sees_the_holdout(spark
 
 
 def test_ranges_hold_about_four_in_five_actuals_and_widen_with_demand(spark, folder):
-    rows = forecasting.forecast_intervals(spark, folder).collect()
+    rows = forecasting.forecast_intervals(spark, folder, boosting=SMALL).collect()
     assert len(rows) > 1_000 and all(0 <= row.low <= row.prediction <= row.high for row in rows)
     assert 0.75 <= mean(row.low <= row.units_sold <= row.high for row in rows) <= 0.85
     middle = median(row.prediction for row in rows)
