@@ -16,10 +16,9 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shelfcast.llm import arrays
-from shelfcast.llm.frames import ROW, pack, text_or_empty, unpack
+from shelfcast.llm.frames import map_packed, pack, text_or_empty, unpack
 from shelfcast.llm.vocabulary import SPLIT_PATTERN, read_ranks
 
 STATEMENTS = ("contract_leftmost_pair", "contract_distant_pairs", "decode_tokens")
@@ -47,23 +46,20 @@ def encode(
     encoded whole. Input columns with the names of the results are replaced; no rows give no rows.
     """
     vocabulary = _share_vocabulary(docs, ranks_path)
-    results = StructType.fromDDL("ids array<int>" + ", decoded binary" * round_trip)
 
-    def encode_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         codec = _Codec(vocabulary.value)
         with codec.connection:
             for batch in batches:
                 for first, ids in codec.encode(batch["text"]):
-                    columns = {ROW: batch[ROW].slice(first, len(ids)), "ids": ids}
-                    if round_trip:
-                        columns["decoded"] = codec.decode(ids)
-                    yield pa.record_batch(columns)
-
-    # The text's own column waits as a null under the name of the result that replaces it.
-    packed = pack(docs, text=text_or_empty(text_col))
-    packed = packed.withColumn(ROW, F.col(ROW).withField("ids", F.lit(0)).dropFields(text_col))
-    schema = StructType([packed.schema[ROW], *results])
-    return unpack(packed.mapInArrow(encode_partition, schema), *results.names)
+                    results = [ids, codec.decode(ids)] if round_trip else [ids]
+                    yield batch.slice(first, len(ids)), results
+
+    packed = pack(docs, text_col, text=text_or_empty(text_col))
+    if round_trip:
+        encoded = map_packed(packed, encode_partition, "ids array<int>, decoded binary")
+        return unpack(encoded, "ids", "decoded")
+    return unpack(map_packed(packed, encode_partition, "ids array<int>"), "ids")
 
 
 def decode(rows: DataFrame, ranks_path: str | None = None, *, ids_col: str = "ids") -> DataFrame:

@@ -1,19 +1,21 @@
 """DataFrame conventions that the corpus operators share.
 
 An operator returns its input rows with result columns added. While it works, the caller's columns
-travel inside one struct, so that none of their names can clash with a working column. An input
-column that has the name of a result is replaced by that result.
+go under reserved names, so that none can clash with a working column and Spark can still prune
+those that nobody reads. An input column that has the name of a result is replaced by that result.
 """
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfcast.storage.scratch import materialize
 
-ROW = "row"
+OWN_PREFIX = "_own"
 KEY = ["doc", "variant"]
 NO_ID = 2**63 - 1
 
@@ -23,22 +25,54 @@ WORD = r"[^\x20\x09-\x0D]+"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def pack(rows: DataFrame, **working: Column) -> DataFrame:
-    """The caller's columns as the struct ``row``, beside working columns computed from them."""
-    named = [value.alias(name) for name, value in working.items()]
-    return rows.select(F.struct("*").alias(ROW), *named)
+def pack(rows: DataFrame, *dropped: str, **working: Column) -> DataFrame:
+    """The caller's columns but the ``dropped`` ones, renamed, and working columns made from them."""
+    own = [f"{OWN_PREFIX}{at}_{name.encode().hex()}" for at, name in enumerate(rows.columns)]
+    packed = rows.select("*", *working.values()).toDF(*own, *working)
+    return packed.drop(*[reserved for name in dropped for reserved in _reserved(packed, name)])
+
+
+def own_columns(packed: DataFrame) -> list[str]:
+    """The reserved names of the caller's columns."""
+    return [name for name in packed.columns if name.startswith(OWN_PREFIX)]
+
+
+def update_own(packed: DataFrame, name: str, value: Column) -> DataFrame:
+    """Give the caller's column of this name, if there is one, a new value."""
+    return packed.withColumns(dict.fromkeys(_reserved(packed, name), value))
 
 
 def unpack(packed: DataFrame, *kept: str, **results: Column) -> DataFrame:
     """The caller's columns again, followed by the ``kept`` working columns and further results."""
     results = {name: F.col(name) for name in kept} | results
-    own = packed.schema[ROW].dataType.names
-    replaced = [name for name in own if name.lower() in results]
-    named = [value.alias(name) for name, value in results.items()]
-    if len(replaced) == len(own):
-        return packed.select(*named)
-    row = F.col(ROW).dropFields(*replaced) if replaced else F.col(ROW)
-    return packed.select(row.alias(ROW), *named).select(f"{ROW}.*", *results)
+    own = [name for name in own_columns(packed) if _original(name).lower() not in results]
+    return packed.select(*own, *results.values()).toDF(*map(_original, own), *results)
+
+
+def _original(reserved: str) -> str:
+    return bytes.fromhex(reserved.rpartition("_")[2]).decode()
+
+
+def _reserved(packed: DataFrame, name: str) -> list[str]:
+    return [own for own in own_columns(packed) if _original(own).lower() == name.lower()]
+
+
+def map_packed(
+    packed: DataFrame,
+    work: Callable[[Iterable[pa.RecordBatch]], Iterator[tuple[pa.RecordBatch, list[pa.Array]]]],
+    results: str,
+) -> DataFrame:
+    """Replace the working columns with ``results``, in one pass over each partition.
+
+    ``work`` gives back the partition's rows in slices of any size, each with its result columns.
+    """
+    own, added = own_columns(packed), StructType.fromDDL(results)
+
+    def with_own(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, found in work(batches):
+            yield pa.record_batch([*rows.select(own).columns, *found], names=own + added.names)
+
+    return packed.mapInArrow(with_own, StructType([*packed.select(own).schema, *added]))
 
 
 def text_or_empty(name: str) -> Column:
@@ -61,7 +95,8 @@ def document_key(id_col: str, text_col: str) -> dict[str, Column]:
 
 def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Only the columns ``doc``, ``variant`` and ``text``, none of them null."""
-    return pack(docs, **document_key(id_col, text_col), text=text_or_empty(text_col)).drop(ROW)
+    packed = pack(docs, **document_key(id_col, text_col), text=text_or_empty(text_col))
+    return packed.select(*KEY, "text")
 
 
 def ascii_lower(text: Column) -> Column:

@@ -18,10 +18,9 @@ from itertools import pairwise
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shelfcast.llm import arrays
-from shelfcast.llm.frames import ROW, pack, settle, text_or_empty, unpack
+from shelfcast.llm.frames import map_packed, pack, settle, text_or_empty, unpack
 from shelfcast.llm.html_tree import HEADINGS, TEXT, Node, parse
 from shelfcast.llm.url_filter import host_and_path
 from shelfcast.llm.wrappers import assign_slots, induce, signed_hash
@@ -51,9 +50,9 @@ def extract_articles(
     Copies of a page count once, so a host with one distinct page has no template, and the page's
     own structure decides. Input columns with the two names are replaced; no rows give no rows.
     """
-    packed = pack(pages, host=host_and_path(text_or_empty(url_col))[0], text=text_or_empty(html_col))
-    packed = packed.withColumn(ROW, F.col(ROW).withField("n_chars", F.lit(0)).dropFields(html_col))
-    markup = packed.drop(ROW)
+    host, _ = host_and_path(text_or_empty(url_col))
+    packed = pack(pages, html_col, host=host, text=text_or_empty(html_col))
+    markup = packed.select("host", "text")
 
     drawn = markup.withColumn("draw", F.xxhash64("text"))
     sample = top_per_group(drawn, ["host"], ["draw"], wrapper_pages, "rank")
@@ -63,8 +62,7 @@ def extract_articles(
     )
     layouts = settle(wrappers.join(_layouts(settle(sightings.distinct())), "host"))
 
-    schema = StructType([packed.schema[ROW]]).add("text", "string")
-    articles = packed.join(broadcast_if_small(layouts), "host").mapInArrow(_extract, schema)
+    articles = map_packed(packed.join(broadcast_if_small(layouts), "host"), _extract, "text string")
     return unpack(articles, "text", n_chars=F.length("text").cast("long"))
 
 
@@ -119,11 +117,11 @@ def _layouts(sightings: DataFrame) -> DataFrame:
     return hosts.join(constants, "host", "left").join(containers, "host", "left").select("host", layout)
 
 
-def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for rows, trees in _aligned(batches):
         layouts = map(json.loads, rows["layout"].to_pylist())
         texts = [_article(tree, **layout) for tree, layout in zip(trees, layouts)]
-        yield pa.record_batch({ROW: rows[ROW], "text": pa.array(texts, pa.string())})
+        yield rows, [pa.array(texts, pa.string())]
 
 
 def _article(

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.frames import (
-    ROW,
     WORD,
     bind,
     pack,
@@ -111,7 +110,7 @@ def plan_mix(
 def in_training_order(plan: DataFrame, *, id_col: str = "doc_id") -> DataFrame:
     """One row for each time that ``plan_mix`` takes a document, range-sorted by ``position``."""
     copies = pack(plan, tie=F.col(id_col), positions=F.col("positions"))
-    copies = copies.select(ROW, "tie", F.explode("positions").alias("position"))
+    copies = copies.withColumn("position", F.explode("positions"))
     return unpack(copies.orderBy("position", "tie"), "position")
 
 

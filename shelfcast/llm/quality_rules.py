@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.frames import ROW, WORD, bind, pack, text_or_empty, unpack
+from shelfcast.llm.frames import WORD, bind, pack, text_or_empty, unpack
 
 REPEAT_WINDOW = 8
 SYMBOL = r"[#*$%&|<>]"
@@ -111,7 +111,7 @@ def apply_quality_rules(
     """
     # Behind ``inline``, a later filter on the verdict cannot make Spark measure the text twice.
     judged = F.inline(F.array(judge_text(F.col("text"), thresholds, stop_words)))
-    measured = pack(docs, text=text_or_empty(text_col)).select(ROW, judged)
+    measured = pack(docs, text=text_or_empty(text_col)).select("*", judged)
     return unpack(measured, *COUNTS, "base_failed", "kept", "failed_rules")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from shelfcast.llm import arrays
-from shelfcast.llm.frames import ROW, pack, text_or_empty, unpack
+from shelfcast.llm.frames import map_packed, own_columns, pack, text_or_empty, unpack, update_own
 from shelfcast.llm.vocabulary import SPLIT_PATTERN, read_ranks
 
 SEGMENT_CHARS = 256
@@ -90,7 +90,7 @@ def apply_edits(
     packed = pack(docs, text=text_or_empty(text_col), stored=stored, edits=F.col(edits_col))
     results = "text string, n_tokens long, token_tree binary, n_tokens_before long, n_reencoded long"
     edited = _map_rows(packed, ranks_path, edit, results)
-    edited = edited.withColumn(ROW, F.col(ROW).withField(text_col, F.col("text")))
+    edited = update_own(edited, text_col, F.col("text"))
     return unpack(edited, "n_tokens", "token_tree", "n_tokens_before", "n_reencoded")
 
 
@@ -99,17 +99,15 @@ def _map_rows(packed: DataFrame, ranks_path: str | None, step: Callable, results
     spark = packed.sparkSession
     # read_ranks bounds the size of the vocabulary.
     ranks = spark.sparkContext.broadcast(read_ranks(spark, ranks_path))
-    fields = StructType.fromDDL(results)
-    arrow_type = to_arrow_type(fields)
+    own, arrow_type = own_columns(packed), to_arrow_type(StructType.fromDDL(results))
 
-    def map_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def map_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         counter = _Counter(ranks.value)
         for rows in arrays.slabs(batches, 8 * arrays.SLAB_BYTES):
-            arguments = zip(*rows.drop_columns(ROW).to_pydict().values())
-            found = pa.array([step(counter, *own) for own in arguments], arrow_type)
-            yield pa.RecordBatch.from_struct_array(found).add_column(0, ROW, rows[ROW])
+            working = zip(*rows.drop_columns(own).to_pydict().values())
+            yield rows, pa.array([step(counter, *row) for row in working], arrow_type).flatten()
 
-    return packed.mapInArrow(map_partition, StructType([packed.schema[ROW], *fields]))
+    return map_packed(packed, map_partition, results)
 
 
 class _Counter:

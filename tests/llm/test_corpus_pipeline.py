@@ -41,9 +41,9 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, l
     assert_rows(stored[2].select("doc_id", "text", "n_chars"), expected)
     assert mixed.keys() == left.keys() and set(mixed.values()) == {1, 2}
 
-    in_order = tokens.orderBy("shard", "row_in_shard").collect()
+    in_order = tokens.orderBy("mix_file", "mix_row").collect()
     assert Counter(row.doc_id for row in in_order) == mixed
-    assert len({(row.shard, row.row_in_shard) for row in in_order}) == len(in_order)
+    assert len({(row.mix_file, row.mix_row) for row in in_order}) == len(in_order)
     assert all(row.round_trips and row.ids == library_encode(left[row.doc_id]) for row in in_order)
 
 

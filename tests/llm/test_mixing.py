@@ -87,3 +87,9 @@ def test_a_negative_weight_is_refused(spark):
 def test_the_query_mixes_the_whole_table(spark, data_root):
     rows = corpus.table_rows(data_root / "sf0.01", "documents", "doc_id", "text", "source")
     assert_meets_targets(curriculum_mix(spark, str(data_root / "sf0.01")).collect(), rows)
+
+
+def test_texts_that_nobody_reads_are_not_shuffled(spark, data_root, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = corpus.physical_plan(curriculum_mix(spark, str(data_root / "sf0.001")))
+    assert "text".encode().hex() not in plan
