@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import byte_bpe, jaccard_join, mixing, quality_rules, suffix_dedup
-from shelfcast.llm.frames import ROW, pack, unpack
+from shelfcast.llm.frames import pack, unpack, update_own
 from shelfcast.llm.inputs import spread
 from shelfcast.llm.queries import CURRICULUM
 from shelfcast.sources.tables import read_table
@@ -30,33 +30,32 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut what repeats an earlier 100-byte string, and drop the documents that this leaves blank."""
-    cut = suffix_dedup.remove_repeats(_shielded(docs, "doc_id", "text"))
+    cut = suffix_dedup.remove_repeats(_shielded(docs, "doc_id", "text", "n_chars"))
     is_whole, text = F.col("n_removed") == 0, F.col("kept_text")
-    row = F.col(ROW).withField("text", text)
-    if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.when(is_whole, row["n_chars"]).otherwise(F.length(text)))
-    return unpack(cut.where(is_whole | text.rlike(r"\S")).withColumn(ROW, row))
+    n_chars = F.when(is_whole, F.col("n_chars")).otherwise(F.length(text))
+    kept = cut.where(is_whole | text.rlike(r"\S"))
+    return unpack(update_own(update_own(kept, "text", text), "n_chars", n_chars))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as the curriculum asks, at most twice, in training order."""
     plan = mixing.plan_mix(_shielded(docs, "doc_id", "text", "source"), mixing.cycling(CURRICULUM))
-    return unpack(mixing.in_training_order(plan.select(ROW, "doc_id", "positions")))
+    return unpack(mixing.in_training_order(plan))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text with its token ``ids``, and say whether they decode to it again.
 
-    ``shard`` and ``row_in_shard`` tell where the row lay in the stored mix, so sorting by them gives
+    ``mix_file`` and ``mix_row`` tell where the row lay in the stored mix, so sorting by them gives
     the training order. They are null for documents that do not come straight from Spark's files.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = pack(docs, text=text, digest=F.xxhash64(text.cast("binary")), **_stored_place(docs))
-    rows = rows.withColumn(ROW, F.col(ROW).dropFields("text"))
+    digest = F.xxhash64(text.cast("binary"))
+    rows = pack(docs, "text", text=text, digest=digest, **_stored_place(docs))
     return unpack(
         byte_bpe.encode(spread(rows), round_trip=True),
-        "shard",
-        "row_in_shard",
+        "mix_file",
+        "mix_row",
         "ids",
         n_tokens=F.size("ids").cast("long"),
         round_trips=F.xxhash64("decoded") == F.col("digest"),
@@ -86,7 +85,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
 
 
 def _shielded(docs: DataFrame, *needed: str) -> DataFrame:
-    """The columns that an operator needs, beside the whole row, which its results cannot replace."""
+    """The columns that an operator needs, and all columns under names that no result replaces."""
     return pack(spread(docs), **{name: F.col(name) for name in needed})
 
 
@@ -95,5 +94,5 @@ def _stored_place(docs: DataFrame) -> dict[str, Column]:
         file = docs.metadataColumn("_metadata")
     except AnalysisException:
         file = F.lit(None).cast("struct<file_name: string, row_index: long>")
-    shard = F.regexp_extract(file["file_name"], r"^part-(\d+)", 1).try_cast("int")
-    return {"shard": shard, "row_in_shard": file["row_index"]}
+    number = F.regexp_extract(file["file_name"], r"^part-(\d+)", 1).try_cast("int")
+    return {"mix_file": number, "mix_row": file["row_index"]}
