@@ -123,6 +123,7 @@ def settle(rows: DataFrame) -> DataFrame:
     before = conf.get(SHUFFLE_CLEANUP)
     conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        # A DataFrame takes the setting when it is made, not when it is run.
+        return materialize(rows.select("*"))
     finally:
         conf.set(SHUFFLE_CLEANUP, before)
