@@ -51,7 +51,7 @@ def chains(matches: Sequence[Match], seed_words: int, max_gap: int) -> Iterator[
     a seed. A chain is cut where it skips more than ``max_gap`` words.
     """
     matches = sorted(matches)
-    last_seeds = [(m.at + m.length - seed_words, m.source_at + m.length - seed_words) for m in matches]
+    last_seeds = [(at + n - seed_words, source_at + n - seed_words) for at, source_at, n in matches]
     columns = sorted({source_at for _, source_at in last_seeds})
     closing = sorted(range(len(matches)), key=last_seeds.__getitem__, reverse=True)
     tree, scores, previous = _MaxFenwick(len(columns)), [], []
@@ -120,7 +120,7 @@ def _gap(left: Match, right: Match) -> int:
 
 
 def _equal_blocks(words: np.ndarray, source: np.ndarray) -> list[tuple[int, int, int]]:
-    """Equal blocks of two stretches that start together. Rests without a common word pair are left."""
+    """Equal blocks of two stretches that start together, as far as they share any word pair."""
     n = min(len(words), len(source))
     differences = (words[:n] != source[:n]).nonzero()[0]
     head = int(differences[0]) if len(differences) else n

@@ -26,7 +26,7 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def pack(rows: DataFrame, *dropped: str, **working: Column) -> DataFrame:
-    """The caller's columns but the ``dropped`` ones, renamed, and working columns made from them."""
+    """The caller's columns but the ``dropped`` ones, renamed, and working columns made of them."""
     own = [f"{OWN_PREFIX}{at}_{name.encode().hex()}" for at, name in enumerate(rows.columns)]
     packed = rows.select("*", *working.values()).toDF(*own, *working)
     return packed.drop(*[reserved for name in dropped for reserved in _reserved(packed, name)])

@@ -1,7 +1,7 @@
 """Extract the articles of web pages by inducing a wrapper for each host.
 
 1. The trees of a few pages of each host are aligned and merged into its wrapper.
-2. Every page is aligned with its host's wrapper, which puts each text block into a slot. Counts over
+2. Every page is aligned with its host's wrapper, which puts each text block in a slot. Counts over
    all pages then show the constant blocks, which are the template, and the container that usually
    holds the varying text.
 3. A page's article is what varies inside that container.
@@ -114,7 +114,8 @@ def _layouts(sightings: DataFrame) -> DataFrame:
     constants = usual(sightings.select("host", F.explode("blocks")), CONSTANT_SHARE, "constants")
     containers = usual(sightings.select("host", "container"), 0.5, "containers")
     layout = F.to_json(F.struct("n_pages", "constants", "containers")).alias("layout")
-    return hosts.join(constants, "host", "left").join(containers, "host", "left").select("host", layout)
+    described = hosts.join(constants, "host", "left").join(containers, "host", "left")
+    return described.select("host", layout)
 
 
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -140,7 +141,7 @@ def _article(
 
     # A heading such as "Ingredients" may be constant, but it belongs to the text that it leads.
     subheadings = set(_blocks_in(container, HEADINGS - {"h1"}))
-    leading = {one for one, after in pairwise(blocks) if one in subheadings and after not in template}
+    leading = subheadings & {one for one, after in pairwise(blocks) if after not in template}
     return "\n".join(block.text for block in blocks if block not in template or block in leading)
 
 

@@ -111,7 +111,8 @@ def _element(tag: str, attributes: str) -> Node:
 
 
 def _is_furniture(node: Node) -> bool:
-    return node.tag in FURNITURE or "hidden" in node.marks or not FURNITURE_WORDS.isdisjoint(node.marks)
+    is_marked = "hidden" in node.marks or not FURNITURE_WORDS.isdisjoint(node.marks)
+    return is_marked or node.tag in FURNITURE
 
 
 class _Builder:
@@ -193,7 +194,7 @@ def _prune(node: Node, page_chars: int, in_article: bool) -> None:
 
 
 def _frames_the_article(node: Node, page_chars: int) -> bool:
-    """Whether a supposed piece of furniture, such as a form, is wrapped around the whole content."""
+    """Whether supposed furniture, such as a form, is wrapped around the whole content."""
     if node.tag not in ("div", "form", "section", "article", "main"):
         return False
     tags = {inner.tag for inner in node.walk()}

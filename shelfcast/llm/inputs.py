@@ -24,4 +24,6 @@ def spread(rows: DataFrame) -> DataFrame:
         return rows
     n_bytes = sum(files.total_bytes(spark, unquote(path)) for path in paths)
     n_tasks = min(cores, n_bytes // MIN_TASK_BYTES)
-    return rows.repartition(n_tasks) if len(paths) < n_tasks and n_bytes <= SMALL_TABLE_BYTES else rows
+    if len(paths) >= n_tasks or n_bytes > SMALL_TABLE_BYTES:
+        return rows
+    return rows.repartition(n_tasks)

@@ -91,7 +91,7 @@ def drop_near_duplicates(
 
 
 def _join(texts: DataFrame, width: int, percent: int, tile: int) -> tuple[DataFrame, DataFrame]:
-    """Every text's set size, and the component of each document that is not its component's first."""
+    """Every text's set size, and the component of each document that is not the first of one."""
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("shingle_words must be positive, and min_percent from 1 to 100")
     screened = settle(
@@ -136,7 +136,9 @@ def _shared_blocks(texts: DataFrame, width: int, percent: int) -> DataFrame:
     return parts.groupBy("doc").agg(F.collect_list("keys").alias("shared"))
 
 
-def _screen(batches: Iterable[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
+def _screen(
+    batches: Iterable[pa.RecordBatch], width: int, percent: int
+) -> Iterator[pa.RecordBatch]:
     """Each text's set size and, if it may have a partner, its set and its shared blocks by band.
 
     ``spare`` is the number of those blocks on which the text need not be joined.
@@ -157,13 +159,13 @@ def _screen(batches: Iterable[pa.RecordBatch], width: int, percent: int) -> Iter
         spare = pa.array((n_shared - quota)[is_open])
         cuts = pa.StructArray.from_arrays([spare, keys], ["spare", "keys"])
         n_cuts = np.bincount(blocks.rows[is_open], minlength=len(rows))
-        shingles = sets.shingles[(n_cuts > 0).repeat(sets.sizes)]
+        shingles, n_kept = sets.shingles[(n_cuts > 0).repeat(sets.sizes)], sets.sizes * (n_cuts > 0)
         yield pa.record_batch(
             {
                 "doc": rows["doc"],
                 "variant": rows["variant"],
                 "n_shingles": sets.sizes,
-                "shingles": arrays.to_binaries(shingles, arrays.offsets_of(sets.sizes * (n_cuts > 0))),
+                "shingles": arrays.to_binaries(shingles, arrays.offsets_of(n_kept)),
                 "cuts": arrays.to_lists(cuts, arrays.offsets_of(n_cuts)),
             }
         )
@@ -180,10 +182,10 @@ def _neighbourhoods(sets: DataFrame, tile: int) -> DataFrame:
 
     # All sets rank blocks in one order, so two similar ones both keep their rarest common block.
     by_rarity = Window.partitionBy(*KEY, "band").orderBy("n_holders", "key")
-    n_joined = F.count("*").over(by_rarity.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    n_probes = F.count("*").over(Window.partitionBy(*KEY, "band")) - F.col("spare")
     probes = settle(
         blocks.join(holders, "key")
-        .withColumns({"n_probes": n_joined - F.col("spare"), "rarity": F.row_number().over(by_rarity)})
+        .withColumns({"rarity": F.row_number().over(by_rarity), "n_probes": n_probes})
         .where("rarity <= n_probes")
         .select("key", "doc", "weight", "n_probes")
     )
@@ -211,15 +213,18 @@ def _part_of(n_parts: str) -> Column:
 def _first_tiles(members: DataFrame) -> DataFrame:
     """Each member in one tile of its neighbourhood, and the pivot in all of them."""
     every_tile = F.sequence(F.lit(0).cast("long"), F.col("n_tiles") - 1)
-    tiles = F.when(F.col("doc") == F.col("pivot"), every_tile).otherwise(F.array(_part_of("n_tiles")))
+    own_tile = F.array(_part_of("n_tiles"))
+    tiles = F.when(F.col("doc") == F.col("pivot"), every_tile).otherwise(own_tile)
     placed = members.select("pivot", "doc", F.explode(tiles).alias("part"))
-    return placed.select(F.xxhash64("pivot", "part").alias("tile"), "doc", F.col("doc").alias("component"))
+    return placed.select(F.xxhash64("pivot", "part"), "doc", "doc").toDF("tile", "doc", "component")
 
 
 def _remaining_tiles(members: DataFrame, components: DataFrame, tile: int) -> DataFrame:
     """Tiles in which each stray, a member outside the largest component, meets every member."""
     members = settle(
-        members.join(components, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+        members.join(components, "doc", "left").withColumn(
+            "component", F.coalesce("component", "doc")
+        )
     )
     weights = members.groupBy("pivot", "component").agg(F.sum("weight").alias("weight"))
     layouts = weights.groupBy("pivot").agg(
@@ -242,7 +247,8 @@ def _verify(tiles: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between the components that hold similar sets in some tile."""
 
     def link(tile: pa.Table) -> pa.Table:
-        found = spanning_links(Sets.of_binaries(tile["shingles"]), tile["component"].to_numpy(), percent)
+        members = Sets.of_binaries(tile["shingles"])
+        found = spanning_links(members, tile["component"].to_numpy(), percent)
         links = np.array(list(found), np.int64).reshape(-1, 2)
         return pa.table({"doc": links[:, 0], "component": links[:, 1]})
 

@@ -92,7 +92,8 @@ def plan_mix(
     slots = settle(queued.groupBy("source_key", "slot").agg(F.sum("size").alias("slot_size")))
     sources = _with_targets(_weighted_sources(slots, schedule), budget, max_epochs)
     earlier_slots = Window.partitionBy("source_key").orderBy("slot")
-    offsets = slots.withColumn("offset", F.sum("slot_size").over(earlier_slots) - F.col("slot_size"))
+    offset = F.sum("slot_size").over(earlier_slots) - F.col("slot_size")
+    offsets = slots.withColumn("offset", offset)
 
     in_slot = (
         Window.partitionBy("source_key", "slot")

@@ -27,13 +27,14 @@ class Sets(NamedTuple):
 
     @classmethod
     def of_texts(cls, texts: pa.Array, width: int) -> "Sets":
-        """The distinct ``width``-word shingles of each text, or its words as one if it has fewer."""
+        """Each text's distinct ``width``-word shingles, or its words as one if it has fewer."""
         words, offsets = arrays.word_hashes(texts)
         n_words = np.diff(offsets)
         padded = np.insert(words, offsets[1:].repeat(width - 1), 0)
         n_shingles = np.maximum(n_words - width + 1, n_words > 0)
         starts = offsets[:-1] + (width - 1) * np.arange(len(n_words))
-        shingles = arrays.mix(arrays.window_hashes(padded, width)[arrays.ranges(starts, n_shingles)])
+        windows = arrays.window_hashes(padded, width)
+        shingles = arrays.mix(windows[arrays.ranges(starts, n_shingles)])
         offsets = arrays.offsets_of(n_shingles)
         for start, end in zip(offsets.tolist(), offsets[1:].tolist()):
             shingles[start:end].sort()

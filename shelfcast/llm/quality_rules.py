@@ -168,7 +168,9 @@ def _ends_in_ellipsis(line: Column) -> Column:
 def _repeat_words(words: Column) -> Column:
     """How many words lie in a window that occurs twice. Only texts that have one are sorted."""
     starts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1))
-    all_windows = F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, REPEAT_WINDOW)))
+    all_windows = F.transform(
+        starts, lambda at: F.concat_ws(" ", F.slice(words, at, REPEAT_WINDOW))
+    )
 
     def covered(windows: Column) -> Column:
         numbered = F.transform(

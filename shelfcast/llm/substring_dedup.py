@@ -1,6 +1,6 @@
 """Remove passages that repeat an earlier document, exactly or with small edits.
 
-1. Seeds are the word k-grams with the least hash in their window, so equal passages have equal seeds.
+1. Seeds are the word k-grams with the least hash in their window, so equal passages share them.
 2. Each occurrence of a recurring seed is joined to its first occurrence and to a recent one. That
    is two matches per occurrence, however many documents share the seed.
 3. The matches of each pair of documents are chained, with gap costs, through a Fenwick tree.
@@ -140,12 +140,13 @@ def _seed_matches(seeds: DataFrame) -> DataFrame:
     totals = holders.groupBy("seed").agg(F.min(holder).alias("first"), F.count("*").alias("n"))
     lane = F.pmod(F.xxhash64(*KEY), F.ceil(F.col("n") / LANE_ROWS))
     recent = F.lag(holder).over(Window.partitionBy("seed", lane).orderBy(*KEY))
+    sources = F.array_compact(F.array("first", F.nullif("recent", "first")))
     linked = (
         holders.join(totals.where("n > 1"), "seed")
         .repartition("seed", lane)
         .withColumn("recent", recent)
         .where(F.col("first") != holder)
-        .withColumn("source", F.explode(F.array_compact(F.array("first", F.nullif("recent", "first")))))
+        .withColumn("source", F.explode(sources))
         .select(*KEY, "source", F.posexplode("ats").alias("nth", "at"))
     )
     nth = F.when(F.col("nth") > 0, F.get("source.ats", F.col("nth")))
@@ -221,7 +222,8 @@ def _align_chains(
     for batch in batches:
         rows, found = [], []
         columns = batch.select(["start", "source_start", "chain", "words", "source_words"])
-        for row, (start, source_start, chain, *texts) in enumerate(zip(*columns.to_pydict().values())):
+        chained = zip(*columns.to_pydict().values())
+        for row, (start, source_start, chain, *texts) in enumerate(chained):
             chain = np.frombuffer(chain, np.int32).reshape(-1, 3) - (start, source_start, 0)
             words, source = (np.frombuffer(text, WORD_HASH) for text in texts)
             blocks = align(words, source, [*map(Match._make, chain.tolist())])
@@ -265,7 +267,8 @@ def _cut(texts: pa.Array, passages: pa.Array) -> pa.Array:
             if cuts:
                 own = starts[of_text[row] : of_text[row + 1]]
                 lengths = np.diff(own, prepend=offsets[row], append=offsets[row + 1])
-                text = data[offsets[row] : offsets[row + 1]][is_kept.repeat(lengths)].tobytes().decode()
+                whole = data[offsets[row] : offsets[row + 1]]
+                text = whole[is_kept.repeat(lengths)].tobytes().decode()
             n_removed.append(len(is_kept) - np.count_nonzero(is_kept))
             kept.append(text)
     rest = pa.array(kept, pa.string(), mask=np.asarray(texts.is_null()))

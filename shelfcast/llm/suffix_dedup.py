@@ -74,7 +74,8 @@ def remove_repeats(
         raise ValueError(f"min_bytes must be positive and max_shard_bytes at most {MAX_BYTES}")
     texts = keyed_texts(docs, id_col, text_col)
     stretches = settle(_stretches(texts, min_bytes))
-    firsts = _first_windows(_distinct_stretches(stretches, texts, min_bytes), min_bytes, max_shard_bytes)
+    distinct = _distinct_stretches(stretches, texts, min_bytes)
+    firsts = _first_windows(distinct, min_bytes, max_shard_bytes)
     spans = settle(_repeated_spans(stretches, firsts, min_bytes))
     packed = pack(docs, **document_key(id_col, text_col), text=F.col(text_col).cast("string"))
     return _cut(packed.join(spans, KEY, "left"))
@@ -154,7 +155,8 @@ def _join_neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         skipped = start - windows_before[:-1]
         edges = arrays.run_offsets(doc, variant, shard, skipped, np.cumsum(frequent))
         joined = pieces.take(edges[:-1]).drop_columns("frequent")
-        yield joined.set_column(3, "n_windows", pa.array(np.diff(windows_before[edges]), pa.int32()))
+        lengths = pa.array(np.diff(windows_before[edges]), pa.int32())
+        yield joined.set_column(3, "n_windows", lengths)
 
 
 def _earliest(rows: DataFrame, *keys: Column | str) -> DataFrame:

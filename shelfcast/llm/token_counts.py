@@ -36,7 +36,7 @@ def count_tokens(
     """Add ``n_tokens``, the whole text's count as tiktoken gives it, and its ``token_tree``.
 
     A null text counts as empty and has no tokens. Rows are counted alone, so repeats and nulls in
-    other columns do not matter. Input columns with the two names are replaced; no rows give no rows.
+    other columns do not matter. Input columns with these names are replaced; no rows give no rows.
     """
 
     def count(counter: _Counter, text: str) -> tuple:
@@ -49,7 +49,7 @@ def count_tokens(
 
 
 def attach_edits(docs: DataFrame, edits: DataFrame, *, id_col: str = "doc_id") -> DataFrame:
-    """Add ``edits`` from a table ``(id, seq, start, n_deleted, inserted)``, in the order of ``seq``.
+    """Add ``edits`` from a table ``(id, seq, start, n_deleted, inserted)``, ordered by ``seq``.
 
     Ties are ordered by the other columns, and a repeated row is an edit made twice. Edits whose id
     is null or unknown are ignored; rows that share an id all get its edits.
@@ -77,7 +77,7 @@ def apply_edits(
     """
 
     def edit(counter: _Counter, text: str, stored: bytes | None, edits: list | None) -> tuple:
-        tree = TokenTree.from_bytes(text, stored, counter) if stored else TokenTree.of(text, counter)
+        tree = TokenTree.restore(text, stored, counter) if stored else TokenTree.of(text, counter)
         n_tokens_before = tree.n_tokens
         n_reencoded = sum(
             tree.edit(one["start"] or 0, one["n_deleted"] or 0, one["inserted"] or "")
@@ -88,7 +88,8 @@ def apply_edits(
     has_trees = ("token_tree", "binary") in docs.dtypes
     stored = F.col("token_tree") if has_trees else F.lit(None).cast("binary")
     packed = pack(docs, text=text_or_empty(text_col), stored=stored, edits=F.col(edits_col))
-    results = "text string, n_tokens long, token_tree binary, n_tokens_before long, n_reencoded long"
+    results = """text string, n_tokens long, token_tree binary,
+        n_tokens_before long, n_reencoded long"""
     edited = _map_rows(packed, ranks_path, edit, results)
     edited = update_own(edited, text_col, F.col("text"))
     return unpack(edited, "n_tokens", "token_tree", "n_tokens_before", "n_reencoded")
@@ -129,7 +130,9 @@ class _Counter:
         return np.array(found, np.int32).reshape(-1, 2)
 
     def _encoding(self, pattern: str) -> tiktoken.Encoding:
-        return tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={})
+        return tiktoken.Encoding(
+            "own", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={}
+        )
 
     def _count(self, text: str) -> int:
         if len(text) <= MAX_UNSPLIT_CHARS:
@@ -154,7 +157,7 @@ class TokenTree:
         return cls(text, _summed(counter.segments(text)), counter)
 
     @classmethod
-    def from_bytes(cls, text: str, stored: bytes, counter: _Counter) -> "TokenTree":
+    def restore(cls, text: str, stored: bytes, counter: _Counter) -> "TokenTree":
         """Take up a stored tree."""
         sums = np.frombuffer(stored, "<i4").reshape(-1, 2).copy()
         if sums[1, 0] != len(text):

@@ -66,7 +66,7 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 
 def matching_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column:
-    """``(name, verdict)`` of the longest rule that fits, the first of equally long ones, or null."""
+    """``(name, verdict)`` of the longest rule that fits, of equally long the first; else null."""
     fitting = [
         F.when(
             F.concat(F.lit("."), host).endswith(f".{rule.host}") & path.startswith(rule.path),

@@ -19,7 +19,7 @@ FUNCTION_WORDS = "the of and to in is".split()
 
 # Names that the operators use while they work, and names that are awkward to quote.
 CLASHING_NAMES = (
-    "_own0_61 doc variant key start count shard slot tie host_key words bucket rank_ a.b `x`".split()
+    "_own0_61 doc variant key start count shard slot tie words bucket a.b `x`".split()
 )
 
 

@@ -14,7 +14,7 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, library_encode):
     parts = [*"ae1.'\n\t\0\x1c\x85\xa0 　—é漢😀", " ", " ", " ", "'s", "'ll", "the"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(60))) for _ in range(300)]
     texts += [None, "", "<|endoftext|>", prose(1, 200_000), "a" * 20_001, " " * 999 + "x"]
-    texts += ["".join(draw.choices(letters, k=2_000)) for letters in ("etaoinsh", "ab", "019", "-=")]
+    texts += ["".join(draw.choices(signs, k=2_000)) for signs in ("etaoinsh", "ab", "019", "-=")]
     found = encode(frame(spark, enumerate(texts)), round_trip=True)
     expected = [(at, library_encode(text), (text or "").encode()) for at, text in enumerate(texts)]
     assert sorted(map(tuple, found.collect())) == expected

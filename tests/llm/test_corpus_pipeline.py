@@ -31,7 +31,7 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, l
     tokens = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
     corpus.assert_clashing_columns_survive(tokens)
 
-    stored = [spark.read.parquet(str(tmp_path / "out" / name)) for name, _ in corpus_pipeline.STAGES]
+    stored = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES]
     assert all(stage.dtypes == docs.dtypes for stage in stored[:-1])
     good, distinct, _, mixed = (Counter(row.doc_id for row in s.collect()) for s in stored[:-1])
     assert good == Counter([*clean, 10, 11, 3, 4, 5])

@@ -27,7 +27,7 @@ def test_the_first_chain_is_the_best_of_all_subsets():
 
 def test_exact_edited_and_moved_passages_go_and_the_rest_stays(spark):
     first, second, common = corpus.words(1, 200), prose(2, 80), prose(3, 51)
-    edited = " ".join(first[:40] + ["new", "words"] + first[40:90] + ["x"] + first[91:150] + first[153:])
+    edited = " ".join([*first[:40], "new words", *first[40:90], "x", *first[91:150], *first[153:]])
     texts = {
         f"start {' '.join(first)} middle {second} end {common}": None,
         f"one\n{edited} two": "one\ntwo",
@@ -59,9 +59,10 @@ def test_the_query_cuts_every_exact_passage_and_leaves_clean_documents(spark, da
     def windows(words, width):
         return [tuple(words[at : at + width]) for at in range(len(words) - width + 1)]
 
-    found = {row.doc_id: row for row in repeated_passages(spark, str(data_root / "sf0.01")).collect()}
+    folder = data_root / "sf0.01"
+    found = {row.doc_id: row for row in repeated_passages(spark, str(folder)).collect()}
     seen = set()
-    for doc_id, text in sorted(corpus.table_rows(data_root / "sf0.01", "documents", "doc_id", "text")):
+    for doc_id, text in sorted(corpus.table_rows(folder, "documents", "doc_id", "text")):
         words = (text or "").encode().lower().split()
         cut = {at for passage in found[doc_id].passages for at in range(passage.start, passage.end)}
         long, short = ([*map(hash, windows(words, width))] for width in (50, 10))

@@ -33,7 +33,7 @@ def test_hosts_paths_and_the_longest_rule(spark):
 def test_templates_are_generalised_merged_and_judged(spark):
     rows = [(f"http://a.org/news/{n}.html", n % 10 == 0) for n in range(60)]
     rows += [(f"http://a.org/blog/{word}", n % 8 == 0) for n, word in enumerate("abcdefghijklmnop")]
-    rows += [(f"http://a.org/tag/t{n}", n > 0) for n in range(20)] + [("http://a.org/tag/new", None)]
+    rows += [(f"http://a.org/tag/t{n}", n > 0) for n in range(20)] + [("http://a.org/tag/x", None)]
     rows += [(f"http://b.org/tag/t{n}", False) for n in range(6)] + [("http://c.org/once", True)]
     found = judge_urls(frame(spark, rows, LABELLED), F.col("bad"))
     host_share = (27 + 2 * 0.2) / (96 + 2)
