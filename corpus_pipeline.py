@@ -24,12 +24,12 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of near duplicates or repeated rows."""
+    """Keep the row with the smallest id of each group of near duplicates or repeated rows."""
     return jaccard_join.drop_near_duplicates(spread(docs))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut what repeats an earlier 100-byte string, and drop the documents that this leaves blank."""
+    """Cut what repeats an earlier 100-byte string, and drop documents that this leaves blank."""
     cut = suffix_dedup.remove_repeats(_shielded(docs, "doc_id", "text", "n_chars"))
     is_whole, text = F.col("n_removed") == 0, F.col("kept_text")
     n_chars = F.when(is_whole, F.col("n_chars")).otherwise(F.length(text))
