@@ -116,24 +116,22 @@ def _join(texts: DataFrame, width: int, percent: int, tile: int) -> tuple[DataFr
 
 
 def _shared_blocks(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """For each document, the packed keys of those of its blocks that occur elsewhere too."""
+    """For each document, the keys of those of its blocks that occur elsewhere too."""
 
     def blocks_of(rows: pa.RecordBatch) -> np.ndarray:
         blocks = cut_into_blocks(Sets.of_texts(rows["text"], width), percent)
         holders = rows["doc"].to_numpy()[blocks.rows].repeat(np.diff(blocks.offsets))
         return make_records(BLOCK, key=blocks.keys, doc=holders)
 
-    def by_document(*records: np.ndarray) -> pa.Table:
+    def as_rows(*records: np.ndarray) -> pa.Table:
         shared = np.concatenate(records)
         shared = shared.take(np.lexsort((shared["key"], shared["doc"])))
         shared = shared.take(arrays.run_offsets(shared["key"], shared["doc"])[:-1])
-        edges = arrays.run_offsets(shared["doc"])
-        holders = shared["doc"][edges[:-1]]
-        return pa.table({"doc": holders, "keys": arrays.to_binaries(shared["key"], edges)})
+        return pa.table({"doc": shared["doc"], "key": shared["key"].astype(np.int64)})
 
     with_id = texts.where(F.col("doc") != NO_ID)
-    parts = recurring(with_id, BLOCK, blocks_of, by_document, "doc long, keys binary")
-    return parts.groupBy("doc").agg(F.collect_list("keys").alias("shared"))
+    blocks = recurring(with_id, BLOCK, blocks_of, as_rows, "doc long, key long")
+    return blocks.groupBy("doc").agg(F.collect_list("key").alias("shared"))
 
 
 def _screen(
@@ -146,7 +144,7 @@ def _screen(
     for rows in arrays.slabs(batches):
         sets = Sets.of_texts(rows["text"], width)
         blocks = cut_into_blocks(sets, percent)
-        recurring_keys = arrays.bytes_of(rows["shared"].flatten())[0].view(np.uint64)
+        recurring_keys = rows["shared"].flatten().to_numpy().view(np.uint64)
         is_shared = arrays.is_among(blocks.keys, recurring_keys)
         n_keys = np.diff(blocks.offsets)
         n_shared = np.diff(arrays.offsets_of(is_shared)[blocks.offsets])
