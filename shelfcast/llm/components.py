@@ -7,7 +7,7 @@ pre-aggregates and splits a node with very many links like any other skewed key.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.frames import settle
+from shelfcast.llm.frames import join_totals, settle
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
@@ -25,14 +25,14 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to its least one."""
-    handed = edges.join(_least_neighbours(edges).toDF("low", "least"), "low", "left")
+    handed = join_totals(edges, _least_neighbours(edges).toDF("low", "least"), "low", how="left")
     return handed.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the least of them."""
     other = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    handed = edges.join(_least_neighbours(edges), "high")
+    handed = join_totals(edges, _least_neighbours(edges), "high")
     return handed.select(other.alias("high"), F.col("least").alias("low")).distinct()
 
 

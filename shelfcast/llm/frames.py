@@ -109,6 +109,16 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate by the same keys, such that Spark can split a hot key's rows.
+
+    It does so only if it shuffles both sides for the join, so the aggregate's keys are copied in a
+    way that makes Spark forget how they are partitioned.
+    """
+    copied = totals.withColumns({key: F.greatest(key, key) for key in keys})
+    return rows.join(copied, list(keys), how)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

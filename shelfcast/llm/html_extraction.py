@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm import arrays
-from shelfcast.llm.frames import map_packed, pack, settle, text_or_empty, unpack
+from shelfcast.llm.frames import join_totals, map_packed, pack, settle, text_or_empty, unpack
 from shelfcast.llm.html_tree import HEADINGS, TEXT, Node, parse
 from shelfcast.llm.url_filter import host_and_path
 from shelfcast.llm.wrappers import assign_slots, induce, signed_hash
@@ -108,7 +108,7 @@ def _layouts(sightings: DataFrame) -> DataFrame:
 
     def usual(values: DataFrame, share: float, name: str) -> DataFrame:
         counts = values.toDF("host", "value").groupBy("host", "value").count().where("count > 1")
-        common = counts.join(hosts, "host").where(F.col("count") >= share * F.col("n_pages"))
+        common = join_totals(counts, hosts, "host").where(f"count >= {share} * n_pages")
         return common.groupBy("host").agg(F.collect_list("value").alias(name))
 
     constants = usual(sightings.select("host", F.explode("blocks")), CONSTANT_SHARE, "constants")

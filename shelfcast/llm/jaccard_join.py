@@ -23,7 +23,16 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import arrays
 from shelfcast.llm.components import smallest_reachable
-from shelfcast.llm.frames import KEY, NO_ID, document_key, keyed_texts, pack, settle, unpack
+from shelfcast.llm.frames import (
+    KEY,
+    NO_ID,
+    document_key,
+    join_totals,
+    keyed_texts,
+    pack,
+    settle,
+    unpack,
+)
 from shelfcast.llm.parity_sketch import Sets, cut_into_blocks, spanning_links
 from shelfcast.llm.recurrence import make_records, recurring
 from shelfcast.operators.ordering import first_per_group
@@ -182,7 +191,7 @@ def _neighbourhoods(sets: DataFrame, tile: int) -> DataFrame:
     by_rarity = Window.partitionBy(*KEY, "band").orderBy("n_holders", "key")
     n_probes = F.count("*").over(Window.partitionBy(*KEY, "band")) - F.col("spare")
     probes = settle(
-        blocks.join(holders, "key")
+        join_totals(blocks, holders, "key")
         .withColumns({"rarity": F.row_number().over(by_rarity), "n_probes": n_probes})
         .where("rarity <= n_probes")
         .select("key", "doc", "weight", "n_probes")
@@ -190,14 +199,14 @@ def _neighbourhoods(sets: DataFrame, tile: int) -> DataFrame:
     # The holder with the fewest blocks of its own is the likeliest to be the pivot of others too.
     central = F.min_by("doc", F.struct(-F.col("n_probes"), "doc")).alias("pivot")
     members = (
-        probes.join(probes.groupBy("key").agg(central), "key")
+        join_totals(probes, probes.groupBy("key").agg(central), "key")
         .groupBy("pivot", "doc")
         .agg(F.max("weight").alias("weight"))
     )
     sizes = members.groupBy("pivot").agg(
         F.count("*").alias("n_members"), _n_parts(F.sum("weight"), tile).alias("n_tiles")
     )
-    return members.join(sizes.where("n_members > 1").drop("n_members"), "pivot")
+    return join_totals(members, sizes.where("n_members > 1").drop("n_members"), "pivot")
 
 
 def _n_parts(weight: Column, tile: int) -> Column:
@@ -234,7 +243,7 @@ def _remaining_tiles(members: DataFrame, components: DataFrame, tile: int) -> Da
     is_stray = F.col("component") != F.col("largest")
     part = F.when(is_stray, _part_of("n_stray_parts")).otherwise(-1 - _part_of("n_main_parts"))
     lowest = F.when(is_stray, -F.col("n_main_parts")).otherwise(0)
-    met = members.join(layouts.where("n_stray_parts > 0"), "pivot").withColumn(
+    met = join_totals(members, layouts.where("n_stray_parts > 0"), "pivot").withColumn(
         "other", F.explode(F.sequence(lowest, F.col("n_stray_parts") - 1))
     )
     pair = F.xxhash64("pivot", F.least(part, "other"), F.greatest(part, "other"))

@@ -20,7 +20,16 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import arrays
 from shelfcast.llm.chaining import Match, align, chains, similar_stretches
-from shelfcast.llm.frames import KEY, NO_ID, document_key, keyed_texts, pack, settle, unpack
+from shelfcast.llm.frames import (
+    KEY,
+    NO_ID,
+    document_key,
+    join_totals,
+    keyed_texts,
+    pack,
+    settle,
+    unpack,
+)
 from shelfcast.llm.recurrence import make_records, recurring
 
 SEED = np.dtype([("key", "u8"), ("doc", "i8"), ("variant", "i8"), ("at", "i4")])
@@ -142,7 +151,7 @@ def _seed_matches(seeds: DataFrame) -> DataFrame:
     recent = F.lag(holder).over(Window.partitionBy("seed", lane).orderBy(*KEY))
     sources = F.array_compact(F.array("first", F.nullif("recent", "first")))
     linked = (
-        holders.join(totals.where("n > 1"), "seed")
+        join_totals(holders, totals.where("n > 1"), "seed")
         .repartition("seed", lane)
         .withColumn("recent", recent)
         .where(F.col("first") != holder)

@@ -28,6 +28,7 @@ from shelfcast.llm.frames import (
     KEY,
     bind,
     document_key,
+    join_totals,
     keyed_texts,
     pack,
     settle,
@@ -184,7 +185,7 @@ def _distinct_stretches(stretches: DataFrame, texts: DataFrame, width: int) -> D
 def _first_windows(stretches: DataFrame, width: int, max_shard_bytes: int) -> DataFrame:
     """The runs of windows that are the first of their kind in the corpus."""
     sizes = stretches.groupBy("shard").agg(F.sum(F.length("content")).alias("shard_bytes"))
-    sized = stretches.join(sizes, "shard")
+    sized = join_totals(stretches, sizes, "shard")
     fits = F.col("shard_bytes") <= max_shard_bytes
 
     # Shards of like size take a like number of steps, so they are sorted side by side.

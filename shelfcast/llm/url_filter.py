@@ -16,7 +16,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.frames import ascii_lower, pack, settle, text_or_empty, unpack
+from shelfcast.llm.frames import ascii_lower, join_totals, pack, settle, text_or_empty, unpack
 
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 WILDCARD = "*"
@@ -157,12 +157,12 @@ def _branch_names(paths: DataFrame, settings: TreeSettings) -> DataFrame:
     # The main sibling is the wildcard if there is one, and else the largest.
     standing = F.struct((F.col("branch") == WILDCARD).alias("is_wild"), *COUNTS, "branch")
     mains = branches.groupBy(*node).agg(F.max(standing).alias("main"))
-    similar = branches.join(mains, node).where(
+    similar = join_totals(branches, mains, *node).where(
         (F.col("branch") != F.col("main.branch")) & _is_like(F.col("main"), settings.merge_z)
     )
     both = F.explode(F.array("branch", "main.branch")).alias("branch")
     merged = similar.select(*node, both, F.lit(WILDCARD).alias("merged_as")).distinct()
-    named = children.join(merged, [*node, "branch"], "left")
+    named = join_totals(children, merged, *node, "branch", how="left")
     return named.select(*node, "segment", F.coalesce("merged_as", "branch").alias("name"))
 
 
@@ -182,6 +182,6 @@ def _with_bad_share(paths: DataFrame, settings: TreeSettings) -> DataFrame:
         return (F.col("n_bad") + weight * prior) / (F.col("n_labelled") + weight)
 
     hosts = _summed(paths, "host").select("host", smoothed(settings.prior_bad).alias("of_host"))
-    templates = _summed(paths, "host", "template").join(hosts, "host")
+    templates = join_totals(_summed(paths, "host", "template"), hosts, "host")
     shares = templates.select("host", "template", smoothed(F.col("of_host")).alias("bad_share"))
     return paths.drop(*COUNTS).join(shares, ["host", "template"])

@@ -3,7 +3,8 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from shelfcast.llm.frames import SHUFFLE_CLEANUP, pack, settle, unpack, update_own
+from shelfcast.llm.frames import SHUFFLE_CLEANUP, join_totals, pack, settle, unpack, update_own
+from tests.llm.corpus import physical_plan
 
 
 def test_own_columns_come_back_in_place_whatever_their_names(spark):
@@ -24,3 +25,12 @@ def test_settled_rows_outlive_their_shuffle_files(spark):
         time.sleep(0.1)
     assert not shuffle_files() - before and spark.conf.get(SHUFFLE_CLEANUP) == "false"
     assert settled.count() == 100
+
+
+def test_the_rows_of_a_hot_key_meet_their_total_in_several_tasks(spark, configure, many_partitions):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = spark.range(0, 50_000, 1, 8).withColumn("key", F.least("id", F.lit(20)))
+    joined = join_totals(rows, rows.groupBy("key").count(), "key")
+    assert len(joined.collect()) == 50_000 and "skew=true" in physical_plan(joined)
