@@ -12,11 +12,11 @@ that equal windows always share a shard:
    Every other window of a stretch is a repeat.
 
 Equal stretches are folded into their first before the shuffle. A shard that is too large even then
-is split right down to its single windows, which are folded in the same way by a 128-bit hash.
+is cut anew by longer anchors, and in the end by whole windows, so no shard outgrows a task.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,7 @@ from shelfcast.llm.frames import (
 )
 from shelfcast.llm.recurrence import make_records, recurring
 from shelfcast.llm.suffix_sort import MAX_BYTES, suffix_arrays
+from shelfcast.operators.broadcasts import keep_listed
 
 MAX_PIECE_WINDOWS = 1024
 PLACE_BYTES = 1024
@@ -45,6 +46,7 @@ PIECE = np.dtype(
     [("key", "u8"), ("doc", "i8"), ("variant", "i8"), ("start", "i4"), ("n_windows", "i4")]
 )
 WINDOWS = "doc long, variant long, start int, n_windows int"
+STRETCHES = "doc long, variant long, start int, shard long, content binary"
 
 
 def remove_repeats(
@@ -71,12 +73,17 @@ def remove_repeats(
     ordered by a hash of their texts. A task needs memory for some 40 times its longest text. Input
     columns with the names above are replaced; no rows give no rows.
     """
-    if min_bytes < 1 or max_shard_bytes > MAX_BYTES:
-        raise ValueError(f"min_bytes must be positive and max_shard_bytes at most {MAX_BYTES}")
+    if not 1 <= min_bytes <= max_shard_bytes <= MAX_BYTES:
+        raise ValueError(f"min_bytes and max_shard_bytes must ascend from 1 to {MAX_BYTES}")
     texts = keyed_texts(docs, id_col, text_col)
     stretches = settle(_stretches(texts, min_bytes))
-    distinct = _distinct_stretches(stretches, texts, min_bytes)
-    firsts = _first_windows(distinct, min_bytes, max_shard_bytes)
+    shards = _small_shards(_with_content(stretches, texts, min_bytes), min_bytes, max_shard_bytes)
+    # Shards of like size take a like number of steps, so they are sorted side by side.
+    firsts = (
+        shards.repartition(shuffle_partitions(shards), "shard")
+        .sortWithinPartitions("shard_bytes", "shard", *KEY, "start")
+        .mapInArrow(partial(_scan_shards, width=min_bytes), WINDOWS)
+    )
     spans = settle(_repeated_spans(stretches, firsts, min_bytes))
     packed = pack(docs, **document_key(id_col, text_col), text=F.col(text_col).cast("string"))
     return _cut(packed.join(spans, KEY, "left"))
@@ -97,7 +104,21 @@ def _stretches(texts: DataFrame, width: int) -> DataFrame:
 
 def _pieces(rows: pa.RecordBatch, width: int) -> np.ndarray:
     data, offsets = arrays.bytes_of(rows["text"])
-    anchor_bytes = max(1, (width - 4) // 3)
+    row, starts, n_windows, anchors = _cut_pieces(data, offsets, width, max(1, (width - 4) // 3))
+    return make_records(
+        PIECE,
+        key=anchors,
+        doc=rows["doc"].to_numpy()[row],
+        variant=rows["variant"].to_numpy()[row],
+        start=starts - offsets[row],
+        n_windows=n_windows,
+    )
+
+
+def _cut_pieces(
+    data: np.ndarray, offsets: np.ndarray, width: int, anchor_bytes: int
+) -> tuple[np.ndarray, ...]:
+    """Each piece's text, its start in ``data``, its number of windows and its anchor."""
     if anchor_bytes >= 8:
         hashes = arrays.window_hashes(arrays.eight_bytes(data).copy(), anchor_bytes, covered=8)
     else:
@@ -116,17 +137,12 @@ def _pieces(rows: pa.RecordBatch, width: int) -> np.ndarray:
     again = ((hashes[: len(anchors)] == anchors) & continues[1 : len(anchors) + 1]).nonzero()[0]
     listed = np.append(np.arange(len(starts)), np.unique(starts.searchsorted(again, "right") - 1))
 
-    n_parts = -(-np.maximum(ends - starts, 0)[listed] // MAX_PIECE_WINDOWS)
+    most = MAX_PIECE_WINDOWS if anchor_bytes < width else 1
+    n_parts = -(-np.maximum(ends - starts, 0)[listed] // most)
     piece = listed.repeat(n_parts)
-    part_starts = starts[piece] + MAX_PIECE_WINDOWS * arrays.ranges(0, n_parts)
-    return make_records(
-        PIECE,
-        key=arrays.mix(anchors[part_starts]),
-        doc=rows["doc"].to_numpy()[row[piece]],
-        variant=rows["variant"].to_numpy()[row[piece]],
-        start=part_starts - offsets[row[piece]],
-        n_windows=np.minimum(ends[piece] - part_starts, MAX_PIECE_WINDOWS),
-    )
+    starts = starts[piece] + most * arrays.ranges(0, n_parts)
+    keys = arrays.mix(anchors[starts] + np.uint64(anchor_bytes))
+    return row[piece], starts, np.minimum(ends[piece] - starts, most), keys
 
 
 def _assign_shards(rare: np.ndarray, frequent: np.ndarray) -> pa.Table:
@@ -160,13 +176,8 @@ def _join_neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield joined.set_column(3, "n_windows", lengths)
 
 
-def _earliest(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    first = rows.groupBy(*keys).agg(F.min(F.struct(*KEY, "start")).alias("first"))
-    return first.select("*", "first.*").drop("first")
-
-
-def _distinct_stretches(stretches: DataFrame, texts: DataFrame, width: int) -> DataFrame:
-    """The bytes of each distinct stretch of each shard, and where they first occur."""
+def _with_content(stretches: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """The stretches with their bytes."""
 
     def with_bytes(data: Column, stretch: Column) -> Column:
         content = F.substr(data, stretch["start"] + 1, stretch["n_windows"] + (width - 1))
@@ -179,27 +190,44 @@ def _distinct_stretches(stretches: DataFrame, texts: DataFrame, width: int) -> D
         F.col("text").cast("binary"),
         lambda data: F.transform("wanted", lambda stretch: with_bytes(data, stretch)),
     )
-    return _earliest(texts.join(wanted, KEY).select(*KEY, F.inline(filled)), "shard", "content")
-
-
-def _first_windows(stretches: DataFrame, width: int, max_shard_bytes: int) -> DataFrame:
-    """The runs of windows that are the first of their kind in the corpus."""
-    sizes = stretches.groupBy("shard").agg(F.sum(F.length("content")).alias("shard_bytes"))
-    sized = join_totals(stretches, sizes, "shard")
-    fits = F.col("shard_bytes") <= max_shard_bytes
-
-    # Shards of like size take a like number of steps, so they are sorted side by side.
-    sorted_shards = (
-        sized.where(fits)
-        .repartition(shuffle_partitions(sized), "shard")
-        .sortWithinPartitions("shard_bytes", "shard", *KEY, "start")
-        .mapInArrow(partial(_scan_shards, width=width), WINDOWS)
-    )
-    at = F.explode(F.sequence(F.lit(0), F.length("content") - width)).alias("at")
-    window = F.substr("content", F.col("at") + 1, F.lit(width))
-    windows = sized.where(~fits).select("*", at).withColumn("start", F.col("start") + F.col("at"))
-    split_shards = _earliest(windows, F.xxhash64(window), F.xxhash64(F.lit(1), window))
-    return sorted_shards.unionAll(split_shards.select(*KEY, "start", F.lit(1)))
+    return texts.join(wanted, KEY).select(*KEY, F.inline(filled))
+
+
+def _small_shards(stretches: DataFrame, width: int, max_bytes: int) -> DataFrame:
+    """The first of each kind of stretch, in shards whose ``shard_bytes`` are within the limit."""
+    fitting, anchor_lengths = [], [width - width // 6, width]
+    while True:
+        first = F.min(F.struct(*KEY, "start")).alias("first")
+        distinct = stretches.groupBy("shard", "content").agg(first)
+        distinct = settle(distinct.select("first.*", "shard", "content"))
+        sizes = distinct.groupBy("shard").agg(F.sum(F.length("content")).alias("shard_bytes"))
+        sizes, fits = settle(sizes), F.col("shard_bytes") <= max_bytes
+        if not anchor_lengths or not sizes.where(~fits).count():
+            return reduce(DataFrame.unionAll, fitting, join_totals(distinct, sizes, "shard"))
+        fitting.append(join_totals(distinct, sizes.where(fits), "shard"))
+        recut = partial(_recut, width=width, anchor_bytes=anchor_lengths.pop(0))
+        crowded = keep_listed(distinct, sizes.where(~fits).select("shard"))
+        stretches = crowded.withColumnRenamed("content", "text").mapInArrow(recut, STRETCHES)
+
+
+def _recut(
+    batches: Iterable[pa.RecordBatch], width: int, anchor_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """Each stretch's distinct pieces under longer anchors, which become their shards."""
+    for rows in arrays.slabs(batches, 1 + MAX_BYTES // width):
+        data, offsets = arrays.bytes_of(rows["text"])
+        row, starts, n_windows, anchors = _cut_pieces(data, offsets, width, anchor_bytes)
+        lengths = n_windows + (width - 1)
+        pieces = data[arrays.ranges(starts, lengths)]
+        contents = arrays.to_binaries(pieces, arrays.offsets_of(lengths))
+        kinds = row * len(row) + contents.dictionary_encode().indices.to_numpy()
+        start = rows["start"].to_numpy()[row] + starts - offsets[row]
+        columns = {name: rows[name].take(row) for name in KEY} | {
+            "start": start.astype(np.int32),
+            "shard": anchors.view(np.int64),
+            "content": contents,
+        }
+        yield pa.record_batch(columns).take(np.unique(kinds, return_index=True)[1])
 
 
 def _scan_shards(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
