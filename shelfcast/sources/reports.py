@@ -18,10 +18,11 @@ def _with_report_fields(rows: DataFrame, *required: str) -> DataFrame:
     A report is usable if it is one valid JSON object with a finite number in each required
     field. A field of another type is null, and so are all fields of an unusable report.
     """
-    # Spark stops reading at the end of the first JSON value. Inside an array with a known last
-    # element, anything that trails the object is seen too.
-    wrapped = F.concat(F.lit("["), "report", F.lit(',"end"]'))
-    is_valid = F.get(F.from_json(wrapped, "array<string>", STRICT_JSON), 1) == "end"
+    # Spark stops reading at the end of the first JSON value. Inside an array whose last element
+    # the text cannot imitate, anything that trails the object is seen too.
+    end = F.xxhash64("report").cast("string")
+    wrapped = F.concat(F.lit("["), "report", F.lit(',"'), end, F.lit('"]'))
+    is_valid = F.slice(F.from_json(wrapped, "array<string>", STRICT_JSON), 2, 2) == F.array(end)
     fields = F.when(is_valid, F.from_json("report", REPORT_SCHEMA, STRICT_JSON))
     usable = F.lit(True)
     for name in required:

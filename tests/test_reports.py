@@ -36,6 +36,8 @@ def test_only_a_valid_object_with_both_numbers_is_usable(spark):
         f"[{{{CORE}}}]",
         f"{{{CORE}}} trailing",
         f"{{{CORE}}}]",
+        f'{{{CORE}}},"end"',
+        f'{{{CORE}}},"end"]',
         f"{{{CORE}}},{{{CORE}}}",
         f'{{{CORE}, "rmse": NaN}}',
         f'{{{CORE}, "other": [-Infinity]}}',
