@@ -1,5 +1,7 @@
 """Calendar expressions. Times carry no zone, and nothing here depends on the session's."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ def month_start(moment: Column) -> Column:
     return F.trunc(moment.cast("date"), "month")
 
 
+def month_number(day: Column) -> Column:
+    """A date's year and month as one number, such as 202403."""
+    return F.year(day) * 100 + F.month(day)
+
+
 def hour_start(moment: Column) -> Column:
     """The start of the clock hour. ``date_trunc`` would pass through the session's zone."""
     return F.timestamp_add("HOUR", F.hour(moment), moment.cast("date").cast("timestamp_ntz"))
@@ -41,6 +48,24 @@ def parse_time(text: Column) -> Column:
     return iso.try_cast("timestamp_ntz")
 
 
+def parse_time_as(text: Column, time_format: str) -> Column:
+    """A real time that is written exactly in a Spark pattern; null for anything else."""
+
+    def shape(field: re.Match) -> str:
+        if field[1] is None:
+            return re.escape(field[0].strip("'"))
+        is_number = field[1] in "ydHhmsS" or field[0] in ("M", "MM")
+        return rf"\d{{{len(field[0])},{max(2, len(field[0]))}}}" if is_number else ".+?"
+
+    written = re.sub(r"'[^']*'|([A-Za-z])\1*|.", shape, time_format)
+    # With a zone of its own, the text is never read in the session's.
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{time_format} X"))
+    moment = F.timestamp_add(
+        "MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz")
+    )
+    return F.when(text.rlike(rf"\A{written}\z") & (F.year(moment) > 0), moment)
+
+
 def serial_time(days: Column) -> Column:
     """A spreadsheet's day number as a time, to the nearest second; null if out of range."""
     seconds = F.round(days * SECONDS_PER_DAY).try_cast("bigint")

@@ -1,49 +1,11 @@
 """Even out the work on rows that are whole documents, which cost far more to parse than to read."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Every share of a file skims all of it, so small files are not divided and large ones only so far.
-MIN_SHARE_BYTES = 256 * 1024
-MAX_SHARES = 16
 
-
-def spread(documents: DataFrame, id_column: str) -> DataFrame:
+def spread(documents: DataFrame, id_column: str = "delivery_id") -> DataFrame:
     """Give every core some of the documents, if their scan has too few splits for that."""
     cores = documents.sparkSession.sparkContext.defaultParallelism
     if documents.rdd.getNumPartitions() >= cores:
         return documents
     return documents.repartition(cores, id_column)
-
-
-def share_out(delivered: DataFrame) -> DataFrame:
-    """Spread files over all cores, and hand one that outweighs a core's part to several tasks.
-
-    Such a file is repeated ``n_shares`` times, and the shares take its rows in turn.
-    An input of many splits per core is left as it is, since no one file can dominate it.
-    """
-    cores = delivered.sparkSession.sparkContext.defaultParallelism
-    n_splits = delivered.rdd.getNumPartitions()
-    if n_splits >= MAX_SHARES * cores:
-        return delivered
-    size = F.octet_length("content")
-    total, largest = delivered.agg(F.sum(size), F.max(size)).fillna(0).first()
-    part = max(total / cores, MIN_SHARE_BYTES)
-    if largest <= part:
-        return spread(delivered, "delivery_id")
-
-    n_shares = F.when(size > part, min(cores, MAX_SHARES)).otherwise(1)
-    n_tasks = max(cores, n_splits)
-    task = F.pmod(F.hash("delivery_id"), F.lit(n_tasks)) + F.col("share")
-    return (
-        delivered.withColumn("n_shares", n_shares)
-        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1)))
-        .repartitionById(n_tasks, task)
-    )
-
-
-def file_shares(delivered: DataFrame) -> DataFrame:
-    """The columns that a parser needs. A file that was not shared out is its own only share."""
-    if "share" not in delivered.columns:
-        delivered = delivered.withColumns({"share": F.lit(0), "n_shares": F.lit(1)})
-    return delivered.select("delivery_id", "content", "share", "n_shares")

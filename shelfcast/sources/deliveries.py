@@ -1,30 +1,26 @@
 """Each delivery comes twice, as a mirror file and as a workbook. Choose and compare them."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.broadcasts import broadcast_if_small
 from shelfcast.schemas import LINE_COLUMNS, REQUIRED_COLUMNS
-from shelfcast.session import run_concurrently, small_frame
-from shelfcast.sources.balance import share_out
+from shelfcast.session import run_concurrently
+from shelfcast.sources.balance import spread
 from shelfcast.sources.mirrors import mirror_rows
 from shelfcast.sources.sheets import LOADED, UNREADABLE, Deliveries, load_deliveries
 from shelfcast.sources.tables import stack
 from shelfcast.sources.workbooks import workbook_rows
 from shelfcast.storage import files
+from shelfcast.storage.scratch import materialize
 
 
 def read_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     """The ``path`` and ``content`` of every matching file. An empty file's content is null."""
     found = spark.read.load(path, "binaryFile", pathGlobFilter=pattern).select("path", "content")
-    listed = found.inputFiles()
-    if found.count() == len(listed):
-        return found
     # Spark lists a file of no bytes but gives no row for it, which would hide a failed delivery.
-    paths = [{"path": files.qualified(spark, unquote(uri))} for uri in listed]
-    return stack(found, small_frame(spark, paths, "path string").join(found, "path", "left_anti"))
+    empty = materialize(files.listed_paths(found).join(found, "path", "left_anti"))
+    return stack(found, empty)
 
 
 def read_delivery_folder(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
@@ -44,7 +40,7 @@ def read_delivery_folder(spark: SparkSession, folder: str, pattern: str) -> Data
     clash = deliveries.groupBy("delivery_id").count().where(F.col("count") > 1).first()
     if clash:
         raise ValueError(f"several files in {folder} are numbered {clash.delivery_id}")
-    return share_out(deliveries)
+    return spread(deliveries)
 
 
 def load_with_fallback(mirrors: DataFrame, archives: DataFrame) -> Deliveries:
@@ -56,7 +52,8 @@ def load_with_fallback(mirrors: DataFrame, archives: DataFrame) -> Deliveries:
     preferred = load_deliveries(mirror_rows(mirrors))
     readable = preferred.ledger.where(F.col("status") != UNREADABLE).select("delivery_id")
     needed = archives.join(broadcast_if_small(readable), "delivery_id", "left_anti")
-    fallback = load_deliveries(workbook_rows(needed))
+    cores = archives.sparkSession.sparkContext.defaultParallelism
+    fallback = load_deliveries(workbook_rows(needed.repartition(cores, "delivery_id")))
 
     def by_source(from_mirrors: DataFrame, from_workbooks: DataFrame) -> DataFrame:
         return from_mirrors.withColumn("source", F.lit("mirror")).unionByName(

@@ -6,43 +6,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.schemas import LINE_COLUMNS
-from shelfcast.sources.balance import share_out
+from shelfcast.sources.balance import spread
 from shelfcast.sources.deliveries import read_files
+from shelfcast.sources.mirrors import RECORD
 from shelfcast.sources.sheets import LOADED, UNREADABLE, load_deliveries
 from shelfcast.sources.workbooks import workbook_rows
 
-CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
+CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False}
 
 
 class UnreadableExport(OSError):
     """An export is damaged, as opposed to readable but wrong."""
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
+def read_export(spark: SparkSession, path: str, time_format: str | None = None) -> DataFrame:
     """The rows at a path or pattern that ends in ``.csv``, ``.zip`` or ``.orc``, else of Parquet.
 
     Unlike a set of deliveries, an export is all or nothing: any damaged part fails the job.
+    Workbooks are typed as they are read, and so take the ``time_format`` here.
     """
     match PurePosixPath(path).suffix.lower():
         case ".csv":
             return _read_csv(spark, path)
         case ".zip":
-            return _read_workbooks(spark, path)
+            return _read_workbooks(spark, path, time_format)
         case ".orc":
             return spark.read.orc(path)
     return spark.read.parquet(path)
 
 
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
-    rows = spark.read.csv(path, mode="FAILFAST", **CSV_OPTIONS)
+    # Spark can split a file among tasks only if it may take every line for a whole record.
+    line = F.col("value")
+    partial = spark.read.text(path).where(line.contains('"') & ~line.rlike(rf"\A{RECORD}"))
+    rows = spark.read.csv(path, mode="FAILFAST", multiLine=not partial.isEmpty(), **CSV_OPTIONS)
     if not rows.columns:
         raise UnreadableExport(f"cannot load {path}: it is empty")
     return rows
 
 
-def _read_workbooks(spark: SparkSession, path: str) -> DataFrame:
+def _read_workbooks(spark: SparkSession, path: str, time_format: str | None) -> DataFrame:
     archives = read_files(spark, path).withColumn("delivery_id", F.xxhash64("path"))
-    loaded = load_deliveries(workbook_rows(share_out(archives)))
+    loaded = load_deliveries(workbook_rows(spread(archives)), time_format=time_format)
     if rejected := loaded.ledger.where(F.col("status") != LOADED).first():
         error = UnreadableExport if rejected.status == UNREADABLE else ValueError
         raise error(f"cannot load {path}: {rejected.reason}")

@@ -1,11 +1,11 @@
 """Turn rows of text cells into typed invoice lines, and tell which deliveries can be trusted.
 
 CSV files and workbooks both arrive here as sheet rows: ``SHEET_ROW_SCHEMA`` and, in ``given``, the
-line column that each header gives. There are three kinds:
+line column that each cell gives. There are three kinds:
 
-* a data row has its sheet's ``headers`` and its own ``cells``;
-* a header row, one per sheet, has no ``cells``;
-* a row without ``headers`` says that the file could not be read.
+* a data row has ``cells``;
+* a header row, one per sheet, has only ``headers``;
+* a row with neither says that the file could not be read.
 
 A delivery is taken whole or not at all.
 """
@@ -18,12 +18,12 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import parse_time, serial_time
+from shelfcast.functions.dates import parse_time, parse_time_as, serial_time
 from shelfcast.functions.values import parse_decimal
 from shelfcast.operators.broadcasts import broadcast_if_small
 from shelfcast.schemas import LINE_COLUMNS, LINE_TYPES
 from shelfcast.sources.headers import colliding_columns, given_columns, missing_columns
-from shelfcast.storage.scratch import materialize
+from shelfcast.storage.scratch import materialize, store
 
 SHEET_ROW_SCHEMA = (
     "delivery_id bigint, sheet_name string, row_no int, "
@@ -41,48 +41,63 @@ class Deliveries:
     ledger: DataFrame
 
 
-def load_deliveries(rows: DataFrame, columns: Sequence[str] = LINE_COLUMNS) -> Deliveries:
+def load_deliveries(
+    rows: DataFrame, columns: Sequence[str] = LINE_COLUMNS, time_format: str | None = None
+) -> Deliveries:
     """Type and validate sheet rows. Headers and values outside ``columns`` are ignored.
 
+    ``time_format`` is a Spark pattern for times in text that are in neither of the usual formats.
     The ledger gives each delivery's ``status`` and, unless that is 'loaded', a ``reason``.
     """
-    typed = materialize(_typed_rows(rows, columns))
+    typed = store(_typed_rows(rows, columns, time_format))
     ledger = materialize(_ledger(typed, columns))
     rejected = broadcast_if_small(ledger.where(F.col("status") != LOADED).select("delivery_id"))
     lines = typed.where("is_line").join(rejected, "delivery_id", "left_anti")
     return Deliveries(lines.select("delivery_id", "sheet_name", "row_no", *columns), ledger)
 
 
-def _under(column: str, values: str) -> Column:
+def cell_of(column: str, values: str) -> Column:
     """Of an array with one value per cell, the one for a line column; null without its header."""
     return F.get(values, (F.array_position("given", column) - 1).cast("int"))
 
 
-def _value(column: str) -> Column:
+def fate(status: str, reason: Column) -> Column:
+    """A delivery's entry in a ledger."""
+    return F.struct(F.lit(status).alias("status"), reason.cast("string").alias("reason"))
+
+
+def naming(template: str, names: str) -> Column:
+    """A reason that lists the names in an array column."""
+    return F.format_string(template, F.array_join(F.sort_array(names), ", "))
+
+
+def _value(column: str, time_format: str | None) -> Column:
     text = F.col(column)
     match LINE_TYPES[column]:
         case "double":
             return parse_decimal(text)
         case "timestamp_ntz":
             as_serial = serial_time(text.try_cast("double"))
-            return F.when(F.col("time_is_number"), as_serial).otherwise(parse_time(text))
+            as_text = parse_time_as(text, time_format) if time_format else parse_time(text)
+            return F.when(F.col("time_is_number"), as_serial).otherwise(as_text)
     return text
 
 
-def _typed_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _typed_rows(rows: DataFrame, columns: Sequence[str], time_format: str | None) -> DataFrame:
     texts = rows.select(
         "delivery_id",
         "sheet_name",
         "row_no",
         F.col("cells").isNotNull().alias("is_line"),
         F.when(F.isnull("cells"), F.col("headers")).alias("headers"),
-        _under("invoice_ts", "is_number").alias("time_is_number"),
-        *[_under(column, "cells").alias(column) for column in columns],
+        cell_of("invoice_ts", "is_number").alias("time_is_number"),
+        *[cell_of(column, "cells").alias(column) for column in columns],
     ).withColumns({column: F.nullif(column, F.lit("")) for column in columns})
 
     parsed = {column: f"parsed_{column}" for column in columns if LINE_TYPES[column] != "string"}
     unparsable = [F.col(text).isNotNull() & F.isnull(value) for text, value in parsed.items()]
-    return texts.withColumns({value: _value(text) for text, value in parsed.items()}).select(
+    values = {value: _value(text, time_format) for text, value in parsed.items()}
+    return texts.withColumns(values).select(
         "delivery_id",
         "sheet_name",
         "row_no",
@@ -114,13 +129,6 @@ def _ledger(typed: DataFrame, columns: Sequence[str]) -> DataFrame:
             }
         )
     )
-
-    def fate(status: str, reason: Column) -> Column:
-        return F.struct(F.lit(status).alias("status"), reason.cast("string").alias("reason"))
-
-    def naming(template: str, names: str) -> Column:
-        return F.format_string(template, F.array_join(F.sort_array(names), ", "))
-
     verdict = (
         F.when(F.col("unreadable"), fate(UNREADABLE, F.lit("the file is empty or malformed")))
         .when(F.size("missing") > 0, fate(BAD_HEADERS, naming("no header for %s", "missing")))

@@ -1,4 +1,4 @@
-"""Zipped workbooks, unpacked in parallel: each task reads its own share of the archives."""
+"""Zipped workbooks, unpacked in parallel: each archive is parsed once, by one task."""
 
 import zipfile
 import zlib
@@ -9,13 +9,14 @@ from xml.etree.ElementTree import ParseError
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfcast.sources.balance import file_shares
-from shelfcast.sources.headers import given_columns
+from shelfcast.schemas import LINE_COLUMNS
+from shelfcast.sources.headers import KNOWN_HEADERS
 from shelfcast.sources.sheets import SHEET_ROW_SCHEMA
-from shelfcast.sources.xlsx import read_sheets
+from shelfcast.sources.xlsx import SheetRow, read_sheets
 
 ROWS_PER_BATCH = 10_000
 
@@ -39,34 +40,41 @@ def workbook_rows(archives: DataFrame) -> DataFrame:
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (
-            {"delivery_id": file["delivery_id"], **row}
+            {"delivery_id": delivery_id, **row}
             for batch in batches
-            for file in batch.to_pylist()
-            for row in _archive_rows(file["content"] or b"", file["share"], file["n_shares"])
+            for delivery_id, content in zip(batch["delivery_id"].to_pylist(), batch["content"])
+            for row in _archive_rows(content.as_py() or b"")
         )
         while chunk := list(islice(rows, ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
-    rows = file_shares(archives).mapInArrow(unpack, schema)
-    return rows.withColumn("given", given_columns(rows.headers))
+    rows = archives.select("delivery_id", "content").mapInArrow(unpack, schema)
+    return rows.withColumn("given", F.lit(list(LINE_COLUMNS)))
 
 
-def _archive_rows(content: bytes, share: int, n_shares: int) -> Iterator[dict[str, Any]]:
-    def is_for_another_share(row_no: int) -> bool:
-        return row_no > 1 and row_no % n_shares != share
-
-    skip = is_for_another_share if n_shares > 1 else None
+def _archive_rows(content: bytes) -> Iterator[dict[str, Any]]:
     # An empty header row puts the archive in the ledger even if its sheets hold nothing.
     yield {"headers": []}
     try:
-        for sheet_name, rows in read_sheets(content, skip):
-            headers = []
-            for row in rows:
-                if row.row_no == 1:
-                    headers = [cell or "" for cell in row.cells]
-                    yield {"sheet_name": sheet_name, "headers": headers, "row_no": 1}
-                else:
-                    yield {"sheet_name": sheet_name, "headers": headers, **row._asdict()}
+        for sheet_name, rows in read_sheets(content):
+            yield from ({"sheet_name": sheet_name, **row} for row in _line_cells(rows))
     except DAMAGE:
         # This row rejects the delivery, including any rows that were sent before the damage.
         yield {"headers": None}
+
+
+def _line_cells(rows: Iterator[SheetRow]) -> Iterator[dict[str, Any]]:
+    """A sheet's header row, then of each other row the cells of the line columns, in order."""
+    places = []
+    for row in rows:
+        if row.row_no == 1:
+            place_of = {KNOWN_HEADERS.get(header): at for at, header in enumerate(row.cells)}
+            places = [place_of.get(column) for column in LINE_COLUMNS]
+            yield {"row_no": 1, "headers": [cell or "" for cell in row.cells]}
+        else:
+            cells, is_number = dict(enumerate(row.cells)), dict(enumerate(row.is_number))
+            yield {
+                "row_no": row.row_no,
+                "cells": [cells.get(place) for place in places],
+                "is_number": [is_number.get(place) for place in places],
+            }

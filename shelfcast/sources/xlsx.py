@@ -2,9 +2,8 @@
 
 import io
 import posixpath
-import re
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from decimal import Decimal
 from typing import NamedTuple
 from xml.etree import ElementTree
@@ -13,11 +12,6 @@ from xml.etree.ElementTree import Element
 # The widest sheet that the file format allows.
 MAX_COLUMNS = 16_384
 
-BLOCK_BYTES = 32 * 1024
-NUMBERED_ROW = re.compile(rb'<row r="(\d+)"[^>]*(?<!/)>.*?</row>', re.DOTALL)
-
-RowTest = Callable[[int], bool]
-
 
 class SheetRow(NamedTuple):
     """A non-empty row. Empty cells are None, and numbers are written as plain decimals."""
@@ -27,10 +21,8 @@ class SheetRow(NamedTuple):
     is_number: list[bool]
 
 
-def read_sheets(
-    archive: bytes, skip: RowTest | None = None
-) -> Iterator[tuple[str, Iterator[SheetRow]]]:
-    """Each sheet of the archive's first workbook: its name, and its rows but those to ``skip``."""
+def read_sheets(archive: bytes) -> Iterator[tuple[str, Iterator[SheetRow]]]:
+    """Each sheet of the archive's first workbook: its name and its rows."""
     outer = zipfile.ZipFile(io.BytesIO(archive))
     members = [member for member in outer.infolist() if member.filename.endswith(".xlsx")]
     if not members:
@@ -46,45 +38,27 @@ def read_sheets(
 
     for sheet in _elements(workbook, "xl/workbook.xml", "sheet"):
         attributes = {_local_name(name): value for name, value in sheet.items()}
-        yield attributes["name"], _rows(workbook, parts[attributes["id"]], shared_texts, skip)
+        yield attributes["name"], _rows(workbook, parts[attributes["id"]], shared_texts)
 
 
 def _local_name(tag: str) -> str:
     return tag.rpartition("}")[2]
 
 
-def _parse(workbook: zipfile.ZipFile, part: str, skip: RowTest | None) -> Iterator[tuple]:
-    """Stream a part's XML. Rows to skip that are plainly recognisable are cut out unparsed."""
-    parser = ElementTree.XMLPullParser()
-    with workbook.open(part) as xml:
-        while block := xml.read(BLOCK_BYTES):
-            if skip:
-                block = NUMBERED_ROW.sub(lambda row: b"" if skip(int(row[1])) else row[0], block)
-            parser.feed(block)
-            yield from parser.read_events()
-    parser.close()
-    yield from parser.read_events()
-
-
-def _elements(
-    workbook: zipfile.ZipFile, part: str, name: str, skip: RowTest | None = None
-) -> Iterator[Element]:
+def _elements(workbook: zipfile.ZipFile, part: str, name: str) -> Iterator[Element]:
     """A part's elements of one name, emptied after use so that no sheet is held whole."""
     suffix = "}" + name
-    for _, element in _parse(workbook, part, skip):
-        if element.tag.endswith(suffix):
-            yield element
-            element.clear()
+    with workbook.open(part) as xml:
+        for _, element in ElementTree.iterparse(xml):
+            if element.tag.endswith(suffix):
+                yield element
+                element.clear()
 
 
-def _rows(
-    workbook: zipfile.ZipFile, part: str, shared_texts: list[str], skip: RowTest | None
-) -> Iterator[SheetRow]:
+def _rows(workbook: zipfile.ZipFile, part: str, shared_texts: list[str]) -> Iterator[SheetRow]:
     row_no = 0
-    for row in _elements(workbook, part, "row", skip):
+    for row in _elements(workbook, part, "row"):
         row_no = int(row.get("r", row_no + 1))
-        if skip and skip(row_no):
-            continue
         cells, is_number = [], []
         for cell in row:
             skipped = _column_index(cell.get("r", "")) - len(cells)

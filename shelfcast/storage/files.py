@@ -3,7 +3,8 @@
 import json
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -35,6 +36,18 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [found.getPath().toString() for found in file_system.globStatus(location) or []]
 
 
+def listed_paths(scan: DataFrame) -> DataFrame:
+    """The ``path`` of each file that Spark listed for a scan. The list never leaves the JVM."""
+    spark = scan.sparkSession
+    as_sequence = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    listed = spark._jsparkSession.createDataset(as_sequence(scan._jdf.inputFiles()), as_text)
+    path = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))
+    return DataFrame(listed.toDF(), spark).select(
+        F.regexp_replace(path, r"^(\w+):///", "$1:/").alias("path")
+    )
+
+
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The paths of the folders directly inside a folder."""
     file_system, location = _locate(spark, folder)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 logger = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+ROWS_PER_FILE = 500_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,3 +39,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once for several readers, as a checkpoint that survives lost executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def store(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet, for readers that need only some columns or partitions.
+
+    The files are of bounded size, so they are read in parallel even if one task wrote them all.
+    """
+    spark = rows.sparkSession
+    folder = f"{shared_folder(spark)}/shelfcast-{uuid.uuid4().hex}"
+    rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy(*partition_by).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.schemas import LINE_TYPES, STREAM_SCHEMAS, to_ddl
 from shelfcast.session import run_concurrently
-from shelfcast.sources.balance import share_out
+from shelfcast.sources.balance import spread
 from shelfcast.sources.mirrors import mirror_rows
 from shelfcast.sources.sheets import LOADED, load_deliveries
 from shelfcast.storage.changes import AppendTable
@@ -36,7 +36,7 @@ def stream_source_files(
     )
 
     def load(landed: DataFrame, change: int) -> None:
-        loaded = load_deliveries(mirror_rows(share_out(landed)))
+        loaded = load_deliveries(mirror_rows(spread(landed)))
         rejected = landed.join(loaded.ledger.where(F.col("status") != LOADED), "delivery_id")
         stored, _ = run_concurrently(
             spark,

@@ -1,17 +1,22 @@
-"""One huge file is parsed by several tasks, with the same result. All files are made up."""
+"""A file's size changes nothing about its lines. All files are made up."""
+
+import io
+import re
+import zipfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from shelfcast.sources import balance
+from shelfcast.sources.deliveries import read_files
 from shelfcast.sources.mirrors import mirror_rows
 from shelfcast.sources.sheets import load_deliveries
 from shelfcast.sources.workbooks import workbook_rows
-from tests.builders import archive, delivered, frame
+from shelfcast.storage import scratch
+from tests.builders import delivered, frame, workbook, zipped
 from tests.compare import assert_rows
 
 HEADER = ["Invoice", "StockCode", "Quantity", "InvoiceDate", "Price"]
-N_ROWS = 3_000
+N_ROWS = 12_000
 
 
 def as_csv(rows):
@@ -19,34 +24,40 @@ def as_csv(rows):
 
 
 def as_archive(rows):
-    return archive({"A": [*rows[:100], [], *rows[100:]], "B": [rows[0]]})
+    """A workbook in which only every tenth row states its number, as the format allows."""
+    book = zipfile.ZipFile(io.BytesIO(workbook({"A": rows})))
+    numbered = re.compile(rb'<row r="\d*[1-9]"')
+    parts = {name: numbered.sub(b"<row", book.read(name)) for name in book.namelist()}
+    return zipped({"ledger.xlsx": zipped(parts)})
 
 
-@pytest.mark.parametrize("last_price, n_lines", [("1", N_ROWS + 2), ("free", 2)])
+@pytest.mark.parametrize("last_price, n_loaded", [("1", N_ROWS), ("free", 0)])
 @pytest.mark.parametrize(
     "table, pack, unpack",
     [("mirror_files", as_csv, mirror_rows), ("workbook_archives", as_archive, workbook_rows)],
 )
-def test_sharing_a_file_changes_nothing_but_who_parses_it(
-    spark, monkeypatch, table, pack, unpack, last_price, n_lines
+def test_each_line_of_a_large_file_is_loaded_once_with_its_number(
+    spark, monkeypatch, table, pack, unpack, last_price, n_loaded
 ):
-    monkeypatch.setattr(balance, "MIN_SHARE_BYTES", 5_000)
-    rows = [HEADER, *([str(n), "10001", "2", "", "1"] for n in range(N_ROWS))]
+    monkeypatch.setattr(scratch, "ROWS_PER_FILE", N_ROWS // 4)
+    rows = [HEADER, *([str(n), "10001", "2", "", "1"] for n in range(2, N_ROWS + 2))]
     rows[-1][-1] = last_price
     files = frame(spark, table, delivered([pack(rows), pack(rows[:3]), None]))
-    shared_rows = unpack(balance.share_out(files))
-
-    shared, whole = load_deliveries(shared_rows), load_deliveries(unpack(files))
-    assert shared.lines.count() == n_lines
-    assert_rows(shared.lines, whole.lines.collect())
-    assert_rows(shared.ledger, whole.ledger.collect())
-
-    n_tasks = min(spark.sparkContext.defaultParallelism, balance.MAX_SHARES)
-    per_task = shared_rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
-    assert per_task.agg(F.max("count")).first()[0] < 1.1 * N_ROWS / n_tasks
+    lines = load_deliveries(unpack(balance.spread(files))).lines
+    expected = [(1, n, str(n)) for n in range(2, n_loaded + 2)] + [(2, 2, "2"), (2, 3, "3")]
+    assert_rows(lines.select("delivery_id", "row_no", "invoice"), expected)
+    assert len(lines.inputFiles()) > 4
 
 
-def test_even_files_in_enough_splits_are_not_shuffled(spark):
+def test_files_in_enough_splits_are_not_shuffled(spark):
     cores = spark.sparkContext.defaultParallelism
     files = spark.range(0, 100, 1, cores).selectExpr("id AS delivery_id", "'a,b' AS content")
-    assert balance.share_out(files) is files
+    assert balance.spread(files) is files
+
+
+def test_every_file_has_one_row_whatever_its_name_and_size(spark, tmp_path):
+    contents = {"a+b %20é.zip": b"x", "empty +%.zip": None, "plain.zip": b"y"}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content or b"")
+    expected = [(f"file:{tmp_path}/{name}", content) for name, content in contents.items()]
+    assert_rows(read_files(spark, str(tmp_path)), expected)
