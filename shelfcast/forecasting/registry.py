@@ -64,15 +64,14 @@ class Registry:
         """
         self._publish_versions()
         undecided = challengers.join(self.decisions(), RUN_KEY, "left_anti")
-        champions = self.champions()
-        predecessors = champions.select(
-            "model_key",
-            F.col("version").alias("old_version"),
-            F.col("model_path").alias("old_path"),
-        )
-        decisions = decide(undecided, champions, min_gain_pct).join(
-            predecessors, "model_key", "left"
-        )
+        if not self._decisions.changes() or not undecided.isEmpty():
+            self._decide(undecided, min_gain_pct)
+            self._publish_versions()
+        return self.decisions().join(challengers, RUN_KEY, "left_semi")
+
+    def _decide(self, challengers: DataFrame, min_gain_pct: float) -> None:
+        carried = F.col("version").alias("old_version"), F.col("model_path").alias("old_path")
+        decisions = decide(challengers, self.champions(), min_gain_pct, *carried)
         promoted = F.col("promoted")
         self._decisions.write(
             decisions.withColumns(
@@ -84,8 +83,6 @@ class Registry:
             ),
             self._decisions.next_change(),
         )
-        self._publish_versions()
-        return self.decisions().join(challengers, RUN_KEY, "left_semi")
 
     def _publish_versions(self) -> None:
         published = self._versions.changes()

@@ -1,8 +1,12 @@
 """Forecast error measures. They pool rows; they are never averages of per-series errors."""
 
+from typing import TypeVar
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Ratio = TypeVar("Ratio", Column, float)
+
 
 def absolute_error(forecast: str, actual: str = "units_sold") -> Column:
     """How far one row's forecast is from its actual."""
@@ -26,4 +30,13 @@ def gain_pct(error: Column, rival_error: Column) -> Column:
     The order of the operations is part of the promotion rule: in doubles, 9.9 gains a full
     percent on 10, while 2.97 falls just short against 3.
     """
-    return F.when(rival_error == 0, 0.0).otherwise(100 * (1 - F.try_divide(error, rival_error)))
+    return F.when(rival_error == 0, 0.0).otherwise(_percent_below(F.try_divide(error, rival_error)))
+
+
+def plain_gain_pct(error: float, rival_error: float) -> float:
+    """``gain_pct`` of two plain numbers."""
+    return _percent_below(error / rival_error) if rival_error else 0.0
+
+
+def _percent_below(ratio: Ratio) -> Ratio:
+    return 100 * (1 - ratio)

@@ -24,15 +24,22 @@ def with_gate(pairs: DataFrame, min_gain_pct: float = MIN_GAIN_PCT) -> DataFrame
 
 
 def decide(
-    challengers: DataFrame, champions: DataFrame, min_gain_pct: float = MIN_GAIN_PCT
+    challengers: DataFrame,
+    champions: DataFrame,
+    min_gain_pct: float = MIN_GAIN_PCT,
+    *carried: Column,
 ) -> DataFrame:
     """Hold each challenger alone against its model's champion, and explain the ``outcome``.
 
     Both sides need ``model_key`` and ``mae``. A champion whose ``mae`` is null cannot be shown
-    to be worse, so it stays, and the outcome is 'unreadable'.
+    to be worse, so it stays, and the outcome is 'unreadable'. ``carried`` are further columns of
+    the champions to add.
     """
     rivals = champions.select(
-        "model_key", F.col("mae").alias("champion_mae"), F.isnull("mae").alias("unreadable")
+        "model_key",
+        F.col("mae").alias("champion_mae"),
+        F.isnull("mae").alias("unreadable"),
+        *carried,
     )
     pairs = challengers.withColumnRenamed("mae", "challenger_mae").join(rivals, "model_key", "left")
     outcome = (

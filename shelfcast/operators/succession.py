@@ -3,20 +3,24 @@
 That is sequential by nature, but hardly any run takes part. A run that is worse than an earlier
 one cannot be promoted, because the earlier one faced a bar no higher and either became the bar
 or already missed it. So a parallel running minimum first narrows the runs to those that set or
-equal a record. Only these are walked through, as a sorted stream with one champion in memory.
+equal a record. These are summarised in blocks, also in parallel, and only the blocks that may cross
+the bar are opened. The blocks are walked through as a sorted stream with one champion in memory.
 
 An MAE of zero or less upsets that, since such a champion can lose to a worse run, and so records
 start anew after it. But a zero also leaves the bar at zero whatever came before. The runs between
 two zeros are therefore a ``stretch`` of their own, which another task can walk through.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from shelfcast.operators import gate_walk
 from shelfcast.operators.ordering import RANGE, SortedRanges, running_max
 from shelfcast.operators.promotion import MIN_GAIN_PCT, with_gate
 from shelfcast.storage.scratch import materialize
@@ -25,16 +29,13 @@ TRAINING_ORDER = ("trained_at", "run_id")
 FILING_ORDER = ("run_id",)
 SWEPT_THRESHOLDS = (0, 1, 2, 5, 10)
 
-PROMOTION_SCHEMA = pa.schema(
-    {
-        "model_key": pa.string(),
-        "stretch": pa.int32(),
-        "min_gain_pct": pa.float64(),
-        "n_promoted": pa.int64(),
-        "version": pa.int64(),
-        "run_id": pa.int64(),
-        "mae": pa.float64(),
-    }
+STEPS_PER_BLOCK = 128
+# A block of so few steps is as cheap to send whole as to summarise.
+FEW_STEPS = 32
+
+WALKED_SCHEMA = (
+    "block_id bigint, min_gain_pct double, first_step int, n_promoted_steps int, "
+    "version_before bigint"
 )
 
 
@@ -80,7 +81,7 @@ def contenders(lined_up: SortedRanges, condense: bool = True) -> DataFrame:
         for end in (-1, 0, Window.unboundedFollowing)
     )
     is_apart = F.lit(condense) & (zeros_before > 0) & (zeros_so_far < all_zeros)
-    step = ("starting_mae", "mae", "era" if condense else "run_id")
+    step = ("starting_mae", "mae", "era", *([] if condense else ["run_id"]))
     return (
         record_runs(lined_up)
         .withColumn("stretch", F.when(is_apart, F.col(RANGE)))
@@ -90,36 +91,86 @@ def contenders(lined_up: SortedRanges, condense: bool = True) -> DataFrame:
     )
 
 
+def falling_blocks(contending: DataFrame) -> DataFrame:
+    """The contenders as stored blocks of ``steps`` whose MAEs never rise, each with its summary."""
+    falling = ["model_key", RANGE, "stretch", "starting_mae", "era", "is_positive"]
+    in_order, mae = Window.partitionBy(*falling).orderBy("first"), F.col("mae")
+    ids = [F.col(f"{end}.run_id").alias(f"{end}_id") for end in ("first", "last")]
+    step = F.struct("runs_before", "n_runs", mae, *ids)
+    return materialize(
+        contending.withColumn("is_positive", mae > 0)
+        .withColumns(
+            {
+                "block_no": F.floor((F.row_number().over(in_order) - 1) / STEPS_PER_BLOCK),
+                "runs_before": F.sum("n_runs").over(in_order) - F.col("n_runs"),
+                "gap": F.zeroifnull(F.lag(mae).over(in_order) - mae),
+            }
+        )
+        .groupBy(*falling, "block_no")
+        .agg(
+            F.min("first").alias("first"),
+            F.max(mae).alias("highest"),
+            F.min(mae).alias("lowest"),
+            F.max("gap").alias("widest_gap"),
+            F.count("*").alias("n_steps"),
+            F.sum("n_runs").alias("n_runs"),
+            F.sort_array(F.collect_list(step)).alias("steps"),
+        )
+        .withColumn("block_id", F.monotonically_increasing_id())
+    )
+
+
+def with_needed_steps(blocks: DataFrame, thresholds: Sequence[float]) -> DataFrame:
+    """The blocks, with null ``steps`` where the summary is enough to walk past one."""
+    is_small = F.col("n_steps") <= FEW_STEPS
+    if blocks.where(~is_small).isEmpty():
+        return blocks
+    opened = _in_turn(blocks.drop("steps"), gate_walk.blocks_to_open, thresholds, "block_id bigint")
+    marked = blocks.join(opened.withColumn("is_opened", F.lit(True)), "block_id", "left")
+    steps = F.when(is_small | F.col("is_opened"), F.col("steps"))
+    return marked.withColumn("steps", steps).drop("is_opened")
+
+
 def promotions(contending: DataFrame, thresholds: Sequence[float]) -> DataFrame:
     """The contenders that become champion under each threshold, with their model's ``version``."""
     if not all(0 <= threshold <= 100 for threshold in thresholds):
         raise ValueError("a promotion threshold must lie between 0 and 100 percent")
-    ids = [F.col(f"{end}.run_id").alias(f"{end}_id") for end in ("first", "last")]
-    return (
-        contending.repartition("model_key", "stretch")
-        .sortWithinPartitions("model_key", "stretch", "first")
-        .select("model_key", "stretch", "starting_mae", "mae", "n_runs", *ids)
-        .mapInArrow(lambda runs: _walk(runs, thresholds), from_arrow_schema(PROMOTION_SCHEMA))
+    blocks = falling_blocks(contending)
+    needed = with_needed_steps(blocks, thresholds)
+    walked = _in_turn(needed, gate_walk.walk, thresholds, WALKED_SCHEMA)
+    promoted = F.slice("steps", F.col("first_step") + 1, F.col("n_promoted_steps"))
+    skipped = F.get("steps", F.col("first_step"))["runs_before"].alias("runs_skipped")
+    steps = walked.join(blocks, "block_id").select(
+        "model_key", "stretch", "min_gain_pct", "version_before", skipped, F.inline(promoted)
     )
+    # A tie gains nothing, which is enough only under a threshold of zero.
+    ties_win = F.col("min_gain_pct") == 0
+    n_promoted = F.when(ties_win, F.col("n_runs")).otherwise(1)
+    n_earlier = F.col("version_before") + F.col("runs_before") - F.col("runs_skipped")
+    return steps.select(
+        "model_key",
+        "stretch",
+        "min_gain_pct",
+        n_promoted.alias("n_promoted"),
+        (n_earlier + n_promoted).alias("version"),
+        F.when(ties_win, F.col("last_id")).otherwise(F.col("first_id")).alias("run_id"),
+        "mae",
+    )
+
+
+def _in_turn(blocks: DataFrame, step: Callable, thresholds: Sequence[float], ddl: str) -> DataFrame:
+    """Stream each model's and stretch's blocks, in order, through a function of ``gate_walk``."""
+    schema = StructType.fromDDL(ddl)
+    arrow_schema = to_arrow_schema(schema)
 
+    def in_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = step(batches, thresholds)
+        while chunk := list(islice(results, 10_000)):
+            yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
-def _walk(
-    batches: Iterator[pa.RecordBatch], thresholds: Sequence[float]
-) -> Iterator[pa.RecordBatch]:
-    walked, champions = None, {}
-    for batch in batches:
-        promoted = []
-        for *key, starting_mae, mae, n_runs, first_id, last_id in zip(*batch.to_pydict().values()):
-            if key != walked:
-                walked, champions = key, dict.fromkeys(thresholds, (starting_mae, 0))
-            for threshold, (bar, version) in champions.items():
-                if bar is None or (100 * (1 - mae / bar) if bar else 0) >= threshold:
-                    # A tie gains nothing, which is enough only under a threshold of zero.
-                    run_id, count = (first_id, 1) if threshold else (last_id, n_runs)
-                    champions[threshold] = mae, version + count
-                    promoted.append((*key, threshold, count, version + count, run_id, mae))
-        if promoted:
-            yield pa.record_batch(list(zip(*promoted)), schema=PROMOTION_SCHEMA)
+    key = ["model_key", "stretch"]
+    in_order = blocks.repartition(*key).sortWithinPartitions(*key, "first")
+    return in_order.mapInArrow(in_batches, schema)
 
 
 def replay(runs: DataFrame, champions: DataFrame, min_gain_pct: float = MIN_GAIN_PCT) -> DataFrame:

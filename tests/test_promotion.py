@@ -2,6 +2,7 @@ import json
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.forecasting.registry import CHALLENGER_SCHEMA, Registry
 from shelfcast.operators import succession
@@ -63,6 +64,7 @@ def test_the_registry_keeps_old_versions_and_ignores_rejections(spark, tmp_path)
     assert_rows(registry.decisions().select("run_id", "promoted"), [(1, 1), (2, 0), (3, 1)])
     assert_rows(registry.versions().select("version", "run_id"), [(1, 1), (2, 3)])
     assert_rows(registry.champions().select("mae", "model_path"), [(4.0, "one")])
+    assert len(list(tmp_path.glob("decisions/change=*"))) == 3
 
 
 def test_a_stop_between_decision_and_promotion_is_made_good_once(spark, tmp_path):
@@ -123,3 +125,23 @@ def test_the_runs_between_zeros_are_walked_through_apart(spark, many_partitions)
     lined_up = succession.line_up(runs, challengers(spark, []), succession.FILING_ORDER)
     sizes = dict(succession.contenders(lined_up).groupBy("stretch").count().collect())
     assert sizes.pop(None) < 200 and len(sizes) == lined_up.n_ranges
+
+
+def test_a_steadily_improving_model_is_searched_and_not_read_through(spark, many_partitions):
+    n_runs, thresholds = 200_000, succession.SWEPT_THRESHOLDS
+    mae = "100 - id / 1e4 AS mae"
+    runs = spark.range(n_runs).selectExpr("'m' AS model_key", "id AS run_id", mae)
+    lined_up = succession.line_up(runs, challengers(spark, []), succession.FILING_ORDER)
+    blocks = succession.falling_blocks(succession.contenders(lined_up))
+    walked = succession.with_needed_steps(blocks, thresholds)
+    assert sum(walked.agg(F.count("*"), F.sum(F.size("steps"))).first()) < 0.05 * n_runs
+
+    expected = []
+    for threshold in thresholds:
+        champion, bar, n_promotions = 0, 100.0, 1
+        for run_id in range(1, n_runs):
+            if 100 * (1 - (100 - run_id / 1e4) / bar) >= threshold:
+                champion, bar, n_promotions = run_id, 100 - run_id / 1e4, n_promotions + 1
+        expected.append((threshold, champion, bar, n_promotions))
+    found = succession.final_champions(lined_up, thresholds)
+    assert_rows(found.select("min_gain_pct", "run_id", "mae", "n_promotions"), expected)
