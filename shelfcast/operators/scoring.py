@@ -1,6 +1,6 @@
 """Score logged predictions against the demand that followed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions import metrics
@@ -13,8 +13,17 @@ from shelfcast.schemas import PRODUCT_DAY
 
 LOG_KEY = ("eval_id", *PRODUCT_DAY)
 
-# Between equally good models, a lead of this many standard errors shows up about once in 20 times.
-CLEAR_LEAD = 2.0
+# Student's t at 97.5%, by degrees of freedom from 1. Between equally good models, a lead of that
+# many standard errors in either direction shows up once in 20 times.
+T_QUANTILES = (
+    12.706, 4.303, 3.182, 2.776, 2.571, 2.447, 2.365, 2.306, 2.262, 2.228,
+    2.201, 2.179, 2.160, 2.145, 2.131, 2.120, 2.110, 2.101, 2.093, 2.086,
+    2.080, 2.074, 2.069, 2.064, 2.060, 2.056, 2.052, 2.048, 2.045, 2.042,
+)
+NORMAL_QUANTILE = 1.960
+
+# Equal leads have no standard error. So many in a row are as rare by chance, 2 / 2**6.
+MIN_EQUAL_LEADS = 6
 
 
 def clipped_predictions(log: DataFrame) -> DataFrame:
@@ -94,33 +103,51 @@ def gate_on_same_rows(scored: DataFrame, min_gain_pct: float = MIN_GAIN_PCT) ->
     return with_gate(errors, min_gain_pct)
 
 
-def paired_comparison(scored: DataFrame, min_gain_pct: float = MIN_GAIN_PCT) -> DataFrame:
-    """Per evaluation with a champion, the gate's decision and whether chance could explain it.
+def paired_comparison(
+    scored: DataFrame, log: DataFrame, min_gain_pct: float = MIN_GAIN_PCT
+) -> DataFrame:
+    """For every evaluation in the log, the gate's decision and whether chance could explain it.
 
     All products share a day's surprises, so each day is one observation: the champion's summed
     error less the challenger's. ``lead`` is their mean in standard errors (Diebold and Mariano,
-    "Comparing Predictive Accuracy", 1995), and is null unless the days differ.
+    "Comparing Predictive Accuracy", 1995), and is clear from ``lead_needed`` on. If the days do
+    not differ it is null, and their number decides. An evaluation without a champion has no days
+    and is promoted; one without any actuals has no days and is not.
     """
-    days = (
-        scored.where(F.col("champion_prediction").isNotNull())
-        .groupBy("eval_id", "invoice_date")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.sum(metrics.absolute_error("prediction")).alias("challenger_error"),
-            F.sum(metrics.absolute_error("champion_prediction")).alias("champion_error"),
-        )
+    contested = F.col("champion_prediction").isNotNull()
+    days = scored.groupBy("eval_id", "invoice_date").agg(
+        F.count_if(contested).alias("n_rows"),
+        F.sum(F.when(contested, metrics.absolute_error("prediction"))).alias("challenger_error"),
+        F.sum(metrics.absolute_error("champion_prediction")).alias("champion_error"),
     )
     advantage = F.col("champion_error") - F.col("challenger_error")
-    standard_error = F.stddev(advantage) / F.sqrt(F.count("*"))
-    clearly_better = F.when(F.col("lead") >= CLEAR_LEAD, "challenger").when(
-        F.col("lead") <= -CLEAR_LEAD, "champion"
-    )
     evaluations = days.groupBy("eval_id").agg(
-        F.count("*").alias("n_days"),
-        F.try_divide(F.avg(advantage), standard_error).alias("lead"),
-        (F.sum("challenger_error") / F.sum("n_rows")).alias("challenger_mae"),
-        (F.sum("champion_error") / F.sum("n_rows")).alias("champion_mae"),
+        F.count(advantage).alias("n_days"),
+        F.avg(advantage).alias("mean"),
+        F.stddev(advantage).alias("spread"),
+        F.try_divide(F.sum("challenger_error"), F.sum("n_rows")).alias("challenger_mae"),
+        F.try_divide(F.sum("champion_error"), F.sum("n_rows")).alias("champion_mae"),
     )
-    return with_gate(evaluations, min_gain_pct).select(
-        "eval_id", "n_days", "gain_pct", "promoted", "lead", clearly_better.alias("clearly_better")
+    n_days, mean, spread = F.col("n_days"), F.col("mean"), F.col("spread")
+    lead = F.when(spread > 1e-9 * F.abs(mean), mean * F.sqrt(n_days) / spread)
+    lead_needed = _t_quantile((n_days - 1).cast("int"))
+    is_clear = F.coalesce(F.abs(lead) >= lead_needed, n_days >= MIN_EQUAL_LEADS)
+    better = F.when(mean > 0, "challenger").when(mean < 0, "champion")
+    judged = with_gate(evaluations, min_gain_pct).select(
+        "eval_id",
+        "n_days",
+        "gain_pct",
+        "promoted",
+        lead.alias("lead"),
+        lead_needed.alias("lead_needed"),
+        F.when(is_clear, better).alias("clearly_better"),
     )
+    everyone = log.select("eval_id").distinct().join(judged, "eval_id", "left")
+    return everyone.fillna({"n_days": 0, "promoted": False})
+
+
+def _t_quantile(freedom: Column) -> Column:
+    """Beyond the table, the distance to the normal quantile shrinks with the degrees of freedom."""
+    n_listed = len(T_QUANTILES)
+    beyond = NORMAL_QUANTILE + (T_QUANTILES[-1] - NORMAL_QUANTILE) * n_listed / freedom
+    return F.when(freedom > n_listed, beyond).otherwise(F.get(F.lit([*T_QUANTILES]), freedom - 1))

@@ -47,4 +47,5 @@ def gate_confidence(
     spark: SparkSession, data_dir: str, *, min_gain_pct: float = MIN_GAIN_PCT
 ) -> DataFrame:
     """Tell which of the gate's decisions rest on a clear lead and which could be chance."""
-    return scoring.paired_comparison(read_scored_log(spark, data_dir), min_gain_pct)
+    log = read_table(spark, data_dir, "forecast_log")
+    return scoring.paired_comparison(read_scored_log(spark, data_dir), log, min_gain_pct)

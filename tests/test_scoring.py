@@ -1,5 +1,6 @@
 """Scoring logged predictions."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators import scoring
@@ -22,18 +23,30 @@ def test_only_distinct_finite_predictions_with_an_actual_are_scored(spark):
     assert_rows(rows, [(1, 0.0, None, 10), (2, 4.0, 0.0, 10)])
 
 
-def test_a_steady_lead_is_clear_and_one_lucky_day_is_not(spark):
-    challenger_errors = {1: [1, 2, 1, 2], 2: [0, 5, 5, 5], 3: [5, 6, 5, 6], 4: [1]}
+def test_a_lead_is_clear_only_if_it_is_steady_over_enough_days(spark):
+    # The champion is off by 6 every day.
+    cases = [
+        ([3, 4, 3, 4], True, "challenger"),
+        ([0, 7, 7, 7], True, None),
+        ([7, 8, 7, 8], False, "champion"),
+        ([1], True, None),
+        ([4, 2], True, None),
+        ([1] * 2, True, None),
+        ([1] * 28, True, "challenger"),
+        ([6] * 28, False, None),
+    ]
     log = [
-        (eval_id, "A", day(n), 10.0 + error, 14.0)
-        for eval_id, errors in challenger_errors.items()
+        (eval_id, "A", day(n), 10.0 + error, 16.0)
+        for eval_id, (errors, *_) in enumerate(cases)
         for n, error in enumerate(errors)
     ]
-    compared = scoring.paired_comparison(scored(spark, [*log, (5, "A", day(0), 9.0, None)]))
-    assert_rows(
-        compared.select("eval_id", "promoted", "clearly_better"),
-        [(1, True, "challenger"), (2, True, None), (3, False, "champion"), (4, True, None)],
-    )
+    log = frame(spark, "forecast_log", [*log, (8, "A", day(0), 9.0), (9, "B", day(0), 9.0, 1.0)])
+    actuals = frame(spark, "daily_demand", series("A", [10] * 28))
+    rows = sorted(scoring.paired_comparison(scoring.scored_rows(log, actuals), log).collect())
+    cases += [([], True, None), ([], False, None)]
+    expected = [(len(errors), *rest) for errors, *rest in cases]
+    assert [(row.n_days, row.promoted, row.clearly_better) for row in rows] == expected
+    assert (rows[4].lead, rows[4].lead_needed) == pytest.approx((3, 12.706))
 
 
 def test_a_product_day_that_every_evaluation_logs_is_shared_by_several_tasks(spark, configure):
