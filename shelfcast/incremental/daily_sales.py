@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.dates import month_number
 from shelfcast.operators.broadcasts import possible_matches
 from shelfcast.operators.staging import dated_sales
 from shelfcast.schemas import PRODUCT_DAY
@@ -21,12 +22,16 @@ class DailySalesTable:
 
     Distinct counts do not add up, so each change first stores its totals per invoice, counting
     only invoices that no earlier change holds. Those totals are then added to the stored days.
+    Both tables are stored by month, and a change opens only the months that it has lines for.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         day = "stock_code string, invoice_date date"
-        self.rows = KeyedTable(spark, f"{folder}/days", f"{day}, {MEASURES}", PRODUCT_DAY)
-        self._orders = AppendTable(spark, f"{folder}/orders", f"{day}, invoice string, {MEASURES}")
+        month = month_number(F.col("invoice_date"))
+        self.rows = KeyedTable(spark, f"{folder}/days", f"{day}, {MEASURES}", PRODUCT_DAY, month)
+        self._orders = AppendTable(
+            spark, f"{folder}/orders", f"{day}, invoice string, {MEASURES}", month
+        )
 
     def apply(self, lines: DataFrame, change: int) -> None:
         """Take in raw lines with their ``received_at``, which is null for the history."""
@@ -49,22 +54,18 @@ class DailySalesTable:
             F.max("last_received_at").alias("last_received_at"),
             F.bool_or("in_history").alias("in_history"),
         )
-        self.rows.upsert(days.sortWithinPartitions("invoice_date"), change)
+        self.rows.upsert(days, change)
 
     def _with_stored_days(self, orders: DataFrame, change: int) -> DataFrame:
         """The totals per invoice, of which only new ones count, and the days that they add to."""
-        # The files are sorted by date, so a literal bound lets the scans skip older rows.
-        (oldest,) = orders.agg(F.min("invoice_date")).first()
-        recent = F.col("invoice_date") >= F.lit(oldest)
-        counted = self._orders.read(before=change).where(recent & (F.col("n_orders") == 1))
+        counted = self._orders.read(change, self._orders.parts_of(orders)).where("n_orders = 1")
         seen = possible_matches(counted, orders.select(*ORDER_KEY)).select(*ORDER_KEY, "n_orders")
         is_new = F.isnull("n_orders").cast("int")
         added = self._store_orders(
             orders.join(seen, ORDER_KEY, "left").withColumn("n_orders", is_new), change
         )
         stored = self.rows.lookup(added.select(*PRODUCT_DAY).distinct(), before=change)
-        return stored.where(recent).unionByName(added)
+        return stored.unionByName(added)
 
     def _store_orders(self, orders: DataFrame, change: int) -> DataFrame:
-        stored = self._orders.write(orders.sortWithinPartitions("invoice_date"), change)
-        return stored.drop("invoice")
+        return self._orders.write(orders, change).drop("invoice")

@@ -13,6 +13,8 @@ from shelfcast.sources.tables import stack
 from shelfcast.storage.changes import AppendTable, KeyedTable
 from shelfcast.storage.scratch import materialize
 
+CODE_BUCKETS = 32
+
 
 def _feature_schema(units_type: str) -> str:
     demand = [f"{name} {units_type if 'lag' in name else 'double'}" for name in LOOKBACK.names]
@@ -23,14 +25,16 @@ class FeatureTable:
     """The features of every product-day with enough earlier rows.
 
     A new or changed day shifts the lags of all later rows of its product and of nothing else, so
-    those are the rows that a change rewrites.
+    those are the rows that a change rewrites. Products are stored in buckets by a hash of their
+    code, and a change opens only the buckets of its own.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         day = "stock_code string, invoice_date date, units_sold double"
         schema = f"{day}, {_feature_schema('double')}"
-        self.rows = KeyedTable(spark, f"{folder}/features", schema, PRODUCT_DAY)
-        self._units = AppendTable(spark, f"{folder}/daily_units", day)
+        bucket = F.pmod(F.hash("stock_code"), CODE_BUCKETS)
+        self.rows = KeyedTable(spark, f"{folder}/features", schema, PRODUCT_DAY, bucket)
+        self._units = AppendTable(spark, f"{folder}/daily_units", day, bucket)
 
     def apply(self, lines: DataFrame, change: int) -> None:
         """Take in raw lines, and rewrite each touched product from its earliest touched day."""
@@ -38,7 +42,8 @@ class FeatureTable:
         days = added.withColumn("touched", F.lit(True))
         if self._units.changes(before=change):
             products = added.select("stock_code").distinct()
-            days = stack(days, keep_listed(self._units.read(before=change), products))
+            known = self._units.read(change, self._units.parts_of(products))
+            days = stack(days, keep_listed(known, products))
         # These are daily totals already, so one shuffle by product serves the sum and the window.
         series = (
             days.repartition("stock_code")

@@ -1,7 +1,7 @@
 """Jobs that bring a stored table up to date with new batches instead of rebuilding it.
 
-The first run stores the history. Later runs with the same ``out_dir`` take in only the batches
-that the table has not seen, and never read the history again.
+The first run stores the history. Later runs with the same ``out_dir`` take in only the lines that
+the table has not seen, late lines of a known batch included, and never read the history again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from shelfcast.incremental.products import ProductTable
 from shelfcast.plans.inputs import read_history
 from shelfcast.session import run_concurrently
 from shelfcast.sources.tables import read_table
-from shelfcast.storage.changes import AppendTable
+from shelfcast.storage.changes import Inbox
 from shelfcast.storage.scratch import job_folder
 
 HISTORY = 0
@@ -25,13 +25,13 @@ def _merge(
     folder: str,
     table: DailySalesTable | ProductTable | FeatureTable,
 ) -> None:
-    """Store unseen batches as the next change of an inbox, then apply what the table lacks.
+    """Store unseen lines as the next change of an inbox, then apply what the table lacks.
 
-    The inbox fixes which batches a change number stands for, so a restart redoes exactly the
+    The inbox fixes which lines a change number stands for, so a restart redoes exactly the
     change that a stop interrupted, whatever has arrived since.
     """
     batches = read_table(spark, data_dir, "line_batches")
-    inbox = AppendTable(spark, f"{folder}/inbox", batches.schema)
+    inbox = Inbox(spark, f"{folder}/inbox", batches.schema, "batch_id")
 
     def store_history() -> None:
         if HISTORY not in table.rows.changes():
@@ -39,9 +39,9 @@ def _merge(
             never_received = F.lit(None).cast("timestamp_ntz")
             table.apply(history.withColumn("received_at", never_received), HISTORY)
 
-    run_concurrently(spark, [store_history, lambda: inbox.append_unseen(batches, "batch_id")])
-    for change in sorted(set(inbox.changes()) - set(table.rows.changes())):
-        table.apply(inbox.read_changes([change]), change)
+    run_concurrently(spark, [store_history, lambda: inbox.take_in(batches)])
+    for change in sorted(set(inbox.rows.changes()) - set(table.rows.changes())):
+        table.apply(inbox.rows.read_changes([change]), change)
 
 
 def merge_daily_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -3,83 +3,201 @@
 Parquet has no transactions, so each write goes to a numbered folder of its own, and readers
 only see complete ones. Writing the same number again supersedes that one folder, which is what
 makes a retried job or a replayed micro-batch harmless. A table has one writer at a time.
+
+A table may be cut into parts, such as months, by an integer expression of its key. A change then
+reads and rewrites only the parts that it touches.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.operators.broadcasts import keep_listed
+from shelfcast.operators.broadcasts import broadcast_if_small, keep_listed
 from shelfcast.operators.ordering import first_per_group
 from shelfcast.session import small_frame
-from shelfcast.storage import revisions
+from shelfcast.storage import files, revisions
 from shelfcast.storage.scratch import materialize
 
+COMPACT_EVERY = 16
 SNAPSHOT_EVERY = 16
+PART = "part"
 
 
 class AppendTable:
-    """Rows that are only ever added, one numbered change at a time."""
+    """Rows that are added in changes numbered 1, 2 and so on. Change 0 is any starting content.
+
+    Every ``compact_every`` changes, the older ones are gathered in one folder, and folders of like
+    length are joined. A read therefore opens a number of folders that grows with the logarithm.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | StructType):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        part: Column | None = None,
+        compact_every: int = COMPACT_EVERY,
+    ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.part = part
+        self.compact_every = compact_every
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "AppendTable":
-        """A table that some job has written, with the schema that it was stored with."""
+        """A table without parts that some job has written, with the schema it was stored with."""
         return cls(spark, path, revisions.read_parquet(spark, f"{path}/change=*").schema)
 
     def changes(self, before: int | None = None) -> list[int]:
         """The numbers of the complete changes, ascending."""
-        return sorted(number for number in self._folders() if before is None or number < before)
+        return [n for span in self._folders() for n in span if before is None or n < before]
 
     def next_change(self) -> int:
-        """The first unused number from 1; 0 is left for a table's starting content."""
+        """The first unused number from 1."""
         return max(self.changes(), default=0) + 1
 
+    def parts_of(self, rows: DataFrame) -> list[int] | None:
+        """The parts into which some rows or keys fall; None if the table has no parts."""
+        if self.part is None:
+            return None
+        return [part for (part,) in rows.select(self.part).distinct().collect()]
+
     def write(self, rows: DataFrame, change: int) -> DataFrame:
-        """Store rows as the given change and return them as stored."""
+        """Store rows as the next change, or as the last one again, and return them as stored."""
+        self._compact(before=change)
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
-        return revisions.write_parquet(typed, f"{self.path}/change={change}")
-
-    def append_unseen(self, rows: DataFrame, id_column: str) -> None:
-        """Add the rows whose id is not stored yet, so that sending them again adds nothing."""
-        if self.changes():
-            sent, stored = (side.select(id_column).distinct() for side in (rows, self.read()))
-            unseen = materialize(sent.join(stored, id_column, "left_anti"))
-            if unseen.isEmpty():
-                return
-            rows = keep_listed(rows, unseen)
-        self.write(rows, self.next_change())
+        return _write_parts(typed, self.part, f"{self.path}/change={change}")
+
+    def remove(self, keys: DataFrame) -> None:
+        """Take out the rows that match some stored keys, by rewriting the folders that hold any."""
+        holding = keep_listed(self.read_changes(self.changes()), keys).select("change").distinct()
+        held = {change for (change,) in holding.collect()}
+        for span, revision in self._folders().items():
+            if not held.isdisjoint(span):
+                rest = self.read_changes(span).join(broadcast_if_small(keys), keys.columns, "anti")
+                rest = rest if len(span) > 1 else rest.drop("change")
+                _write_parts(rest, self.part, revision.rpartition("/")[0])
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those stored before the given change."""
-        return self.read_changes(self.changes(before)).drop("change")
+    def read(self, before: int | None = None, parts: Sequence[int] | None = None) -> DataFrame:
+        """All rows, or only those stored before the given change, or only those of some parts."""
+        return self.read_changes(self.changes(before), parts).drop("change")
 
-    def read_changes(self, changes: Sequence[int]) -> DataFrame:
-        """The rows of the given changes, with their number in a ``change`` column."""
+    def read_changes(self, changes: Sequence[int], parts: Sequence[int] | None = None) -> DataFrame:
+        """The rows of some changes in a row, with their number in a ``change`` column."""
         schema = StructType(list(self.schema)).add("change", "long")
         if not changes:
             return small_frame(self.spark, [], schema)
-        folders = self._folders()
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*[folders[change] for change in changes]).select(*schema.names)
+        first, last = changes[0], changes[-1]
+        folders = [
+            folder
+            for span, folder in self._folders().items()
+            if span.start <= last and first < span.stop
+        ]
+        rows = _read_parts(self.spark, schema, folders, self.part is not None, parts)
+        return rows.where(F.col("change").between(first, last)).select(*schema.names)
+
+    def _folders(self) -> dict[range, str]:
+        """The revisions that hold the table now, in order, by the changes in each."""
+        gathered = {
+            revisions.span_of(folder): folder
+            for folder in revisions.complete(self.spark, f"{self.path}/changes=*")
+        }
+        folders, end = {}, 1
+        for span in sorted(gathered, key=lambda span: (span.start, -span.stop)):
+            if span.start == end:
+                folders[span], end = gathered[span], span.stop
+        numbers = ",".join(map(str, (0, *range(end, end + self.compact_every))))
+        for folder in revisions.complete(self.spark, f"{self.path}/change={{{numbers}}}"):
+            folders[revisions.span_of(folder)] = folder
+        return dict(sorted(folders.items(), key=lambda item: item[0].start))
+
+    def _compact(self, before: int) -> None:
+        if before <= self.compact_every:
+            return
+        gathered = [span for span in self._folders() if len(span) > 1]
+        first = gathered[-1].stop if gathered else 1
+        if before - first < self.compact_every:
+            return
+        while gathered and len(gathered[-1]) <= before - first:
+            first = gathered.pop().start
+        rows = self.read_changes(range(first, before)).hint("rebalance")
+        _write_parts(rows, self.part, f"{self.path}/changes={first}-{before - 1}")
+
 
-    def _folders(self) -> dict[int, str]:
-        """The current revision of each change."""
-        stored = revisions.complete(self.spark, f"{self.path}/change=*")
-        return {revisions.number_in(folder, "change"): folder for folder in stored}
+def _write_parts(rows: DataFrame, part: Column | None, folder: str) -> DataFrame:
+    if part is None:
+        return revisions.write_parquet(rows, folder)
+    # Rebalancing gives a small part one file and shares a large one among tasks.
+    placed = rows.withColumn(PART, part.cast("int")).hint("rebalance", PART)
+    return revisions.write_parquet(placed, folder, PART).drop(PART)
+
+
+def _read_parts(
+    spark: SparkSession,
+    schema: StructType,
+    folders: Iterable[str],
+    has_parts: bool,
+    parts: Sequence[int] | None,
+) -> DataFrame:
+    """Revisions as one table. Those of one table and kind of folder share a scan."""
+    schema = StructType(list(schema)).add(PART, "integer") if has_parts else schema
+    by_kind = {}
+    for folder in folders:
+        by_kind.setdefault(folder.rsplit("=", 2)[0], []).append(folder)
+    scans = [
+        spark.read.schema(schema).option("basePath", kind.rpartition("/")[0]).parquet(*alike)
+        for kind, alike in by_kind.items()
+    ]
+    rows = reduce(DataFrame.union, [scan.select(*schema.names) for scan in scans])
+    return rows if parts is None else rows.where(F.col(PART).isin(parts))
+
+
+class Inbox:
+    """An append table that takes each row of a growing source once, however its batch arrives.
+
+    A ledger holds every stored batch's row count and an order-free hash. A batch that no longer
+    matches it is compared row by row, repeats counted, and only its new rows are added.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, id_column: str):
+        self.id_column = id_column
+        self.rows = AppendTable(spark, path, schema)
+        tally = StructType.fromDDL("n_rows bigint, digest decimal(38,0)")
+        self._ledger = AppendTable(
+            spark, f"{path}/ledger", StructType([self.rows.schema[id_column], *tally])
+        )
+
+    def take_in(self, source: DataFrame) -> None:
+        """Store what the source holds beyond the stored rows, if anything, as the next change."""
+        source, stored = source.select(*self.rows.schema.names), self.rows.changes()
+        if stored:
+            for change in stored[len(self._ledger.changes()) :]:
+                self._ledger.write(self._tally(self.rows.read_changes([change])), change)
+            known = self._ledger.read().groupBy(self.id_column).sum("n_rows", "digest")
+            changed = materialize(self._tally(source).subtract(known).select(self.id_column))
+            source = keep_listed(source, changed)
+            if not keep_listed(self._ledger.read(), changed).isEmpty():
+                source = materialize(source.exceptAll(keep_listed(self.rows.read(), changed)))
+            if changed.isEmpty() or source.isEmpty():
+                return
+        self.rows.write(source, self.rows.next_change())
+
+    def _tally(self, rows: DataFrame) -> DataFrame:
+        row_hash = F.xxhash64(*self.rows.schema.names).cast("decimal(38,0)")
+        return rows.groupBy(self.id_column).agg(
+            F.count("*").alias("n_rows"), F.sum(row_hash).alias("digest")
+        )
 
 
 class KeyedTable:
     """One row per key. An upsert writes only the rows it is given, and the newest row wins.
 
-    Every ``snapshot_every`` changes the current rows are also written as a snapshot, so a read
-    never has to merge more than that many folders.
+    Every ``snapshot_every`` changes the current rows of the parts that they touched are also
+    written as a snapshot, so a read never has to merge more than that many upserts.
     """
 
     def __init__(
@@ -88,12 +206,15 @@ class KeyedTable:
         path: str,
         schema: str | StructType,
         keys: Sequence[str],
+        part: Column | None = None,
         snapshot_every: int = SNAPSHOT_EVERY,
     ):
+        self.spark = spark
         self.keys = list(keys)
+        self.part = part
         self.snapshot_every = snapshot_every
-        self._upserts = AppendTable(spark, f"{path}/upserts", schema)
-        self._snapshots = AppendTable(spark, f"{path}/snapshots", self._upserts.schema)
+        self._upserts = AppendTable(spark, f"{path}/upserts", schema, part)
+        self._snapshots = f"{path}/snapshots"
 
     def changes(self, before: int | None = None) -> list[int]:
         """The numbers of the complete upserts, ascending."""
@@ -102,30 +223,32 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, change: int) -> DataFrame:
         """Insert or replace rows, at most one per key, and return them as stored."""
         stored = self._upserts.write(rows, change)
-        if change - max(self._snapshots.changes(), default=0) >= self.snapshot_every:
-            self._snapshots.write(self.read(before=change + 1), change)
+        if change and change % self.snapshot_every == 0:
+            self._take_snapshot(change)
         return stored
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before the given change."""
-        base, later = self._layers(before)
+    def read(self, before: int | None = None, parts: Sequence[int] | None = None) -> DataFrame:
+        """The current rows, or those as they were before the given change, of all or some parts."""
+        base, later = self._layers(before, parts)
         base = base.drop("change")
         if not later:
             return base
         # The base is by far the largest part, so it is only filtered, never ranked.
-        newer = self._newest(self._upserts.read_changes(later), len(later))
+        newer = self._newest(self._upserts.read_changes(later, parts), len(later))
         same_key = [base[key].eqNullSafe(newer[key]) for key in self.keys]
         return base.join(newer, same_key, "left_anti").unionByName(newer)
 
     def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
         """Like ``read``, but only the rows listed in ``wanted`` by some or all of the key columns.
 
-        The rows are picked before they are merged, so a small lookup never shuffles the table.
+        Only their parts are opened, and the rows are picked before they are merged, so a small
+        lookup never shuffles the table.
         """
-        base, later = self._layers(before)
         if not self.changes(before):
-            return base.drop("change")
-        layers = base.unionByName(self._upserts.read_changes(later))
+            return self._upserts.read(before)
+        parts = self._upserts.parts_of(wanted)
+        base, later = self._layers(before, parts)
+        layers = base.unionByName(self._upserts.read_changes(later, parts))
         return self._newest(keep_listed(layers, wanted), 1 + len(later))
 
     def written_after(self, change: int) -> DataFrame:
@@ -133,12 +256,43 @@ class KeyedTable:
         later = [number for number in self.changes() if number > change]
         return self._newest(self._upserts.read_changes(later), len(later))
 
-    def _layers(self, before: int | None) -> tuple[DataFrame, list[int]]:
-        """The last snapshot, or else the first upsert, and the numbers of the upserts since."""
-        changes, snapshots = self._upserts.changes(before), self._snapshots.changes(before)
-        start = snapshots[-1:] or changes[:1]
-        base = (self._snapshots if snapshots else self._upserts).read_changes(start)
-        return base, [change for change in changes if change > start[0]]
+    def _take_snapshot(self, change: int) -> None:
+        """Write the touched parts, then the index that names the latest snapshot of every part."""
+        last, index = self._last_snapshot(self.changes(before=change))
+        touched = self._upserts.parts_of(self._upserts.read_changes(range(last + 1, change + 1)))
+        folder = f"{self._snapshots}/change={change}"
+        _write_parts(self.read(change + 1, touched), self.part, folder)
+        index |= dict.fromkeys(touched or (), change)
+        files.write_json(self.spark, f"{folder}/index.json", {"parts": list(index.items())})
+
+    def _last_snapshot(self, changes: Sequence[int]) -> tuple[int, dict[int, int]]:
+        """The last of some changes that has a complete snapshot, or else 0, and its index."""
+        for change in reversed(changes):
+            if change and change % self.snapshot_every == 0:
+                path = f"{self._snapshots}/change={change}/index.json"
+                if index := files.read_json(self.spark, path):
+                    return change, dict(index["parts"])
+        return 0, {}
+
+    def _layers(
+        self, before: int | None, parts: Sequence[int] | None
+    ) -> tuple[DataFrame, list[int]]:
+        """The rows at the last snapshot, or else of the first upsert, and the upserts since."""
+        changes = self.changes(before)
+        last, index = self._last_snapshot(changes)
+        first = self._upserts.read_changes(changes[:1], parts)
+        if not last:
+            return first, changes[1:]
+
+        taken = sorted({last, *index.values()})
+        folders = [revisions.current(self.spark, f"{self._snapshots}/change={n}") for n in taken]
+        base = _read_parts(self.spark, first.schema, folders, self.part is not None, parts)
+        if self.part is not None:
+            latest = [f"{part}@{change}" for part, change in index.items()]
+            untouched = first.where(~self.part.isin(list(index)))
+            base = base.where(F.concat_ws("@", PART, "change").isin(latest))
+            base = base.select(first.columns).unionByName(untouched)
+        return base.select(first.columns), [change for change in changes if change > last]
 
     def _newest(self, rows: DataFrame, n_changes: int) -> DataFrame:
         if n_changes > 1:

@@ -6,6 +6,7 @@ and readers take the highest one that is complete. Nothing is ever deleted: lowe
 expired from outside once no query reads them any more.
 """
 
+import re
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,12 @@ def number_in(path: str, label: str) -> int:
     return int(path.rpartition(f"/{label}=")[2].partition("/")[0])
 
 
+def span_of(path: str) -> range:
+    """The changes in a folder ``change=<n>`` or ``changes=<first>-<last>``, or in its revision."""
+    found = re.search(r"/changes?=(\d+)(?:-(\d+))?(?:/revision=\d+)?$", path)
+    return range(int(found[1]), int(found[2] or found[1]) + 1) if found else range(0)
+
+
 def complete(spark: SparkSession, folders: str) -> list[str]:
     """The complete revisions of a folder, or of all that match a pattern, lowest first."""
     markers = files.matching(spark, f"{folders}/revision=*/{SUCCESS_MARKER}")
@@ -48,11 +55,11 @@ def mark_complete(spark: SparkSession, revision: str) -> None:
         files.write_text(spark, marker, "")
 
 
-def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
+def write_parquet(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """Make ``rows`` the folder's content and return them as stored."""
     spark = rows.sparkSession
     revision = fresh(spark, folder)
-    rows.write.parquet(revision)
+    rows.write.partitionBy(*partition_by).parquet(revision)
     mark_complete(spark, revision)
     return spark.read.schema(rows.schema).parquet(revision)
 
@@ -63,10 +70,15 @@ def read_parquet(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def superseded(spark: SparkSession, folder: str) -> Iterator[str]:
-    """Anywhere under a folder, the revisions that a later complete one has replaced."""
+    """Anywhere under a folder, the replaced revisions and the changes that were gathered since."""
     latest = max((number_in(path, "revision") for path in complete(spark, folder)), default=0)
+    gathered = {span_of(path) for path in complete(spark, f"{folder}/changes=*")}
     for child in files.subfolders(spark, folder):
-        if not child.rpartition("/")[2].startswith("revision="):
-            yield from superseded(spark, child)
-        elif number_in(child, "revision") < latest:
+        span = span_of(child)
+        if child.rpartition("/")[2].startswith("revision="):
+            if number_in(child, "revision") < latest:
+                yield child
+        elif span and any(span[0] in wider and span[-1] in wider for wider in gathered - {span}):
             yield child
+        else:
+            yield from superseded(spark, child)

@@ -1,5 +1,7 @@
 """Merging batches in any order, with repeats and stops, equals a full rebuild."""
 
+import shutil
+
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -11,13 +13,14 @@ from shelfcast.operators.staging import dated_sales
 from shelfcast.plans import merges
 from shelfcast.plans.inputs import read_all_lines
 from shelfcast.storage.changes import KeyedTable
-from tests.builders import add_files, batch_line, day, line
+from tests.builders import add_files, batch_line, day, line, moment
 from tests.compare import assert_equals_sql, assert_rows
+from tests.scans import recorded_scans
+
+MERGES = [merges.merge_daily_sales, merges.merge_dim_product, merges.refresh_feature_frame]
 
 
-@pytest.mark.parametrize(
-    "job", [merges.merge_daily_sales, merges.merge_dim_product, merges.refresh_feature_frame]
-)
+@pytest.mark.parametrize("job", MERGES)
 def test_a_stopped_merge_resumes_and_a_repeat_writes_nothing(
     spark, odd_data, tmp_path, monkeypatch, job
 ):
@@ -57,3 +60,25 @@ def test_the_refreshed_feature_table_equals_a_rebuild(spark, odd_data, tmp_path)
     rebuilt = warm_rows(daily_units(dated_sales(read_all_lines(spark, str(odd_data)))))
     stored = FeatureTable(spark, str(tmp_path / "feature_frame")).rows.read()
     assert_rows(stored, rebuilt.collect())
+
+
+@pytest.mark.parametrize("job", MERGES)
+def test_a_batch_that_lands_across_two_runs_equals_a_rebuild(spark, empty_data, tmp_path, job):
+    shutil.copytree(empty_data, tmp_path / "data")
+    history = [line(invoice_ts=moment(n), description=str(n)) for n in range(30)]
+    sent = batch_line(1, invoice="2", invoice_ts=moment(29))
+    data = add_files(tmp_path / "data", invoice_lines=history, line_batches=[sent])
+    job(spark, data, str(tmp_path))
+    add_files(tmp_path / "data", line_batches=[sent, batch_line(1, invoice="3")])
+    assert_equals_sql(job(spark, data, str(tmp_path)), job, data)
+
+
+def test_a_day_with_one_very_old_line_opens_two_months(spark, tmp_path):
+    history = [line(invoice_ts=moment(n)) for n in range(0, 360, 10)]
+    data = add_files(tmp_path / "data", invoice_lines=history, line_batches=[])
+    merges.merge_daily_sales(spark, data, str(tmp_path))
+    batch = [batch_line(1), batch_line(1, invoice_ts=moment(350))]
+    add_files(tmp_path / "data", line_batches=batch)
+    with recorded_scans(spark, "/change=0/") as scans:
+        merges.merge_daily_sales(spark, data, str(tmp_path))
+    assert [scan["number of partitions read"] for scan in scans] == ["2", "2"]

@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.session import small_frame
 from shelfcast.storage import files, revisions
-from shelfcast.storage.changes import AppendTable, KeyedTable
+from shelfcast.storage.changes import AppendTable, Inbox, KeyedTable
 from shelfcast.storage.progress import RunProgress
 from shelfcast.storage.scratch import job_folder
 from shelfcast.storage.warehouse import Warehouse
@@ -32,16 +33,43 @@ def test_a_cluster_never_gets_a_machine_local_folder():
 
 
 def test_an_unfinished_change_is_invisible_and_its_number_is_reused(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path), SCHEMA)
-    table.append_unseen(pairs(spark, {"a": 1}), "key")
-    table.append_unseen(pairs(spark, {"b": 2}), "key")
+    inbox = Inbox(spark, str(tmp_path), SCHEMA, "key")
+    inbox.take_in(pairs(spark, {"a": 1}))
+    inbox.take_in(pairs(spark, {"b": 2}))
     (tmp_path / "change=2" / "revision=1" / "_SUCCESS").unlink()
-    assert_rows(table.read(), [("a", 1)])
+    assert_rows(inbox.rows.read(), [("a", 1)])
 
     for _ in range(2):
-        table.append_unseen(pairs(spark, {"a": 9, "c": 3}), "key")
-    assert table.changes() == [1, 2]
-    assert_rows(table.read(), [("a", 1), ("c", 3)])
+        inbox.take_in(pairs(spark, {"a": 9, "c": 3}))
+    assert inbox.rows.changes() == [1, 2]
+    assert_rows(inbox.rows.read(), [("a", 1), ("a", 9), ("c", 3)])
+
+
+def test_old_changes_are_gathered_and_may_then_be_expired(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), SCHEMA, compact_every=2)
+    for change in [*range(8), 7]:
+        table.write(pairs(spark, {str(change): change}), change)
+    table.remove(pairs(spark, {"2": 0, "7": 0}).select("key"))
+
+    expirable = set(revisions.superseded(spark, str(tmp_path)))
+    in_use = {Path(path).parent.parent.name for path in table.read().inputFiles()}
+    assert in_use == {"change=0", "changes=1-4", "changes=5-6", "change=7"}
+    assert {path.name for path in tmp_path.iterdir() if f"file:{path}" not in expirable} == in_use
+    assert table.changes() == list(range(8))
+    assert_rows(table.read(before=4).select("value"), [(0,), (1,), (3,)])
+    assert_rows(table.read_changes([4, 5, 6, 7]), [("4", 4, 4), ("5", 5, 5), ("6", 6, 6)])
+
+
+def test_a_snapshot_rewrites_only_the_parts_that_were_touched(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], F.length("key"), snapshot_every=1)
+    updates = [{"a": 0, "b": 0, "aa": 0, "aaa": 0}, {"a": 1, "aa": 1}, {}, {"b": 3, "aaaa": 3}]
+    for change, update in enumerate(updates):
+        table.upsert(pairs(spark, update), change)
+    rewritten = {path.name for path in tmp_path.glob("snapshots/change=3/*/part=*")}
+    assert rewritten == {"part=1", "part=4"}
+    assert_rows(table.read(), [("a", 1), ("b", 3), ("aa", 1), ("aaa", 0), ("aaaa", 3)])
+    wanted = pairs(spark, {"b": 0, "aaa": 0}).select("key")
+    assert_rows(table.lookup(wanted, before=4), [("b", 3), ("aaa", 0)])
 
 
 def test_upserts_behave_like_a_dict_across_snapshots_and_repeats(spark, tmp_path):
