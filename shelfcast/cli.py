@@ -6,11 +6,17 @@ import json
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict
+from pathlib import Path
+
+from pyspark.sql import SparkSession
 
 from shelfcast.forecasting.model import FULL_FIT, Boosting
 from shelfcast.jobs import JOBS
 from shelfcast.operators.marts import TOP_PRODUCTS
 from shelfcast.operators.promotion import MIN_GAIN_PCT
+from shelfcast.operators.quality import Check
+from shelfcast.operators.rule_table import checks_from_json
+from shelfcast.plans.build import relation_schemas
 from shelfcast.plans.retrain import STAGES, RetrainSettings, retrain
 from shelfcast.session import build_session
 from shelfcast.storage import revisions
@@ -24,6 +30,10 @@ def _list_jobs(_: argparse.Namespace) -> int:
     return 0
 
 
+def _read_checks(spark: SparkSession, path: Path | None) -> dict[int, Check]:
+    return checks_from_json(path.read_text(), relation_schemas(spark)) if path else {}
+
+
 def _run_job(arguments: argparse.Namespace) -> int:
     job = JOBS[arguments.job]
     given = {
@@ -35,11 +45,16 @@ def _run_job(arguments: argparse.Namespace) -> int:
         "pace": arguments.every and Pace(interval=arguments.every),
         "strict": arguments.strict or None,
         "loose_files": arguments.loose_files or None,
+        "checks": arguments.checks,
+        "time_formats": arguments.time_formats,
     }
     options = {name: value for name, value in given.items() if value is not None}
     if unknown := sorted(options.keys() - inspect.signature(job).parameters.keys()):
         raise SystemExit(f"{arguments.job} has no setting for: {', '.join(unknown)}")
-    result = job(build_session(arguments.master), arguments.data_dir, **options)
+    spark = build_session(arguments.master)
+    if arguments.checks:
+        options["checks"] = _read_checks(spark, arguments.checks)
+    result = job(spark, arguments.data_dir, **options)
     if arguments.save:
         result.write.parquet(arguments.save)
     else:
@@ -48,6 +63,7 @@ def _run_job(arguments: argparse.Namespace) -> int:
 
 
 def _retrain(arguments: argparse.Namespace) -> int:
+    spark = build_session(arguments.master)
     settings = RetrainSettings(
         lines_path=arguments.lines,
         warehouse_dir=arguments.warehouse,
@@ -59,8 +75,10 @@ def _retrain(arguments: argparse.Namespace) -> int:
         min_gain_pct=arguments.min_gain_pct,
         fallback_paths=tuple(arguments.fallback),
         cache_dir=arguments.cache,
+        checks=tuple(_read_checks(spark, arguments.checks).values()),
+        time_format=arguments.time_format,
+        keep_extra_columns=arguments.keep_extra_columns,
     )
-    spark = build_session(arguments.master)
     outcome = retrain(spark, settings, arguments.restart_at, arguments.stop_after)
     print(json.dumps(asdict(outcome), indent=2))
     return 0 if outcome.status in ("trained", "paused") else 1
@@ -89,6 +107,9 @@ def _parser() -> argparse.ArgumentParser:
     weekly.add_argument("--lines", required=True, help="invoice lines: Parquet, .csv, .zip or .orc")
     weekly.add_argument("--fallback", nargs="+", default=[], help="lines to try if those fail")
     weekly.add_argument("--cache", help="folder that keeps the lines; once full, it is used alone")
+    weekly.add_argument("--time-format", help="Spark pattern of the times, such as 'd.M.yyyy H:mm'")
+    weekly.add_argument("--keep-extra-columns", action="store_true", help="in the raw table")
+    weekly.add_argument("--checks", type=Path, help="JSON file of rules that can block the run")
     weekly.add_argument("--warehouse", required=True, help="folder for the raw table and marts")
     weekly.add_argument("--models", required=True, help="folder for the models and the registry")
     weekly.add_argument("--run-id", required=True, type=int, help="new each week; same to resume")
@@ -109,6 +130,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--top-n", type=_positive, help="how many best sellers")
     run.add_argument("--trees", type=_positive, help="trees to fit")
     run.add_argument("--min-gain-pct", type=float, help="the gate's bar")
+    run.add_argument("--checks", type=Path, help="JSON file of rules that can block a build")
+    run.add_argument("--time-formats", nargs="+", help="Spark patterns to try on each file")
     run.add_argument("--every", help="keep a stream running at this interval, such as '5 minutes'")
     run.add_argument("--strict", action="store_true", help="fail if a quality check fails")
     run.add_argument("--loose-files", action="store_true", help="data_dir holds the zip files")

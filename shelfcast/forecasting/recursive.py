@@ -4,19 +4,22 @@ Every series is one row with its recent ``history`` and the dates ``ahead``, and
 each step together, so the steps need no shuffle.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.forecasting.model import Bundle, Forecaster
 from shelfcast.functions.dates import calendar_features
 from shelfcast.operators.features import LOOKBACK, SEASON_LENGTH, with_series_id
-from shelfcast.operators.series import TARGET, in_date_order, latest_rows
+from shelfcast.operators.series import TARGET, in_date_order, last_values, latest_rows
 from shelfcast.operators.splits import HOLDOUT_DAYS, last_date, split_per_series
 from shelfcast.storage.scratch import materialize
 
 # Each step deepens the query plan, so the lineage is cut after this many.
 STEPS_PER_CHECKPOINT = 7
 
+# The chance of a sale on a weekday is its share of days with a sale in so many recent weeks.
+CHANCE_WEEKS = 8
+
 
 def forecast_holdout(bundle: Bundle, series: DataFrame) -> DataFrame:
     """Multi-step predictions for the test rows of all series that also have train rows.
@@ -45,22 +48,50 @@ def forecast_holdout(bundle: Bundle, series: DataFrame) -> DataFrame:
 
 
 def forecast_ahead(bundle: Bundle, series: DataFrame, n_days: int = HOLDOUT_DAYS) -> DataFrame:
-    """For each series with enough rows, predictions for the days after the table's last date."""
-    first_day = F.date_add(last_date(series), 1)
+    """For every series, the units to expect on each of the days after the table's last date.
+
+    A series has no row for a day without sales, so the model can only say ``units_if_sold``. The
+    ``prediction`` is that times the ``sale_chance`` of the weekday, and the ``baseline`` is scaled
+    alike. A series too short for the features has its past filled up with its own mean.
+    """
+    units, end = F.col(f"days.{TARGET}").cast("array<double>"), F.col("end")
+    mean = F.aggregate(units, F.lit(0.0), lambda total, one: total + one) / F.size(units)
+    filled = F.concat(F.array_repeat(mean, LOOKBACK.reach), units)
     starts = (
-        latest_rows(series, LOOKBACK.reach)
-        .where(F.size("days") == LOOKBACK.reach)
+        latest_rows(series, max(LOOKBACK.reach, 7 * CHANCE_WEEKS + 1))
+        .withColumn("end", last_date(series))
+        .withColumn("ahead", F.sequence(F.date_add(end, 1), F.date_add(end, n_days)))
         .select(
             "stock_code",
-            F.col(f"days.{TARGET}").alias("known"),
-            F.sequence(first_day, F.date_add(first_day, n_days - 1)).alias("ahead"),
+            "ahead",
+            last_values(filled, LOOKBACK.reach).alias("known"),
+            F.transform("ahead", _sale_chance).alias("chances"),
         )
     )
+    chance = F.element_at("chances", F.col("horizon"))
     return _roll_forward(bundle, starts, n_days).select(
-        "stock_code", "forecast_date", "horizon", "baseline", "prediction"
+        "stock_code",
+        "forecast_date",
+        "horizon",
+        (chance * F.col("baseline")).alias("baseline"),
+        (chance * F.col("prediction")).alias("prediction"),
+        chance.alias("sale_chance"),
+        F.col("prediction").alias("units_if_sold"),
     )
 
 
+def _sale_chance(day: Column) -> Column:
+    """The share of the recent days like this one, since the series began, that have a row."""
+    sold, end = F.col("days.invoice_date"), F.col("end")
+    recent = F.sequence(F.greatest(sold[0], F.date_sub(end, 7 * CHANCE_WEEKS - 1)), end)
+    alike = F.filter(recent, lambda other: F.weekday(other) == F.weekday(day))
+    shares = [
+        F.try_divide(F.size(F.array_intersect(days, sold)), F.size(days))
+        for days in (alike, recent)
+    ]
+    return F.coalesce(*shares)
+
+
 def _roll_forward(bundle: Bundle, starts: DataFrame, n_steps: int) -> DataFrame:
     """One row per series and date ahead, from each series' last ``known`` units."""
     paths = with_series_id(starts, bundle.series_ids).withColumn(

@@ -134,12 +134,11 @@ def product_dimension(sales: DataFrame) -> DataFrame:
 
 
 def dimension_and_top_sales(
-    sales: DataFrame, top_n: int = TOP_PRODUCTS
+    sales: DataFrame, usage: DataFrame, top_n: int = TOP_PRODUCTS
 ) -> tuple[DataFrame, DataFrame]:
-    """The product dimension and the best sellers' sales. One scan both names and ranks products."""
-    usage = materialize(
-        sales.groupBy("stock_code", "description").agg(
-            F.count("*").alias("n_lines"), F.sum("quantity").alias("quantity")
-        )
-    )
+    """The product dimension and the best sellers' sales.
+
+    ``usage`` has the sales' ``n_lines`` and ``quantity`` per product and description, which both
+    name and rank the products.
+    """
     return leading_descriptions(usage), keep_best_sellers(sales, top_n, product_totals(usage))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from shelfcast.functions.lines import MIN_QUANTITY, is_sale, line_faults
 from shelfcast.functions.values import holds, nan_as_null
 from shelfcast.operators.broadcasts import broadcast_if_small
+from shelfcast.operators.staging import stage_sales, staged_columns
+from shelfcast.storage.scratch import materialize
 
 
 class QualityError(RuntimeError):
@@ -35,8 +37,8 @@ class NotNull(ColumnCheck):
 
     kind: ClassVar[str] = "not_null"
 
-    def is_broken(self) -> Column:
-        return F.isnull(self.column)
+    def is_broken_by(self, value: Column) -> Column:
+        return F.isnull(value)
 
 
 @dataclass(frozen=True)
@@ -48,8 +50,8 @@ class AcceptedRange(ColumnCheck):
     max_value: float | None = None
     inclusive: bool = True
 
-    def is_broken(self) -> Column:
-        value, outside = F.col(self.column), F.lit(False)
+    def is_broken_by(self, value: Column) -> Column:
+        outside = F.lit(False)
         if self.min_value is not None:
             outside |= value < self.min_value if self.inclusive else value <= self.min_value
         if self.max_value is not None:
@@ -139,7 +141,7 @@ class Verdict:
 
 def failing_rows(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
     """One row per input row and broken check, whose column is named in ``failed_column``."""
-    broken = [check.is_broken() for check in checks]
+    broken = [check.is_broken_by(F.col(check.column)) for check in checks]
     names = F.array(*[F.when(test, check.column) for test, check in zip(broken, checks)])
     return (
         nan_as_null(rows)
@@ -171,7 +173,8 @@ def run_checks(
         row_counts = [F.count("*").alias(labels[name])]
         for check in (check for check in checks if check.relation == name):
             if isinstance(check, RowCheck):
-                row_counts.append(F.count_if(check.is_broken()).alias(labels[check]))
+                is_broken = check.is_broken_by(F.col(check.column))
+                row_counts.append(F.count_if(is_broken).alias(labels[check]))
             else:
                 tallies.append(repeated_keys(rows, check).agg(F.count("*").alias(labels[check])))
         tallies.append(nan_as_null(rows).agg(*row_counts))
@@ -183,14 +186,49 @@ def run_checks(
     )
 
 
-def check_lines(lines: DataFrame) -> Verdict:
-    """The standard checks on raw lines and on staging. Staging only filters, so one scan does."""
-    member = {"transactions": F.lit(True), "stg_transactions": is_sale()}
-    checks = standard_checks(*member)
-    failures = [F.count_if(check.is_broken() & member[check.relation]) for check in checks]
-    sizes = [F.count_if(condition) for condition in member.values()]
-    counts = nan_as_null(lines).agg(F.array(*failures), F.array(*sizes)).first()
-    return Verdict(dict(zip(checks, counts[0])), dict(zip(member, counts[1])))
+def check_lines(lines: DataFrame, declared: Iterable[Check] = ()) -> Verdict:
+    """The standard checks, and any declared ones, on raw lines and on staging."""
+    return check_and_total(lines, declared)[0]
+
+
+def check_and_total(lines: DataFrame, declared: Iterable[Check] = ()) -> tuple[Verdict, DataFrame]:
+    """The verdict of ``check_lines``, and the sale lines and units per product and description.
+
+    Staging only filters and projects, so one scan gives the totals and all row checks of both
+    relations. Only a declared check of uniqueness needs a scan of its own.
+    """
+    relations = {"transactions": lines, "stg_transactions": stage_sales(lines)}
+    checks = [c for c in dict.fromkeys((*STANDARD_CHECKS, *declared)) if c.relation in relations]
+    row_checks = [check for check in checks if isinstance(check, RowCheck)]
+
+    values = {f"transactions.{name}": F.col(f"`{name}`") for name in lines.columns}
+    values |= {f"stg_transactions.{name}": value for name, value in staged_columns().items()}
+    # Each line as raw and as staged, and under each relation's name whether the line is in it.
+    both = lines.select(F.lit(True), is_sale(), *values.values()).toDF(*relations, *values)
+    both = nan_as_null(both)
+
+    def value(relation: str, column: str) -> Column:
+        return F.when(F.col(relation), F.col(f"`{relation}.{column}`"))
+
+    counted = [
+        F.col(check.relation) & check.is_broken_by(value(check.relation, check.column))
+        for check in row_checks
+    ] + [F.col(relation) for relation in relations]
+    labels = [f"count_{index}" for index in range(len(counted))]
+    keys = [value("stg_transactions", name).alias(name) for name in ("stock_code", "description")]
+    totals = materialize(
+        both.groupBy(*keys).agg(
+            F.count("*").alias("n_lines"),
+            F.sum(value("stg_transactions", "quantity")).alias("quantity"),
+            *[F.count_if(condition).alias(label) for condition, label in zip(counted, labels)],
+        )
+    )
+    counts = totals.groupBy().sum(*labels).fillna(0).first()
+    sizes = dict(zip(relations, counts[len(row_checks) :]))
+    verdict = Verdict(dict(zip(row_checks, counts)), sizes)
+    if key_checks := [check for check in checks if check not in row_checks]:
+        verdict |= run_checks({c.relation: relations[c.relation] for c in key_checks}, key_checks)
+    return verdict, totals.where(F.col("stock_code").isNotNull()).drop(*labels)
 
 
 def batch_verdicts(batches: DataFrame) -> DataFrame:

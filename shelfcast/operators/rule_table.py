@@ -1,5 +1,6 @@
 """Quality rules that analysts declare in a table instead of in code."""
 
+import json
 import logging
 from collections.abc import Iterator, Mapping, Sequence
 
@@ -51,6 +52,12 @@ def check_for(rule: Row, schemas: Mapping[str, StructType]) -> Check:
     raise InvalidRule(f"there is no {rule.rule_kind!r} check on {len(columns)} column(s)")
 
 
+def checks_from_json(text: str, schemas: Mapping[str, StructType]) -> dict[int, Check]:
+    """By rule id, the checks in a JSON list of objects that have the columns of a rule table."""
+    unset = dict.fromkeys(("min_value", "max_value", "is_inclusive"))
+    return {rule["rule_id"]: check_for(Row(**unset | rule), schemas) for rule in json.loads(text)}
+
+
 def run_rule_table(rules: DataFrame, relations: Mapping[str, DataFrame]) -> DataFrame:
     """Each rule's status and failures. An invalid rule is reported and stops nothing."""
     waves = in_waves(nan_as_null(rules), RULES_PER_QUERY)

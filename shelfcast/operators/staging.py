@@ -1,32 +1,49 @@
 """Cleaning: split raw invoice lines into sales and everything else."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.lines import broken_rules, is_sale
-from shelfcast.functions.values import holds, nan_as_null, strip_spaces
+from shelfcast.functions.lines import CREDIT_PREFIX, PRODUCT_CODE, broken_rules, is_sale
+from shelfcast.functions.values import SPACE_SEPARATORS, holds, nan_as_null, strip_spaces
 from shelfcast.schemas import LINE_COLUMNS
 
 
+def staged_columns() -> dict[str, Column]:
+    """The columns of a staged line, as expressions of the raw line."""
+    return {
+        "invoice": F.col("invoice"),
+        "stock_code": F.col("stock_code"),
+        "description": strip_spaces(F.col("description")),
+        "quantity": F.col("quantity"),
+        "invoice_ts": F.col("invoice_ts"),
+        "invoice_date": F.col("invoice_ts").cast("date"),
+        "price": F.col("price"),
+        "revenue": F.col("quantity") * F.col("price"),
+        "customer_id": F.nanvl("customer_id", F.lit(None)),
+        "country": F.col("country"),
+    }
+
+
 def stage_sales(lines: DataFrame, *carried: str) -> DataFrame:
     """The sale lines, with a stripped description, their date and their revenue.
 
     A cancellation is dropped, not netted against its sale, and repeated lines all stay.
     ``carried`` names further columns to keep in front.
     """
-    return lines.where(is_sale()).select(
-        *carried,
-        "invoice",
-        "stock_code",
-        strip_spaces(F.col("description")).alias("description"),
-        "quantity",
-        "invoice_ts",
-        F.col("invoice_ts").cast("date").alias("invoice_date"),
-        "price",
-        (F.col("quantity") * F.col("price")).alias("revenue"),
-        F.nanvl("customer_id", F.lit(None)).alias("customer_id"),
-        "country",
-    )
+    staged = [value.alias(name) for name, value in staged_columns().items()]
+    return lines.where(is_sale()).select(*carried, *staged)
+
+
+def staging_statement(lines: str) -> str:
+    """``stage_sales`` as SQL over a named table, since a catalog can keep a view only as text."""
+    return f"""
+        SELECT invoice, stock_code, btrim(description, '{SPACE_SEPARATORS}') AS description,
+            quantity, invoice_ts, CAST(invoice_ts AS DATE) AS invoice_date, price,
+            quantity * price AS revenue, nanvl(customer_id, NULL) AS customer_id, country
+        FROM {lines}
+        WHERE quantity > 0 AND NOT isnan(quantity) AND price > 0 AND NOT isnan(price)
+            AND NOT startswith(invoice, '{CREDIT_PREFIX}') AND stock_code RLIKE '{PRODUCT_CODE}'
+    """
 
 
 def dated_sales(lines: DataFrame, *carried: str) -> DataFrame:

@@ -1,17 +1,28 @@
 """Build the warehouse: raw lines, the staging view and both marts, with their checks."""
 
 import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfcast.operators import marts, quality
 from shelfcast.operators.marts import TOP_PRODUCTS
-from shelfcast.operators.quality import UniqueCombination, Verdict, run_checks
-from shelfcast.operators.staging import stage_sales
+from shelfcast.operators.quality import (
+    AcceptedRange,
+    Check,
+    NotNull,
+    Unique,
+    UniqueCombination,
+    Verdict,
+    run_checks,
+    standard_checks,
+)
+from shelfcast.operators.staging import stage_sales, staging_statement
 from shelfcast.plans.inputs import read_history, read_sales
-from shelfcast.schemas import LINE_COLUMNS, PRODUCT_DAY
+from shelfcast.schemas import LINE_COLUMNS, LINE_TYPES, PRODUCT_DAY, to_ddl
 from shelfcast.session import run_concurrently, small_frame
 from shelfcast.sources.headers import normalise
 from shelfcast.sources.tables import read_table, stack
@@ -23,6 +34,7 @@ from shelfcast.storage.warehouse import (
     FCT_DAILY_SALES,
     RAW_TRANSACTIONS,
     STAGING_VIEW,
+    STG_TRANSACTIONS,
     Warehouse,
     publish_view,
 )
@@ -31,6 +43,17 @@ logger = logging.getLogger(__name__)
 
 RELATIONS = ("transactions", "stg_transactions", "dim_product", "fct_daily_sales")
 
+# The checks that the planners ask for on top of the standard ones, by rule id.
+PLANNERS_CHECKS: Mapping[int, Check] = {
+    1: AcceptedRange("transactions", "customer_id", min_value=1),
+    2: AcceptedRange("stg_transactions", "revenue", min_value=0, inclusive=False),
+    3: AcceptedRange("stg_transactions", "price", max_value=10_000),
+    4: NotNull("dim_product", "description"),
+    5: Unique("dim_product", "description"),
+    6: AcceptedRange("fct_daily_sales", "units_sold", max_value=1_000),
+    7: AcceptedRange("fct_daily_sales", "n_orders", min_value=1),
+}
+
 
 @dataclass(frozen=True)
 class RelationOutcome:
@@ -50,33 +73,67 @@ class RelationOutcome:
         return cls(name, "failed" if n_failed else "passed", verdict.n_rows[name], n_failed)
 
 
+def relation_schemas(spark: SparkSession) -> dict[str, StructType]:
+    """The columns of each of ``RELATIONS``, against which declared rules are validated."""
+    lines = small_frame(spark, [], to_ddl(LINE_TYPES))
+    sales = stage_sales(lines)
+    built = lines, sales, marts.product_dimension(sales), marts.daily_sales(sales)
+    return {name: rows.schema for name, rows in zip(RELATIONS, built)}
+
+
+def raw_lines(
+    lines: DataFrame, time_format: str | None = None, keep_extra_columns: bool = False
+) -> DataFrame:
+    """Lines from any source as the raw table holds them: normalised, but not filtered."""
+    normalised = normalise(lines, time_format)
+    return normalised if keep_extra_columns else normalised.select(*LINE_COLUMNS)
+
+
 def load_raw(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Replace the raw table by these lines, unfiltered, and return it as stored."""
-    return warehouse.replace(RAW_TRANSACTIONS, normalise(lines).select(*LINE_COLUMNS))
+    """Replace the raw table by the eight line columns of these lines, and return it as stored."""
+    return warehouse.replace(RAW_TRANSACTIONS, raw_lines(lines))
+
+
+def build_from_stored(
+    warehouse: Warehouse, raw_folder: str, top_n: int = TOP_PRODUCTS, declared: Sequence[Check] = ()
+) -> Verdict:
+    """Build from a revision of the raw table, over which staging then lasts as a view."""
+    verdict = build_from_raw(warehouse, warehouse.spark.read.parquet(raw_folder), top_n, declared)
+    if "stg_transactions" in verdict.n_rows:
+        warehouse.define_view(STG_TRANSACTIONS, staging_statement(f"parquet.`{raw_folder}`"))
+    return verdict
 
 
-def build_from_raw(warehouse: Warehouse, raw: DataFrame, top_n: int = TOP_PRODUCTS) -> Verdict:
+def build_from_raw(
+    warehouse: Warehouse, raw: DataFrame, top_n: int = TOP_PRODUCTS, declared: Sequence[Check] = ()
+) -> Verdict:
     """Check the raw lines and staging, then replace both marts and check them as stored.
 
-    A failed check skips everything that depends on it, so bad lines leave the last good marts.
-    The verdict covers the relations that were not skipped, and is also left in the warehouse's
-    ``last_build.json`` for whoever reads the marts.
+    ``declared`` checks on any of ``RELATIONS`` count like the standard ones. A failed check skips
+    everything that depends on it, so bad lines leave the last good marts. The verdict covers the
+    relations that were not skipped, and is also left in the warehouse's ``last_build.json`` for
+    whoever reads the marts. The lines are read twice.
     """
-    verdict, sales = quality.check_lines(raw), stage_sales(raw)
+    if unknown := sorted({check.relation for check in declared} - set(RELATIONS)):
+        raise ValueError(f"a build has no relation {unknown[0]!r} to check")
+    (verdict, usage), sales = quality.check_and_total(raw, declared), stage_sales(raw)
     if verdict.problems("transactions"):
         verdict = verdict.on("transactions")
     else:
         publish_view(STAGING_VIEW, sales)
     if verdict.passed:
-        verdict |= run_checks(_replace_marts(warehouse, sales, top_n))
+        stored = _replace_marts(warehouse, *marts.dimension_and_top_sales(sales, usage, top_n))
+        on_marts = [check for check in declared if check.relation in stored]
+        verdict |= run_checks(stored, standard_checks(*stored) + on_marts)
     if not verdict.passed:
         logger.error("the build failed: %s", "; ".join(verdict.problems()))
     files.write_json(warehouse.spark, f"{warehouse.root}/last_build.json", verdict.summary())
     return verdict
 
 
-def _replace_marts(warehouse: Warehouse, sales: DataFrame, top_n: int) -> dict[str, DataFrame]:
-    products, top_sales = marts.dimension_and_top_sales(sales, top_n)
+def _replace_marts(
+    warehouse: Warehouse, products: DataFrame, top_sales: DataFrame
+) -> dict[str, DataFrame]:
     dimension, fact = run_concurrently(
         warehouse.spark,
         [
@@ -179,6 +236,40 @@ def build_marts(
     )
 
 
+def build_with_declared_checks(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    checks: Mapping[int, Check] = PLANNERS_CHECKS,
+    top_n: int = TOP_PRODUCTS,
+) -> DataFrame:
+    """Load and build under the user's own checks too, and tell how each of those fared.
+
+    A check is skipped if one of any kind failed upstream of its relation. ``may_train`` says that
+    none failed at all.
+    """
+    warehouse = Warehouse(spark, job_folder(spark, out_dir))
+    load_raw(warehouse, read_history(spark, data_dir))
+    raw = warehouse.revision(RAW_TRANSACTIONS)
+    verdict = build_from_stored(warehouse, raw, top_n, list(checks.values()))
+    results = [
+        {
+            "rule_id": rule_id,
+            "relation_name": check.relation,
+            "status": {None: "skipped", 0: "passed"}.get(verdict.failures.get(check), "failed"),
+            "failures": verdict.failures.get(check),
+            "may_train": verdict.passed,
+        }
+        for rule_id, check in checks.items()
+    ]
+    return small_frame(
+        spark,
+        results,
+        "rule_id bigint, relation_name string, status string, failures bigint, may_train boolean",
+    )
+
+
 def rebuild_marts_gated(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, top_n: int = TOP_PRODUCTS
 ) -> DataFrame:
@@ -194,7 +285,8 @@ def rebuild_marts_gated(
 
     builds = []
     for lines in (history, stack(history, batches), stack(history, clean_batches)):
-        verdict = build_from_raw(warehouse, load_raw(warehouse, lines), top_n)
+        load_raw(warehouse, lines)
+        verdict = build_from_stored(warehouse, warehouse.revision(RAW_TRANSACTIONS), top_n)
         builds.append(
             {
                 "build_no": len(builds) + 1,

@@ -14,7 +14,7 @@ from shelfcast.schemas import PRODUCT_DAY
 from shelfcast.session import run_concurrently, small_frame
 from shelfcast.sources.tables import read_table
 from shelfcast.storage import files
-from shelfcast.storage.changes import AppendTable
+from shelfcast.storage.changes import Inbox
 from shelfcast.storage.scratch import job_folder, materialize
 from shelfcast.storage.warehouse import REJECTED_LINES, Warehouse
 
@@ -31,14 +31,10 @@ def quality_report(
     a failed verdict also raises a ``QualityError``.
     """
     lines = read_all_lines(spark, data_dir)
-
-    def check_marts() -> quality.Verdict:
-        dimension, top_sales = marts.dimension_and_top_sales(stage_sales(lines))
-        fact = materialize(marts.daily_units(top_sales))
-        return quality.run_checks({"dim_product": dimension, "fct_daily_sales": fact})
-
-    on_lines, on_marts = run_concurrently(spark, [lambda: quality.check_lines(lines), check_marts])
-    verdict = on_lines | on_marts
+    verdict, usage = quality.check_and_total(lines)
+    dimension, top_sales = marts.dimension_and_top_sales(stage_sales(lines), usage)
+    fact = materialize(marts.daily_units(top_sales))
+    verdict |= quality.run_checks({"dim_product": dimension, "fct_daily_sales": fact})
     files.write_json(spark, f"{job_folder(spark, out_dir)}/verdict.json", verdict.summary())
     if strict:
         verdict.require_passed()
@@ -116,20 +112,19 @@ def rule_table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_quality_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append clean batches to the raw table, quarantine the others whole, and list the faults.
 
-    A batch that either table already holds is not stored there again.
+    No line is stored twice. If a faulty line arrives late for a batch that was accepted, the whole
+    batch moves to the quarantine.
     """
     folder = job_folder(spark, out_dir)
     batches = read_table(spark, data_dir, "line_batches")
     verdicts = materialize(quality.batch_verdicts(batches))
     accepted, rejected = quality.split_batches(batches, verdicts)
-    raw = AppendTable(spark, f"{folder}/raw_batches", batches.schema)
-    quarantine = AppendTable(spark, f"{folder}/quarantined_batches", batches.schema)
+    raw = Inbox(spark, f"{folder}/raw_batches", batches.schema, "batch_id")
+    quarantine = Inbox(spark, f"{folder}/quarantined_batches", batches.schema, "batch_id")
+    if raw.rows.changes():
+        raw.rows.remove(verdicts.where(~F.col("accepted")).select("batch_id"))
     run_concurrently(
-        spark,
-        [
-            lambda: raw.append_unseen(nan_as_null(accepted), "batch_id"),
-            lambda: quarantine.append_unseen(rejected, "batch_id"),
-        ],
+        spark, [lambda: raw.take_in(nan_as_null(accepted)), lambda: quarantine.take_in(rejected)]
     )
     return verdicts
 

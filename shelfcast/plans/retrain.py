@@ -2,12 +2,13 @@
 
 import json
 import logging
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from datetime import timedelta
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.forecasting.model import FULL_FIT, Boosting, Bundle
@@ -17,14 +18,15 @@ from shelfcast.forecasting.training import Holdout, NotEnoughData, train_and_sav
 from shelfcast.operators import marts
 from shelfcast.operators.marts import TOP_PRODUCTS
 from shelfcast.operators.promotion import MIN_GAIN_PCT
-from shelfcast.plans.build import build_from_raw, load_raw
+from shelfcast.operators.quality import Check
+from shelfcast.plans.build import build_from_stored, raw_lines
 from shelfcast.plans.ingest import LINE_CACHE, read_through_cache
 from shelfcast.plans.inputs import read_dated_sales
 from shelfcast.session import run_concurrently, small_frame
 from shelfcast.sources.cache import cached_lines, first_readable
 from shelfcast.sources.exports import read_export
 from shelfcast.sources.tables import table_path
-from shelfcast.storage import revisions
+from shelfcast.storage import files, revisions
 from shelfcast.storage.progress import RunProgress
 from shelfcast.storage.scratch import job_folder
 from shelfcast.storage.warehouse import FCT_DAILY_SALES, RAW_TRANSACTIONS, Warehouse
@@ -40,7 +42,8 @@ OUTCOME_SCHEMA = (
 )
 FORECAST_SCHEMA = (
     "stock_code string, forecast_date date, horizon int, "
-    "baseline double, prediction double, champion_run_id bigint"
+    "baseline double, prediction double, sale_chance double, units_if_sold double, "
+    "champion_run_id bigint"
 )
 
 
@@ -51,7 +54,8 @@ class RetrainSettings:
     ``lines_path`` is an export of invoice lines, and ``fallback_paths`` are tried in turn if it
     cannot be read. With a ``cache_dir`` the lines are read only once, for all runs that share it.
     ``models_dir`` keeps the registry and a folder per run. Give each week a new ``run_id``; the
-    same id continues the run that had it.
+    same id continues the run that had it. ``checks`` on the raw lines, staging or the marts can
+    block the run like the standard ones. ``time_format`` is a Spark pattern for times in text.
     """
 
     lines_path: str
@@ -65,13 +69,16 @@ class RetrainSettings:
     min_gain_pct: float = MIN_GAIN_PCT
     fallback_paths: tuple[str, ...] = ()
     cache_dir: str | None = None
+    checks: tuple[Check, ...] = ()
+    time_format: str | None = None
+    keep_extra_columns: bool = False
 
     def read_lines(self, spark: SparkSession) -> DataFrame:
         """The cached lines if there are any, else those of the first readable export."""
         paths = (self.lines_path, *self.fallback_paths)
-        exports = [partial(read_export, spark, path) for path in paths]
+        exports = [partial(read_export, spark, path, self.time_format) for path in paths]
         if self.cache_dir:
-            return cached_lines(spark, self.cache_dir, exports)
+            return cached_lines(spark, self.cache_dir, exports, self.time_format)
         return first_readable(exports)
 
 
@@ -149,11 +156,13 @@ def retrain(
 
     # Each stage names the revision that it wrote, since another run may replace the tables.
     def load() -> dict[str, Any]:
-        n_rows = load_raw(warehouse, settings.read_lines(spark)).count()
-        return {"n_rows": n_rows, "table": warehouse.revision(RAW_TRANSACTIONS)}
+        source, written = settings.read_lines(spark), Observation()
+        lines = raw_lines(source, settings.time_format, settings.keep_extra_columns)
+        warehouse.replace(RAW_TRANSACTIONS, lines.observe(written, F.count("*").alias("n_rows")))
+        return {"n_rows": written.get["n_rows"], "table": warehouse.revision(RAW_TRANSACTIONS)}
 
     def build(raw: str) -> dict[str, Any]:
-        verdict = build_from_raw(warehouse, spark.read.parquet(raw), settings.top_n)
+        verdict = build_from_stored(warehouse, raw, settings.top_n, settings.checks)
         fact = warehouse.revision(FCT_DAILY_SALES) if verdict.passed else None
         return {"problems": verdict.problems(), "table": fact}
 
@@ -194,12 +203,26 @@ def retrain(
     )
 
 
+def _run_id_in(spark: SparkSession, folder: str, run_id: int | None) -> int:
+    """The given id. Only a folder's first run may go without, as an old id repeats its outcome."""
+    if run_id is not None:
+        return run_id
+    if files.matching(spark, f"{folder}/models/runs") or files.matching(spark, f"{folder}/intake"):
+        raise ValueError(f"{folder} holds a run; give a new run_id, or that run's to resume it")
+    return 1
+
+
 def _retrain_in(
-    spark: SparkSession, folder: str, lines_path: str, run_id: int, boosting: Boosting
+    spark: SparkSession,
+    folder: str,
+    lines_path: str,
+    run_id: int,
+    boosting: Boosting,
+    checks: Mapping[int, Check] | None,
 ) -> DataFrame:
-    settings = RetrainSettings(
-        lines_path, f"{folder}/warehouse", f"{folder}/models", run_id, boosting=boosting
-    )
+    paths = lines_path, f"{folder}/warehouse", f"{folder}/models"
+    declared = tuple(checks.values()) if checks else ()
+    settings = RetrainSettings(*paths, run_id, boosting=boosting, checks=declared)
     return small_frame(spark, [asdict(retrain(spark, settings))], OUTCOME_SCHEMA)
 
 
@@ -208,12 +231,17 @@ def weekly_retrain(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    run_id: int = 1,
+    run_id: int | None = None,
     boosting: Boosting = FULL_FIT,
+    checks: Mapping[int, Check] | None = None,
 ) -> DataFrame:
-    """Run the whole week on the cached history: load, build, check, train and gate."""
-    lines_path = table_path(data_dir, "invoice_lines")
-    return _retrain_in(spark, job_folder(spark, out_dir), lines_path, run_id, boosting)
+    """Run the whole week on the cached history: load, build, check, train and gate.
+
+    An ``out_dir`` that already holds a run needs a ``run_id``.
+    """
+    folder, lines_path = job_folder(spark, out_dir), table_path(data_dir, "invoice_lines")
+    run_id = _run_id_in(spark, folder, run_id)
+    return _retrain_in(spark, folder, lines_path, run_id, boosting, checks)
 
 
 def retrain_from_sources(
@@ -221,15 +249,17 @@ def retrain_from_sources(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    run_id: int = 1,
+    run_id: int | None = None,
     boosting: Boosting = FULL_FIT,
+    checks: Mapping[int, Check] | None = None,
 ) -> DataFrame:
     """Run the whole week from the delivered files, which are first loaded into a new cache."""
     folder = job_folder(spark, out_dir)
+    run_id = _run_id_in(spark, folder, run_id)
     intake = f"{folder}/intake/{run_id}"
     read_through_cache(spark, data_dir, intake)
     lines_path = revisions.current(spark, f"{intake}/{LINE_CACHE}")
-    return _retrain_in(spark, folder, lines_path, run_id, boosting)
+    return _retrain_in(spark, folder, lines_path, run_id, boosting, checks)
 
 
 def champion_forecast(
@@ -237,26 +267,24 @@ def champion_forecast(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    run_id: int = 1,
+    run_id: int | None = None,
     boosting: Boosting = FULL_FIT,
+    checks: Mapping[int, Check] | None = None,
 ) -> DataFrame:
     """Finish the weekly run, then store the champion's forecast for the next four weeks.
 
     The champion may be an earlier run's model, and the history is the last mart that was built.
-    That mart has no rows for days without sales, so a figure is the demand on a day that has any.
+    ``prediction`` is the units to expect: ``sale_chance`` times ``units_if_sold``.
     """
     folder = job_folder(spark, out_dir)
-    weekly_retrain(spark, data_dir, folder, run_id=run_id, boosting=boosting)
+    weekly_retrain(spark, data_dir, folder, run_id=run_id, boosting=boosting, checks=checks)
     champion = Registry(spark, f"{folder}/models/registry").champion(MODEL_KEY)
     if champion is None:
         logger.warning("no run has been promoted, so there is no forecast")
         return small_frame(spark, [], FORECAST_SCHEMA)
     mart = Warehouse(spark, f"{folder}/warehouse").read(FCT_DAILY_SALES)
-    forecast = forecast_ahead(Bundle.load(spark, champion.model_path), mart).withColumns(
-        {
-            "baseline": F.col("baseline").cast("double"),
-            "champion_run_id": F.lit(champion.run_id).cast("bigint"),
-        }
+    forecast = forecast_ahead(Bundle.load(spark, champion.model_path), mart).withColumn(
+        "champion_run_id", F.lit(champion.run_id).cast("bigint")
     )
     return revisions.write_parquet(forecast, f"{folder}/champion_forecast")
 

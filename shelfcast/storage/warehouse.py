@@ -12,6 +12,9 @@ DIM_PRODUCT = "marts.dim_product"
 FCT_DAILY_SALES = "marts.fct_daily_sales"
 FCT_ALL_DAILY_SALES = "marts.fct_all_daily_sales"
 REJECTED_LINES = "quarantine.rejected_lines"
+STG_TRANSACTIONS = "staging.stg_transactions"
+
+# The name under which a session finds the lines that it staged last.
 STAGING_VIEW = "stg_transactions"
 
 
@@ -49,13 +52,18 @@ class Warehouse:
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content and return it as stored.
 
-        The catalog is only switched over after the write, so a failed one changes nothing.
+        The catalog is only switched over after the write, so a failed one changes nothing. Unless
+        the columns change, that is one step, and a reader always finds the table.
         """
         name, catalog = self.catalog_name(table), self.spark.catalog
         is_registered = catalog.tableExists(name)
         if is_registered and catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} is not this warehouse's table; use another catalog prefix")
         stored = revisions.write_parquet(rows, self.location(table))
+        if is_registered and self.spark.table(name).dtypes == stored.dtypes:
+            location = _quoted(self.revision(table))
+            self.spark.sql(f"ALTER TABLE IDENTIFIER(?) SET LOCATION {location}", [name])
+            return self.spark.table(name)
         if is_registered:
             self.spark.sql("DROP TABLE IDENTIFIER(?)", [name])
         return self._register(table, stored.schema)
@@ -67,15 +75,35 @@ class Warehouse:
             self._register(table, stored.schema)
         return stored
 
+    def define_view(self, view: str, statement: str) -> DataFrame:
+        """Keep a SQL statement as a view of this warehouse, in the catalog and in its folder."""
+        revision = revisions.fresh(self.spark, self.location(view))
+        files.write_json(self.spark, f"{revision}/view.json", {"statement": statement})
+        revisions.mark_complete(self.spark, revision)
+        return self.read_view(view)
+
+    def read_view(self, view: str) -> DataFrame:
+        """A view as it was last defined, by this session or an earlier one."""
+        statement = files.read_json(self.spark, f"{self.revision(view)}/view.json")["statement"]
+        name = ".".join(f"`{part}`" for part in self.catalog_name(view).split("."))
+        self._create_namespace(view)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {statement}")
+        return self.spark.table(name)
+
     def _register(self, table: str, schema: StructType) -> DataFrame:
-        namespace = table.partition(".")[0]
-        folder = self.location(namespace).replace("'", "\\'")
-        self.spark.sql(
-            f"CREATE SCHEMA IF NOT EXISTS `{self.catalog_name(namespace)}` LOCATION '{folder}'"
-        )
+        self._create_namespace(table)
         name = self.catalog_name(table)
         return self.spark.catalog.createTable(name, self.revision(table), "parquet", schema)
 
+    def _create_namespace(self, table: str) -> None:
+        namespace = table.partition(".")[0]
+        name, folder = self.catalog_name(namespace), _quoted(self.location(namespace))
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{name}` LOCATION {folder}")
+
+
+def _quoted(path: str) -> str:
+    return "'" + path.replace("'", "\\'") + "'"
+
 
 def publish_view(name: str, rows: DataFrame) -> DataFrame:
     """Give rows a name in this session without storing them, and return that view."""

@@ -3,12 +3,12 @@ import json
 import pytest
 
 from shelfcast.operators import marts, returns, sales_reports
-from shelfcast.operators.quality import QualityError
+from shelfcast.operators.quality import NotNull, QualityError, UniqueCombination
 from shelfcast.operators.staging import dated_sales, dropped_lines, stage_sales
 from shelfcast.plans import build
 from shelfcast.plans.sales import mart_changes
 from shelfcast.sources.headers import HeaderError
-from shelfcast.storage.warehouse import FCT_DAILY_SALES, Warehouse
+from shelfcast.storage.warehouse import FCT_DAILY_SALES, STG_TRANSACTIONS, Warehouse
 from tests.builders import add_files, batch_line, day, frame, line, moment, table
 from tests.compare import assert_rows
 
@@ -167,3 +167,18 @@ def test_a_strict_fact_refuses_undated_sales(spark, tmp_path):
     assert build.fct_daily_sales(spark, data).count() == 1
     with pytest.raises(QualityError, match="invoice_date"):
         build.fct_daily_sales(spark, data, strict=True)
+
+
+def test_the_staging_view_outlives_its_session_and_catalog(spark, data_root, tmp_path):
+    data, warehouse = str(data_root / "sf0.001"), Warehouse(spark.newSession(), str(tmp_path))
+    checks = {
+        1: UniqueCombination("stg_transactions", ("invoice", "invoice_date")),
+        2: NotNull("dim_product", "description"),
+    }
+    outcome = build.build_with_declared_checks(spark, data, str(tmp_path), checks=checks)
+    assert_rows(outcome.select("rule_id", "status"), [(1, "failed"), (2, "skipped")])
+
+    name, staged = warehouse.catalog_name(STG_TRANSACTIONS), build.stg_transactions(spark, data)
+    assert warehouse.spark.table(name).dtypes == staged.dtypes
+    spark.sql(f"DROP VIEW {name}")
+    assert_rows(warehouse.read_view(STG_TRANSACTIONS), staged.collect())

@@ -71,6 +71,19 @@ def test_batches_are_stored_whole_and_once(spark, tmp_path):
         assert_rows(stored.groupBy("batch_id").count(), sizes)
 
 
+def test_a_batch_that_lands_across_two_runs_is_in_exactly_one_table(spark, tmp_path):
+    faulty = {"quantity": 0.5}
+    for lines in (
+        [batch_line(1), batch_line(2), batch_line(3, **faulty)],
+        [batch_line(1), batch_line(2, **faulty), batch_line(3)],
+    ):
+        data = add_files(tmp_path, line_batches=lines)
+        quality.batch_quality_gate(spark, data, data)
+    for name, sizes in [("raw_batches", [(1, 2)]), ("quarantined_batches", [(2, 2), (3, 2)])]:
+        stored = AppendTable.open(spark, f"{data}/{name}").read()
+        assert_rows(stored.groupBy("batch_id").count(), sizes)
+
+
 def test_invalid_rules_do_not_stop_the_others(spark, tmp_path):
     invalid = [
         ("Invoice_Lines", "not_null", ["price"]),

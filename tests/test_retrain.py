@@ -11,7 +11,8 @@ from shelfcast.forecasting.model import Boosting, Bundle
 from shelfcast.forecasting.registry import Registry
 from shelfcast.plans import retrain as jobs
 from shelfcast.plans.retrain import ModelRun, RetrainSettings, retrain
-from tests.builders import add_files, archive, day, delivered, line, seasonal_demand
+from shelfcast.storage.warehouse import RAW_TRANSACTIONS, Warehouse
+from tests.builders import add_files, archive, day, delivered, line, moment, seasonal_demand
 from tests.compare import assert_rows
 
 pytestmark = pytest.mark.fits
@@ -153,3 +154,42 @@ def test_the_command_line_fails_when_nothing_was_trained(spark, tmp_path, capsys
     paths = ["--lines", settings.lines_path, "--warehouse", settings.warehouse_dir]
     assert cli.main(["retrain", *paths, "--models", settings.models_dir, "--run-id", "1"]) == 1
     assert json.loads(capsys.readouterr().out)["status"] == "blocked"
+
+
+def test_the_forecast_allows_for_idle_days_and_short_series(spark, tmp_path):
+    lines = [sale for sale in history(268) if sale["invoice_ts"].toordinal() % 2]
+    known = [sale for sale in lines if sale["invoice_ts"].date() < day(240)]
+    launched = [line(stock_code="99999", invoice_ts=moment(n)) for n in range(237, 240)]
+    data = add_files(tmp_path, invoice_lines=known + launched)
+    rows = jobs.champion_forecast(spark, data, boosting=TINY).collect()
+    held_back = sum(sale["quantity"] for sale in lines if sale["invoice_ts"].date() >= day(240))
+    forecast = sum(row.prediction for row in rows if row.stock_code != "99999")
+    assert forecast == pytest.approx(held_back, rel=0.1)
+    assert sorted(row.sale_chance for row in rows) == [0.5] * 8 * 28 + [1.0] * 28
+
+
+def test_a_folder_that_holds_a_run_needs_a_run_id(spark, tmp_path):
+    data = add_files(tmp_path / "data", invoice_lines=[line(price=None)])
+    assert jobs.weekly_retrain(spark, data, str(tmp_path)).first().raw_rows == 1
+    add_files(tmp_path / "data", invoice_lines=[line()])
+    with pytest.raises(ValueError, match="run_id"):
+        jobs.weekly_retrain(spark, data, str(tmp_path))
+    assert jobs.weekly_retrain(spark, data, str(tmp_path), run_id=2).first().raw_rows == 2
+
+
+def test_the_command_line_takes_checks_a_time_format_and_extra_columns(spark, tmp_path, capsys):
+    (tmp_path / "lines.csv").write_text(
+        "Invoice,StockCode,Quantity,InvoiceDate,Price,Till\n1,10001,9,02.01.2024 12h,1,A"
+    )
+    rule = {"rule_id": 1, "relation_name": "fct_daily_sales", "rule_kind": "accepted_range"}
+    rules = [rule | {"column_names": ["units_sold"], "max_value": 8}]
+    (tmp_path / "checks.json").write_text(json.dumps(rules))
+    paths = {"lines": "lines.csv", "checks": "checks.json", "warehouse": "w", "models": "m"}
+    options = [f"--{option}={tmp_path / name}" for option, name in paths.items()]
+    options += ["--run-id=1", "--time-format=dd.MM.yyyy HH'h'", "--keep-extra-columns"]
+
+    assert cli.main(["retrain", *options]) == 1
+    outcome = json.loads(capsys.readouterr().out)
+    assert outcome["status"] == "blocked" and "fct_daily_sales(units_sold)" in outcome["reason"]
+    raw = Warehouse(spark, str(tmp_path / "w")).read(RAW_TRANSACTIONS)
+    assert_rows(raw.select("invoice_ts", "Till"), [(moment(1), "A")])
