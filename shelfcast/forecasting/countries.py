@@ -12,11 +12,11 @@ from shelfcast.forecasting.model import FULL_FIT, Boosting
 from shelfcast.forecasting.training import Holdout, train_and_save
 from shelfcast.operators import splits
 from shelfcast.operators.features import warm_rows
-from shelfcast.session import in_waves, run_concurrently, small_frame
-from shelfcast.storage.scratch import materialize
+from shelfcast.session import concurrent_jobs, in_waves, run_concurrently, small_frame
+from shelfcast.storage.scratch import materialize, store
 
-# Each country is a distributed fit of its own; so many are queued at a time.
-COUNTRIES_PER_WAVE = 64
+# Each country is a distributed fit of its own. So many times as many are queued as can run at once.
+WAVE_FACTOR = 8
 
 
 def country_folder(models_dir: str, country: str) -> str:
@@ -32,14 +32,13 @@ def train_per_country(mart: DataFrame, models_dir: str, boosting: Boosting = FUL
     mart holds its best sellers only, which bounds the windows over it.
     """
     country = Window.partitionBy("country")
-    numbered = materialize(
-        mart.withColumn("series_id", F.dense_rank().over(country.orderBy("stock_code")) - 1)
-    )
-    frame = materialize(
-        warm_rows(numbered, ["country"]).withColumn(
-            "split", splits.split_of(F.max("invoice_date").over(country))
-        )
+    series_id = F.dense_rank().over(country.orderBy("stock_code")) - 1
+    # Each country gets a folder, so that its fit reads no other rows. Its name may not suit one.
+    numbered = store(
+        mart.withColumns({"series_id": series_id, "folder": F.xxhash64("country")}), "folder"
     )
+    split = splits.split_of(F.max("invoice_date").over(country))
+    frame = store(warm_rows(numbered, ["country"]).withColumn("split", split), "folder")
     split_sizes = frame.groupBy("country").agg(
         F.max("invoice_date").alias("end"), *splits.split_sizes()
     )
@@ -52,7 +51,8 @@ def train_per_country(mart: DataFrame, models_dir: str, boosting: Boosting = FUL
     )
 
     def train(market: Row) -> dict:
-        own = F.col("country") == market.country
+        name = F.lit(market.country)
+        own = (F.col("folder") == F.xxhash64(name)) & (F.col("country") == name)
         ids = numbered.where(own).select("stock_code", "series_id").distinct()
         holdout = Holdout(
             frame.where(own), ids, market.end, market.n_train, market.n_test, market.n_series
@@ -63,7 +63,7 @@ def train_per_country(mart: DataFrame, models_dir: str, boosting: Boosting = FUL
 
     spark = mart.sparkSession
     reports = []
-    for markets in in_waves(sizes.where("trained"), COUNTRIES_PER_WAVE):
+    for markets in in_waves(sizes.where("trained"), WAVE_FACTOR * concurrent_jobs(spark)):
         reports += run_concurrently(spark, [partial(train, market) for market in markets])
     errors = small_frame(
         spark, reports, "country string, baseline_mae double, mae double, rmse double"

@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-MAX_CONCURRENT_JOBS = 8
+# Jobs that are submitted side by side follow the cores, within what one scheduler handles well.
+MIN_CONCURRENT_JOBS, MAX_CONCURRENT_JOBS = 8, 128
 
 # These only affect speed and housekeeping; every job gives the same result without them.
 SESSION_DEFAULTS = {
@@ -63,9 +64,14 @@ def small_frame(
     return spark.createDataFrame(table, struct)
 
 
+def concurrent_jobs(spark: SparkSession) -> int:
+    """How many independent Spark actions run side by side."""
+    return min(max(spark.sparkContext.defaultParallelism, MIN_CONCURRENT_JOBS), MAX_CONCURRENT_JOBS)
+
+
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(concurrent_jobs(spark)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 

@@ -19,6 +19,7 @@ from shelfcast.plans import forecasting
 from shelfcast.plans.inputs import read_series
 from tests.builders import add_files, day, frame, line, moment, seasonal_demand, series
 from tests.compare import assert_rows, sql_rows
+from tests.scans import recorded_scans
 
 pytestmark = pytest.mark.fits
 
@@ -225,7 +226,9 @@ def test_each_country_has_its_own_holdout_and_model(spark, tmp_path):
         for n in range(days[country])
     ]
     data = add_files(tmp_path, invoice_lines=lines)
-    rows = forecasting.country_challengers(spark, data, data, boosting=TINY).collect()
+    with recorded_scans(spark, "isnotnull(folder") as scans:
+        rows = forecasting.country_challengers(spark, data, data, boosting=TINY).collect()
+    assert {scan["number of partitions read"] for scan in scans} == {"1"}
     assert_rows(
         [row[:6] for row in rows],
         [
