@@ -1,19 +1,20 @@
 """Jobs that load delivered files and explain why some of them cannot be loaded."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.plans.build import load_raw
-from shelfcast.sources import deliveries, mirrors
+from shelfcast.sources import deliveries, layouts, mirrors
 from shelfcast.sources.cache import cached
 from shelfcast.sources.sheets import LOADED, Deliveries, load_deliveries
 from shelfcast.sources.tables import read_file_table, read_table
 from shelfcast.sources.workbooks import workbook_rows
 from shelfcast.storage import files, revisions
 from shelfcast.storage.scratch import job_folder
-from shelfcast.storage.warehouse import Warehouse
+from shelfcast.storage.warehouse import RAW_TRANSACTIONS, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -28,7 +29,7 @@ def _report_rejected(loaded: Deliveries, folder: str) -> None:
 def _load_both_sources(spark: SparkSession, data_dir: str) -> Deliveries:
     return deliveries.load_with_fallback(
         read_file_table(spark, data_dir, "mirror_files"),
-        read_file_table(spark, data_dir, "workbook_archives"),
+        read_table(spark, data_dir, "workbook_archives"),
     )
 
 
@@ -77,6 +78,25 @@ def ingest_workbooks(
     return revisions.write_parquet(loaded.lines, f"{folder}/workbook_lines")
 
 
+def ingest_extra_columns(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    time_formats: Sequence[str] = layouts.TIME_FORMATS,
+) -> DataFrame:
+    """Load mirror files of any layout into a raw table that keeps their extra columns.
+
+    Each file is read in the first of ``time_formats`` that fits all its times. Files that yield
+    nothing are listed with the reason in ``rejected_files``.
+    """
+    folder = job_folder(spark, out_dir)
+    loaded = layouts.load_layouts(read_file_table(spark, data_dir, "mirror_files"), time_formats)
+    _report_rejected(loaded, f"{folder}/rejected_files")
+    stored = Warehouse(spark, folder).replace(RAW_TRANSACTIONS, layouts.widen(loaded.lines))
+    return layouts.list_extras(stored)
+
+
 def delivery_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell, without storing anything, which copy of each delivery a load would use, or why none."""
     loaded = _load_both_sources(spark, data_dir)

@@ -79,6 +79,18 @@ def test_streamed_files_get_the_same_verdicts(spark, folder, mirrors):
     assert_rows(stream_source_files(spark, folder), expected)
 
 
+def test_files_with_extra_columns_give_the_same_lines(spark, folder, mirrors):
+    expected = []
+    for key, sheets in mirrors.items():
+        for _, number, *values in load(sheets)[1]:
+            fields = zip(sheets[None][1].values(), sheets[None][number].values())
+            extras = [f"{name}={text}" for name, text in fields if text and name not in COLUMN_OF]
+            expected.append((key, number - 1, *values, sorted(extras)))
+    assert any(row[-1] for row in expected)
+    lines = ingest.ingest_extra_columns(spark, folder).where("time_format != 'd/M/yyyy H:mm'")
+    assert_rows(lines.drop("time_format"), expected)
+
+
 def test_parity_pairs_lines_one_to_one(spark, folder, mirrors, workbooks):
     expected = []
     for key in mirrors.keys() & workbooks.keys():

@@ -5,12 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.jobs import JOBS
 from shelfcast.operators import features, marts
 from shelfcast.operators.broadcasts import MAX_BROADCAST_CODES, is_small
 from shelfcast.plans.inputs import read_sales, read_series
 from shelfcast.sources.mirrors import mirror_rows
 from shelfcast.sources.tables import read_table
 from shelfcast.storage.changes import KeyedTable
+from tests.builders import add_files, archive, delivered, line
+from tests.scans import recorded_scans
 
 
 @pytest.fixture
@@ -73,3 +76,26 @@ def test_a_lookup_picks_rows_before_any_shuffle(spark, folder, tmp_path):
     text = plan(table.lookup(spark.range(2), before=3))
     assert text.count("Exchange hashpartitioning") == 1
     assert text.index("Exchange hashpartitioning") < text.index("BroadcastHashJoin")
+
+
+@pytest.mark.parametrize(
+    "name, path, n_scans",
+    [
+        ("build_marts", "invoice_lines", 2),
+        ("quality_report", "invoice_lines", 2),
+        ("weekly_retrain", "invoice_lines", 1),
+        ("weekly_retrain", "raw/transactions", 2),
+        ("ingest_with_fallback", "workbook_archives", 1),
+    ],
+)
+def test_the_largest_input_is_read_no_more_than_needed(spark, tmp_path, name, path, n_scans):
+    data = add_files(
+        tmp_path,
+        invoice_lines=[line()],
+        line_batches=[],
+        mirror_files=delivered([None]),
+        workbook_archives=delivered([archive({"A": []})]),
+    )
+    with recorded_scans(spark, path) as scans:
+        JOBS[name](spark, data).collect()
+    assert len(scans) == n_scans
