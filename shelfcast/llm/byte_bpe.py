@@ -124,13 +124,15 @@ class _Codec:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, pa.ListArray]]:
         """The ids of the texts, a few at a time, each time with the number of the first."""
-        data, offsets = arrays.bytes_of(texts)
-        edges = _phrase_offsets(data, offsets)
-        phrases, of_text = arrays.to_binaries(data, edges), edges.searchsorted(offsets)
-        phrases = phrases.dictionary_encode()
-        phrase_ids = self._encode_phrases(phrases.dictionary)
-        for first, end in arrays.batches_of(offsets, TEXT_BYTES_PER_BATCH):
-            yield first, _concatenate(phrase_ids, phrases.indices, of_text[first : end + 1])
+        slabs = list(arrays.batches_of(arrays.bytes_of(texts)[1], TEXT_BYTES_PER_BATCH))
+        phrases, of_texts = zip(*[_phrases(texts[first:end]) for first, end in slabs])
+        phrases = pa.chunked_array(phrases).dictionary_encode().combine_chunks()
+        # Arrow would keep the memory of its hash tables, on top of what DuckDB is about to take.
+        pa.default_memory_pool().release_unused()
+        phrase_ids, n_passed = self._encode_phrases(phrases.dictionary), 0
+        for (first, _), of_text in zip(slabs, of_texts):
+            yield first, _concatenate(phrase_ids, phrases.indices, n_passed + of_text)
+            n_passed += of_text[-1]
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids."""
@@ -159,6 +161,7 @@ class _Codec:
             parts.append(pa.array([*map(split, texts)], pa.list_(pa.binary())))
         by_phrase = pa.concat_arrays(parts)
         words = by_phrase.flatten().dictionary_encode()
+        pa.default_memory_pool().release_unused()
         word_ids = self._encode_words(words.dictionary)
         return _concatenate(word_ids, words.indices, by_phrase.offsets.to_numpy())
 
@@ -194,20 +197,20 @@ class _Codec:
         return arrays.to_lists(final["token"], final["word"].searchsorted(np.arange(len(offsets))))
 
 
-def _phrase_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Cut texts before each space that something other than white space follows.
+def _phrases(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut before each space that no white space follows, and each text's offset.
 
     The split pattern always starts a word there, so it need run only on the distinct phrases.
     """
+    data, offsets = arrays.bytes_of(texts)
     may_be_space = np.zeros(256, bool)
     may_be_space[list(SPACE_LEADS)] = True
+    spaces = (data[:-1] == ord(" ")).nonzero()[0]
     is_edge = np.zeros(len(data) + 1, bool)
-    for at in range(0, len(data), arrays.SLAB_BYTES):
-        slab = data[at : at + arrays.SLAB_BYTES + 1]
-        spaces = (slab[:-1] == ord(" ")).nonzero()[0]
-        is_edge[at + spaces] = ~may_be_space[slab[spaces + 1]]
+    is_edge[spaces] = ~may_be_space[data[spaces + 1]]
     is_edge[offsets] = True
-    return is_edge.nonzero()[0]
+    edges = is_edge.nonzero()[0]
+    return arrays.to_binaries(data, edges), edges.searchsorted(offsets)
 
 
 def _concatenate(lists: pa.ListArray, picks: pa.Array, offsets: np.ndarray) -> pa.ListArray:
