@@ -173,10 +173,9 @@ class Inbox:
 
     def take_in(self, source: DataFrame) -> None:
         """Store what the source holds beyond the stored rows, if anything, as the next change."""
-        source, stored = source.select(*self.rows.schema.names), self.rows.changes()
-        if stored:
-            for change in stored[len(self._ledger.changes()) :]:
-                self._ledger.write(self._tally(self.rows.read_changes([change])), change)
+        source = source.select(*self.rows.schema.names)
+        if self.rows.changes():
+            self._complete_ledger()
             known = self._ledger.read().groupBy(self.id_column).sum("n_rows", "digest")
             changed = materialize(self._tally(source).subtract(known).select(self.id_column))
             source = keep_listed(source, changed)
@@ -185,6 +184,12 @@ class Inbox:
             if changed.isEmpty() or source.isEmpty():
                 return
         self.rows.write(source, self.rows.next_change())
+        self._complete_ledger()
+
+    def _complete_ledger(self) -> None:
+        """Tally the stored changes that the ledger lacks, which a stop may have left behind."""
+        for change in self.rows.changes()[len(self._ledger.changes()) :]:
+            self._ledger.write(self._tally(self.rows.read_changes([change])), change)
 
     def _tally(self, rows: DataFrame) -> DataFrame:
         row_hash = F.xxhash64(*self.rows.schema.names).cast("decimal(38,0)")

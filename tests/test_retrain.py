@@ -98,7 +98,9 @@ def test_each_stage_can_be_a_task_of_its_own(spark, tmp_path):
         assert outcome.status == ("trained" if stage == "gate" else "paused")
         recorded = {path.stem for path in tmp_path.glob("models/runs/*/1/stages/*.json")}
         assert recorded == set(jobs.STAGES[:n_done])
-    assert outcome.promoted and len(list(tmp_path.glob("warehouse/*/*/revision=*"))) == 3
+    assert outcome.promoted
+    written = sorted(path.parent.name for path in tmp_path.glob("warehouse/*/*/revision=*"))
+    assert written == ["dim_product", "fct_daily_sales", "stg_transactions", "transactions"]
 
 
 def test_a_paused_run_goes_on_with_its_own_mart(spark, tmp_path):
@@ -161,7 +163,7 @@ def test_the_forecast_allows_for_idle_days_and_short_series(spark, tmp_path):
     known = [sale for sale in lines if sale["invoice_ts"].date() < day(240)]
     launched = [line(stock_code="99999", invoice_ts=moment(n)) for n in range(237, 240)]
     data = add_files(tmp_path, invoice_lines=known + launched)
-    rows = jobs.champion_forecast(spark, data, boosting=TINY).collect()
+    rows = jobs.champion_forecast(spark, data, boosting=Boosting(trees=20)).collect()
     held_back = sum(sale["quantity"] for sale in lines if sale["invoice_ts"].date() >= day(240))
     forecast = sum(row.prediction for row in rows if row.stock_code != "99999")
     assert forecast == pytest.approx(held_back, rel=0.1)
