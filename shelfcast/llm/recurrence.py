@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm import arrays
-from shelfcast.llm.frames import shuffle_partitions
+from shelfcast.llm.frames import KEY, shuffle_partitions
 
 # A key with more records than this is called frequent.
 FEW = 8
@@ -35,7 +35,7 @@ def recurring(
 ) -> DataFrame:
     """Rows for the records whose key occurs twice or more among all texts.
 
-    ``fingerprint`` makes records, with a 64-bit field ``key``, from rows with a column ``text``.
+    ``fingerprint`` makes records, with a 64-bit field ``key``, from rows of ``keyed_texts``.
     ``describe`` makes rows of ``schema`` from two arrays of recurring records: all records of some
     keys that have at most ``FEW``, sorted by key, and some records of frequent keys.
     """
@@ -68,7 +68,9 @@ def recurring(
         return describe(records[(counts > 1) & ~is_frequent], frequent)
 
     packed_schema = "bucket long, records binary, frequent_keys binary, frequent_records binary"
-    return texts.mapInArrow(pack, packed_schema).groupBy("bucket").applyInArrow(sift, schema)
+    # A record's bucket depends on its neighbours, so a task that is run again must see the same.
+    packed = texts.sortWithinPartitions(*KEY).mapInArrow(pack, packed_schema)
+    return packed.groupBy("bucket").applyInArrow(sift, schema)
 
 
 def make_records(record_type: np.dtype, **fields: np.ndarray) -> np.ndarray:
