@@ -125,6 +125,9 @@ def _seeds(rows: pa.RecordBatch, settings: PassageSettings) -> np.ndarray:
     minima = np.where(words_left >= settings.seed_words + settings.seed_window - 1, minima, 0)
     around = ~arrays.window_minima(~np.pad(minima, settings.seed_window - 1), settings.seed_window)
     at = (grams == around[: len(grams)]).nonzero()[0]
+    # In a word that is repeated over and over every k-gram ties, and every kth is enough.
+    in_run = arrays.ranges(0, np.diff(arrays.run_offsets(grams[at], at - np.arange(len(at)))))
+    at = at[in_run % settings.seed_words == 0]
     return make_records(
         SEED,
         key=arrays.mix(grams[at]),
@@ -147,12 +150,15 @@ def _seed_matches(seeds: DataFrame) -> DataFrame:
     holders = seeds.groupBy("seed", *KEY).agg(F.sort_array(F.collect_set("at")).alias("ats"))
     holder = F.struct(*KEY, "ats")
     totals = holders.groupBy("seed").agg(F.min(holder).alias("first"), F.count("*").alias("n"))
-    lane = F.pmod(F.xxhash64(*KEY), F.ceil(F.col("n") / LANE_ROWS))
-    recent = F.lag(holder).over(Window.partitionBy("seed", lane).orderBy(*KEY))
+    # With a power of two of lanes, a document's seeds mostly agree on its predecessor.
+    n_lanes = F.pow(2, F.ceil(F.log2(F.ceil(F.col("n") / LANE_ROWS)))).cast("long")
+    lane = F.pmod(F.xxhash64(*KEY), n_lanes)
+    recent = F.lag(holder).over(Window.partitionBy("seed", "lane").orderBy(*KEY))
     sources = F.array_compact(F.array("first", F.nullif("recent", "first")))
     linked = (
         join_totals(holders, totals.where("n > 1"), "seed")
-        .repartition("seed", lane)
+        .withColumn("lane", lane)
+        .repartition("seed", "lane")
         .withColumn("recent", recent)
         .where(F.col("first") != holder)
         .withColumn("source", F.explode(sources))
