@@ -10,6 +10,7 @@ SUMMARY_ROWS = {
     "weekly_retrain_replay": 3,
     "replace_raw_table": 1,
     "build_marts": 4,
+    "build_with_declared_checks": 7,
     "rebuild_marts_gated": 3,
     "quality_report": 13,
     "split_summary": 1,
