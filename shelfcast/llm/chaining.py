@@ -80,14 +80,21 @@ def chains(matches: Sequence[Match], seed_words: int, max_gap: int) -> Iterator[
 
 
 def align(words: np.ndarray, source: np.ndarray, chain: Sequence[Match]) -> list[Match]:
-    """The equal blocks of an alignment of two texts that passes through each match's start."""
-    points = [(match.at, match.source_at) for match in chain] + [(len(words), len(source))]
-    at, source_at = points[0]
+    """The equal blocks of an alignment of two texts that follows a chain's diagonals.
+
+    Along a match, words are only compared in place. Just the gaps between matches are searched,
+    and those are short, so time grows in step with the length of the chain.
+    """
+    at, source_at, _ = chain[0]
     lead_in = _equal_blocks(words[:at][::-1], source[:source_at][::-1])
     blocks = [Match(at - i - n, source_at - j - n, n) for i, j, n in reversed(lead_in)]
-    for (at, source_at), (end, source_end) in pairwise(points):
-        between = _equal_blocks(words[at:end], source[source_at:source_end])
-        blocks += [Match(at + i, source_at + j, n) for i, j, n in between]
+    for match, (end, source_end, _) in pairwise([*chain, (len(words), len(source), 0)]):
+        own, other = words[match.at : end], source[match.source_at : source_end]
+        n = min(match.length, len(own), len(other))
+        edits = [-1, *(own[:n] != other[:n]).nonzero()[0].tolist(), n]
+        found = [(a + 1, a + 1, b - a - 1) for a, b in pairwise(edits) if b > a + 1]
+        found += [(n + i, n + j, length) for i, j, length in _equal_blocks(own[n:], other[n:])]
+        blocks += [Match(match.at + i, match.source_at + j, length) for i, j, length in found]
     return blocks
 
 

@@ -1,9 +1,10 @@
 import random
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 
-from shelfcast.llm.chaining import GAP_COST, Match, chains
+from shelfcast.llm.chaining import GAP_COST, Match, align, chains
 from shelfcast.llm.queries import repeated_passages
 from shelfcast.llm.substring_dedup import remove_passages
 from tests.compare import assert_rows
@@ -25,6 +26,16 @@ def test_the_first_chain_is_the_best_of_all_subsets():
         assert score(next(chains(matches, 1, 99))) == pytest.approx(max(map(score, subsets)))
 
 
+def test_an_edit_in_a_long_repetitive_match_is_aligned_in_place():
+    source = np.zeros(200_000, np.uint32)
+    words = np.where(np.arange(len(source)) == 7, 1, source)
+    assert align(words, source, [Match(0, 0, 199_990)]) == [
+        (0, 0, 7),
+        (8, 8, 199_982),
+        (199_990, 199_990, 10),
+    ]
+
+
 def test_exact_edited_and_moved_passages_go_and_the_rest_stays(spark):
     first, second, common = corpus.words(1, 200), prose(2, 80), prose(3, 51)
     edited = " ".join([*first[:40], "new words", *first[40:90], "x", *first[91:150], *first[153:]])
