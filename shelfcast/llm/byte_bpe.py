@@ -117,8 +117,8 @@ class _Codec:
         self.byte_tokens = self._look_up(pa.array([bytes([n]) for n in range(256)])).to_numpy()
         self.longest_token = pc.max(pc.binary_length(self.tokens["content"])).as_py()
         # The statements name the side of each join that is hashed; guesses go wrong in a recursion.
-        settings = {"threads": 1, "disabled_optimizers": "join_order,build_side_probe_side"}
-        self.connection = duckdb.connect(config=settings)
+        settings = {"disabled_optimizers": "join_order,build_side_probe_side"}
+        self.connection = duckdb.connect(config=settings | {"threads": 1, "temp_directory": ""})
         for name, table in tables.items():
             self.connection.from_arrow(table).create(name)
 

@@ -31,7 +31,7 @@ CONTAINERS = {"div", "section", "article", "main", "form", "center", "table", "t
 
 # A block is constant if this share of a host's distinct pages have it in the same slot.
 CONSTANT_SHARE = 0.8
-# Amid varying text, a constant block is template only on the evidence of this many pages.
+# Amid an article's prose, a constant block is template only on the evidence of this many pages.
 CERTAIN_PAGES = 8
 # The search for the container moves on to a child that holds this share of the varying text.
 DOMINANT_SHARE = 2 / 3
@@ -133,6 +133,8 @@ def _article(
         blocks = container.blocks()
         if template and _is_reprint(container, template):
             template = set()
+        elif n_pages < CERTAIN_PAGES:
+            template -= set(_blocks_in(container, HEADINGS | {"p"}))
     else:
         container = _usual_container(page, containers, template) or _densest(page, template)
         blocks = [block for block in container.blocks() if not _is_menu(block)]

@@ -157,7 +157,7 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataF
 
     Sources fill up in the order of their size per weight. Taking the first k as full gives a level
     for the rest that is at most the true one, and equals it for the right k. So the true level is
-    the greatest of them, and no rounds of sharing are needed.
+    the greatest of them, and nothing has to be shared out twice.
     """
     size, weight = F.col("source_size"), F.col("weight")
     ranges = _ranges(

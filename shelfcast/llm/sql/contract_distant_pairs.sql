@@ -1,6 +1,6 @@
--- Encode very long words, for which one pair per round would take quadratic time. A pair that has
+-- Encode very long words, for which one pair per step would take quadratic time. A pair that has
 -- the least rank within the reach of the longest token cannot be overtaken by any other, so all
--- such pairs are contracted in the same round; of overlapping ones, every second from the left.
+-- such pairs are contracted in the same step; of overlapping ones, every second from the left.
 -- The tokens are the same as pair by pair, since training ranks each token after its two parts.
 WITH RECURSIVE state (word, pos, token, is_final) AS (
     SELECT word, pos, token, false FROM symbols

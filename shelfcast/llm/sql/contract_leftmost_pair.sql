@@ -1,5 +1,5 @@
--- Encode the words of `symbols`, which has a row per byte. In each round every word contracts its
--- leftmost pair of least rank. A row knows its right neighbour, so no round has to sort.
+-- Encode the words of `symbols`, which has a row per byte. In each step every word contracts its
+-- leftmost pair of least rank. A row knows its right neighbour, so no step has to sort.
 WITH RECURSIVE state (word, pos, next_pos, token, next_token, pair_rank, is_final) AS (
     SELECT word, pos, pos + 1, token, next_token, merges.rank, false
     FROM symbols

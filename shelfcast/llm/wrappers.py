@@ -14,6 +14,10 @@ from shelfcast.llm.html_tree import Node
 # A wrapper stops growing here. What it lacks still gets a slot, from the labels on its path.
 MAX_NODES = 500
 
+# Templates lie at the ends of a long row of siblings. So many at each end are aligned one by one,
+# and those between are folded by their labels.
+END_CHILDREN = 32
+
 # A wrapper node is ``[label, children]``, which can be stored as JSON.
 Wrapper = list
 
@@ -26,7 +30,11 @@ class _Shape:
     def __init__(self, nodes: list[Node]) -> None:
         self.label, self.nodes = nodes[0].label, nodes
         below = (child for node in nodes for child in node.children)
-        self.children = [_Shape([*run]) for _, run in groupby(below, _run_key)]
+        runs, between = [[*run] for _, run in groupby(below, _run_key)], {}
+        for run in runs[END_CHILDREN:-END_CHILDREN]:
+            between.setdefault(run[0].label, []).extend(run)
+        runs[END_CHILDREN:-END_CHILDREN] = between.values()
+        self.children = [*map(_Shape, runs)]
 
 
 def _run_key(node: Node) -> object:

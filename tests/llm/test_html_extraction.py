@@ -81,8 +81,10 @@ def test_odd_pages_copies_and_columns(spark):
     story, long = "<article><h1>T</h1><p>Same story</p></article>", ["😀 x"] * 20_000
     pages = [("http://copies.example", f"<div>{n}</div>{story}", "T\nSame story") for n in range(9)]
     pages += [("http://twice.example", "<p>Only page</p>", "Only page")] * 2
+    pages += [("http://two.example", f"<article><h1>T</h1><p>{n}", f"T\n{n}") for n in (10, 20)]
     pages += [(None, "bare", "bare"), (None, None, ""), ("", "", ""), ("x://y", "<nav>a</nav>", "")]
     pages += [("http://long.example", "<p>".join(long), "\n".join(long))]
+    pages += [("http://wide.example", "</div><div>".join(long), "\n".join(long))]
     rows = frame(spark, [(None, *page[:2]) for page in pages], PAGE)
     found = extract_articles(corpus.with_clashing_columns(rows, "text", "host", "n_chars"))
     corpus.assert_clashing_columns_survive(found)

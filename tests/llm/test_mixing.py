@@ -14,7 +14,7 @@ SOURCED = "doc_id long, text string, source string"
 
 
 def plain_targets(sizes):
-    """Share out round by round, capping the sources that overflow."""
+    """Share out again and again, capping the sources that overflow."""
     ordered = sorted(sizes, key=lambda source: (source is None, source or ""))
     weights = {source: (5, 2, 1)[at % 3] for at, source in enumerate(ordered)}
     targets, left = {}, 1.5 * sum(sizes.values())
