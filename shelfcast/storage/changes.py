@@ -110,10 +110,14 @@ class AppendTable:
         for span in sorted(gathered, key=lambda span: (span.start, -span.stop)):
             if span.start == end:
                 folders[span], end = gathered[span], span.stop
-        numbers = ",".join(map(str, (0, *range(end, end + self.compact_every))))
-        for folder in revisions.complete(self.spark, f"{self.path}/change={{{numbers}}}"):
-            folders[revisions.span_of(folder)] = folder
-        return dict(sorted(folders.items(), key=lambda item: item[0].start))
+        # Only the numbers after the gathered ones are looked for, until one is missing.
+        while True:
+            numbers = ",".join(map(str, (0, *range(end, end + self.compact_every))))
+            for folder in revisions.complete(self.spark, f"{self.path}/change={{{numbers}}}"):
+                folders[revisions.span_of(folder)] = folder
+            end += self.compact_every
+            if range(end - 1, end) not in folders:
+                return dict(sorted(folders.items(), key=lambda item: item[0].start))
 
     def _compact(self, before: int) -> None:
         if before <= self.compact_every:

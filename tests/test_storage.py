@@ -60,6 +60,12 @@ def test_old_changes_are_gathered_and_may_then_be_expired(spark, tmp_path):
     assert_rows(table.read_changes([4, 5, 6, 7]), [("4", 4, 4), ("5", 5, 5), ("6", 6, 6)])
 
 
+def test_a_reader_finds_all_changes_however_seldom_they_were_gathered(spark, tmp_path):
+    for change in range(1, 4):
+        AppendTable(spark, str(tmp_path), SCHEMA).write(pairs(spark, {"a": change}), change)
+    assert AppendTable(spark, str(tmp_path), SCHEMA, compact_every=2).changes() == [1, 2, 3]
+
+
 def test_a_snapshot_rewrites_only_the_parts_that_were_touched(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], F.length("key"), snapshot_every=1)
     updates = [{"a": 0, "b": 0, "aa": 0, "aaa": 0}, {"a": 1, "aa": 1}, {}, {"b": 3, "aaaa": 3}]
