@@ -1,7 +1,8 @@
 """A page's block structure: the tree of its block elements, with text blocks as leaves.
 
-Inline markup is dissolved into the text. Parts that a page itself marks as something other than
-content, by tag, ARIA role or class name, are pruned. Any input gives a tree, in linear time.
+Inline markup is dissolved into the text, and a block goes on after an icon, a control or a player.
+Parts that a page itself marks as something other than content, by tag, ARIA role or class name, are
+pruned. Any input gives a tree, in linear time.
 """
 
 import html
@@ -16,12 +17,13 @@ MAX_DEPTH = 100
 
 # Element names of the HTML standard, by how they affect the text.
 INLINE = set(
-    """a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s
-    samp small span strike strong sub sup time tt u var""".split()
+    """a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr output
+    picture q rp rt ruby s samp small span strike strong sub sup time tt u var""".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = set("script style title textarea noscript iframe".split())
-FURNITURE = set("nav aside footer header form button select menu dialog template svg".split())
+EMBEDDED = set("audio button canvas object select svg template video".split())
+FURNITURE = set("nav aside footer header form menu dialog".split())
 HEADINGS = {f"h{level}" for level in range(1, 7)}
 # For each start tag, the open elements whose end tag it implies.
 IMPLIED_ENDS = {
@@ -102,7 +104,9 @@ def _element(tag: str, attributes: str) -> Node:
     if not attributes:
         return Node(tag, tag, frozenset((tag,)))
     values = {name: value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes.lower())}
-    names = MODIFIER.sub("", f"{values.get('id', '')} {values.get('class', '')}")
+    # A heading's id is usually made from its text, and says nothing about its role.
+    own_id = "" if tag in HEADINGS else values.get("id", "")
+    names = MODIFIER.sub("", f"{own_id} {values.get('class', '')}")
     words = re.findall("[a-z]+", names)
     marks = {tag, values.get("role", tag), *FURNITURE_WORDS.intersection(words)}
     if "hidden" in values or re.search(r"display\s*:\s*none", values.get("style", "")):
@@ -124,9 +128,11 @@ class _Builder:
         self.pieces: list[str] = []
         self.link_chars, self.in_link = 0, False
         self.muted: list[str] = []
+        # The elements that are open in embedded content, its own first.
+        self.embedded: Counter[str] = Counter()
 
     def add_text(self, raw: str) -> None:
-        if raw and not self.muted:
+        if raw and not self.muted and not self.embedded:
             self.pieces.append(_unescape(raw))
             self.link_chars += len(self.pieces[-1].strip()) * self.in_link
 
@@ -140,15 +146,22 @@ class _Builder:
         self.muted.clear()
 
     def open(self, tag: str, attributes: str) -> None:
-        if tag in INLINE:
+        has_content = tag not in VOID and not attributes.endswith("/")
+        if self.embedded or tag in EMBEDDED:
+            self.add_text(" ")
+            if has_content:
+                self.embedded[tag] += 1
+        elif tag in INLINE:
             self.in_link |= tag == "a" and "href" in attributes.lower()
-            if tag in self.muted or (attributes and _is_furniture(_element(tag, attributes))):
+            # In a code listing, a class such as "comment" only colours the text.
+            is_named = attributes and not self.n_open["pre"]
+            if tag in self.muted or (is_named and _is_furniture(_element(tag, attributes))):
                 self.muted.append(tag)
         elif tag == "br":
             self.add_text(" ")
         elif tag in ("hr", "html", "head", "body"):
             self.end_block()
-        elif tag not in VOID and not attributes.endswith("/"):
+        elif has_content:
             self.end_block()
             while self.stack[-1].tag == "p" or self.stack[-1].tag in IMPLIED_ENDS.get(tag, ()):
                 self._pop()
@@ -158,7 +171,11 @@ class _Builder:
                 self.n_open[tag] += 1
 
     def close(self, tag: str) -> None:
-        if tag in INLINE:
+        if self.embedded[tag]:
+            self.embedded[tag] -= 1
+            if not next(iter(self.embedded.values())):
+                self.embedded.clear()
+        elif tag in INLINE:
             self.in_link &= tag != "a"
             if self.muted and self.muted[-1] == tag:
                 self.muted.pop()
@@ -171,6 +188,7 @@ class _Builder:
     def _pop(self) -> str:
         tag = self.stack.pop().tag
         self.n_open[tag] -= 1
+        self.embedded.clear()
         return tag
 
 

@@ -57,6 +57,22 @@ def test_blocks(page, blocks):
     assert [block.text for block in parse(page).blocks()] == blocks
 
 
+@pytest.mark.parametrize(
+    ("page", "blocks"),
+    [
+        ("<p>a<svg><title>x</title><svg><path/></svg><text>y</text></svg>b</p>", ["a b"]),
+        ("<p>a <button><div>x</div></button> b <video><p>y</p></video> c", ["a b c"]),
+        ("<div><p>a<select><option>x</div><p>b <svg/> c", ["a", "b c"]),
+        ("<p>a <picture><img></picture> <acronym>b</acronym> c", ["a b c"]),
+        ('<pre>a <span class="comment"># b</span></pre>', ["a # b"]),
+        ('<h2 id="related-work">a</h2><h2 class="related">x</h2><div id="related">y</div>', ["a"]),
+    ],
+    ids=["icon", "controls", "unclosed", "picture", "listing", "anchor"],
+)
+def test_prose_stays_whole_around_what_looks_like_furniture(page, blocks):
+    assert [block.text for block in parse(page).blocks()] == blocks
+
+
 def test_alignment_finds_the_same_slots_around_an_optional_node():
     short = parse("<div><h2>a</h2><p>b</p></div><div><pre>c</pre></div>")
     long = parse("<div><ul><li>x</ul></div><div><h2>a</h2><p>b<p>b</div><div><pre>c</pre></div>")
