@@ -31,6 +31,7 @@ from shelfcast.llm.frames import (
     unpack,
 )
 from shelfcast.llm.recurrence import make_records, recurring
+from shelfcast.operators.ordering import first_per_group
 
 SEED = np.dtype([("key", "u8"), ("doc", "i8"), ("variant", "i8"), ("at", "i4")])
 SOURCE = ["source_doc", "source_variant"]
@@ -222,7 +223,10 @@ def _with_words(chained: DataFrame, texts: DataFrame) -> DataFrame:
             hashes = arrays.to_binaries(words.astype(WORD_HASH), offsets)
             yield rows.select(KEY).append_column("hashes", hashes)
 
+    # Repeated rows must meet a chain once, or it is aligned for every pair of their copies.
     hashed = texts.mapInArrow(hash_words, "doc long, variant long, hashes binary")
+    needed = chained.select(KEY).unionAll(chained.select(SOURCE)).distinct()
+    hashed = settle(first_per_group(hashed, KEY, KEY).join(needed, KEY, "left_semi"))
     for key, prefix in ((KEY, ""), (SOURCE, "source_")):
         start, end = (F.col(prefix + name) * WORD_HASH.itemsize for name in ("start", "end"))
         chained = chained.join(hashed.toDF(*key, "hashes"), key)

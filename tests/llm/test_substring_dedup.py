@@ -4,6 +4,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
+from shelfcast.llm import substring_dedup
 from shelfcast.llm.chaining import GAP_COST, Match, align, chains
 from shelfcast.llm.queries import repeated_passages
 from shelfcast.llm.substring_dedup import remove_passages
@@ -66,6 +67,21 @@ def test_odd_ids_and_columns(spark):
     assert remove_passages(frame(spark, [])).collect() == []
 
 
+def test_a_passage_is_aligned_once_however_often_its_rows_repeat(spark, monkeypatch):
+    n_aligned, align_chains = spark.sparkContext.accumulator(0), substring_dedup._align_chains
+
+    def counted(batches, settings):
+        for batch in batches:
+            n_aligned.add(len(batch))
+            yield from align_chains([batch], settings)
+
+    monkeypatch.setattr(substring_dedup, "_align_chains", counted)
+    rows = [(1, prose(1, 60)), (2, f"own {prose(1, 60)}")] * 50
+    found = remove_passages(frame(spark, rows)).select("doc_id", "kept_text")
+    assert_rows(found, [rows[0], (2, "own ")] * 50)
+    assert n_aligned.value == 1
+
+
 def test_the_query_cuts_every_exact_passage_and_leaves_clean_documents(spark, data_root):
     def windows(words, width):
         return [tuple(words[at : at + width]) for at in range(len(words) - width + 1)]
