@@ -103,7 +103,8 @@ def similar_stretches(blocks: Sequence[Match], min_identity: float) -> Iterator[
 
     An edit costs so much that a part with a positive score is over ``min_identity`` equal.
     """
-    edit_cost = min_identity / (1 - min_identity) if min_identity < 1 else math.inf
+    # Rounded, so that four equal words pay for one edit at 0.8.
+    edit_cost = round(min_identity / (1 - min_identity), 9) if min_identity < 1 else math.inf
     first = 0
     while first < len(blocks):
         score = best_score = blocks[first].length
@@ -122,15 +123,30 @@ def similar_stretches(blocks: Sequence[Match], min_identity: float) -> Iterator[
         first = last + 1
 
 
+def equal_stretch(words: np.ndarray, source: np.ndarray, match: Match) -> tuple[int, ...]:
+    """A match grown both ways for as long as the words are equal, in the form of a stretch."""
+    at, source_at, _ = match
+    before = _common_prefix(words[:at][::-1], source[:source_at][::-1])
+    after = _common_prefix(words[at:], source[source_at:])
+    return at - before, at + after, source_at - before, source_at + after, before + after
+
+
+def _common_prefix(words: np.ndarray, source: np.ndarray) -> int:
+    n, done = min(len(words), len(source)), 0
+    while done < n and words[done] == source[done]:
+        end = min(n, 2 * done + 256)
+        differences = (words[done:end] != source[done:end]).nonzero()[0]
+        done = done + int(differences[0]) if len(differences) else end
+    return done
+
+
 def _gap(left: Match, right: Match) -> int:
     return max(right.at - left.at, right.source_at - left.source_at) - left.length
 
 
 def _equal_blocks(words: np.ndarray, source: np.ndarray) -> list[tuple[int, int, int]]:
     """Equal blocks of two stretches that start together, as far as they share any word pair."""
-    n = min(len(words), len(source))
-    differences = (words[:n] != source[:n]).nonzero()[0]
-    head = int(differences[0]) if len(differences) else n
+    head = _common_prefix(words, source)
     blocks = [(0, 0, head)]
     rest, source_rest = words[head:].tolist(), source[head:].tolist()
     if not set(pairwise(rest)).isdisjoint(pairwise(source_rest)):

@@ -1,10 +1,9 @@
 """Remove passages that repeat an earlier document, exactly or with small edits.
 
-1. Seeds are the word k-grams with the least hash in their window, so equal passages share them.
-2. Each occurrence of a recurring seed is joined to its first occurrence and to a recent one. That
-   is two matches per occurrence, however many documents share the seed.
+1. Every word k-gram is a seed.
+2. Recurring seeds are matched with those of earlier documents (see ``seed_matches``).
 3. The matches of each pair of documents are chained, with gap costs, through a Fenwick tree.
-4. The words around each chain are fetched from both documents and aligned.
+4. The words around each chain, even of one seed, are fetched from both documents and aligned.
 
 Only seeds, word hashes and the chains' own words are shuffled until the passages are cut out.
 """
@@ -12,6 +11,7 @@ Only seeds, word hashes and the chains' own words are shuffled until the passage
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,30 +19,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm import arrays
-from shelfcast.llm.chaining import Match, align, chains, similar_stretches
-from shelfcast.llm.frames import (
-    KEY,
-    NO_ID,
-    document_key,
-    join_totals,
-    keyed_texts,
-    pack,
-    settle,
-    unpack,
+from shelfcast.llm.chaining import Match, align, chains, equal_stretch, similar_stretches
+from shelfcast.llm.frames import KEY, NO_ID, document_key, keyed_texts, pack, settle, unpack
+from shelfcast.llm.seed_matches import (
+    PAIR,
+    PAIR_FIELDS,
+    SOURCE,
+    WORD_HASH,
+    hashed_words,
+    seed_matches,
 )
-from shelfcast.llm.recurrence import make_records, recurring
-from shelfcast.operators.ordering import first_per_group
 
-SEED = np.dtype([("key", "u8"), ("doc", "i8"), ("variant", "i8"), ("at", "i4")])
-SOURCE = ["source_doc", "source_variant"]
-PAIR = [*KEY, *SOURCE]
-PAIR_FIELDS = ", ".join(f"{name} long" for name in PAIR)
 PASSAGE = ["start", "end", "source_start", "source_end", "n_equal"]
 
-# A seed's occurrences are dealt into lanes of about this many, in which each finds its predecessor.
-LANE_ROWS = 256
-WORD_HASH = np.dtype(np.uint32)
-
 
 @dataclass(frozen=True)
 class PassageSettings:
@@ -51,19 +40,17 @@ class PassageSettings:
     min_words: int = 50
     min_identity: float = 0.8
     seed_words: int = 5
-    # Every run of this many k-grams has a seed.
-    seed_window: int = 10
     # The longest stretch without a shared seed that is bridged, or searched beyond a chain's ends.
     max_gap: int = 64
 
     def __post_init__(self) -> None:
-        if not 0 < self.min_identity <= 1 or self.min_chain_words < self.seed_words:
-            raise ValueError("min_identity must be in (0, 1], and min_words span two seed windows")
+        if not 0 < self.min_identity <= 1 or not 0 < self.seed_words < self.min_words:
+            raise ValueError("min_identity must be in (0, 1], and min_words longer than a seed")
 
     @property
-    def min_chain_words(self) -> int:
-        """Half of what the seeds of an exact passage span at least, which leaves room for edits."""
-        return (self.min_words - 2 * (self.seed_window - 1)) // 2
+    def min_word_pairs(self) -> int:
+        """The fewest pairs of neighbouring words that a passage shares. An edit breaks two."""
+        return int((2 * self.min_identity - 1) * self.min_words) - 1
 
 
 def remove_passages(
@@ -88,17 +75,10 @@ def remove_passages(
     names above are replaced; no rows give no rows.
     """
     texts = keyed_texts(docs, id_col, text_col)
-    seeds = recurring(
-        texts,
-        SEED,
-        partial(_seeds, settings=settings),
-        _seed_rows,
-        "seed long, doc long, variant long, at int",
-    )
-    matches = _seed_matches(settle(seeds)).withColumn("diagonal", F.col("at") - F.col("source_at"))
+    matches = seed_matches(texts, settings.seed_words, settings.min_words)
     chained = (
         matches.repartition(*KEY)
-        .sortWithinPartitions(*PAIR, "diagonal", "at")
+        .sortWithinPartitions(*PAIR, F.col("at") - F.col("source_at"), "at")
         .mapInArrow(
             partial(_chain_pairs, settings=settings),
             f"{PAIR_FIELDS}, start int, end int, source_start int, source_end int, chain binary",
@@ -116,117 +96,51 @@ def remove_passages(
     return unpack(packed, "n_words", "n_removed", "passages", "kept_text")
 
 
-def _seeds(rows: pa.RecordBatch, settings: PassageSettings) -> np.ndarray:
-    words, offsets = arrays.word_hashes(rows["text"])
-    grams = arrays.window_hashes(words, settings.seed_words)
-    row = arrays.owners(offsets)[: len(grams)]
-    # A k-gram is the least of some window if the greatest of the minima around it is its own hash.
-    minima = arrays.window_minima(grams, settings.seed_window)
-    words_left = offsets[row + 1][: len(minima)] - np.arange(len(minima))
-    minima = np.where(words_left >= settings.seed_words + settings.seed_window - 1, minima, 0)
-    around = ~arrays.window_minima(~np.pad(minima, settings.seed_window - 1), settings.seed_window)
-    at = (grams == around[: len(grams)]).nonzero()[0]
-    # In a word that is repeated over and over every k-gram ties, and every kth is enough.
-    in_run = arrays.ranges(0, np.diff(arrays.run_offsets(grams[at], at - np.arange(len(at)))))
-    at = at[in_run % settings.seed_words == 0]
-    return make_records(
-        SEED,
-        key=arrays.mix(grams[at]),
-        doc=rows["doc"].to_numpy()[row[at]],
-        variant=rows["variant"].to_numpy()[row[at]],
-        at=at - offsets[row[at]],
-    )
-
-
-def _seed_rows(*records: np.ndarray) -> pa.Table:
-    seeds = np.concatenate(records)
-    return pa.table({"seed": seeds["key"].astype(np.int64)} | {n: seeds[n] for n in SEED.names[1:]})
-
-
-def _seed_matches(seeds: DataFrame) -> DataFrame:
-    """Each document's occurrences of a seed, against those in the first holder and in a recent one.
-
-    Where both texts have the seed several times, the nth goes with the nth, and with the first.
-    """
-    holders = seeds.groupBy("seed", *KEY).agg(F.sort_array(F.collect_set("at")).alias("ats"))
-    holder = F.struct(*KEY, "ats")
-    totals = holders.groupBy("seed").agg(F.min(holder).alias("first"), F.count("*").alias("n"))
-    # With a power of two of lanes, a document's seeds mostly agree on its predecessor.
-    n_lanes = F.pow(2, F.ceil(F.log2(F.ceil(F.col("n") / LANE_ROWS)))).cast("long")
-    lane = F.pmod(F.xxhash64(*KEY), n_lanes)
-    recent = F.lag(holder).over(Window.partitionBy("seed", "lane").orderBy(*KEY))
-    sources = F.array_compact(F.array("first", F.nullif("recent", "first")))
-    linked = (
-        join_totals(holders, totals.where("n > 1"), "seed")
-        .withColumn("lane", lane)
-        .repartition("seed", "lane")
-        .withColumn("recent", recent)
-        .where(F.col("first") != holder)
-        .withColumn("source", F.explode(sources))
-        .select(*KEY, "source", F.posexplode("ats").alias("nth", "at"))
-    )
-    nth = F.when(F.col("nth") > 0, F.get("source.ats", F.col("nth")))
-    return linked.select(
-        *KEY,
-        *[F.col("source")[own].alias(name) for own, name in zip(KEY, SOURCE)],
-        "at",
-        F.explode(F.array(F.col("source.ats")[0], nth)).alias("source_at"),
-    ).where(F.col("source_at").isNotNull())
-
-
 def _chain_pairs(
     batches: Iterable[pa.RecordBatch], settings: PassageSettings
 ) -> Iterator[pa.RecordBatch]:
-    """The long chains of each pair, with the word ranges that their alignment may need."""
+    """The chains of each pair, with the word ranges that their alignment may need."""
     for batch in arrays.whole_groups(batches, *PAIR):
         pair = [batch[name].to_numpy() for name in PAIR]
         at, source_at = batch["at"].to_numpy(), batch["source_at"].to_numpy()
-        # Seeds that follow each other on one diagonal are taken as one match.
-        jumps = np.cumsum(np.diff(at, prepend=0) > settings.seed_window)
-        runs = arrays.run_offsets(*pair, at - source_at, jumps)
-        lengths = at[runs[1:] - 1] - at[runs[:-1]] + settings.seed_words
-        matches = np.column_stack((at[runs[:-1]], source_at[runs[:-1]], lengths))
+        # Matches that touch or overlap on one diagonal are taken as one.
+        starts = (arrays.owners(arrays.run_offsets(*pair, at - source_at)) << 32) + at
+        reach = np.maximum.accumulate(starts + batch["length"].to_numpy())
+        runs = np.concatenate(([True], starts[1:] > reach[:-1], [True])).nonzero()[0]
+        lengths = reach[runs[1:] - 1] - starts[runs[:-1]]
+        matches = np.column_stack((at[runs[:-1]], source_at[runs[:-1]], lengths)).tolist()
 
         pairs = arrays.run_offsets(*pair)
-        of_pair = runs.searchsorted(pairs)
-        spans = np.maximum.reduceat(at, pairs[:-1]) - np.minimum.reduceat(at, pairs[:-1])
         rows, found = [], []
-        for number in (spans + settings.seed_words >= settings.min_chain_words).nonzero()[0]:
-            own = map(Match._make, matches[of_pair[number] : of_pair[number + 1]].tolist())
-            for chain in chains([*own], settings.seed_words, settings.max_gap):
-                if chain[-1].at + chain[-1].length - chain[0].at >= settings.min_chain_words:
-                    rows.append(pairs[number])
-                    found.append(np.array(chain, np.int32))
-        if found:
-            yield _chain_rows(batch.select(PAIR).take(rows), found, settings.max_gap)
-
-
-def _chain_rows(pairs: pa.RecordBatch, found: list[np.ndarray], margin: int) -> pa.RecordBatch:
-    starts = np.maximum(np.array([chain[0, :2] for chain in found]) - margin, 0)
-    ends = np.array([chain[-1, :2] + chain[-1, 2] for chain in found]) + margin
+        for row, (first, end) in zip(pairs.tolist(), pairwise(runs.searchsorted(pairs).tolist())):
+            own = [*map(Match._make, matches[first:end])]
+            for chain in chains(own, settings.seed_words, settings.max_gap) if own[1:] else [own]:
+                rows.append(row)
+                found.append(chain)
+        margin = max(settings.max_gap, settings.min_words)
+        yield _chain_rows(batch.select(PAIR).take(rows), found, margin)
+
+
+def _chain_rows(pairs: pa.RecordBatch, found: list[list[Match]], margin: int) -> pa.RecordBatch:
+    matches = np.array([n for chain in found for match in chain for n in match], np.int32)
+    offsets = arrays.offsets_of([*map(len, found)])
+    heads, tails = (matches.reshape(-1, 3)[at] for at in (offsets[:-1], offsets[1:] - 1))
+    starts = np.maximum(heads[:, :2] - margin, 0)
+    ends = tails[:, :2] + tails[:, 2:] + margin
     columns = {
         "start": starts[:, 0],
         "end": ends[:, 0],
         "source_start": starts[:, 1],
         "source_end": ends[:, 1],
-        "chain": [chain.tobytes() for chain in found],
+        "chain": arrays.to_binaries(matches, 3 * offsets),
     }
     return pa.record_batch(dict(zip(PAIR, pairs.columns)) | columns)
 
 
 def _with_words(chained: DataFrame, texts: DataFrame) -> DataFrame:
     """Add the hashes of the words in each chain's two ranges."""
-
-    def hash_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in arrays.slabs(batches):
-            words, offsets = arrays.word_hashes(rows["text"])
-            hashes = arrays.to_binaries(words.astype(WORD_HASH), offsets)
-            yield rows.select(KEY).append_column("hashes", hashes)
-
-    # Repeated rows must meet a chain once, or it is aligned for every pair of their copies.
-    hashed = texts.mapInArrow(hash_words, "doc long, variant long, hashes binary")
     needed = chained.select(KEY).unionAll(chained.select(SOURCE)).distinct()
-    hashed = settle(first_per_group(hashed, KEY, KEY).join(needed, KEY, "left_semi"))
+    hashed = settle(hashed_words(texts, needed))
     for key, prefix in ((KEY, ""), (SOURCE, "source_")):
         start, end = (F.col(prefix + name) * WORD_HASH.itemsize for name in ("start", "end"))
         chained = chained.join(hashed.toDF(*key, "hashes"), key)
@@ -239,14 +153,18 @@ def _align_chains(
     batches: Iterable[pa.RecordBatch], settings: PassageSettings
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        batch = batch.filter(_shared_word_pairs(batch) >= settings.min_word_pairs)
         rows, found = [], []
         columns = batch.select(["start", "source_start", "chain", "words", "source_words"])
         chained = zip(*columns.to_pydict().values())
         for row, (start, source_start, chain, *texts) in enumerate(chained):
             chain = np.frombuffer(chain, np.int32).reshape(-1, 3) - (start, source_start, 0)
+            chain = [*map(Match._make, chain.tolist())]
             words, source = (np.frombuffer(text, WORD_HASH) for text in texts)
-            blocks = align(words, source, [*map(Match._make, chain.tolist())])
-            for stretch in similar_stretches(blocks, settings.min_identity):
+            stretches = {*similar_stretches(align(words, source, chain), settings.min_identity)}
+            # An exact passage counts even where the chain leaves its diagonal.
+            stretches |= {equal_stretch(words, source, match) for match in chain}
+            for stretch in stretches:
                 if stretch[1] - stretch[0] >= settings.min_words:
                     rows.append(row)
                     found.append(np.add(stretch, (start, start, source_start, source_start, 0)))
@@ -255,6 +173,19 @@ def _align_chains(
             yield pa.record_batch([*pairs.columns, *passages], names=PAIR + PASSAGE)
 
 
+def _shared_word_pairs(chained: pa.RecordBatch) -> np.ndarray:
+    """For each chain, how many pairs of neighbouring words its source may have too."""
+
+    def word_pairs(name: str) -> tuple[np.ndarray, np.ndarray]:
+        data, offsets = arrays.bytes_of(chained[name])
+        hashes = arrays.window_hashes(data.view(WORD_HASH).astype(np.uint64), 2)
+        row = arrays.owners(offsets // WORD_HASH.itemsize)[: len(hashes)]
+        return np.sort((row << 32) + (hashes >> np.uint64(32)).view(np.int64)), row
+
+    (own, row), (source, _) = word_pairs("words"), word_pairs("source_words")
+    return np.bincount(row[arrays.is_among(own, source)], minlength=len(chained))
+
+
 def _outermost(found: DataFrame) -> DataFrame:
     """Each document's passages in order, without those that lie within another."""
     earlier = (

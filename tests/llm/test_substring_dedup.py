@@ -59,6 +59,27 @@ def test_exact_edited_and_moved_passages_go_and_the_rest_stays(spark):
     assert found[1].passages == [(1, 200, 1, 201, 196, 0)]
 
 
+def with_edits(words, step):
+    """Made-up damage for the tests: every ``step``th word is replaced."""
+    return [f"edit{at}" if at % step == step - 1 else word for at, word in enumerate(words)]
+
+
+def removed_counts(spark, texts):
+    found = remove_passages(frame(spark, enumerate(map(" ".join, texts))))
+    return [row.n_removed for row in found.orderBy("doc_id").collect()]
+
+
+def test_fragments_before_and_between_two_copies_do_not_hide_the_passage(spark):
+    texts, expected = [], []
+    for seed in range(24):
+        passage = corpus.words(seed, 55)
+        fragments = [passage[:45], passage[10:]] * (1 if seed % 2 else 12)
+        texts += [*fragments, passage, *fragments, passage if seed % 3 else with_edits(passage, 8)]
+        expected += [0] * (2 * len(fragments) + 1) + [55]
+    texts += [["ha"] * n for n in (20, 77, 20, 77)]
+    assert removed_counts(spark, texts) == [*expected, 0, 0, 0, 77]
+
+
 def test_odd_ids_and_columns(spark):
     rows = [(1, prose(1, 60)), (1, prose(1, 60)), (None, prose(1, 60)), (2, None)]
     found = remove_passages(corpus.with_clashing_columns(frame(spark, rows), "passages", "cut"))
