@@ -80,6 +80,17 @@ def test_fragments_before_and_between_two_copies_do_not_hide_the_passage(spark):
     assert removed_counts(spark, texts) == [*expected, 0, 0, 0, 77]
 
 
+def test_teasers_in_the_source_do_not_hide_the_passage(spark):
+    texts = []
+    for seed in range(24):
+        passage, source = corpus.words(seed, 55), []
+        for n, teaser in enumerate([passage[:45], passage[10:]] * (1 if seed % 2 else 12)):
+            source += [*teaser, *[f"own{seed}-{n}-{at}" for at in range(300 if seed % 4 else 3)]]
+        copy = passage if seed % 3 else [*passage[:27], "new", *passage[27:]]
+        texts += [source + passage, copy]
+    assert removed_counts(spark, texts) == [n % 2 * len(text) for n, text in enumerate(texts)]
+
+
 def test_odd_ids_and_columns(spark):
     rows = [(1, prose(1, 60)), (1, prose(1, 60)), (None, prose(1, 60)), (2, None)]
     found = remove_passages(corpus.with_clashing_columns(frame(spark, rows), "passages", "cut"))
