@@ -4,7 +4,7 @@ import math
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
-from itertools import pairwise
+from itertools import pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -98,10 +98,13 @@ def align(words: np.ndarray, source: np.ndarray, chain: Sequence[Match]) -> list
     return blocks
 
 
-def similar_stretches(blocks: Sequence[Match], min_identity: float) -> Iterator[tuple[int, ...]]:
+def similar_stretches(
+    blocks: Sequence[Match], min_identity: float, min_words: int
+) -> Iterator[tuple[int, ...]]:
     """``(start, end, source_start, source_end, n_equal)`` of the best local parts of an alignment.
 
-    An edit costs so much that a part with a positive score is over ``min_identity`` equal.
+    An edit costs so much that a part with a positive score is over ``min_identity`` equal. A part
+    of under ``min_words`` takes in neighbouring blocks if it then is long and still equal enough.
     """
     # Rounded, so that four equal words pay for one edit at 0.8.
     edit_cost = round(min_identity / (1 - min_identity), 9) if min_identity < 1 else math.inf
@@ -115,14 +118,43 @@ def similar_stretches(blocks: Sequence[Match], min_identity: float) -> Iterator[
             if score < 0:
                 break
             score += blocks[index].length
-            if score > best_score:
+            if score >= best_score:
                 best_score, last = score, index
-        head, tail = blocks[first], blocks[last]
-        n_equal = sum(block.length for block in blocks[first : last + 1])
+        part = _widened(blocks, first, last, best_score, edit_cost, min_words)
+        head, tail = part[0], part[-1]
+        n_equal = sum(block.length for block in part)
         yield head.at, tail.at + tail.length, head.source_at, tail.source_at + tail.length, n_equal
         first = last + 1
 
 
+def _widened(
+    blocks: Sequence[Match], first: int, last: int, score: float, edit_cost: float, min_words: int
+) -> Sequence[Match]:
+    """The best blocks around a part that span ``min_words`` at no loss, or else the part itself."""
+
+    def is_long(left: int, right: int) -> bool:
+        return blocks[right].at + blocks[right].length - blocks[left].at >= min_words
+
+    def gains(index: int, step: int) -> Iterator[tuple[int, float]]:
+        gain = 0
+        yield index, gain
+        while 0 <= index + step < len(blocks) and not is_long(min(index, first), max(index, last)):
+            edits = _gap(*sorted((blocks[index], blocks[index + step])))
+            index += step
+            gain += blocks[index].length - (edit_cost * edits if edits else 0)
+            if gain < -2 * min_words:
+                return
+            yield index, gain
+
+    options = [
+        (before + after, left, right)
+        for (left, before), (right, after) in product(gains(first, -1), gains(last, 1))
+        if score + before + after >= 0 and is_long(left, right)
+    ]
+    _, first, last = max(options, default=(0, first, last))
+    return blocks[first : last + 1]
+
+
 def equal_stretch(words: np.ndarray, source: np.ndarray, match: Match) -> tuple[int, ...]:
     """A match grown both ways for as long as the words are equal, in the form of a stretch."""
     at, source_at, _ = match

@@ -137,3 +137,11 @@ def settle(rows: DataFrame) -> DataFrame:
         return materialize(rows.select("*"))
     finally:
         conf.set(SHUFFLE_CLEANUP, before)
+
+
+def release(*settled: DataFrame) -> None:
+    """Have Spark drop the checkpoints that ``settle`` made for rows which are not read again."""
+    for rows in settled:
+        cleaner = rows.sparkSession.sparkContext._jsc.sc().cleaner()
+        if cleaner.isDefined():
+            cleaner.get().doCleanCheckpoint(rows._jdf.queryExecution().analyzed().rdd().id())

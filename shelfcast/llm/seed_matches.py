@@ -8,7 +8,7 @@ of those is matched in its first holder and in a recent one. An exact passage th
 document that holds it whole: through a rare seed if it has one, and else through its window.
 
 For edited passages, a frequent seed is also matched in the first and a recent one of the documents
-that have it amid a passage's length of frequent seeds, which leaves out those that quote a fragment.
+that have it amid a passage's length of frequent seeds, which leaves out those with a fragment.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm import arrays
-from shelfcast.llm.frames import KEY, NO_ID, join_totals, settle, shuffle_partitions
+from shelfcast.llm.frames import KEY, NO_ID, join_totals, release, settle
 from shelfcast.llm.recurrence import TEXT_BYTES_PER_BUCKET, make_records, recurring
 from shelfcast.operators.ordering import first_per_group
 
@@ -54,10 +54,13 @@ def hashed_words(texts: DataFrame, needed: DataFrame) -> DataFrame:
     return first_per_group(hashed, KEY, KEY).join(needed, KEY)
 
 
-def seed_matches(texts: DataFrame, seed_words: int, min_words: int) -> DataFrame:
-    """Rows of ``MATCH_FIELDS``: ``length`` equal words of a document and an earlier one."""
+def seed_matches(texts: DataFrame, seed_words: int, min_words: int, min_seeds: int) -> DataFrame:
+    """Rows of ``MATCH_FIELDS``: ``length`` equal words of a document and an earlier one.
+
+    ``min_seeds`` is the fewest seeds that a passage of ``min_words`` can share with its source.
+    """
     text_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    n_buckets = max(shuffle_partitions(texts), text_bytes // TEXT_BYTES_PER_BUCKET)
+    n_buckets = 1 + text_bytes // TEXT_BYTES_PER_BUCKET
 
     def hits_of(share: int) -> DataFrame:
         seeds = partial(_seeds, seed_words=seed_words, share=share)
@@ -65,10 +68,13 @@ def seed_matches(texts: DataFrame, seed_words: int, min_words: int) -> DataFrame
         return settle(recurring(texts, SEED, seeds, hits, "bucket long, hits binary"))
 
     def fold(bucket: pa.Table) -> pa.Table:
-        return _folded(arrays.bytes_of(bucket["hits"])[0].view(HIT), seed_words)
+        matches = _folded(arrays.bytes_of(bucket["hits"])[0].view(HIT), seed_words)
+        return matches.filter(_seeds_around(matches, seed_words, 2 * min_words) >= min_seeds)
 
-    hits = reduce(DataFrame.unionAll, map(hits_of, range(SEED_SHARES)))
+    shares = [*map(hits_of, range(SEED_SHARES))]
+    hits = reduce(DataFrame.unionAll, shares)
     matches = settle(hits.groupBy("bucket").applyInArrow(fold, MATCH_FIELDS))
+    release(*shares)
     is_frequent = F.col("source_at") == FREQUENT
     frequent = _frequent_matches(matches.where(is_frequent), texts, seed_words, min_words)
     return matches.where(~is_frequent).unionAll(frequent)
@@ -127,15 +133,32 @@ def _folded(hits: np.ndarray, width: int) -> pa.Table:
     return pa.table(columns | {"length": hits["at"][runs[1:] - 1] - heads["at"] + width})
 
 
+def _seeds_around(matches: pa.Table, seed_words: int, radius: int) -> np.ndarray:
+    """The most seeds that each match's pair can share near it: its rare ones and any frequent."""
+    pair = [matches[name].to_numpy() for name in PAIR]
+    at, n = matches["at"].to_numpy(), matches["length"].to_numpy() - seed_words + 1
+    is_frequent = matches["source_at"].to_numpy() == FREQUENT
+
+    def near(keys: list[np.ndarray], counts: np.ndarray) -> np.ndarray:
+        def up_to(places: np.ndarray, limits: np.ndarray) -> np.ndarray:
+            order = np.argsort(places)
+            return arrays.offsets_of(counts[order])[places[order].searchsorted(limits)]
+
+        starts = (arrays.owners(arrays.run_offsets(*keys)) << 32) + at
+        return up_to(starts, starts + n + radius) - up_to(starts + n, starts - radius)
+
+    return near(pair, n * ~is_frequent) + near(pair[: len(KEY)], n * is_frequent)
+
+
 def _frequent_matches(
     stretches: DataFrame, texts: DataFrame, seed_words: int, min_words: int
 ) -> DataFrame:
     """The matches of the stretches that consist of frequent seeds."""
     bounds = F.flatten(F.collect_list(F.array("at", "length"))).alias("stretches")
-    docs = settle(hashed_words(texts, stretches.groupBy(*KEY).agg(bounds)))
-    hash_bytes = docs.agg(F.zeroifnull(F.sum(F.octet_length("hashes")))).first()[0]
+    hashed = settle(hashed_words(texts, stretches.groupBy(*KEY).agg(bounds)))
+    hash_bytes = hashed.agg(F.zeroifnull(F.sum(F.octet_length("hashes")))).first()[0]
     n_lanes = 1 + hash_bytes // WORD_HASH.itemsize // LANE_WORDS
-    docs = docs.withColumn("lane", F.pmod(F.xxhash64(*KEY), n_lanes))
+    docs = hashed.withColumn("lane", F.pmod(F.xxhash64(*KEY), n_lanes))
 
     def first_holders(rows: pa.Table) -> pa.Table:
         found = _Lane(rows, seed_words, min_words).first_holders()
@@ -149,7 +172,9 @@ def _frequent_matches(
     firsts = holders.groupBy("seed").agg(F.min(F.struct(*KEY, "ats")).alias("first"))
     firsts = join_totals(holders.select("seed", "of_lane"), firsts, "seed")
     firsts = firsts.select("seed", "first.*", "of_lane").groupBy("of_lane")
-    return settle(docs.groupBy("lane").cogroup(firsts).applyInArrow(match, MATCH_FIELDS))
+    matches = settle(docs.groupBy("lane").cogroup(firsts).applyInArrow(match, MATCH_FIELDS))
+    release(hashed, holders)
+    return matches
 
 
 class _Lane:

@@ -39,7 +39,8 @@ class PassageSettings:
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 5
+    # Ten edits in 50 words leave four in a row untouched, but not always five.
+    seed_words: int = 4
     # The longest stretch without a shared seed that is bridged, or searched beyond a chain's ends.
     max_gap: int = 64
 
@@ -47,10 +48,10 @@ class PassageSettings:
         if not 0 < self.min_identity <= 1 or not 0 < self.seed_words < self.min_words:
             raise ValueError("min_identity must be in (0, 1], and min_words longer than a seed")
 
-    @property
-    def min_word_pairs(self) -> int:
-        """The fewest pairs of neighbouring words that a passage shares. An edit breaks two."""
-        return int((2 * self.min_identity - 1) * self.min_words) - 1
+    def min_shared(self, width: int) -> int:
+        """The fewest grams of ``width`` words that a passage shares. An edit breaks ``width``."""
+        n_edits = (1 - self.min_identity) * self.min_words
+        return int(self.min_words - width + 1 - width * n_edits)
 
 
 def remove_passages(
@@ -75,7 +76,8 @@ def remove_passages(
     names above are replaced; no rows give no rows.
     """
     texts = keyed_texts(docs, id_col, text_col)
-    matches = seed_matches(texts, settings.seed_words, settings.min_words)
+    min_seeds = settings.min_shared(settings.seed_words)
+    matches = seed_matches(texts, settings.seed_words, settings.min_words, min_seeds)
     chained = (
         matches.repartition(*KEY)
         .sortWithinPartitions(*PAIR, F.col("at") - F.col("source_at"), "at")
@@ -153,7 +155,7 @@ def _align_chains(
     batches: Iterable[pa.RecordBatch], settings: PassageSettings
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        batch = batch.filter(_shared_word_pairs(batch) >= settings.min_word_pairs)
+        batch = batch.filter(_shared_word_pairs(batch) >= settings.min_shared(2))
         rows, found = [], []
         columns = batch.select(["start", "source_start", "chain", "words", "source_words"])
         chained = zip(*columns.to_pydict().values())
@@ -161,7 +163,8 @@ def _align_chains(
             chain = np.frombuffer(chain, np.int32).reshape(-1, 3) - (start, source_start, 0)
             chain = [*map(Match._make, chain.tolist())]
             words, source = (np.frombuffer(text, WORD_HASH) for text in texts)
-            stretches = {*similar_stretches(align(words, source, chain), settings.min_identity)}
+            blocks = align(words, source, chain)
+            stretches = {*similar_stretches(blocks, settings.min_identity, settings.min_words)}
             # An exact passage counts even where the chain leaves its diagonal.
             stretches |= {equal_stretch(words, source, match) for match in chain}
             for stretch in stretches:

@@ -91,6 +91,18 @@ def test_teasers_in_the_source_do_not_hide_the_passage(spark):
     assert removed_counts(spark, texts) == [n % 2 * len(text) for n, text in enumerate(texts)]
 
 
+def test_densely_edited_passages_are_cut(spark):
+    texts = []
+    shapes = [(59, 10), (55, 8), (55, 7), (97, 7), (53, 6), (54, 5), (52, 10)]
+    for seed, (n_words, step) in enumerate(shapes * 30):
+        passage = corpus.words(seed, n_words)
+        texts += [passage, with_edits(passage, step)]
+    # This copy has five equal words in a row only at its end.
+    passage = corpus.words(1_000, 55)
+    texts += [passage, with_edits(passage[:50], 5) + passage[50:]]
+    assert removed_counts(spark, texts) == [n % 2 * len(text) for n, text in enumerate(texts)]
+
+
 def test_odd_ids_and_columns(spark):
     rows = [(1, prose(1, 60)), (1, prose(1, 60)), (None, prose(1, 60)), (2, None)]
     found = remove_passages(corpus.with_clashing_columns(frame(spark, rows), "passages", "cut"))
