@@ -11,6 +11,7 @@ host is ever gathered in one task.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -45,8 +46,8 @@ class UrlRule:
 class TreeSettings:
     """How templates are generalised and judged."""
 
-    # Segments beyond this depth are folded into one trailing ``**``.
-    max_depth: int = 4
+    # If set, segments beyond this depth are folded into one trailing ``**``.
+    max_depth: int | None = None
     # A segment with fewer URLs below it counts as variable.
     min_support: int = 5
     # Branches merge if their shares of bad labels are within this many standard errors.
@@ -118,13 +119,15 @@ def judge_urls(
     return unpack(judged, "host", "path", "rule", "verdict", "template", "bad_share")
 
 
-def _segments(path: Column, max_depth: int) -> Column:
-    parts = F.array_remove(F.split(path, "/"), "")
-    kept = F.transform(
-        F.slice(parts, 1, max_depth),
+def _segments(path: Column, max_depth: int | None) -> Column:
+    parts = F.transform(
+        F.array_remove(F.split(path, "/"), ""),
         lambda part: F.when(part.rlike(IDENTIFIER), WILDCARD).otherwise(part),
     )
-    return F.when(F.size(parts) > max_depth, F.array_append(kept, "**")).otherwise(kept)
+    if max_depth is None:
+        return parts
+    folded = F.array_append(F.slice(parts, 1, max_depth), "**")
+    return F.when(F.size(parts) > max_depth, folded).otherwise(parts)
 
 
 def _summed(rows: DataFrame, *keys: str) -> DataFrame:
@@ -132,17 +135,43 @@ def _summed(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _with_template(paths: DataFrame, settings: TreeSettings) -> DataFrame:
-    depth = paths.agg(F.zeroifnull(F.max(F.size("segments")))).first()[0]
-    paths = paths.withColumn("template", F.lit(""))
-    for level in range(depth):
-        paths = paths.withColumn("segment", F.get("segments", level))
-        names = _branch_names(paths.where(F.col("segment").isNotNull()), settings)
+    """Name the segments from the root down. Each step reads only the paths that have some left."""
+    paths = paths.withColumns({"template": F.lit(""), "rest": F.col("segments")})
+    goes_on = F.size("rest") > 0
+    done = [paths.where(~goes_on)]
+    while not (paths := paths.where(goes_on)).isEmpty():
+        paths = settle(_to_next_fork(paths, settings)).withColumn("segment", F.get("rest", 0))
+        names = _branch_names(paths.where(goes_on), settings)
         paths = settle(
             paths.join(names, ["host", "template", "segment"], "left")
             .withColumn("template", F.concat_ws("/", "template", "name"))
+            .withColumn("rest", F.slice("rest", 2, F.size("rest")))
             .drop("segment", "name")
         )
-    return paths
+        done.append(paths.where(~goes_on))
+    return reduce(DataFrame.unionByName, done).drop("rest")
+
+
+def _to_next_fork(paths: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Name at once the segments that leave no choice, however many they are.
+
+    Below a node with too little support all are wildcards. Elsewhere, the segments that all of a
+    node's paths begin with keep their names.
+    """
+    node = ["host", "template"]
+    agree = F.zip_with(F.min("rest"), F.max("rest"), lambda one, other: one.eqNullSafe(other))
+    nodes = paths.groupBy(*node).agg(
+        (F.sum("n_urls") < settings.min_support).alias("is_rare"),
+        (F.array_position(F.array_append(agree, False), False) - 1).cast("int").alias("n_shared"),
+    )
+    wildcards = F.array_repeat(F.lit(WILDCARD), F.size("rest"))
+    names = F.when(F.col("is_rare"), wildcards).otherwise(F.slice("rest", 1, F.col("n_shared")))
+    return (
+        join_totals(paths, nodes, *node)
+        .withColumn("template", F.concat_ws("/", "template", names))
+        .withColumn("rest", F.slice("rest", F.size(names) + 1, F.size("rest")))
+        .drop("is_rare", "n_shared")
+    )
 
 
 def _branch_names(paths: DataFrame, settings: TreeSettings) -> DataFrame:

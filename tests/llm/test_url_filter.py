@@ -46,6 +46,18 @@ def test_templates_are_generalised_merged_and_judged(spark):
     assert_rows(found.groupBy("host", "template", "verdict", "bad_share").count(), expected)
 
 
+def test_branches_are_told_apart_at_any_depth(spark):
+    stems = {"a.org": "/en/news/2024/05", "b.org": "/a" * 2_000}
+    rows, expected = [("http://c.org" + "/a" * 9, None)], [("c.org", "/*" * 9, "allow", 1)]
+    for host, stem in stems.items():
+        template = stem.replace("2024/05", "*/*")
+        for end, verdict in (("/casino/x", "block"), ("/sport/x", "allow"), ("", "allow")):
+            rows += [(f"http://{host}{stem}{end}", verdict == "block")] * 20
+            expected.append((host, template + end, verdict, 20))
+    found = judge_urls(frame(spark, rows, LABELLED), F.col("bad"))
+    assert_rows(found.groupBy("host", "template", "verdict").count(), expected)
+
+
 def test_no_rows(spark):
     assert judge_urls(frame(spark, [], LABELLED), F.col("bad")).collect() == []
 
