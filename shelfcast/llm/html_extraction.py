@@ -1,6 +1,6 @@
 """Extract the articles of web pages by inducing a wrapper for each host.
 
-1. The trees of a few pages of each host are aligned and merged into its wrapper.
+1. The distinct tree shapes of all pages of each host are aligned and merged into its wrapper.
 2. Every page is aligned with its host's wrapper, which puts each text block in a slot. Counts over
    all pages then show the constant blocks, which are the template, and the container that usually
    holds the varying text.
@@ -23,9 +23,8 @@ from shelfcast.llm import arrays
 from shelfcast.llm.frames import join_totals, map_packed, pack, settle, text_or_empty, unpack
 from shelfcast.llm.html_tree import HEADINGS, TEXT, Node, parse
 from shelfcast.llm.url_filter import host_and_path
-from shelfcast.llm.wrappers import assign_slots, induce, signed_hash
+from shelfcast.llm.wrappers import assign_slots, merge, outline, signed_hash
 from shelfcast.operators.broadcasts import broadcast_if_small
-from shelfcast.operators.ordering import top_per_group
 
 CONTAINERS = {"div", "section", "article", "main", "form", "center", "table", "tbody", "tr", "td"}
 
@@ -35,15 +34,17 @@ CONSTANT_SHARE = 0.8
 CERTAIN_PAGES = 8
 # The search for the container moves on to a child that holds this share of the varying text.
 DOMINANT_SHARE = 2 / 3
+# A host's shapes are merged in steps, about this many at a time.
+MERGE_FAN_IN = 64
 
 
 def extract_articles(
-    pages: DataFrame, *, wrapper_pages: int = 8, url_col: str = "url", html_col: str = "html"
+    pages: DataFrame, *, url_col: str = "url", html_col: str = "html"
 ) -> DataFrame:
     """Replace the HTML column with ``text``, the page's article, and ``n_chars``, its code points.
 
     The text has a line per block, in page order, with character references decoded and white space
-    collapsed. Only the shape of a wrapper is fitted on a sample, of ``wrapper_pages`` per host.
+    collapsed. An ``<article>`` or ``<main>`` that a page declares overrides the induced container.
 
     A null or empty page, or one of nothing but furniture, has an empty text. Broken markup is read
     as far as it goes, and pages of any length whole. Rows without a usable URL count as one host.
@@ -54,9 +55,7 @@ def extract_articles(
     packed = pack(pages, html_col, host=host, text=text_or_empty(html_col))
     markup = packed.select("host", "text")
 
-    drawn = markup.withColumn("draw", F.xxhash64("text"))
-    sample = top_per_group(drawn, ["host"], ["draw"], wrapper_pages, "rank")
-    wrappers = settle(sample.groupBy("host").applyInArrow(_induce, "host string, wrapper string"))
+    wrappers = _wrappers(markup)
     sightings = markup.join(broadcast_if_small(wrappers), "host").mapInArrow(
         _observe, "host string, page long, container long, blocks array<long>"
     )
@@ -66,9 +65,40 @@ def extract_articles(
     return unpack(articles, "text", n_chars=F.length("text").cast("long"))
 
 
-def _induce(sample: pa.Table) -> pa.Table:
-    wrapper = induce(parse(page.as_py()) for page in sample.sort_by("rank")["text"])
-    return pa.table({"host": sample["host"][:1], "wrapper": [json.dumps(wrapper)]})
+def _wrappers(markup: DataFrame) -> DataFrame:
+    """Each host's wrapper, merged from the distinct shapes of all its pages."""
+    shapes = markup.mapInArrow(_outlines, "host string, wrapper string")
+    shapes = settle(shapes.groupBy("host", "wrapper").agg(F.count("*").alias("n_pages")))
+    most = shapes.groupBy("host").count().agg(F.zeroifnull(F.max("count"))).first()[0]
+    n_groups = 1
+    while n_groups * MERGE_FAN_IN < most:
+        n_groups *= MERGE_FAN_IN
+    shapes = shapes.withColumn("group", F.pmod(F.xxhash64("wrapper"), n_groups))
+    while n_groups:
+        shapes = shapes.groupBy("host", "group").applyInArrow(
+            _merge_group, "host string, wrapper string, n_pages long, group long"
+        )
+        n_groups //= MERGE_FAN_IN
+    return settle(shapes.select("host", "wrapper"))
+
+
+def _outlines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in arrays.slabs(batches):
+        shapes = [json.dumps(outline(parse(page))) for page in rows["text"].to_pylist()]
+        yield pa.record_batch({"host": rows["host"], "wrapper": shapes})
+
+
+def _merge_group(shapes: pa.Table) -> pa.Table:
+    """One wrapper for a group, the commonest shapes first, and its group in the next step."""
+    shapes = shapes.sort_by([("n_pages", "descending"), ("wrapper", "ascending")]).to_pydict()
+    return pa.table(
+        {
+            "host": shapes["host"][:1],
+            "wrapper": [json.dumps(merge(map(json.loads, shapes["wrapper"])))],
+            "n_pages": [sum(shapes["n_pages"])],
+            "group": [shapes["group"][0] // MERGE_FAN_IN],
+        }
+    )
 
 
 def _aligned(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[Node]]]:

@@ -37,16 +37,39 @@ class _Shape:
         self.children = [*map(_Shape, runs)]
 
 
+class _Outline:
+    """A wrapper node in the form of a shape, so that it can be aligned with another wrapper."""
+
+    __slots__ = ("label", "children")
+
+    def __init__(self, wrapper: Wrapper) -> None:
+        self.label, self.children = wrapper[0], [*map(_Outline, wrapper[1])]
+
+
 def _run_key(node: Node) -> object:
     # Unnamed containers are told apart by their position alone, so they never fold.
     return node if node.label in ("div", "td", "section") else node.label
 
 
+def outline(page: Node) -> Wrapper:
+    """The wrapper of one page. Pages that differ only in their text have the same."""
+
+    def describe(shape: _Shape) -> Wrapper:
+        return [shape.label, [*map(describe, shape.children)]]
+
+    return describe(_Shape([page]))
+
+
 def induce(pages: Iterable[Node]) -> Wrapper:
-    """Align the pages one by one, adding each unmatched node where the alignment leaves room."""
+    """The wrapper of some pages."""
+    return merge(map(outline, pages))
+
+
+def merge(wrappers: Iterable[Wrapper]) -> Wrapper:
+    """Align wrappers one by one, adding each unmatched node where the alignment leaves room."""
     wrapper, room = ["html", []], MAX_NODES
 
-    def absorb(known: Wrapper, shape: _Shape, pairs: list) -> None:
+    def absorb(known: Wrapper, shape: _Outline, pairs: list) -> None:
         nonlocal room
         matches = {at: (partner, inner) for partner, at, inner in pairs}
         merged, n_passed = [], 0
@@ -62,8 +85,7 @@ def induce(pages: Iterable[Node]) -> Wrapper:
                 absorb(merged[-1], child, [])
         known[1] = merged + known[1][n_passed:]
 
-    for page in pages:
-        shape = _Shape([page])
+    for shape in map(_Outline, wrappers):
         absorb(wrapper, shape, _match(wrapper, shape)[1])
     return wrapper
 
@@ -88,7 +110,7 @@ def signed_hash(text: str, seed: int = 0) -> int:
     return xxhash.xxh3_64_intdigest(text.encode(errors="replace"), seed % 2**64) - 2**63
 
 
-def _match(known: Wrapper, shape: _Shape) -> tuple[int, list]:
+def _match(known: Wrapper, shape: _Shape | _Outline) -> tuple[int, list]:
     """Simple tree matching of two nodes with one label: the most nodes that an alignment pairs.
 
     The alignment keeps order and ancestry. It is returned as ``(child of the wrapper, child of the

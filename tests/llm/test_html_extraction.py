@@ -93,6 +93,17 @@ def test_articles_of_marked_and_unmarked_sites(spark):
     assert_rows(found, [(n, url, text, len(text)) for n, (url, _, text) in enumerate(pages)])
 
 
+def test_copies_of_one_page_do_not_hide_the_layout_of_the_others(spark):
+    # A made-up site of unnamed containers, most of whose addresses give one error page.
+    layout = "<div><p>{other}</p></div><div><h1>{title}</h1>{body}</div>"
+    pages = [made_up_page(layout, seed) for seed in range(1, 11)]
+    pages += [("<p>Not found</p>", "Not found")] * 2_000
+    rows = [(n, "http://a.example", page) for n, (page, _) in enumerate(pages)]
+    rows = [(n, url, f"{page}<!-- {n} -->") for n, url, page in rows]
+    found = extract_articles(frame(spark, rows, PAGE)).select("page_id", "text")
+    assert_rows(found, [(n, text) for n, (_, text) in enumerate(pages)])
+
+
 def test_odd_pages_copies_and_columns(spark):
     story, long = "<article><h1>T</h1><p>Same story</p></article>", ["😀 x"] * 20_000
     pages = [("http://copies.example", f"<div>{n}</div>{story}", "T\nSame story") for n in range(9)]
