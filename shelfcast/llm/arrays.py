@@ -51,6 +51,22 @@ def is_among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
     return others.take(others.searchsorted(values), mode="clip") == values
 
 
+def hash_order(keys: np.ndarray) -> np.ndarray:
+    """The stable order of unsigned 64-bit keys; fastest if they are well mixed.
+
+    Sorting values is far quicker than sorting positions, so each position rides in its key's low
+    bits. A second sort settles the few keys that differ only there.
+    """
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    tagged = keys & ~low
+    tagged |= np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    tagged &= low
+    order = tagged.view(np.int64)
+    ordered = keys[order]
+    return order[ordered.argsort(kind="stable")] if (ordered[1:] < ordered[:-1]).any() else order
+
+
 def batches_of(offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut stretches into index ranges of at most ``limit`` elements, or else of one stretch."""
     first = 0
@@ -122,7 +138,8 @@ def window_hashes(values: np.ndarray, width: int, covered: int = 1) -> np.ndarra
     values = values[: max(0, len(values) - covered + 1)]
     while covered < width:
         step = min(covered, width - covered)
-        left = values[:-step] * MIX_FIRST
+        # With one factor for all steps, elements that follow zeros could swap places unnoticed.
+        left = values[:-step] * np.uint64(pow(int(MIX_FIRST), covered, 2**64))
         left ^= left >> np.uint64(32)
         left += values[step:]
         values, covered = left, covered + step
@@ -151,13 +168,17 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, with A to Z in lower case, and each text's offset among them."""
     data, offsets = bytes_of(texts)
     starts, ends = word_bounds(data, offsets)
-    is_capital = (data >= ord("A")) & (data <= ord("Z"))
-    lowered = data + is_capital * np.uint8(ord("a") - ord("A"))
-
-    n_parts = (ends - starts + 7) >> 3
-    at = np.repeat(starts, n_parts) + 8 * ranges(0, n_parts)
-    bytes_left = (np.repeat(ends, n_parts) - at).view(np.uint64)
-    beyond_word = np.uint64(64) - np.uint64(8) * np.minimum(bytes_left, np.uint64(8))
-    parts = mix((eight_bytes(lowered)[at] << beyond_word) + bytes_left * GOLDEN)
-    sums = np.cumsum(parts)[np.cumsum(n_parts) - 1]
-    return np.diff(sums, prepend=np.uint64(0)), np.searchsorted(starts, offsets)
+    is_capital = data - np.uint8(ord("A")) <= ord("Z") - ord("A")
+    lowered = eight_bytes(data + is_capital.view(np.uint8) * np.uint8(ord("a") - ord("A")))
+
+    def parts(at: np.ndarray, word_ends: np.ndarray) -> np.ndarray:
+        bytes_left = (word_ends - at).view(np.uint64)
+        beyond_word = np.uint64(64) - np.uint64(8) * np.minimum(bytes_left, np.uint64(8))
+        return mix((lowered[at] << beyond_word) + bytes_left * GOLDEN)
+
+    # A hash is a sum over parts of eight bytes, and most words have just one.
+    hashes, long = parts(starts, ends), (ends - starts > 8).nonzero()[0]
+    n_more = (ends[long] - starts[long] - 1) >> 3
+    word = long.repeat(n_more)
+    np.add.at(hashes, word, parts(starts[word] + 8 * ranges(1, n_more), ends[word]))
+    return hashes, np.searchsorted(starts, offsets)

@@ -25,6 +25,7 @@ STATEMENTS = ("contract_leftmost_pair", "contract_distant_pairs", "decode_tokens
 LONG_WORD_BYTES = 256
 WORD_BYTES_PER_QUERY = 256 * 1024
 TOKENS_PER_QUERY = 512 * 1024
+TOKENS_PER_ROW = 4
 TEXT_BYTES_PER_BATCH = 1024**2
 
 # The bytes with which a white-space character can start in UTF-8.
@@ -139,15 +140,9 @@ class _Codec:
         decoded = [b""] * len(ids)
         offsets = ids.offsets.to_numpy()
         for first, end in arrays.batches_of(offsets, TOKENS_PER_QUERY):
-            tokens = ids.slice(first, end - first).flatten()
-            positions = {
-                "sequence": (first + arrays.owners(offsets[first : end + 1])).astype(np.int32),
-                "pos": np.arange(len(tokens), dtype=np.int32),
-                "token": tokens,
-            }
-            self.connection.register("positions", pa.table(positions))
+            self.connection.register("positions", _positions(ids[first:end]))
             for at, content in self.connection.execute(self.statements["decode_tokens"]).fetchall():
-                decoded[at] = content
+                decoded[first + at] = content
         return pa.array(decoded, pa.binary())
 
     def _look_up(self, words: pa.Array) -> pa.Array:
@@ -197,6 +192,21 @@ class _Codec:
         return arrays.to_lists(final["token"], final["word"].searchsorted(np.arange(len(offsets))))
 
 
+def _positions(ids: pa.ListArray) -> pa.Table:
+    """The lists cut into rows of ``TOKENS_PER_ROW`` ids. A list's last row is filled with nulls."""
+    tokens, offsets = ids.flatten(), ids.offsets.to_numpy()
+    offsets = offsets - offsets[0]
+    n_rows = -(-np.diff(offsets) // TOKENS_PER_ROW)
+    sequence = np.arange(len(ids), dtype=np.int32).repeat(n_rows)
+    pos = (offsets[sequence] + TOKENS_PER_ROW * arrays.ranges(0, n_rows)).astype(np.int32)
+    n_tokens = np.minimum(offsets[sequence + 1] - pos, TOKENS_PER_ROW)
+    columns = {
+        f"token_{at}": tokens.take(pa.array(pos + at, mask=at >= n_tokens))
+        for at in range(TOKENS_PER_ROW)
+    }
+    return pa.table({"sequence": sequence, "pos": pos, "n_tokens": n_tokens} | columns)
+
+
 def _phrases(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts cut before each space that no white space follows, and each text's offset.
 

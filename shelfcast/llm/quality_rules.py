@@ -6,6 +6,7 @@ no Python and no skew.
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -166,29 +167,53 @@ def _ends_in_ellipsis(line: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice. Only texts that have one are sorted."""
-    starts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1))
-    all_windows = F.transform(
-        starts, lambda at: F.concat_ws(" ", F.slice(words, at, REPEAT_WINDOW))
-    )
+    """How many words lie in a window that occurs twice.
+
+    Only the windows that share a hash with another are spelled out and compared.
+    """
+
+    def spelled(at: Column) -> Column:
+        return _keyed(F.concat_ws(" ", F.slice(words, at + 1, REPEAT_WINDOW)), at)
+
+    def covered(hashes: Column) -> Column:
+        candidates = _starts_of_twins(F.transform(hashes, _keyed))
+        repeated_starts = _starts_of_twins(F.transform(candidates, spelled))
+        may_repeat = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(may_repeat, bind(repeated_starts, _words_covered)).otherwise(0)
+
+    return F.when(F.size(words) > REPEAT_WINDOW, bind(_window_hashes(words), covered)).otherwise(0)
+
+
+def _window_hashes(words: Column) -> Column:
+    """A hash of each window, built from those of its halves."""
+
+    def widened(parts: Column, step: int) -> Column:
+        n = F.size(parts) - step
+        halves = F.slice(parts, 1, n), F.slice(parts, 1 + step, n)
+        return F.zip_with(*halves, lambda left, right: F.xxhash64(left, right))
+
+    hashes, width = words, 1
+    while width < REPEAT_WINDOW:
+        step = min(width, REPEAT_WINDOW - width)
+        hashes, width = bind(hashes, partial(widened, step=step)), width + step
+    return hashes
+
+
+def _keyed(key: Column, at: Column) -> Column:
+    return F.struct(key.alias("key"), at.alias("at"))
 
-    def covered(windows: Column) -> Column:
-        numbered = F.transform(
-            windows, lambda text, at: F.struct(text.alias("text"), at.alias("at"))
-        )
-        repeated_starts = bind(F.sort_array(numbered), _starts_with_equal_neighbour)
-        has_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(has_repeat, bind(repeated_starts, _words_covered)).otherwise(0)
 
-    return F.when(F.size(words) > REPEAT_WINDOW, bind(all_windows, covered)).otherwise(0)
+def _starts_of_twins(windows: Column) -> Column:
+    """The ascending starts of the keyed windows that share their key with another."""
 
+    def with_equal_neighbour(ordered: Column) -> Column:
+        def has_twin(window: Column, index: Column) -> Column:
+            before, after = F.get(ordered, index - 1), F.get(ordered, index + 1)
+            return (window["key"] == before["key"]) | (window["key"] == after["key"])
 
-def _starts_with_equal_neighbour(ordered: Column) -> Column:
-    def has_twin(window: Column, index: Column) -> Column:
-        before, after = F.get(ordered, index - 1), F.get(ordered, index + 1)
-        return (window["text"] == before["text"]) | (window["text"] == after["text"])
+        return F.sort_array(F.filter(ordered, has_twin)["at"])
 
-    return F.sort_array(F.filter(ordered, has_twin)["at"])
+    return bind(F.sort_array(windows), with_equal_neighbour)
 
 
 def _words_covered(starts: Column) -> Column:

@@ -50,22 +50,27 @@ def recurring(
             held.append(fingerprint(slab))
             held_bytes += held[-1].nbytes
             if held_bytes >= PACK_BYTES:
-                yield _by_bucket(np.concatenate(held), n_buckets)
+                yield _by_bucket(join_records(*held), n_buckets)
                 held, held_bytes = [], 0
         if held_bytes:
-            yield _by_bucket(np.concatenate(held), n_buckets)
+            yield _by_bucket(join_records(*held), n_buckets)
 
     def sift(bucket: pa.Table) -> pa.Table:
         def column(name: str, kind: np.dtype) -> np.ndarray:
             return arrays.bytes_of(bucket[name])[0].view(kind)
 
         records = column("records", record_type)
-        records = records.take(np.argsort(records["key"]))
-        counts = _counts(records["key"])
-        flagged = arrays.is_among(records["key"], column("frequent_keys", np.uint64))
+        order = arrays.hash_order(records["key"])
+        keys = records["key"][order]
+        runs = arrays.run_offsets(keys)
+        counts = np.diff(runs)
+        flagged = arrays.is_among(keys[runs[:-1]], column("frequent_keys", np.uint64))
         is_frequent = flagged | (counts > FEW)
-        frequent = np.concatenate((records[is_frequent], column("frequent_records", record_type)))
-        return describe(records[(counts > 1) & ~is_frequent], frequent)
+        rare, frequent = (
+            records.take(order[arrays.ranges(runs[chosen], counts[chosen])])
+            for chosen in map(np.flatnonzero, ((counts > 1) & ~is_frequent, is_frequent))
+        )
+        return describe(rare, join_records(frequent, column("frequent_records", record_type)))
 
     packed_schema = "bucket long, records binary, frequent_keys binary, frequent_records binary"
     # A record's bucket depends on its neighbours, so a task that is run again must see the same.
@@ -81,23 +86,26 @@ def make_records(record_type: np.dtype, **fields: np.ndarray) -> np.ndarray:
     return records
 
 
-def _counts(sorted_keys: np.ndarray) -> np.ndarray:
-    lengths = np.diff(arrays.run_offsets(sorted_keys))
-    return np.repeat(lengths, lengths)
+def join_records(*parts: np.ndarray) -> np.ndarray:
+    """Records of one type end to end. They are copied as bytes, not field by field."""
+    return np.concatenate([part.view(np.uint8) for part in parts]).view(parts[0].dtype)
 
 
 def _by_bucket(records: np.ndarray, n_buckets: int) -> pa.RecordBatch:
     def bucket_of(keys: np.ndarray) -> np.ndarray:
         return ((keys >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)).view(np.int64)
 
-    records = records.take(np.argsort(records["key"]))
-    all_buckets = bucket_of(records["key"])
+    order = arrays.hash_order(records["key"])
+    all_keys = records["key"][order]
+    all_buckets = bucket_of(all_keys)
     buckets = all_buckets[arrays.run_offsets(all_buckets)[:-1]]
     edges = np.append(buckets, n_buckets)
 
-    is_frequent = _counts(records["key"]) > FEW
-    others, frequent = records[~is_frequent], records[is_frequent]
-    keys = np.unique(frequent["key"])
+    keys = np.unique(all_keys[FEW:][all_keys[FEW:] == all_keys[:-FEW]])
+    starts = all_keys.searchsorted(keys)
+    is_frequent = np.zeros(len(records), bool)
+    is_frequent[arrays.ranges(starts, all_keys.searchsorted(keys, "right") - starts)] = True
+    others, frequent = records.take(order[~is_frequent]), records.take(order[is_frequent])
     even_shares = np.arange(len(buckets) + 1) * len(frequent) // len(buckets)
     return pa.record_batch(
         {

@@ -1,3 +1,5 @@
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
@@ -40,3 +42,15 @@ def test_no_group_lies_in_two_batches():
     batches = [pa.record_batch({"key": keys}) for keys in ([1, 2], [2], [2, 3], [4])]
     found = [batch["key"].to_pylist() for batch in arrays.whole_groups(batches, "key")]
     assert found == [[1], [2, 2, 2], [3], [4]]
+
+
+def test_windows_that_differ_only_in_order_get_different_hashes():
+    windows = np.array([*product(range(3), repeat=8)], np.uint64)
+    assert len(set(arrays.window_hashes(windows.ravel(), 8)[::8])) == len(windows)
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 9) | st.integers(0, 2**64 - 1), max_size=40))
+def test_the_order_of_hashes_is_that_of_a_stable_sort(keys):
+    found = arrays.hash_order(np.array(keys, np.uint64)).tolist()
+    assert found == sorted(range(len(keys)), key=keys.__getitem__)

@@ -2,7 +2,9 @@ import base64
 import hashlib
 import random
 
-from shelfcast.llm.byte_bpe import decode, encode
+import pyarrow as pa
+
+from shelfcast.llm.byte_bpe import _positions, decode, encode
 from shelfcast.llm.queries import token_round_trip
 from tests.compare import assert_rows
 from tests.llm import corpus
@@ -49,3 +51,12 @@ def test_the_query_equals_the_library(spark, data_root, library_encode):
         for ids in [library_encode(text)]
     ]
     assert_rows(token_round_trip(spark, str(data_root / "sf0.001")), expected)
+
+
+def test_decoding_orders_one_row_for_four_tokens():
+    rows = _positions(pa.array([[9], [1, 2, 3, 4, 5], [], [6]])[1:]).to_pylist()
+    assert [tuple(row.values()) for row in rows] == [
+        (0, 0, 4, 1, 2, 3, 4),
+        (0, 4, 1, 5, None, None, None),
+        (2, 5, 1, 6, None, None, None),
+    ]
