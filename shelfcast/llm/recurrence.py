@@ -32,14 +32,17 @@ def recurring(
     fingerprint: Callable[[pa.RecordBatch], np.ndarray],
     describe: Callable[[np.ndarray, np.ndarray], pa.Table],
     schema: str,
+    text_bytes: int | None = None,
 ) -> DataFrame:
     """Rows for the records whose key occurs twice or more among all texts.
 
     ``fingerprint`` makes records, with a 64-bit field ``key``, from rows of ``keyed_texts``.
     ``describe`` makes rows of ``schema`` from two arrays of recurring records: all records of some
-    keys that have at most ``FEW``, sorted by key, and some records of frequent keys.
+    keys that have at most ``FEW``, sorted by key, and some records of frequent keys. A caller who
+    knows the total ``text_bytes`` saves a pass over the texts.
     """
-    text_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+    if text_bytes is None:
+        text_bytes = total_bytes(texts, "text")
     n_buckets = max(
         BUCKETS_PER_PARTITION * shuffle_partitions(texts), text_bytes // TEXT_BYTES_PER_BUCKET
     )
@@ -78,6 +81,11 @@ def recurring(
     return packed.groupBy("bucket").applyInArrow(sift, schema)
 
 
+def total_bytes(rows: DataFrame, column: str) -> int:
+    """The summed length of a text or binary column."""
+    return rows.agg(F.zeroifnull(F.sum(F.octet_length(column)))).first()[0]
+
+
 def make_records(record_type: np.dtype, **fields: np.ndarray) -> np.ndarray:
     """Records from their columns. Keys should be well mixed, since buckets are ranges of them."""
     records = np.empty(len(fields["key"]), record_type)

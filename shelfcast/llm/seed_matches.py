@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm import arrays
-from shelfcast.llm.frames import KEY, NO_ID, join_totals, release, settle
-from shelfcast.llm.recurrence import TEXT_BYTES_PER_BUCKET, make_records, recurring
+from shelfcast.llm.frames import KEY, NO_ID, release, settle
+from shelfcast.llm.recurrence import join_records, make_records, recurring, total_bytes
 from shelfcast.operators.ordering import first_per_group
 
 SOURCE = ["source_doc", "source_variant"]
@@ -35,72 +35,107 @@ WORD_HASH = np.dtype(np.uint32)
 
 # The ``source_at`` of a frequent seed whose sources are still to be found.
 FREQUENT = -1
+# The ``at`` of a record that asks for a seed's first holder without offering one.
+NOWHERE = -1
 # Seeds outweigh their text, so they are shuffled in this many shares, one after the other.
-SEED_SHARES = 3
+SEED_SHARES = 4
+# Hits and first holders are shuffled packed, in one bucket for so many words.
+BUCKET_WORDS = 1_000_000
 # Documents are dealt into lanes of about this many words, in which each finds its predecessors.
 LANE_WORDS = 500_000
 
 
-def hashed_words(texts: DataFrame, needed: DataFrame) -> DataFrame:
-    """The word ``hashes`` of the needed documents, once each however often their rows repeat."""
-
-    def hash_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in arrays.slabs(batches):
-            words, offsets = arrays.word_hashes(rows["text"])
-            hashes = arrays.to_binaries(words.astype(WORD_HASH), offsets)
-            yield rows.select(KEY).append_column("hashes", hashes)
-
-    hashed = texts.mapInArrow(hash_words, "doc long, variant long, hashes binary")
-    return first_per_group(hashed, KEY, KEY).join(needed, KEY)
-
-
-def seed_matches(texts: DataFrame, seed_words: int, min_words: int, min_seeds: int) -> DataFrame:
-    """Rows of ``MATCH_FIELDS``: ``length`` equal words of a document and an earlier one.
+def seed_matches(
+    texts: DataFrame, seed_words: int, min_words: int, min_seeds: int
+) -> tuple[DataFrame, DataFrame]:
+    """The matches, and each document once with its word ``hashes``; both are settled.
 
+    A match is a row of ``MATCH_FIELDS``: ``length`` equal words of a document and an earlier one.
     ``min_seeds`` is the fewest seeds that a passage of ``min_words`` can share with its source.
     """
-    text_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    n_buckets = 1 + text_bytes // TEXT_BYTES_PER_BUCKET
+    hashed = settle(texts.mapInArrow(_hash_words, "doc long, variant long, text binary"))
+    hash_bytes = total_bytes(hashed, "text")
+    n_buckets = 1 + hash_bytes // WORD_HASH.itemsize // BUCKET_WORDS
 
     def hits_of(share: int) -> DataFrame:
         seeds = partial(_seeds, seed_words=seed_words, share=share)
         hits = partial(_packed_hits, n_buckets=n_buckets)
-        return settle(recurring(texts, SEED, seeds, hits, "bucket long, hits binary"))
+        return settle(recurring(hashed, SEED, seeds, hits, "bucket long, hits binary", hash_bytes))
 
     def fold(bucket: pa.Table) -> pa.Table:
         matches = _folded(arrays.bytes_of(bucket["hits"])[0].view(HIT), seed_words)
+        for key in (SOURCE, KEY):
+            matches = matches.take(arrays.hash_order(_hash_of(matches, key)))
         return matches.filter(_seeds_around(matches, seed_words, 2 * min_words) >= min_seeds)
 
     shares = [*map(hits_of, range(SEED_SHARES))]
     hits = reduce(DataFrame.unionAll, shares)
-    matches = settle(hits.groupBy("bucket").applyInArrow(fold, MATCH_FIELDS))
+    folded = settle(hits.groupBy("bucket").applyInArrow(fold, MATCH_FIELDS))
     release(*shares)
+
     is_frequent = F.col("source_at") == FREQUENT
-    frequent = _frequent_matches(matches.where(is_frequent), texts, seed_words, min_words)
-    return matches.where(~is_frequent).unionAll(frequent)
+    bounds = F.flatten(F.collect_list(F.array("at", "length"))).alias("stretches")
+    docs = first_per_group(hashed.toDF(*KEY, "hashes"), KEY, KEY)
+    docs = settle(docs.join(folded.where(is_frequent).groupBy(*KEY).agg(bounds), KEY, "left"))
+    release(hashed)
+    frequent = _frequent_matches(docs.where(F.isnotnull("stretches")), seed_words, min_words)
+    matches = settle(folded.where(~is_frequent).unionAll(frequent))
+    release(folded, frequent)
+    return matches, docs
+
+
+def _hash_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows with the hashes of their words as their ``text``."""
+    for rows in arrays.slabs(batches):
+        words, offsets = arrays.word_hashes(rows["text"])
+        hashes = arrays.to_binaries(words.astype(WORD_HASH), offsets)
+        yield rows.select(KEY).append_column("text", hashes)
 
 
 def _seeds(rows: pa.RecordBatch, seed_words: int, share: int) -> np.ndarray:
-    words, offsets = arrays.word_hashes(rows["text"])
-    keys = arrays.mix(arrays.window_hashes(words, seed_words))
-    at = (keys % np.uint64(SEED_SHARES) == share).nonzero()[0]
-    row = arrays.owners(offsets)[at]
+    data, offsets = arrays.bytes_of(rows["text"])
+    offsets = offsets // WORD_HASH.itemsize
+    grams = arrays.window_hashes(data.view(WORD_HASH) * arrays.GOLDEN, seed_words)
+    at = (_bucket_of(grams, SEED_SHARES) == share).nonzero()[0]
+    row = arrays.owners(at.searchsorted(offsets))
     is_whole = at + seed_words <= offsets[row + 1]
     at, row = at[is_whole], row[is_whole]
     holders = {name: rows[name].to_numpy()[row] for name in KEY}
-    return make_records(SEED, key=keys[at], at=at - offsets[row], **holders)
+    return make_records(SEED, key=arrays.mix(grams[at]), at=at - offsets[row], **holders)
+
+
+def _hash_of(rows: np.ndarray | pa.Table, names: list[str]) -> np.ndarray:
+    """A well mixed hash of some 64-bit columns."""
+    hashes = arrays.GOLDEN
+    for name in names:
+        hashes = arrays.mix(hashes + np.asarray(rows[name]).view(np.uint64))
+    return hashes
+
+
+def _bucket_of(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
+    return ((hashes >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)).view(np.int64)
+
+
+def _packed(records: np.ndarray, hashes: np.ndarray, n_buckets: int, name: str) -> pa.Table:
+    """One binary value of records for each ``bucket`` of their hashes."""
+    order = arrays.hash_order(hashes)
+    buckets = _bucket_of(hashes[order], n_buckets)
+    edges = arrays.run_offsets(buckets)
+    packed = arrays.to_binaries(records.take(order), edges)
+    return pa.table({"bucket": buckets[edges[:-1]], name: packed})
 
 
 def _hits(seeds: np.ndarray, sources: np.ndarray, starts: np.ndarray, n: np.ndarray) -> np.ndarray:
     """Each seed with those of the ``n`` sources from its start that lie in an earlier document."""
-    own, other = seeds.repeat(n), sources.take(arrays.ranges(starts, n))
-    is_earlier = np.where(
-        other["doc"] == own["doc"], other["variant"] < own["variant"], other["doc"] < own["doc"]
-    )
+    own, other = np.arange(len(seeds)).repeat(n), arrays.ranges(starts, n)
+    doc, source_doc = seeds["doc"][own], sources["doc"][other]
+    is_earlier, tied = source_doc < doc, (source_doc == doc).nonzero()[0]
+    is_earlier[tied] = sources["variant"][other[tied]] < seeds["variant"][own[tied]]
+    own, other = seeds.take(own.compress(is_earlier)), sources.take(other.compress(is_earlier))
     hits = np.empty(len(own), HIT)
     for name in SEED.names[1:]:
         hits[name], hits[f"source_{name}"] = own[name], other[name]
-    return hits.compress(is_earlier)
+    return hits
 
 
 def _packed_hits(rare: np.ndarray, frequent: np.ndarray, n_buckets: int) -> pa.Table:
@@ -108,26 +143,22 @@ def _packed_hits(rare: np.ndarray, frequent: np.ndarray, n_buckets: int) -> pa.T
     groups = arrays.run_offsets(rare["key"])
     sizes = np.diff(groups)
     places = np.empty(len(frequent), HIT)
-    places[KEY] = places[SOURCE] = frequent[KEY]
+    for name, source in zip(KEY, SOURCE):
+        places[name] = places[source] = frequent[name]
     places["at"], places["source_at"] = frequent["at"], FREQUENT
-    pairs = _hits(rare, rare, groups[:-1].repeat(sizes), sizes.repeat(sizes))
-    hits = np.concatenate((pairs, places))
-    holders = arrays.mix((hits["doc"] + hits["variant"]).view(np.uint64)) >> np.uint64(32)
-    order = np.argsort(holders)
-    buckets = (holders[order] * np.uint64(n_buckets) >> np.uint64(32)).view(np.int64)
-    edges = arrays.run_offsets(buckets)
-    packed = arrays.to_binaries(hits.take(order), edges)
-    return pa.table({"bucket": buckets[edges[:-1]], "hits": packed})
+    hits = join_records(_hits(rare, rare, groups[:-1].repeat(sizes), sizes.repeat(sizes)), places)
+    return _packed(hits, _hash_of(hits, KEY), n_buckets, "hits")
 
 
 def _folded(hits: np.ndarray, width: int) -> pa.Table:
     """Hits of ``width`` words that follow each other on one diagonal, as one match."""
     diagonals = np.where(hits["source_at"] == FREQUENT, 0, hits["at"] - hits["source_at"])
-    places = (diagonals.astype(np.int64) << 32) + hits["at"]
-    order = np.lexsort((places, *[hits[name] for name in reversed(PAIR)]))
-    hits, places = hits.take(order), places[order]
-    jumps = np.cumsum(np.diff(places, prepend=0) > 1)
-    runs = arrays.run_offsets(*[hits[name] for name in PAIR], jumps)
+    # Each diagonal starts at a random place on one long line, so a single sort lines up its hits.
+    origins = arrays.mix(_hash_of(hits, PAIR) + diagonals.astype(np.uint64))
+    order = np.argsort(origins + hits["at"].astype(np.uint64))
+    hits = hits.take(order)
+    jumps = np.cumsum(np.diff(hits["at"], prepend=0) > 1)
+    runs = arrays.run_offsets(*[hits[name] for name in PAIR], diagonals[order], jumps)
     heads = hits.take(runs[:-1])
     columns = {name: np.ascontiguousarray(heads[name]) for name in (*PAIR, "at", "source_at")}
     return pa.table(columns | {"length": hits["at"][runs[1:] - 1] - heads["at"] + width})
@@ -150,33 +181,52 @@ def _seeds_around(matches: pa.Table, seed_words: int, radius: int) -> np.ndarray
     return near(pair, n * ~is_frequent) + near(pair[: len(KEY)], n * is_frequent)
 
 
-def _frequent_matches(
-    stretches: DataFrame, texts: DataFrame, seed_words: int, min_words: int
-) -> DataFrame:
-    """The matches of the stretches that consist of frequent seeds."""
-    bounds = F.flatten(F.collect_list(F.array("at", "length"))).alias("stretches")
-    hashed = settle(hashed_words(texts, stretches.groupBy(*KEY).agg(bounds)))
-    hash_bytes = hashed.agg(F.zeroifnull(F.sum(F.octet_length("hashes")))).first()[0]
-    n_lanes = 1 + hash_bytes // WORD_HASH.itemsize // LANE_WORDS
-    docs = hashed.withColumn("lane", F.pmod(F.xxhash64(*KEY), n_lanes))
+def _frequent_matches(docs: DataFrame, seed_words: int, min_words: int) -> DataFrame:
+    """The matches of the documents' ``stretches``, which consist of frequent seeds."""
+    n_words = total_bytes(docs, "hashes") // WORD_HASH.itemsize
+    n_buckets = 1 + n_words // BUCKET_WORDS
+    lane = F.pmod(F.xxhash64(*KEY), 1 + n_words // LANE_WORDS)
+    lanes = docs.withColumn("lane", lane).groupBy("lane")
 
     def first_holders(rows: pa.Table) -> pa.Table:
         found = _Lane(rows, seed_words, min_words).first_holders()
-        return found.append_column("of_lane", pa.repeat(rows["lane"][0], len(found)))
+        packed = _packed(found, found["key"], n_buckets, "holders")
+        return packed.append_column("of_lane", pa.repeat(rows["lane"][0], len(packed)))
 
     def match(rows: pa.Table, firsts: pa.Table) -> pa.Table:
-        return _Lane(rows, seed_words, min_words).matches(firsts)
-
-    schema = "seed long, doc long, variant long, ats binary, of_lane long"
-    holders = settle(docs.groupBy("lane").applyInArrow(first_holders, schema))
-    firsts = holders.groupBy("seed").agg(F.min(F.struct(*KEY, "ats")).alias("first"))
-    firsts = join_totals(holders.select("seed", "of_lane"), firsts, "seed")
-    firsts = firsts.select("seed", "first.*", "of_lane").groupBy("of_lane")
-    matches = settle(docs.groupBy("lane").cogroup(firsts).applyInArrow(match, MATCH_FIELDS))
-    release(hashed, holders)
+        first = arrays.bytes_of(firsts["holders"])[0].view(SEED)
+        return _Lane(rows, seed_words, min_words).matches(first)
+
+    offers = lanes.applyInArrow(first_holders, "bucket long, holders binary, of_lane long")
+    firsts = offers.groupBy("bucket").applyInArrow(_first_of_all, "of_lane long, holders binary")
+    firsts = settle(firsts)
+    matches = settle(lanes.cogroup(firsts.groupBy("of_lane")).applyInArrow(match, MATCH_FIELDS))
+    release(firsts)
     return matches
 
 
+def _first_of_all(offers: pa.Table) -> pa.Table:
+    """Answer the lanes' first holders of some seeds with the first holders among all lanes."""
+    data, offsets = arrays.bytes_of(offers["holders"])
+    order = arrays.hash_order(data.view(SEED)["key"])
+    seeds, row = data.view(SEED).take(order), arrays.owners(offsets // SEED.itemsize)[order]
+    groups = arrays.run_offsets(seeds["key"])
+    group = arrays.owners(groups)
+    is_first = seeds["at"] != NOWHERE
+    for name in KEY:
+        least = np.minimum.reduceat(np.where(is_first, seeds[name], NO_ID), groups[:-1])
+        is_first &= seeds[name] == least[group]
+    bounds = arrays.offsets_of(is_first)[groups]
+
+    asked = arrays.run_offsets(group, row)[:-1]
+    asked = np.sort((row[asked] << 32) + group[asked])
+    row, group = asked >> 32, asked & (2**32 - 1)
+    n = np.diff(bounds)[group]
+    answers = seeds.compress(is_first).take(arrays.ranges(bounds[group], n))
+    edges = arrays.offsets_of(n)[row.searchsorted(np.arange(len(offers) + 1))]
+    return pa.table({"of_lane": offers["of_lane"], "holders": arrays.to_binaries(answers, edges)})
+
+
 class _Lane:
     """The frequent seeds of some documents, alone, in pairs and as whole windows."""
 
@@ -190,43 +240,33 @@ class _Lane:
         self.padded_at = np.arange(len(self.row)) + (self.row + 1) * min_words
         words = np.arange(len(self.row) + (len(rows) + 1) * min_words, dtype=np.uint64) << 32
         words[self.padded_at] = data.view(WORD_HASH)
-        words = arrays.mix(words)
-        self.grams = arrays.window_hashes(words, seed_words)
-        self.windows = arrays.window_hashes(words, min_words)
+        self.grams = arrays.window_hashes(arrays.mix(words), seed_words)
+        words[: len(self.grams)] = self.grams
+        self.windows = arrays.window_hashes(words, min_words, covered=seed_words)
 
         stretches = self.rows["stretches"].combine_chunks()
         starts, lengths = stretches.flatten().to_numpy().reshape(-1, 2).T
         starts = starts + self.offsets[:-1].repeat(stretches.value_lengths().to_numpy() // 2)
         self.at = np.sort(arrays.ranges(starts, lengths - seed_words + 1))
 
-    def first_holders(self) -> pa.Table:
-        """Each seed's first source in the lane, with its positions there. None ranks last."""
-        tables = []
+    def first_holders(self) -> np.ndarray:
+        """Each seed at its positions in its first source in the lane, or else at ``NOWHERE``."""
+        found = []
         for _, _, seeds, is_source in self._kinds():
             groups = arrays.run_offsets(seeds["key"])
             sources, bounds = seeds.compress(is_source), arrays.offsets_of(is_source)[groups]
             has_source = np.diff(bounds) > 0
-            starts, n = bounds[:-1][has_source], np.zeros(len(has_source), np.int64)
-            holders = _holder_offsets(sources)
-            n[has_source] = holders[holders.searchsorted(starts) + 1] - starts
-            ats = sources["at"][arrays.ranges(bounds[:-1], n)]
-            ats = arrays.to_binaries(ats, arrays.offsets_of(n))
-            columns = {"seed": seeds["key"][groups[:-1]].view(np.int64)}
-            for name in KEY:
-                columns[name] = np.full(len(n), NO_ID)
-                columns[name][has_source] = sources[name][starts]
-            tables.append(pa.table(columns | {"ats": ats}))
-        return pa.concat_tables(tables)
-
-    def matches(self, firsts: pa.Table) -> pa.Table:
+            starts, holders = bounds[:-1].compress(has_source), _holder_offsets(sources)
+            ends = holders[1:].repeat(np.diff(holders))[starts]
+            without = seeds.take(groups[:-1].compress(~has_source))
+            without["doc"], without["variant"], without["at"] = NO_ID, NO_ID, NOWHERE
+            found += [sources.take(arrays.ranges(starts, ends - starts)), without]
+        return join_records(*found)
+
+    def matches(self, first: np.ndarray) -> pa.Table:
         """The matches with each seed's first holder of all and with its predecessor in the lane."""
-        firsts = firsts.take(np.argsort(firsts["seed"].to_numpy().view(np.uint64)))
-        keys = firsts["seed"].to_numpy().view(np.uint64)
-        ats, edges = arrays.bytes_of(firsts["ats"])
-        edges = edges // SEED["at"].itemsize
-        of = arrays.owners(edges)
-        holders = {name: firsts[name].to_numpy()[of] for name in KEY}
-        first = make_records(SEED, key=keys[of], at=ats.view(SEED["at"]), **holders)
+        first = first.take(arrays.hash_order(first["key"]))
+        keys = np.ascontiguousarray(first["key"])
 
         short, long = [], []
         for width, distance, seeds, is_source in self._kinds():
@@ -237,7 +277,7 @@ class _Lane:
                 is_new = ~self._continues_run(seeds)
                 seeds, n_before = seeds.compress(is_new), n_before[is_new]
             found = keys.searchsorted(seeds["key"])
-            hits = _hits(seeds, first, edges[found], edges[found + 1] - edges[found])
+            hits = _hits(seeds, first, found, keys.searchsorted(seeds["key"], "right") - found)
             if width == self.min_words:
                 long.append(_covering(_folded(hits, width)))
                 continue
@@ -245,13 +285,13 @@ class _Lane:
                 holders = _holder_offsets(sources)
                 before = holders[np.maximum(holders.searchsorted(n_before) - 1, 0)]
                 n = np.where(sources["key"][before] == seeds["key"], n_before - before, 0)
-                hits = np.concatenate((hits, _hits(seeds, sources, before, n)))
+                hits = join_records(hits, _hits(seeds, sources, before, n))
             short.append(hits)
             if distance:
                 short.append(short[-1].copy())
                 short[-1]["at"] += distance
                 short[-1]["source_at"] += distance
-        return pa.concat_tables([_folded(np.concatenate(short), self.seed_words), *long])
+        return pa.concat_tables([_folded(join_records(*short), self.seed_words), *long])
 
     def _kinds(self) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """For each kind: its width, how far apart its pair is, its seeds, and which are sources."""
@@ -262,7 +302,7 @@ class _Lane:
 
         clusters = arrays.run_offsets(np.cumsum(np.diff(padded, prepend=0) > reach // 2))
         is_long = padded[clusters[1:] - 1] - padded[clusters[:-1]] >= reach
-        in_long = is_long.repeat(np.diff(clusters))[np.argsort(self.grams[padded], kind="stable")]
+        in_long = is_long.repeat(np.diff(clusters))[arrays.hash_order(self.grams[padded])]
         seeds = seeds.copy()
         seeds["key"] += arrays.GOLDEN
         yield self.seed_words, 0, seeds, is_source & in_long
@@ -279,7 +319,7 @@ class _Lane:
         Where a text repeats itself, in a periodic run or for the length of a passage, the first
         copy stands for the others.
         """
-        order = np.argsort(keys, kind="stable")
+        order = arrays.hash_order(keys)
         at, row = at[order], self.row[at[order]]
         holders = {name: self.rows[name].to_numpy()[row] for name in KEY}
         seeds = make_records(SEED, key=keys[order], at=at - self.offsets[row], **holders)

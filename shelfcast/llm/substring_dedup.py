@@ -10,7 +10,7 @@ Only seeds, word hashes and the chains' own words are shuffled until the passage
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -20,18 +20,23 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import arrays
 from shelfcast.llm.chaining import Match, align, chains, equal_stretch, similar_stretches
-from shelfcast.llm.frames import KEY, NO_ID, document_key, keyed_texts, pack, settle, unpack
-from shelfcast.llm.seed_matches import (
-    PAIR,
-    PAIR_FIELDS,
-    SOURCE,
-    WORD_HASH,
-    hashed_words,
-    seed_matches,
+from shelfcast.llm.frames import (
+    KEY,
+    NO_ID,
+    document_key,
+    keyed_texts,
+    pack,
+    release,
+    settle,
+    unpack,
 )
+from shelfcast.llm.seed_matches import PAIR, PAIR_FIELDS, SOURCE, WORD_HASH, seed_matches
 
 PASSAGE = ["start", "end", "source_start", "source_end", "n_equal"]
 
+# The words around the chains outweigh the text, so they are shuffled in this many shares in turn.
+CHAIN_SHARES = 3
+
 
 @dataclass(frozen=True)
 class PassageSettings:
@@ -77,8 +82,8 @@ def remove_passages(
     """
     texts = keyed_texts(docs, id_col, text_col)
     min_seeds = settings.min_shared(settings.seed_words)
-    matches = seed_matches(texts, settings.seed_words, settings.min_words, min_seeds)
-    chained = (
+    matches, hashed = seed_matches(texts, settings.seed_words, settings.min_words, min_seeds)
+    chained = settle(
         matches.repartition(*KEY)
         .sortWithinPartitions(*PAIR, F.col("at") - F.col("source_at"), "at")
         .mapInArrow(
@@ -86,12 +91,21 @@ def remove_passages(
             f"{PAIR_FIELDS}, start int, end int, source_start int, source_end int, chain binary",
         )
     )
-    found = _with_words(settle(chained), texts).mapInArrow(
-        partial(_align_chains, settings=settings),
-        ", ".join([PAIR_FIELDS, *[f"{name} int" for name in PASSAGE]]),
-    )
+    release(matches)
+
+    def passages_of(share: int) -> DataFrame:
+        own = F.pmod(F.xxhash64(*KEY), CHAIN_SHARES) == share
+        found = _with_words(chained.where(own), hashed.where(own), hashed).mapInArrow(
+            partial(_align_chains, settings=settings),
+            ", ".join([PAIR_FIELDS, *[f"{name} int" for name in PASSAGE]]),
+        )
+        return settle(found)
+
+    shares = [*map(passages_of, range(CHAIN_SHARES))]
+    passages = settle(_outermost(reduce(DataFrame.unionAll, shares)))
+    release(chained, hashed, *shares)
     packed = pack(docs, **document_key(id_col, text_col), text=F.col(text_col).cast("string"))
-    packed = packed.join(settle(_outermost(found)), KEY, "left")
+    packed = packed.join(passages, KEY, "left")
     packed = packed.withColumn("passages", F.coalesce("passages", F.array()))
     cut = F.arrow_udf(_cut, "n_words long, n_removed long, kept_text string")
     packed = packed.withColumn("cut", cut("text", "passages")).select("*", "cut.*")
@@ -139,13 +153,11 @@ def _chain_rows(pairs: pa.RecordBatch, found: list[list[Match]], margin: int) ->
     return pa.record_batch(dict(zip(PAIR, pairs.columns)) | columns)
 
 
-def _with_words(chained: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_words(chained: DataFrame, docs: DataFrame, sources: DataFrame) -> DataFrame:
     """Add the hashes of the words in each chain's two ranges."""
-    needed = chained.select(KEY).unionAll(chained.select(SOURCE)).distinct()
-    hashed = settle(hashed_words(texts, needed))
-    for key, prefix in ((KEY, ""), (SOURCE, "source_")):
+    for hashed, key, prefix in ((docs, KEY, ""), (sources, SOURCE, "source_")):
         start, end = (F.col(prefix + name) * WORD_HASH.itemsize for name in ("start", "end"))
-        chained = chained.join(hashed.toDF(*key, "hashes"), key)
+        chained = chained.join(hashed.select(*KEY, "hashes").toDF(*key, "hashes"), key)
         chained = chained.withColumn(f"{prefix}words", F.substr("hashes", start + 1, end - start))
         chained = chained.drop("hashes")
     return chained
@@ -155,7 +167,9 @@ def _align_chains(
     batches: Iterable[pa.RecordBatch], settings: PassageSettings
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        batch = batch.filter(_shared_word_pairs(batch) >= settings.min_shared(2))
+        slabs = arrays.batches_of(arrays.bytes_of(batch["words"])[1], arrays.SLAB_BYTES)
+        n_shared = np.concatenate([_shared_word_pairs(batch[first:end]) for first, end in slabs])
+        batch = batch.filter(n_shared >= settings.min_shared(2))
         rows, found = [], []
         columns = batch.select(["start", "source_start", "chain", "words", "source_words"])
         chained = zip(*columns.to_pydict().values())
@@ -170,9 +184,11 @@ def _align_chains(
             for stretch in stretches:
                 if stretch[1] - stretch[0] >= settings.min_words:
                     rows.append(row)
-                    found.append(np.add(stretch, (start, start, source_start, source_start, 0)))
+                    found.append(stretch)
         if found:
             pairs, passages = batch.select(PAIR).take(rows), np.array(found, np.int32).T
+            passages[:2] += batch["start"].to_numpy()[rows]
+            passages[2:4] += batch["source_start"].to_numpy()[rows]
             yield pa.record_batch([*pairs.columns, *passages], names=PAIR + PASSAGE)
 
 
@@ -186,7 +202,8 @@ def _shared_word_pairs(chained: pa.RecordBatch) -> np.ndarray:
         return np.sort((row << 32) + (hashes >> np.uint64(32)).view(np.int64)), row
 
     (own, row), (source, _) = word_pairs("words"), word_pairs("source_words")
-    return np.bincount(row[arrays.is_among(own, source)], minlength=len(chained))
+    is_shared = source.take(source.searchsorted(own), mode="clip") == own
+    return np.bincount(row.compress(is_shared), minlength=len(chained))
 
 
 def _outermost(found: DataFrame) -> DataFrame:

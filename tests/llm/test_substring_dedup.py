@@ -1,13 +1,18 @@
 import random
 from itertools import combinations, pairwise
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfcast.llm import substring_dedup
 from shelfcast.llm.chaining import GAP_COST, Match, align, chains
+from shelfcast.llm.frames import NO_ID
 from shelfcast.llm.queries import repeated_passages
+from shelfcast.llm.seed_matches import NOWHERE, SEED, _first_of_all
 from shelfcast.llm.substring_dedup import remove_passages
+from shelfcast.storage.scratch import shared_folder
 from tests.compare import assert_rows
 from tests.llm import corpus
 from tests.llm.corpus import frame, prose
@@ -140,3 +145,24 @@ def test_the_query_cuts_every_exact_passage_and_leaves_clean_documents(spark, da
         assert all({at, at + 49} <= cut for at, window in enumerate(long) if window in seen)
         assert not cut or not seen.isdisjoint(short)
         seen.update(long, short)
+
+
+def test_only_the_passages_stay_on_disk_for_the_cut(spark):
+    docs = frame(spark, [(at, prose(1, 60)) for at in range(12)])
+    folder = Path(shared_folder(spark))
+    before = set(folder.glob("*/rdd-*"))
+    found = remove_passages(docs)
+    assert len(set(folder.glob("*/rdd-*")) - before) == 1
+    assert_rows(found.select("doc_id", "n_removed"), [(at, 60 if at else 0) for at in range(12)])
+
+
+def test_every_lane_learns_all_places_of_a_seeds_first_holder():
+    lanes = {
+        3: [(1, 5, 0, 2), (2, NO_ID, NO_ID, NOWHERE), (3, NO_ID, NO_ID, NOWHERE)],
+        8: [(1, 4, 7, 0), (1, 4, 7, 9), (2, NO_ID, 6, 1)],
+        9: [(1, 4, 8, 3)],
+    }
+    holders = [np.array(records, SEED).tobytes() for records in lanes.values()]
+    answers = _first_of_all(pa.table({"of_lane": list(lanes), "holders": holders})).to_pylist()
+    found = {row["of_lane"]: np.frombuffer(row["holders"], SEED).tolist() for row in answers}
+    assert found == {3: lanes[8], 8: lanes[8], 9: lanes[8][:2]}
