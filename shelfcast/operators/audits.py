@@ -8,6 +8,7 @@ from shelfcast.functions.lines import broken_rules, is_sale
 from shelfcast.functions.values import nan_as_null
 from shelfcast.operators import marts
 from shelfcast.operators.broadcasts import broadcast_codes
+from shelfcast.operators.grouping import aggregate_by
 from shelfcast.operators.marts import TOP_PRODUCTS
 from shelfcast.operators.staging import dated_sales
 from shelfcast.schemas import LINE_COLUMNS, PRODUCT_DAY
@@ -36,9 +37,8 @@ def reconcile(lines: DataFrame, top_n: int = TOP_PRODUCTS) -> DataFrame:
 
 def surplus_by_day(lines: DataFrame) -> DataFrame:
     """The product-days on which exact copies of a sale line inflate demand, and by how much."""
-    copies = (
-        nan_as_null(lines.where(is_sale())).groupBy(*LINE_COLUMNS).agg(F.count("*").alias("n"))
-    )
+    sales = nan_as_null(lines.where(is_sale()))
+    copies = aggregate_by(sales, LINE_COLUMNS, F.count("*").alias("n"))
     n, quantity = F.col("n"), F.col("quantity")
     return (
         copies.groupBy("stock_code", F.col("invoice_ts").cast("date").alias("invoice_date"))
