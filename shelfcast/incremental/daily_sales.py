@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import month_number
 from shelfcast.operators.broadcasts import possible_matches
+from shelfcast.operators.grouping import aggregate_by, aggregate_by_part
 from shelfcast.operators.staging import dated_sales
 from shelfcast.schemas import PRODUCT_DAY
 from shelfcast.storage.changes import AppendTable, KeyedTable
@@ -35,20 +36,21 @@ class DailySalesTable:
 
     def apply(self, lines: DataFrame, change: int) -> None:
         """Take in raw lines with their ``received_at``, which is null for the history."""
-        orders = (
-            dated_sales(lines, "received_at")
-            .groupBy(*ORDER_KEY)
-            .agg(
-                F.sum("quantity").alias("units_sold"),
-                F.sum("revenue").alias("revenue"),
-                F.max("received_at").alias("last_received_at"),
-                F.bool_or(F.isnull("received_at")).alias("in_history"),
-            )
+        sales = dated_sales(lines, "received_at")
+        totals = (
+            F.sum("quantity").alias("units_sold"),
+            F.sum("revenue").alias("revenue"),
+            F.max("received_at").alias("last_received_at"),
+            F.bool_or(F.isnull("received_at")).alias("in_history"),
         )
         if self.rows.changes(before=change):
-            parts = self._with_stored_days(materialize(orders), change)
+            orders = materialize(aggregate_by(sales, ORDER_KEY, *totals))
+            parts = self._with_stored_days(orders, change)
         else:
-            parts = self._store_orders(orders.withColumn("n_orders", F.lit(1)), change)
+            months = lines.groupBy(month_number(F.col("invoice_ts").cast("date"))).count()
+            sizes = {month: n_lines for month, n_lines in months.collect() if month is not None}
+            orders = aggregate_by_part(sales, self._orders.part, sizes, ORDER_KEY, *totals)
+            parts = self._store_orders(orders.withColumn("n_orders", F.lit(1)), change, dealt=True)
         days = parts.groupBy(*PRODUCT_DAY).agg(
             *[F.sum(name).alias(name) for name in ("units_sold", "revenue", "n_orders")],
             F.max("last_received_at").alias("last_received_at"),
@@ -67,5 +69,5 @@ class DailySalesTable:
         stored = self.rows.lookup(added.select(*PRODUCT_DAY).distinct(), before=change)
         return stored.unionByName(added)
 
-    def _store_orders(self, orders: DataFrame, change: int) -> DataFrame:
-        return self._orders.write(orders, change).drop("invoice")
+    def _store_orders(self, orders: DataFrame, change: int, dealt: bool = False) -> DataFrame:
+        return self._orders.write(orders, change, dealt=dealt).drop("invoice")

@@ -1,6 +1,7 @@
 """Aggregates by keys that may be nearly as many as the rows, in tasks of bounded memory."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,3 +39,22 @@ def aggregate_by(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataF
     dealt = slotted.where(~in_crowd).repartition(n_tasks, SLOT)
     found = dealt.groupBy(SLOT, *keys).agg(*totals).drop(SLOT)
     return found.union(slotted.where(in_crowd).groupBy(*keys).agg(*totals)) if crowded else found
+
+
+def aggregate_by_part(
+    rows: DataFrame, part: Column, sizes: Mapping[int, int], keys: Sequence[str], *totals: Column
+) -> DataFrame:
+    """Like ``aggregate_by``, but each task has keys of one part, so it can write them as one file.
+
+    ``part`` must follow from the keys. ``sizes`` has each part's rough number of rows, and affects
+    only how many tasks share that part.
+    """
+    if not sizes:
+        return rows.groupBy(*keys).agg(*totals)
+    n_tasks = [1 + size // ROWS_PER_TASK for size in sizes.values()]
+    first, n = (
+        F.try_element_at(F.map_from_arrays(F.lit(list(sizes)), F.lit(values)), part)
+        for values in ([0, *accumulate(n_tasks[:-1])], n_tasks)
+    )
+    slotted = rows.withColumn(SLOT, (first + F.pmod(F.xxhash64(*keys), n)).cast("int"))
+    return slotted.repartitionById(sum(n_tasks), SLOT).groupBy(SLOT, *keys).agg(*totals).drop(SLOT)

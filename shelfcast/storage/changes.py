@@ -66,11 +66,14 @@ class AppendTable:
             return None
         return [part for (part,) in rows.select(self.part).distinct().collect()]
 
-    def write(self, rows: DataFrame, change: int) -> DataFrame:
-        """Store rows as the next change, or as the last one again, and return them as stored."""
+    def write(self, rows: DataFrame, change: int, *, dealt: bool = False) -> DataFrame:
+        """Store rows as the next change, or as the last one again, and return them as stored.
+
+        Rows that are already ``dealt`` to tasks by their part are not shuffled again.
+        """
         self._compact(before=change)
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
-        return _write_parts(typed, self.part, f"{self.path}/change={change}")
+        return _write_parts(typed, self.part, f"{self.path}/change={change}", dealt)
 
     def remove(self, keys: DataFrame) -> None:
         """Take out the rows that match some stored keys, by rewriting the folders that hold any."""
@@ -132,11 +135,14 @@ class AppendTable:
         _write_parts(rows, self.part, f"{self.path}/changes={first}-{before - 1}")
 
 
-def _write_parts(rows: DataFrame, part: Column | None, folder: str) -> DataFrame:
+def _write_parts(
+    rows: DataFrame, part: Column | None, folder: str, dealt: bool = False
+) -> DataFrame:
     if part is None:
         return revisions.write_parquet(rows, folder)
+    placed = rows.withColumn(PART, part.cast("int"))
     # Rebalancing gives a small part one file and shares a large one among tasks.
-    placed = rows.withColumn(PART, part.cast("int")).hint("rebalance", PART)
+    placed = placed if dealt else placed.hint("rebalance", PART)
     return revisions.write_parquet(placed, folder, PART).drop(PART)
 
 

@@ -35,3 +35,13 @@ def test_the_tasks_that_count_copies_follow_the_lines(spark):
     found = audits.surplus_by_day(frame(spark, "invoice_lines", lines))
     assert dealt_tasks(found) >= 21
     assert [row[2:] for row in found.collect()] == [(2_050, 4_100, 50, 100)]
+
+
+def test_the_history_is_totalled_and_written_in_bounded_tasks(spark, tmp_path):
+    lines = [line(invoice=str(at), invoice_ts=moment(0 if at else 90)) for at in range(1_000)]
+    data = add_files(tmp_path / "data", invoice_lines=lines, line_batches=[])
+    found = merge_daily_sales(spark, data, str(tmp_path / "out"))
+    assert_rows(found.select("n_orders"), [(1,), (999,)])
+    stored = (tmp_path / "out" / "daily_sales" / "orders").rglob("*.parquet")
+    sizes = [pq.read_metadata(path).num_rows for path in stored]
+    assert len(sizes) == 11 and max(sizes) < 150
