@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from shelfcast.functions.lines import MIN_QUANTITY, is_sale, line_faults
 from shelfcast.functions.values import holds, nan_as_null
 from shelfcast.operators.broadcasts import broadcast_if_small
+from shelfcast.operators.grouping import aggregate_by
 from shelfcast.operators.staging import stage_sales, staged_columns
+from shelfcast.session import run_concurrently
 from shelfcast.storage.scratch import materialize
 
 
@@ -155,28 +157,33 @@ def repeated_keys(rows: DataFrame, check: KeyCheck, *details: Column) -> DataFra
     rows = nan_as_null(rows)
     if isinstance(check, Unique):
         rows = rows.where(F.col(check.column).isNotNull())
-    counts = rows.groupBy(*check.columns).agg(F.count("*").alias("n_rows"), *details)
+    counts = aggregate_by(rows, check.columns, F.count("*").alias("n_rows"), *details)
     return counts.where(F.col("n_rows") > 1)
 
 
 def run_checks(
     relations: Mapping[str, DataFrame], checks: Iterable[Check] | None = None
 ) -> Verdict:
-    """Run checks, by default the standard ones, on the named relations in one Spark action.
+    """Run checks, by default the standard ones, on the named relations.
 
     All row checks of a relation share one scan. Only one count per check is collected.
     """
     checks = list(dict.fromkeys(standard_checks(*relations) if checks is None else checks))
     labels = {subject: f"count_{index}" for index, subject in enumerate([*relations, *checks])}
+
+    def count_repeats(rows: DataFrame, check: KeyCheck) -> DataFrame:
+        return repeated_keys(rows, check).agg(F.count("*").alias(labels[check]))
+
     tallies = []
     for name, rows in relations.items():
-        row_counts = [F.count("*").alias(labels[name])]
+        row_counts, key_counts = [F.count("*").alias(labels[name])], []
         for check in (check for check in checks if check.relation == name):
             if isinstance(check, RowCheck):
                 is_broken = check.is_broken_by(F.col(check.column))
                 row_counts.append(F.count_if(is_broken).alias(labels[check]))
             else:
-                tallies.append(repeated_keys(rows, check).agg(F.count("*").alias(labels[check])))
+                key_counts.append(partial(count_repeats, rows, check))
+        tallies += run_concurrently(rows.sparkSession, key_counts)
         tallies.append(nan_as_null(rows).agg(*row_counts))
     pairs = [tally.unpivot([], tally.columns, "label", "count") for tally in tallies]
     counts = dict(reduce(DataFrame.union, pairs).collect()) if pairs else {}

@@ -45,3 +45,11 @@ def test_the_history_is_totalled_and_written_in_bounded_tasks(spark, tmp_path):
     stored = (tmp_path / "out" / "daily_sales" / "orders").rglob("*.parquet")
     sizes = [pq.read_metadata(path).num_rows for path in stored]
     assert len(sizes) == 11 and max(sizes) < 150
+
+
+def test_the_tasks_of_a_key_check_follow_the_rows_unless_the_keys_are_few(spark):
+    rows = spark.range(2_050).select(*[(F.col("id") % n).alias(f"of_{n}") for n in (3, 2_000)])
+    few, many = (quality.Unique("rows", name) for name in rows.columns)
+    assert dealt_tasks(quality.repeated_keys(rows, many)) >= 21
+    assert quality.repeated_keys(rows, few).rdd.getNumPartitions() == 1
+    assert quality.run_checks({"rows": rows}, [few, many]).failures == {few: 3, many: 50}
