@@ -3,20 +3,19 @@
 import hashlib
 import re
 from dataclasses import asdict
-from functools import partial
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from shelfcast.forecasting.model import FULL_FIT, Boosting
-from shelfcast.forecasting.training import Holdout, train_and_save
+from shelfcast.forecasting.training import Holdout, train_and_save_each
 from shelfcast.operators import splits
 from shelfcast.operators.features import warm_rows
-from shelfcast.session import concurrent_jobs, in_waves, run_concurrently, small_frame
+from shelfcast.session import in_waves, small_frame
 from shelfcast.storage.scratch import materialize, store
 
-# Each country is a distributed fit of its own. So many times as many are queued as can run at once.
-WAVE_FACTOR = 8
+# So many countries' trees grow in the same jobs. Their models are in memory together.
+COUNTRIES_PER_WAVE = 16
 
 
 def country_folder(models_dir: str, country: str) -> str:
@@ -50,21 +49,23 @@ def train_per_country(mart: DataFrame, models_dir: str, boosting: Boosting = FUL
         .withColumn("trained", splits.has_enough_data())
     )
 
-    def train(market: Row) -> dict:
+    def holdout(market: Row) -> Holdout:
         name = F.lit(market.country)
         own = (F.col("folder") == F.xxhash64(name)) & (F.col("country") == name)
         ids = numbered.where(own).select("stock_code", "series_id").distinct()
-        holdout = Holdout(
+        return Holdout(
             frame.where(own), ids, market.end, market.n_train, market.n_test, market.n_series
         )
-        folder = country_folder(models_dir, market.country)
-        report = train_and_save(holdout, folder, boosting, rounded=False)
-        return {"country": market.country, **asdict(report)}
 
     spark = mart.sparkSession
     reports = []
-    for markets in in_waves(sizes.where("trained"), WAVE_FACTOR * concurrent_jobs(spark)):
-        reports += run_concurrently(spark, [partial(train, market) for market in markets])
+    for markets in in_waves(sizes.where("trained"), COUNTRIES_PER_WAVE):
+        by_folder = {country_folder(models_dir, one.country): holdout(one) for one in markets}
+        trained = train_and_save_each(by_folder, boosting, rounded=False)
+        reports += [
+            {"country": market.country, **asdict(report)}
+            for market, report in zip(markets, trained, strict=True)
+        ]
     errors = small_frame(
         spark, reports, "country string, baseline_mae double, mae double, rmse double"
     )
