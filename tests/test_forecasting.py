@@ -5,10 +5,12 @@ import json
 import time
 from pathlib import Path
 from statistics import correlation, mean, median
+from unittest.mock import Mock
 
 import pytest
 from pyspark.ml.linalg import Vectors
 
+from shelfcast.forecasting import model
 from shelfcast.forecasting.countries import country_folder
 from shelfcast.forecasting.importance import shuffle_each
 from shelfcast.forecasting.model import FULL_FIT, Boosting, Bundle, Examples
@@ -156,6 +158,14 @@ def test_the_multi_step_forecast_equals_a_loop_that_never_sees_the_holdout(spark
     assert_rows(predicted.select("stock_code", "invoice_date", "prediction"), expected)
 
 
+def test_all_steps_of_a_forecast_share_one_broadcast_of_the_trees(spark, tmp_path, monkeypatch):
+    data = add_files(tmp_path, daily_demand=seasonal_demand(3, 100))
+    monkeypatch.setattr(model, "prediction_of", Mock(wraps=model.prediction_of))
+    rows = forecasting.recursive_model_forecast(spark, data, boosting=TINY).collect()
+    assert {row.horizon for row in rows} == set(range(1, 29))
+    assert model.prediction_of.call_count == 1
+
+
 def test_ranges_hold_about_four_in_five_actuals_and_widen_with_demand(spark, folder):
     rows = forecasting.forecast_intervals(spark, folder, boosting=SMALL).collect()
     assert len(rows) > 1_000 and all(0 <= row.low <= row.prediction <= row.high for row in rows)
