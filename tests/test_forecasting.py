@@ -8,6 +8,7 @@ from statistics import correlation, mean, median
 from unittest.mock import Mock
 
 import pytest
+from pyspark.ml import regression
 from pyspark.ml.linalg import Vectors
 
 from shelfcast.forecasting import model
@@ -125,6 +126,16 @@ def test_the_reloaded_model_predicts_each_series_next_day(spark, folder):
     assert 0.5 < sum(predictions) / sum(means) < 2 and correlation(predictions, means) > 0.5
 
 
+def test_a_reloaded_model_wraps_its_trees_only_on_demand(spark, tmp_path, monkeypatch):
+    data = add_files(tmp_path, daily_demand=seasonal_demand(3, 100))
+    wrap = Mock(wraps=regression.DecisionTreeRegressionModel)
+    monkeypatch.setattr(regression, "DecisionTreeRegressionModel", wrap)
+    assert forecasting.score_with_saved_model(spark, data, data, boosting=TINY).count() == 3
+    saved = Bundle.load(spark, f"{data}/model").forecaster.model
+    assert wrap.call_count == 0 and saved.getStepSize() == TINY.learning_rate
+    assert sum(tree.numNodes for tree in saved.trees) == saved.totalNumNodes
+
+
 def test_the_multi_step_forecast_beats_repeating_the_last_week(spark, folder):
     rows = forecasting.recursive_model_forecast(spark, folder, boosting=SMALL).collect()
     expected = """
