@@ -95,28 +95,38 @@ def load_raw(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
 
 def build_from_stored(
-    warehouse: Warehouse, raw_folder: str, top_n: int = TOP_PRODUCTS, declared: Sequence[Check] = ()
+    warehouse: Warehouse,
+    raw_folder: str,
+    top_n: int = TOP_PRODUCTS,
+    declared: Sequence[Check] = (),
+    checked: tuple[Verdict, DataFrame] | None = None,
 ) -> Verdict:
     """Build from a revision of the raw table, over which staging then lasts as a view."""
-    verdict = build_from_raw(warehouse, warehouse.spark.read.parquet(raw_folder), top_n, declared)
+    raw = warehouse.spark.read.parquet(raw_folder)
+    verdict = build_from_raw(warehouse, raw, top_n, declared, checked)
     if "stg_transactions" in verdict.n_rows:
         warehouse.define_view(STG_TRANSACTIONS, staging_statement(f"parquet.`{raw_folder}`"))
     return verdict
 
 
 def build_from_raw(
-    warehouse: Warehouse, raw: DataFrame, top_n: int = TOP_PRODUCTS, declared: Sequence[Check] = ()
+    warehouse: Warehouse,
+    raw: DataFrame,
+    top_n: int = TOP_PRODUCTS,
+    declared: Sequence[Check] = (),
+    checked: tuple[Verdict, DataFrame] | None = None,
 ) -> Verdict:
     """Check the raw lines and staging, then replace both marts and check them as stored.
 
     ``declared`` checks on any of ``RELATIONS`` count like the standard ones. A failed check skips
     everything that depends on it, so bad lines leave the last good marts. The verdict covers the
     relations that were not skipped, and is also left in the warehouse's ``last_build.json`` for
-    whoever reads the marts. The lines are read twice.
+    whoever reads the marts. The lines are read twice, or once if the caller already has their
+    result of ``check_and_total`` and passes it as ``checked``.
     """
     if unknown := sorted({check.relation for check in declared} - set(RELATIONS)):
         raise ValueError(f"a build has no relation {unknown[0]!r} to check")
-    (verdict, usage), sales = quality.check_and_total(raw, declared), stage_sales(raw)
+    (verdict, usage), sales = checked or quality.check_and_total(raw, declared), stage_sales(raw)
     if verdict.problems("transactions"):
         verdict = verdict.on("transactions")
     else:
@@ -276,7 +286,8 @@ def rebuild_marts_gated(
     """Build from the history, then with all new batches, then with only the clean ones.
 
     Each row describes the marts stored after a build, which shows that a faulty batch blocks
-    its build without harming them and that leaving it out recovers.
+    its build without harming them and that leaving it out recovers. The history is checked and
+    totalled once, and each later build adds the counts of its batches to that.
     """
     history = read_history(spark, data_dir)
     batches = read_table(spark, data_dir, "line_batches")
@@ -284,9 +295,15 @@ def rebuild_marts_gated(
     warehouse = Warehouse(spark, job_folder(spark, out_dir))
 
     builds = []
-    for lines in (history, stack(history, batches), stack(history, clean_batches)):
-        load_raw(warehouse, lines)
-        verdict = build_from_stored(warehouse, warehouse.revision(RAW_TRANSACTIONS), top_n)
+    loads = (history, stack(history, batches), stack(history, clean_batches))
+    for lines, added in zip(loads, (None, batches, clean_batches)):
+        raw = load_raw(warehouse, lines)
+        if added is None:
+            checked = checked_history = quality.check_and_total(raw)
+        else:
+            checked = quality.check_and_total_added(checked_history, raw_lines(added))
+        raw_folder = warehouse.revision(RAW_TRANSACTIONS)
+        verdict = build_from_stored(warehouse, raw_folder, top_n, checked=checked)
         builds.append(
             {
                 "build_no": len(builds) + 1,

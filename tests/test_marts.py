@@ -8,7 +8,7 @@ from shelfcast.operators.staging import dated_sales, dropped_lines, stage_sales
 from shelfcast.plans import build
 from shelfcast.plans.sales import mart_changes
 from shelfcast.sources.headers import HeaderError
-from shelfcast.storage.warehouse import FCT_DAILY_SALES, STG_TRANSACTIONS, Warehouse
+from shelfcast.storage.warehouse import DIM_PRODUCT, FCT_DAILY_SALES, STG_TRANSACTIONS, Warehouse
 from tests.builders import add_files, batch_line, day, frame, line, moment, table
 from tests.compare import assert_rows
 
@@ -162,6 +162,36 @@ def test_a_failed_check_skips_its_dependants_and_spares_the_stored_marts(spark,
     }
 
 
+def test_a_rebuild_ranks_and_names_products_by_history_and_batches_together(spark, tmp_path):
+    # Neither part alone would choose the product 22222 or the description BOWL.
+    old = [("11111", None, 7), *[("22222", name, 1) for name in ["JUG"] * 3 + ["BOWL"] * 2]]
+    new = [("33333", None, 9.5), *[("22222", name, 1.5) for name in ["ARK"] * 3 + [" BOWL"] * 2]]
+    old, new = (
+        [dict(zip(("stock_code", "description", "quantity"), row)) for row in rows]
+        for rows in (old, new)
+    )
+    data = add_files(
+        tmp_path / "data",
+        invoice_lines=[*[line(**row) for row in old], line(stock_code=None)],
+        line_batches=[*[batch_line(1, **row) for row in new], batch_line(2, price=NAN)],
+    )
+    out = str(tmp_path / "out")
+    assert_rows(
+        build.rebuild_marts_gated(spark, data, out, top_n=1),
+        [(1, "built", 7, 2, 1, 7.0), (2, "blocked", 14, 2, 1, 7.0), (3, "built", 13, 3, 1, 12.5)],
+    )
+    products = Warehouse(spark, out).read(DIM_PRODUCT)
+    assert_rows(products, [("11111", None), ("22222", "BOWL"), ("33333", None)])
+
+
+def test_a_fault_in_the_history_blocks_the_later_builds_too(spark, tmp_path):
+    data = add_files(tmp_path, invoice_lines=[line(invoice=None)], line_batches=[batch_line(1)] * 2)
+    assert_rows(
+        build.rebuild_marts_gated(spark, data),
+        [(no, "blocked", n_rows, None, None, None) for no, n_rows in [(1, 1), (2, 3), (3, 3)]],
+    )
+
+
 def test_a_strict_fact_refuses_undated_sales(spark, tmp_path):
     data = add_files(tmp_path, invoice_lines=[line(invoice_ts=None)])
     assert build.fct_daily_sales(spark, data).count() == 1

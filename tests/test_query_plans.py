@@ -82,6 +82,7 @@ def test_a_lookup_picks_rows_before_any_shuffle(spark, folder, tmp_path):
     "name, path, n_scans",
     [
         ("build_marts", "invoice_lines", 2),
+        ("rebuild_marts_gated", "raw/transactions", 4),
         ("quality_report", "invoice_lines", 2),
         ("weekly_retrain", "invoice_lines", 1),
         ("weekly_retrain", "raw/transactions", 2),
